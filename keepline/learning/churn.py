@@ -8,23 +8,21 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from keepline.functions import rules
 from keepline.functions.dates import month_end, month_number
 from keepline.functions.numbers import mean, ratio
 from keepline.functions.sql import exprs, literal, literals
-from keepline.learning.features import feature_array, with_vector
+from keepline.learning import logistic
+from keepline.learning.features import feature_array
 from keepline.plans.models import Models
 from keepline.schemas import CUSTOMERS, INVOICES, PLANS, READINGS, SUBSCRIPTIONS, TICKETS, USAGE
 from keepline.sources.scratch import materialize
 
 HORIZON_MONTHS = 2
 TRAINING_CUTOFFS = 5
-RIDGE_PENALTY = 0.002
+RIDGE_PENALTY = 0.00002
 
 _SNAPSHOT = ["customer_id", "cutoff"]
 _MEASURES = ("data_used_gb", "call_minutes_used", "sms_sent")
@@ -106,13 +104,12 @@ def predict_churn(models: Models, cutoff: date) -> DataFrame:
     past = [month_end(cutoff, -HORIZON_MONTHS - back) for back in range(TRAINING_CUTOFFS + 1)]
     past = [day for day in past if month_end(day, HORIZON_MONTHS) <= cutoff][:TRAINING_CUTOFFS]
     rows = materialize(snapshots(models, [*past, cutoff]))
-    training = rows.where(f"cutoff < {literal(cutoff)}").selectExpr("features", "CAST(churned AS double) AS label")
-    current = rows.where(f"cutoff = {literal(cutoff)}")
+    training = rows.where(f"cutoff < {literal(cutoff)}").selectExpr("features", "churned AS label", "1 AS count")
 
-    examples, leavers = training.selectExpr("count(*)", "count_if(label = 1)").first()
+    examples, leavers = training.selectExpr("count(*)", "count_if(label)").first()
     if 0 < leavers < examples:
-        model = LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-8).fit(with_vector(training))
-        current, probability = model.transform(with_vector(current)), vector_to_array("probability")[1]
+        chance = logistic.probability(logistic.fit(training, len(_FEATURES), RIDGE_PENALTY, leavers / examples))
     else:
-        probability = F.lit((leavers + 1) / (examples + 2))
-    return current.select("customer_id", "churned", probability.alias("churn_probability"))
+        chance = literal((leavers + 1) / (examples + 2))
+    current = rows.where(f"cutoff = {literal(cutoff)}")
+    return current.selectExpr("customer_id", "churned", f"{chance} AS churn_probability")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 
 from keepline.functions.rules import RISK_TERMS
 from keepline.functions.sql import exprs, literal
-from keepline.learning.features import feature_array, with_vector
+from keepline.learning import logistic
+from keepline.learning.features import feature_array
 from keepline.operators.keyed import empty
 from keepline.sources.scratch import materialize
 
@@ -20,17 +20,15 @@ def fit_risk_terms(signals: DataFrame) -> DataFrame:
 
     The terms take few different values, so the fit runs on weighted combinations, not on customers.
     """
-    terms = exprs(f"{feature_array(RISK_TERMS.values())} AS features", "CAST(is_churned AS double) AS label")
+    terms = exprs(f"{feature_array(RISK_TERMS.values())} AS features", "is_churned AS label")
     combinations = materialize(signals.where("is_churned IS NOT NULL").groupBy(*terms).count())
-    customers, has_both = combinations.selectExpr("sum(count)", "min(label) < max(label)").first()
-    if not has_both:
+    customers, churned = combinations.selectExpr("sum(count)", "sum(IF(label, count, 0))").first()
+    if not churned or churned == customers:
         return empty(signals.sparkSession, "term string, odds_ratio double, customers bigint")
 
-    # MLlib halves its penalty, and would otherwise apply it to rescaled features.
-    estimator = LogisticRegression(
-        regParam=2 * PENALTY, standardization=False, weightCol="count", tol=1e-14, maxIter=200
+    weights = logistic.fit(combinations, len(RISK_TERMS), PENALTY, churned / customers)
+    rows = (
+        f"({literal(term)}, exp({literal(weight)}), {customers}L)"
+        for term, weight in zip([*RISK_TERMS, "intercept"], weights)
     )
-    model = estimator.fit(with_vector(combinations))
-    weights = {**dict(zip(RISK_TERMS, model.coefficients.toArray())), "intercept": model.intercept}
-    rows = ", ".join(f"({literal(term)}, exp({literal(weight)}), {customers}L)" for term, weight in weights.items())
-    return signals.sparkSession.sql(f"VALUES {rows} AS weights(term, odds_ratio, customers)")
+    return signals.sparkSession.sql(f"VALUES {', '.join(rows)} AS weights(term, odds_ratio, customers)")

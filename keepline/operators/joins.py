@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # Only this many keys can each hold a hundredth of the rows. Adaptive execution splits the lesser ones.
 MAX_HOT_KEYS = 100
 
+# Salts land in partitions by hash, so a hot key gets many small ones that even out rather than collide.
+SALTS_PER_PARTITION = 8
+
 
 def is_small(rows: DataFrame) -> bool:
     """Tell whether the optimizer's size estimate for the rows is within the session's broadcast limit."""
@@ -19,14 +22,14 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
-    """Find the keys with more rows than one shuffle partition should get, and the partitions each needs.
+    """Find the keys that would fill over half of a shuffle partition alone, and the salts that each needs.
 
     This is one pass over the key columns with a fixed-size sketch. An error in it can only cost balance.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total, heaviest = rows.selectExpr("count(*)", f"approx_top_k({key_hash}, {MAX_HOT_KEYS}, 1000)").first()
-    needed = {key: math.ceil(2 * partitions * count / total) for key, count in heaviest}
-    return {key: shares for key, shares in needed.items() if shares > 1}
+    filled = {key: partitions * count / total for key, count in heaviest}
+    return {key: math.ceil(SALTS_PER_PARTITION * share) for key, share in filled.items() if share > 0.5}
 
 
 def lookup(
@@ -50,10 +53,10 @@ def lookup(
     hot = hot_keys(rows, key_hash)
     if not hot:
         return rows.join(table, on, how)
-    entries = ", ".join(f"{key}L, {shares}" for key, shares in hot.items())
-    shares = f"coalesce(try_element_at(map({entries}), {key_hash}), 1)"
-    salted = rows.selectExpr("*", f"CAST(pmod(xxhash64({spread_by}), {shares}) AS int) AS _salt")
-    repeated = table.selectExpr("*", f"explode(sequence(0, {shares} - 1)) AS _salt")
+    entries = ", ".join(f"{key}L, {salts}" for key, salts in hot.items())
+    salts = f"coalesce(try_element_at(map({entries}), {key_hash}), 1)"
+    salted = rows.selectExpr("*", f"CAST(pmod(xxhash64({spread_by}), {salts}) AS int) AS _salt")
+    repeated = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 

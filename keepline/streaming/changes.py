@@ -47,14 +47,16 @@ def follow_with_marts(
     """Rebuild the marts at an interval while a sink runs, and once more when it ends.
 
     A rebuild reads one published version of the landing tables, so the sink doesn't have to wait for it.
-    It is skipped if neither that version nor the date has moved. If it fails, the sink is stopped too.
+    It is skipped until the tables exist, and while neither they nor the date have moved. If it fails, the
+    previous marts stay in force and the sink is stopped.
     """
     try:
         while True:
             has_ended = sink_query.awaitTermination(interval)
             tables, day = landing.reopen(), as_of()
             basis = {"version": tables.version, "as_of": day.isoformat()}
-            if marts.notes.get("built_from") != basis:
+            is_ready = all(tables.has(table.name) for table in LANDING_TABLES)
+            if is_ready and marts.notes.get("built_from") != basis:
                 marts.notes["built_from"] = basis
                 with scratch_scope():
                     build_marts(Models(tables, day), marts)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,11 +25,19 @@ def days(day: date | str | None) -> int | None:
     return None if day is None else (date.fromisoformat(str(day)) - EPOCH).days
 
 
-def write_rows(path: Path, name: str, rows: list[dict]) -> None:
-    """Write rows as one parquet file with a table's declared schema. Omitted columns are null."""
+def _arrow_table(name: str, rows: Sequence[dict]) -> pa.Table:
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(DECLARED_SCHEMAS[name])))
+
+
+def frame_of(spark: SparkSession, name: str, rows: Sequence[dict]) -> DataFrame:
+    """Rows as a DataFrame with a table's declared schema. Omitted columns are null."""
+    return spark.createDataFrame(_arrow_table(name, rows))
+
+
+def write_rows(path: Path, name: str, rows: Sequence[dict]) -> None:
+    """Write rows as one parquet file with a table's declared schema."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    schema = to_arrow_schema(StructType.fromDDL(DECLARED_SCHEMAS[name]))
-    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+    pq.write_table(_arrow_table(name, rows), path)
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

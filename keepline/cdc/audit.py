@@ -74,7 +74,7 @@ def column_changes(log: DataFrame) -> DataFrame:
     # Equal numbers have equal text, unless one of them was written with an exponent.
     same_number = (
         "'DOUBLE' IN (schema_of_variant(old), schema_of_variant(new))"
-        f" AND {wire.is_json_number('old')} AND {wire.is_json_number('new')}"
+        f" AND {wire.is_number_type('schema_of_variant(old)')} AND {wire.is_number_type('schema_of_variant(new)')}"
         " AND try_cast(old AS double) = try_cast(new AS double)"
     )
     same = f"coalesce(to_json(old), 'null') = coalesce(to_json(new), 'null') OR {same_number}"

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from keepline.functions import wire
 from keepline.functions.sql import case, literal, literals
+from keepline.operators.joins import is_small
 from keepline.schemas import LANDING_TABLES, Field, Kind, Table
 
 # Snapshot read, create, update and delete.
@@ -24,7 +25,20 @@ POSITION = ["log_offset", "log_partition", "topic"]
 # Merged tables remember the position of each row's last change, so that an older one can never replace it.
 POSITION_COLUMNS = ["_cdc_offset", "_cdc_partition", "_cdc_topic"]
 
+SMALL_LOG_TASKS = 8
+
 _SOURCE_TIME = Field("ts_ms", Kind.MILLIS)
+_REASON = case(
+    [
+        ("table_name IS NULL OR record_value IS NULL", "NULL"),
+        ("row_key IS NULL", "'bad_key'"),
+        ("payload IS NULL", "'bad_json'"),
+        (f"op IS NULL OR op NOT IN ({literals(OPERATIONS)})", "'bad_op'"),
+        ("image IS NULL", "'no_image'"),
+        ("sent_time IS NOT NULL AND ts_ms IS NULL", "'bad_field'"),
+        ("exists(map_values(row), text -> text IS NULL)", "'bad_field'"),
+    ]
+)
 
 
 def per_table(tables: Sequence[Table], value: Callable[[Table], str]) -> str:
@@ -48,57 +62,74 @@ def decode(log: DataFrame, tables: Sequence[Table] = LANDING_TABLES) -> DataFram
     - `is_valid`, and for a bad record the `reason`; tombstones and other topics are neither valid nor bad;
     - `is_envelope`, `op` and `ts_ms`;
     - `image`, the row image's members as sent, and `before`, the envelope's member of that name;
-    - `row`, the image's non-null landing columns as text that casts to their types.
+    - `row`, the image's non-null landing columns as text that casts to their types;
+    - `unknown`, the image's other members with their JSON `type` and `text`.
     """
-    key_name = per_table(tables, lambda table: literal(table.key))
-    is_envelope = "map_contains_key(payload, 'op')"
+    decoded = _spread(log) if len(tables) > 1 else log
+    for columns in (*_unwrapping_steps(tables), *_checking_steps(tables)):
+        decoded = decoded.selectExpr("*", *columns)
+
+    # Filters are pushed through projections by copying their expressions, which would parse the JSON again
+    # for every mention of a decoded column. They aren't pushed through a generator.
+    is_valid = "table_name IS NOT NULL AND record_value IS NOT NULL AND reason IS NULL"
+    results = f"row_key, {is_valid} AS is_valid, reason, is_envelope, op, ts_ms, image, before, row, unknown"
+    return decoded.selectExpr(*log.columns, "table_name", f"inline(array(struct({results})))")
+
+
+def _spread(log: DataFrame) -> DataFrame:
+    """JSON compresses so well that a file too small to be split can still hold seconds of parsing."""
+    if log.isStreaming or not is_small(log):
+        return log
+    return log.repartition(SMALL_LOG_TASKS, *POSITION)
+
+
+def _unwrapping_steps(tables: Sequence[Table]) -> list[list[str]]:
+    """Projections that find a record's table, key, operation, time and row image, each using those before."""
+    key = f"{wire.payload_members('parsed_key')}[{per_table(tables, lambda table: literal(table.key))}]"
+    is_envelope = "payload.op IS NOT NULL"
     flat_op = f"IF({wire.json_string('payload.__deleted')} = 'true', 'd', 'u')"
     enveloped = wire.members("IF(op = 'd', payload.before, payload.after)")
-    known = per_table(tables, lambda table: f"array({literals(table.columns)})")
-    sent = f"map_filter(image, (name, value) -> NOT is_variant_null(value) AND array_contains({known}, name))"
-    landed = wire.landing_text_by_name("name", "value", (field for table in tables for field in table.fields))
-    steps = [
-        [f"{case((_carries(table), literal(table.name)) for table in tables)} AS table_name"],
-        [f"{wire.parse_record(f'record_{part}')} AS parsed_{part}" for part in ("key", "value")],
+    return [
         [
-            f"{wire.payload_members('parsed_key')}[{key_name}] AS sent_key",
-            f"{wire.payload_members('parsed_value')} AS payload",
+            f"{case((_carries(table), literal(table.name)) for table in tables)} AS table_name",
+            f"{wire.parse_record('record_key')} AS parsed_key",
+            f"{wire.parse_record('record_value')} AS parsed_value",
         ],
+        [f"{key} AS key_value", f"{wire.payload_members('parsed_value')} AS payload"],
         [
             f"{is_envelope} AS is_envelope",
             f"IF({is_envelope}, {wire.json_string('payload.op')}, {flat_op}) AS op",
-            f"IF({is_envelope} AND NOT is_variant_null(payload.ts_ms), payload.ts_ms, NULL) AS sent_time",
+            f"{wire.cell('key_value')} AS sent_key",
+            f"IF({is_envelope}, {wire.cell('payload.ts_ms')}, NULL) AS sent_time",
         ],
         [f"IF(is_envelope, {enveloped}, payload) AS image", "IF(is_envelope, payload.before, NULL) AS before"],
-        [
-            f"{wire.landing_text_by_name(key_name, 'sent_key', (t.fields[0] for t in tables))} AS row_key",
-            f"CAST({wire.landing_text('sent_time', _SOURCE_TIME)} AS bigint) AS ts_ms",
-            f"transform_values({sent}, (name, value) -> {landed}) AS row",
-        ],
-        [f"{_REASON} AS reason"],
-        ["table_name IS NOT NULL AND record_value IS NOT NULL AND reason IS NULL AS is_valid"],
     ]
-    decoded = log
-    for columns in steps:
-        decoded = decoded.selectExpr("*", *columns)
 
-    # Filters are pushed through projections by copying their expressions, which would parse the JSON again
-    # for every mention of a decoded column. They aren't pushed through a generator.
-    results = "row_key, is_valid, reason, is_envelope, op, ts_ms, image, before, row"
-    return decoded.selectExpr(*log.columns, "table_name", f"inline(array(struct({results})))")
 
+def _checking_steps(tables: Sequence[Table]) -> list[list[str]]:
+    """Projections that convert the key, the time and the image's values, and name the first fault.
 
-_REASON = case(
-    [
-        ("table_name IS NULL OR record_value IS NULL", "NULL"),
-        ("row_key IS NULL", "'bad_key'"),
-        ("is_envelope IS NULL", "'bad_json'"),
-        (f"op IS NULL OR op NOT IN ({literals(OPERATIONS)})", "'bad_op'"),
-        ("image IS NULL", "'no_image'"),
-        ("sent_time IS NOT NULL AND ts_ms IS NULL", "'bad_field'"),
-        ("exists(map_values(row), text -> text IS NULL)", "'bad_field'"),
+    Columns with the same wire forms share one numbered conversion, so the plan stays small for many tables.
+    """
+    conversions = list(dict.fromkeys(wire.landing_text("cell", field) for table in tables for field in table.fields))
+
+    def numbers(table: Table) -> str:
+        entries = (f"{literal(f.name)}, {conversions.index(wire.landing_text('cell', f))}" for f in table.fields)
+        return f"map({', '.join(entries)})"
+
+    labelled = wire.cell("value", f"({per_table(tables, numbers)})[name] AS conversion")
+    filled = "map_filter(cells, (name, cell) -> cell.conversion IS NOT NULL AND cell.text IS NOT NULL)"
+    converted = case((f"cell.conversion = {number}", text) for number, text in enumerate(conversions))
+    return [
+        [f"transform_values(image, (name, value) -> {labelled}) AS cells"],
+        [
+            f"{per_table(tables, lambda table: wire.landing_text('sent_key', table.fields[0]))} AS row_key",
+            f"CAST({wire.landing_text('sent_time', _SOURCE_TIME)} AS bigint) AS ts_ms",
+            f"transform_values({filled}, (name, cell) -> {converted}) AS row",
+            "map_filter(cells, (name, cell) -> cell.conversion IS NULL AND name != '__deleted') AS unknown",
+        ],
+        [f"{_REASON} AS reason"],
     ]
-)
 
 
 def valid_changes(log: DataFrame, tables: Sequence[Table] = LANDING_TABLES) -> DataFrame:

@@ -5,15 +5,14 @@ from __future__ import annotations
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepline.cdc.decode import per_table
 from keepline.functions import wire
 from keepline.functions.sql import case, literal, literals
-from keepline.schemas import Table
+from keepline.schemas import AUDIT_COLUMNS
 
 # A map with the text of every value that didn't fit the type of its added column, so that none is lost.
 UNFIT_VALUES = "_cdc_unfit"
@@ -27,21 +26,18 @@ _NUMERIC_TYPES |= {"float": "double", "double": "double"}
 _COLUMN_TYPES = _NUMERIC_TYPES | {"boolean": "boolean"}
 
 
-def with_added_members(decoded: DataFrame, tables: Sequence[Table]) -> DataFrame:
+def with_added_members(decoded: DataFrame) -> DataFrame:
     """Add `added`, a map of the image's unknown members, and `schema_json` where there are any.
 
     A string is kept as it is, anything else as compact JSON.
     """
-    known = per_table(tables, lambda table: f"array({literals([*table.landing_columns, '__deleted'])})")
-    path = "concat('$.payload', CASE WHEN NOT is_envelope THEN '' WHEN op = 'd' THEN '.before' ELSE '.after' END)"
-    # Variants reorder objects and drop trailing zeros, so such values are taken from the text again.
-    text = (
-        "IF(schema_of_variant(value) IN ('STRING', 'BIGINT', 'BOOLEAN', 'VOID'), CAST(value AS string),"
-        f" from_json(get_json_object(record_value, {path}), 'map<string, string>')[name])"
-    )
-    unknown = f"map_filter(image, (name, value) -> NOT array_contains({known}, name))"
+    side = case([("NOT is_envelope", "''"), ("op = 'd'", "'.before'")], "'.after'")
+    as_written = f"from_json(get_json_object(record_value, '$.payload' || {side}), 'map<string, string>')[name]"
+    # Variants reorder objects and drop trailing zeros, so such values are taken from the record again.
+    text = f"IF(cell.type RLIKE '^(OBJECT|ARRAY|DECIMAL|DOUBLE)', {as_written}, cell.text)"
+    unknown = f"map_filter(unknown, (name, cell) -> name NOT IN ({literals(AUDIT_COLUMNS)}))"
     return decoded.selectExpr(
-        "*", f"IF(is_valid, transform_values({unknown}, (name, value) -> {text}), NULL) AS added"
+        "*", f"IF(is_valid, transform_values({unknown}, (name, cell) -> {text}), NULL) AS added"
     ).selectExpr("*", "IF(cardinality(added) > 0, get_json_object(record_value, '$.schema'), NULL) AS schema_json")
 
 

@@ -72,7 +72,7 @@ def cdc_bootstrap_invoices(spark: SparkSession, data_dir: str, loaded_at: dateti
 def cdc_schema_evolve(spark: SparkSession, data_dir: str, loaded_at: datetime = LOAD_TIME) -> DataFrame:
     """Widen the tables by the columns that first appear in the log, and list each row's value in them."""
     target = Store.scratch(spark, seed=data_dir)
-    prepared = materialize(sink.prepare(target.read(CHANGE_LOG)), partition_by="destination")
+    prepared = materialize(sink.prepare(target.read(CHANGE_LOG)), cluster_by="destination")
     added = evolve.find_added_columns(prepared.where("reason IS NULL"))
     widened = [table for table in LANDING_TABLES if added.get(table.name)]
     sink.land(target, prepared, loaded_at, widened, rewrite=True)

@@ -34,7 +34,7 @@ def prepare(log: DataFrame, tables: Sequence[Table] = LANDING_TABLES) -> DataFra
     Only bad records keep their raw text, so this is a fraction of the log's size.
     """
     decoded = decode(route(log, tables).where("record_value IS NOT NULL"), tables)
-    return evolve.with_added_members(decoded, tables).selectExpr(
+    return evolve.with_added_members(decoded).selectExpr(
         f"IF(is_valid, table_name, {literal(DEAD_LETTERS)}) AS destination",
         *POSITION,
         *("table_name", "row_key", "op", "ts_ms", "row", "added", "is_envelope", "schema_json", "reason"),
@@ -79,7 +79,7 @@ def replay_log(
     log: DataFrame, target: Store, loaded_at: datetime, tables: Sequence[Table] = LANDING_TABLES
 ) -> None:
     """Merge a whole log into the tables, and publish them together with the dead letters."""
-    prepared = materialize(prepare(log, tables), partition_by="destination")
+    prepared = materialize(prepare(log, tables), cluster_by="destination")
     land(target, prepared, loaded_at, tables, rewrite=True)
     target.commit()
 

@@ -45,7 +45,7 @@ def publish_feeds(log: DataFrame, target: Store, tables: Sequence[Table] = LANDI
     A delete becomes its last row image marked `__deleted`. Tombstones pass through, so that compacting
     consumers can forget the key. Bad records go to the dead letters.
     """
-    fresh = target.unseen(FEEDS, route(log, tables), POSITION).dropDuplicates(POSITION)
+    fresh = target.unseen(FEEDS, route(log, tables), POSITION).distinct()
     content = {
         "op": "op",
         "is_deleted": "op = 'd'",

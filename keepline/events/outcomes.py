@@ -31,18 +31,23 @@ _CUSTOMER_OBSTACLE = case(
 )
 
 
-def _lives(stored_customers: DataFrame, complete: DataFrame) -> DataFrame:
-    """The customer roster after all sign-ups, with `churned_by`, the churn event that takes effect."""
-    signups = of_kind(complete, "new_customer").select("event_id", "customer_id", "email").distinct()
-    roster = customers.roster(stored_customers, signups, "event_id")
-    churns = lookup(of_kind(complete, "churn"), roster, ["customer_id"], "event_id", "inner")
+def _turning_points(flat: DataFrame) -> dict[str, DataFrame]:
+    """The distinct complete events of the four kinds that others depend on, from one scan of the feed."""
+    kinds = ("new_customer", "churn", "support_open", "support_close")
+    events = of_kind(flat.where("problem IS NULL"), *kinds)
+    events = materialize(events.selectExpr("event_id", "event_type", "customer_id", "ticket_id", "email").distinct())
+    return {kind: events.where(f"event_type = '{kind}'") for kind in kinds}
+
+
+def _lives(roster: DataFrame, churns: DataFrame) -> DataFrame:
+    """The customer roster with `churned_by`, the churn event that takes effect."""
     first_churns = (
-        churns.where(f"{customers.exists_at('event_id')} AND NOT was_churned")
+        lookup(churns, roster, ["customer_id"], "event_id", "inner")
+        .where(f"{customers.exists_at('event_id')} AND NOT was_churned")
         .groupBy("customer_id")
         .agg(F.expr("min(event_id) AS churned_by"))
     )
-    concerned = narrowed(roster, complete.select("customer_id"), ["customer_id"])
-    return materialize(concerned.join(first_churns, "customer_id", "left"))
+    return materialize(roster.join(first_churns, "customer_id", "left"))
 
 
 def effective_ticket_events(stored_tickets: DataFrame, opens: DataFrame, closes: DataFrame) -> DataFrame:
@@ -70,12 +75,17 @@ def judge(events: DataFrame, stored_customers: DataFrame, stored_tickets: DataFr
     subscription if so.
     """
     flat = flatten(events)
-    complete = flat.where("problem IS NULL")
-    lives = _lives(stored_customers, complete)
-    opens = lookup(of_kind(complete, "support_open"), lives, ["customer_id"], "event_id", "inner")
-    ticket_events = effective_ticket_events(
-        stored_tickets, opens.where(f"{_CUSTOMER_OBSTACLE} IS NULL"), of_kind(complete, "support_close")
+    points = _turning_points(flat)
+    roster = customers.roster(stored_customers, points["new_customer"], "event_id")
+    lives = _lives(narrowed(roster, flat.select("customer_id"), ["customer_id"]), points["churn"])
+    opens = lookup(points["support_open"], lives, ["customer_id"], "event_id", "inner")
+    effective = effective_ticket_events(
+        stored_tickets, opens.where(f"{_CUSTOMER_OBSTACLE} IS NULL"), points["support_close"]
     )
+    about_tickets = "event_type IN ('support_open', 'support_close')"
+    marked = flat.where(about_tickets).distinct().join(effective.selectExpr("*", "true AS moves_ticket"), "event_id", "left")
+    distinct = stack([marked, flat.where(f"NOT {about_tickets}").distinct()])
+
     reason = case(
         [
             ("problem IS NOT NULL", "problem"),
@@ -88,9 +98,7 @@ def judge(events: DataFrame, stored_customers: DataFrame, stored_tickets: DataFr
     )
     outcome = case([("problem IS NOT NULL", "'error'"), ("reason IS NOT NULL", "'skipped'")], "'applied'")
     return (
-        lookup(flat, lives, ["customer_id"], "event_id")
-        .dropDuplicates(["event_id"])
-        .join(ticket_events.selectExpr("event_id", "true AS moves_ticket"), "event_id", "left")
+        lookup(distinct, lives, ["customer_id"], "event_id")
         .selectExpr(*flat.columns, f"{reason} AS reason", f"{customers.exists_at('event_id')} AS has_customer")
         .selectExpr("* EXCEPT (problem)", f"{outcome} AS outcome")
     )

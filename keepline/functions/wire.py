@@ -5,12 +5,10 @@ Values are parsed as variants, which keep their JSON types: the text "7" is not
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable
 from datetime import date
 
 from keepline.functions.dates import MILLIS_PER_DAY
-from keepline.functions.sql import case, literals
+from keepline.functions.sql import case
 from keepline.schemas import Field, Kind
 
 _FIRST_DAY, _LAST_DAY = ((day - date(1970, 1, 1)).days for day in (date(1000, 1, 1), date(9999, 12, 31)))
@@ -53,9 +51,18 @@ def json_string(value: str) -> str:
     return f"IF(schema_of_variant({value}) = 'STRING', CAST({value} AS string), NULL)"
 
 
-def is_json_number(value: str) -> str:
-    """True if a variant is a JSON number."""
-    return f"substring_index(schema_of_variant({value}), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
+def cell(value: str, *extras: str) -> str:
+    """A variant as a struct of its JSON `type` and its `text`, which is null for a JSON null.
+
+    Reading a variant is slow next to string operations, so this is done once per value.
+    """
+    parts = (f"schema_of_variant({value}) AS type", f"CAST({value} AS string) AS text", *extras)
+    return f"struct({', '.join(parts)})"
+
+
+def is_number_type(json_type: str) -> str:
+    """True if a variant's type is that of a JSON number."""
+    return f"({json_type} = 'BIGINT' OR {json_type} = 'DOUBLE' OR startswith({json_type}, 'DECIMAL'))"
 
 
 def json_text(value: str) -> str:
@@ -65,42 +72,37 @@ def json_text(value: str) -> str:
 
 
 def binary_decimal(text: str, scale: int) -> str:
-    """The decimal whose unscaled value is this padded base64 text in big-endian two's complement.
+    """The number, as text, whose unscaled value is this padded base64 text in big-endian two's complement.
 
     Null if the text isn't base64, or if more than sixty bits remain without the repeats of the sign bit.
     """
     digits = f"hex(unbase64({text}))"
-    extended = f"concat(repeat(IF({digits} >= '8', 'F', '0'), 16), {digits})"
-    unscaled = f"CAST(conv(right({extended}, 16), 16, -10) AS decimal(19,0))"
-    value = f"IF({digits} RLIKE '^(0*|F*).{{0,15}}$', {unscaled} * 1E-{scale}BD, NULL)"
-    return f"IF(length({text}) % 4 = 0 AND {text} RLIKE {_BASE64}, {value}, NULL)"
+    extended = f"concat(IF({digits} >= '8', '{'F' * 16}', '{'0' * 16}'), {digits})"
+    number = f"concat(conv(right({extended}, 16), 16, -10), 'E-{scale}')"
+    fits = f"length({text}) <= 8 OR {digits} RLIKE '^(0*|F*).{{0,15}}$'"
+    return f"IF(length({text}) % 4 = 0 AND {text} RLIKE {_BASE64}, IF({fits}, {number}, NULL), NULL)"
 
 
-def landing_text(value: str, field: Field) -> str:
-    """A variant as text that casts to the field's landing type; null if it has no wire form or won't fit."""
-    text, is_string = f"CAST({value} AS string)", f"schema_of_variant({value}) = 'STRING'"
+def landing_text(sent: str, field: Field) -> str:
+    """A `cell` as text that casts to the field's landing type; null if it has no wire form or won't fit."""
+    text, is_string = f"{sent}.text", f"{sent}.type = 'STRING'"
     if field.kind is Kind.TEXT:
-        return json_string(value)
+        return case([(is_string, text)])
     if field.kind is Kind.DECIMAL:
-        forms = [(is_string, binary_decimal(text, field.source_digits[1])), (is_json_number(value), value)]
-        return case((test, f"CAST(try_cast({form} AS {field.landing_type}) AS string)") for test, form in forms)
+        binary = binary_decimal(text, field.source_digits[1])
+        number = case([(is_string, binary), (is_number_type(f"{sent}.type"), text)])
+        return f"CAST(try_cast({number} AS {field.landing_type}) AS string)"
     least, greatest = _INTEGER_RANGES[field.kind]
-    in_range = f"try_cast({value} AS bigint) BETWEEN {least}L AND {greatest}L"
-    forms = [(f"schema_of_variant({value}) = 'BIGINT' AND {in_range}", text)]
+    # A number with fewer characters than either bound has digits fits without being parsed.
+    is_short = f"length({text}) < {len(str(min(-least, greatest)))}"
+    fits = f"{is_short} OR try_cast({text} AS bigint) BETWEEN {least}L AND {greatest}L"
+    forms = [(f"{sent}.type = 'BIGINT' AND ({fits})", text)]
     if field.kind is Kind.MILLIS:
         millis = f"CAST(unix_millis(try_cast({text} AS timestamp_ltz)) AS string)"
         forms.append((f"{is_string} AND {text} RLIKE {_ISO_INSTANT}", millis))
     return case(forms)
 
 
-def landing_text_by_name(name: str, value: str, fields: Iterable[Field]) -> str:
-    """`landing_text` for whichever of the fields the expression `name` names."""
-    names_by_form = defaultdict(set)
-    for field in fields:
-        names_by_form[landing_text(value, field)].add(field.name)
-    return case((f"{name} IN ({literals(sorted(names))})", form) for form, names in names_by_form.items())
-
-
 def _entry_text(member: str) -> str:
     return json_string(f"try_variant_get(entry, '$.{member}')")
 

@@ -7,8 +7,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
-from keepline.functions.sql import quote
+from keepline.functions.sql import exprs, quote
+
+_FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 
 
 def empty(spark: SparkSession, ddl: str) -> DataFrame:
@@ -22,13 +25,16 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def _pick(rows: DataFrame, key: Sequence[str], order: Sequence[str], aggregate: str) -> DataFrame:
-    names = ", ".join(map(quote, key))
-    picked = F.expr(f"{aggregate}(struct(* EXCEPT ({names})), struct({', '.join(order)})) AS _picked")
-    return rows.groupBy(*key).agg(picked).selectExpr(*map(quote, key), "_picked.*")
+    others = {quote(field.name): field.dataType for field in rows.schema if field.name not in key}
+    # Spark can hash-aggregate fixed-width values, but has to sort to aggregate a struct.
+    if len(order) == 1 and all(isinstance(data_type, _FIXED_WIDTH) for data_type in others.values()):
+        return rows.groupBy(*key).agg(*exprs(*(f"{aggregate}({name}, {order[0]}) AS {name}" for name in others)))
+    picked = F.expr(f"{aggregate}(struct({', '.join(others)}), struct({', '.join(order)})) AS _picked")
+    return rows.groupBy(*key).agg(picked).selectExpr(*key, "_picked.*")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep, per key, the whole row that sorts last by the `order` expressions.
+    """Keep, per key, the whole row that sorts last by the `order` expressions. Ties must be copies.
 
     As an aggregate, this reduces a hot key to one row per task before anything is shuffled.
     """

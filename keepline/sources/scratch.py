@@ -62,14 +62,12 @@ def read_parquet(
     return rows.selectExpr(*map(quote, schema.names)) if partition_by else rows
 
 
-def materialize(
-    rows: DataFrame, partition_by: str | None = None, session: SparkSession | None = None
-) -> DataFrame:
+def materialize(rows: DataFrame, cluster_by: str | None = None, session: SparkSession | None = None) -> DataFrame:
     """Compute rows once, as a scratch table, and return that table, in `session` if one is given.
 
-    This cuts the lineage like a checkpoint. Being parquet, the table also lets its readers skip columns
-    and partitions, and it tells the optimizer its true size.
+    This cuts the lineage like a checkpoint. Being parquet, the table also tells the optimizer its true size
+    and lets readers skip columns, as well as the pages of other values when they filter on `cluster_by`.
     """
     location = scratch_folder(rows.sparkSession, "rows")
-    write_parquet(rows, location, partition_by)
-    return read_parquet(session or rows.sparkSession, location, rows.schema, partition_by)
+    write_parquet(rows.sortWithinPartitions(cluster_by) if cluster_by else rows, location)
+    return read_parquet(session or rows.sparkSession, location, rows.schema)

@@ -28,7 +28,7 @@ class StreamTarget:
         self,
         stream: DataFrame,
         stage_batch: Callable[[Store, DataFrame], None],
-        partition_by: str | None = None,
+        cluster_by: str | None = None,
     ) -> StreamingQuery:
         """Start a query that lets `stage_batch` stage the writes for each batch, and then publishes them.
 
@@ -43,7 +43,7 @@ class StreamTarget:
             stream_id = Folder(spark, self.progress_dir).read_json("metadata")["id"]
             with scratch_scope():
                 # A repeated batch is computed too, since that is what advances the stream's own state.
-                rows = materialize(batch, partition_by, session=spark)
+                rows = materialize(batch, cluster_by, session=spark)
                 if batch_id > published.get(stream_id, -1):
                     stage_batch(store, rows)
                     published[stream_id] = batch_id

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from keepline.cdc.decode import per_table
 from keepline.functions import wire
 from keepline.functions.sql import literal
 from keepline.schemas import Field, Kind, Table
@@ -26,6 +24,18 @@ _WIRE_TYPES = {
     Kind.DECIMAL: {"type": "double"},
 }
 _DELETED_ENTRY = {"type": "string", "optional": True, "field": "__deleted"}
+_KEEP_NULLS = "map('ignoreNullFields', 'false')"
+
+# Declaring a nested value as a string makes `from_json` return it as JSON text.
+_RECORD_PARTS = (
+    "'schema struct<fields: array<struct<field: string, fields: string>>>,"
+    " payload struct<before: string, after: string>, error string',"
+    " map('columnNameOfCorruptRecord', 'error')"
+)
+_LIFTED_IMAGE = "IF(op = 'd', _parts.payload.before, _parts.payload.after)"
+_LIFTED_ENTRIES = (
+    "get(filter(_parts.schema.fields, entry -> entry.field = 'after' AND entry.fields LIKE '[%'), 0).fields"
+)
 
 
 def _compact(value: object) -> str:
@@ -53,41 +63,49 @@ def _record(entries: str, payload: str) -> str:
     return f"""concat('{{"schema":{{"type":"struct","fields":', {entries}, '}},"payload":', {payload}, '}}')"""
 
 
-def payloads(rows: DataFrame, table: Table, op: str, ts_ms: str, before: str, *keep: str) -> DataFrame:
-    """Turn landing rows into key and envelope payloads, given expressions for the envelope's other members.
+def topic_of(table: Table, prefix: str = TOPIC_PREFIX) -> str:
+    """The topic that carries a table's changes."""
+    return f"{prefix}.{table.name}"
 
-    The payloads of all tables have one layout and are compact, so they can be stacked and shuffled.
-    """
+
+def record_columns(table: Table, op: str, ts_ms: str, before: str = "NULL") -> list[str]:
+    """Expressions for `record_key` and `record_value` of a landing row, which becomes the envelope's `after`."""
     after = f"struct({', '.join(table.columns)})"
     envelope = f"struct({before} AS before, {after} AS after, {op} AS op, {ts_ms} AS ts_ms)"
-    return rows.selectExpr(
-        f"{literal(table.name)} AS table_name",
-        f"CAST({table.key} AS string) AS row_key",
-        f"{op} AS op",
-        f"to_json(struct({table.key})) AS key_payload",
-        f"to_json({envelope}, map('ignoreNullFields', 'false')) AS value_payload",
-        *keep,
-    )
+    key = _record(literal(_compact(_key_entries(table))), f"to_json(struct({table.key}))")
+    value = _record(literal(_compact(_envelope_entries(table))), f"to_json({envelope}, {_KEEP_NULLS})")
+    return [f"{key} AS record_key", f"{value} AS record_value"]
 
 
-def as_records(payload_rows: DataFrame, tables: Sequence[Table], topic_prefix: str = TOPIC_PREFIX) -> DataFrame:
-    """Complete `payloads` with their `topic` and schemas, as `record_key` and `record_value`."""
-    key_entries = per_table(tables, lambda table: literal(_compact(_key_entries(table))))
-    value_entries = per_table(tables, lambda table: literal(_compact(_envelope_entries(table))))
-    return payload_rows.selectExpr(
-        f"concat({literal(topic_prefix + '.')}, table_name) AS topic",
-        "* EXCEPT (table_name, key_payload, value_payload)",
-        f"{_record(key_entries, 'key_payload')} AS record_key",
-        f"{_record(value_entries, 'value_payload')} AS record_value",
+def with_flat_value(decoded: DataFrame) -> DataFrame:
+    """Add `flat_value`: a valid change as a flat record of its image's members, `__deleted` and their schema.
+
+    A proper flat record passes as it is, and an envelope's image and schema are lifted out as text. Only
+    what text would distort, such as a long decimal or a second `__deleted`, is rebuilt member by member.
+    """
+    mark = "IF(op = 'd', 'true', 'false')"
+    needs_work = f"is_valid AND (is_envelope OR {wire.json_string('image.__deleted')} IS DISTINCT FROM {mark})"
+    can_lift = "is_envelope AND _parts.error IS NULL"
+    is_plain = "image.__deleted IS NULL AND NOT exists(map_values(unknown), cell -> cell.type LIKE '%DECIMAL%')"
+    declared = wire.column_entries("get_json_object(record_value, '$.schema')", "is_envelope")
+    rebuilt_image = "to_json(map_filter(image, (name, value) -> name != '__deleted'))"
+    pieces = {
+        "_image": f"IF({can_lift} AND {is_plain}, {_LIFTED_IMAGE}, {rebuilt_image})",
+        "_entries": f"coalesce(IF({can_lift}, {_LIFTED_ENTRIES}, to_json({declared})), '[]')",
+    }
+    entries = _with_element("_entries", literal(_compact(_DELETED_ENTRY)))
+    payload = _with_element("_image", f"""'"__deleted":"' || {mark} || '"'""")
+    return (
+        decoded.selectExpr("*", f"IF({needs_work}, from_json(record_value, {_RECORD_PARTS}), NULL) AS _parts")
+        .selectExpr("*", *(f"IF(_parts IS NULL, NULL, {text}) AS {name}" for name, text in pieces.items()))
+        .selectExpr(
+            *decoded.columns,
+            f"IF(is_valid, coalesce({_record(entries, payload)}, record_value), NULL) AS flat_value",
+        )
     )
 
 
-def flat_record() -> str:
-    """A decoded change as a flat record: its image's members as sent, `__deleted`, and their schema."""
-    member = f"concat(to_json(CAST(member.key AS variant)), ':', {wire.json_text('member.value')}, ',')"
-    kept = "filter(map_entries(image), member -> member.key != '__deleted')"
-    deleted = """IF(op = 'd', '"__deleted":"true"}', '"__deleted":"false"}')"""
-    payload = f"concat('{{', array_join(transform({kept}, member -> {member}), ''), {deleted})"
-    declared = wire.column_entries("get_json_object(record_value, '$.schema')", "is_envelope")
-    entries = f"array_append(coalesce({declared}, array()), parse_json({literal(_compact(_DELETED_ENTRY))}))"
-    return _record(f"to_json({entries})", payload)
+def _with_element(container: str, element: str) -> str:
+    """The text of a compact JSON object or array with one more element at its end."""
+    separator = f"IF(length({container}) > 2, ',', '')"
+    return f"concat(left({container}, length({container}) - 1), {separator}, {element}, right({container}, 1))"

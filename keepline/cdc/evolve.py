@@ -5,14 +5,21 @@ from __future__ import annotations
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keepline.cdc.decode import POSITION
 from keepline.functions import wire
 from keepline.functions.sql import case, literal, literals
-from keepline.schemas import AUDIT_COLUMNS
+from keepline.operators.keyed import last_per_key
+from keepline.schemas import AUDIT_COLUMNS, Table
+
+# Per table name, the Spark type of each member that its changes add.
+AddedColumns = dict[str, dict[str, str]]
+
+ADDED_VALUES_SCHEMA = "table_name string, row_key string, column_name string, column_value string"
 
 # A map with the text of every value that didn't fit the type of its added column, so that none is lost.
 UNFIT_VALUES = "_cdc_unfit"
@@ -41,8 +48,8 @@ def with_added_members(decoded: DataFrame) -> DataFrame:
     ).selectExpr("*", "IF(cardinality(added) > 0, get_json_object(record_value, '$.schema'), NULL) AS schema_json")
 
 
-def find_added_columns(changes: DataFrame) -> dict[str, dict[str, str]]:
-    """Per table that has a change, the type for each added member, from the schemas of the records.
+def find_added_columns(records: DataFrame) -> AddedColumns:
+    """Per table that has a valid change, the type for each added member, from the schemas of the records.
 
     The same few schemas repeat in every record, so each is parsed only once.
     """
@@ -56,7 +63,8 @@ def find_added_columns(changes: DataFrame) -> dict[str, dict[str, str]]:
         "'string'",
     )
     found = (
-        changes.selectExpr("table_name", "is_envelope", "schema_json", "explode_outer(map_keys(added)) AS member")
+        records.where("reason IS NULL")
+        .selectExpr("table_name", "is_envelope", "schema_json", "explode_outer(map_keys(added)) AS member")
         .distinct()
         .selectExpr("table_name", "member", f"{declared} AS declared")
         .groupBy("table_name", "member")
@@ -96,6 +104,17 @@ def widen(rows: DataFrame, added: Mapping[str, str], stored: DataFrame) -> DataF
     )
 
 
+def added_values(merged: DataFrame, changes: DataFrame, table: Table, members: Iterable[str]) -> DataFrame:
+    """For every row of a merged table and every added member, the text that the row's last change sent."""
+    winners = last_per_key(changes.select("row_key", "added", *POSITION), ["row_key"], POSITION)
+    return (
+        merged.selectExpr(f"{literal(table.name)} AS table_name", f"CAST({table.key} AS string) AS row_key")
+        .join(winners, "row_key", "left")
+        .selectExpr("*", f"explode(array({literals(members)})) AS column_name")
+        .selectExpr("table_name", "row_key", "column_name", "added[column_name] AS column_value")
+    )
+
+
 def _column_names(members: list[str], stored: list[str]) -> dict[str, str]:
     """Name each member's column. It is the member's own name, unless that can't stand beside the others.
 

@@ -6,16 +6,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keepline.cdc import audit, evolve, history, sink, source
-from keepline.cdc.decode import POSITION, distinct_records, image_columns, table_changes, valid_changes
+from keepline.cdc import audit, history, sink, source
+from keepline.cdc.decode import distinct_records, image_columns, table_changes, valid_changes
 from keepline.cdc.merge import merge_changes
 from keepline.defaults import LOAD_TIME, RESTORE_TIME, SNAPSHOT_TIME
-from keepline.functions.sql import literal, literals
-from keepline.operators.keyed import empty, last_per_key, stack
+from keepline.functions.sql import literal
+from keepline.operators.keyed import stack
 from keepline.plans.staging import live, natural
 from keepline.schemas import CHANGE_LOG, CUSTOMERS, INVOICES, LANDING_TABLES, READINGS, SUBSCRIPTIONS, TICKETS
 from keepline.sources.jdbc import DEFAULT_BATCH_SIZE, Database
-from keepline.sources.scratch import materialize
 from keepline.sources.store import Store
 
 
@@ -72,24 +71,7 @@ def cdc_bootstrap_invoices(spark: SparkSession, data_dir: str, loaded_at: dateti
 def cdc_schema_evolve(spark: SparkSession, data_dir: str, loaded_at: datetime = LOAD_TIME) -> DataFrame:
     """Widen the tables by the columns that first appear in the log, and list each row's value in them."""
     target = Store.scratch(spark, seed=data_dir)
-    prepared = materialize(sink.prepare(target.read(CHANGE_LOG)), cluster_by="destination")
-    added = evolve.find_added_columns(prepared.where("reason IS NULL"))
-    widened = [table for table in LANDING_TABLES if added.get(table.name)]
-    sink.land(target, prepared, loaded_at, widened, rewrite=True)
-    target.commit()
-
-    listings = [empty(spark, "table_name string, row_key string, column_name string, column_value string")]
-    for table in widened:
-        changes = prepared.where(f"destination = {literal(table.name)}").select("row_key", "added", *POSITION)
-        keys = target.read(table.name).selectExpr(f"CAST({table.key} AS string) AS row_key")
-        listings.append(
-            keys.join(last_per_key(changes, ["row_key"], POSITION), "row_key", "left")
-            .selectExpr("*", f"explode(array({literals(added[table.name])})) AS column_name")
-            .selectExpr(
-                f"{literal(table.name)} AS table_name", "row_key", "column_name", "added[column_name] AS column_value"
-            )
-        )
-    return stack(listings)
+    return sink.widen_tables(target.read(CHANGE_LOG), target, loaded_at)
 
 
 def relational_sink(

@@ -13,13 +13,13 @@ from keepline.cdc.decode import POSITION, POSITION_COLUMNS, as_landing_rows, dec
 from keepline.cdc.merge import merge_changes
 from keepline.functions.sql import literal
 from keepline.operators.joins import touched_by
-from keepline.operators.keyed import last_per_key
+from keepline.operators.keyed import empty, last_per_key, stack
 from keepline.plans.staging import live
 from keepline.schemas import LANDING_TABLES, Table
 from keepline.session import side_by_side
 from keepline.sources.jdbc import DEFAULT_BATCH_SIZE, Database
 from keepline.sources.scratch import materialize
-from keepline.sources.store import Append, Replace, Store, Upsert, Write
+from keepline.sources.store import Append, Replace, Store, Upsert
 
 DEAD_LETTERS = "dead_letters"
 
@@ -29,7 +29,7 @@ _NO_POSITION = [
 
 
 def prepare(log: DataFrame, tables: Sequence[Table] = LANDING_TABLES) -> DataFrame:
-    """Decode a log into what `land` needs, with each record's `destination`: its table or the dead letters.
+    """Decode a log into what merging needs, with each record's `destination`: its table or the dead letters.
 
     Only bad records keep their raw text, so this is a fraction of the log's size.
     """
@@ -48,40 +48,69 @@ def new_dead_letters(target: Store, decoded: DataFrame) -> Append:
     return Append(target.unseen(DEAD_LETTERS, bad, POSITION))
 
 
-def land(
-    target: Store,
-    prepared: DataFrame,
-    loaded_at: datetime,
-    tables: Sequence[Table] = LANDING_TABLES,
-    rewrite: bool = False,
+def _changes_to(
+    table: Table, stored: DataFrame, prepared: DataFrame, added: evolve.AddedColumns, loaded_at: datetime
+) -> DataFrame:
+    own = as_landing_rows(_bound_for(prepared, table.name), table, loaded_at, "added")
+    return evolve.widen(own, added.get(table.name, {}), stored)
+
+
+def _bound_for(prepared: DataFrame, destination: str) -> DataFrame:
+    return prepared.where(f"destination = {literal(destination)}")
+
+
+def land_batch(
+    target: Store, prepared: DataFrame, loaded_at: datetime, tables: Sequence[Table] = LANDING_TABLES
 ) -> None:
-    """Stage the merge of materialized `prepare` output, creating missing tables and adding new columns.
+    """Stage the rows that a materialized batch of `prepare` changes, and its dead letters.
 
-    With `rewrite` every table is written whole, as one folder. Otherwise only changed rows are written.
+    Missing tables are created and new columns are added. Rows that the batch doesn't touch aren't written.
     """
-    added = evolve.find_added_columns(prepared.where("reason IS NULL"))
+    added = evolve.find_added_columns(prepared)
+
+    def upsert(table: Table) -> Upsert:
+        stored, key = target.read_or_empty(table.name), [table.key]
+        changes = _changes_to(table, stored, prepared, added, loaded_at)
+        return Upsert(merge_changes(touched_by(stored, changes, key), changes, table.key), key)
+
+    due = [table for table in tables if table.name in added or not target.has(table.name)]
+    writes = side_by_side(target.spark, {table.name: partial(upsert, table) for table in due})
+    target.stage({**writes, DEAD_LETTERS: new_dead_letters(target, _bound_for(prepared, DEAD_LETTERS))})
 
-    def merged(table: Table) -> Write:
+
+def _rewrite(
+    target: Store, prepared: DataFrame, added: evolve.AddedColumns, loaded_at: datetime, tables: Sequence[Table]
+) -> None:
+    def merged(table: Table) -> Replace:
         stored = target.read_or_empty(table.name)
-        own = as_landing_rows(prepared.where(f"destination = {literal(table.name)}"), table, loaded_at, "added")
-        changes = evolve.widen(own, added.get(table.name, {}), stored)
-        if rewrite:
-            return Replace(merge_changes(stored, changes, table.key))
-        return Upsert(merge_changes(touched_by(stored, changes, [table.key]), changes, table.key), [table.key])
+        return Replace(merge_changes(stored, _changes_to(table, stored, prepared, added, loaded_at), table.key))
 
-    due = [table for table in tables if rewrite or table.name in added or not target.has(table.name)]
-    writes = side_by_side(target.spark, {table.name: partial(merged, table) for table in due})
-    bad = prepared.where(f"destination = {literal(DEAD_LETTERS)}")
-    target.stage({**writes, DEAD_LETTERS: new_dead_letters(target, bad)})
+    writes = side_by_side(target.spark, {table.name: partial(merged, table) for table in tables})
+    target.publish({**writes, DEAD_LETTERS: new_dead_letters(target, _bound_for(prepared, DEAD_LETTERS))})
 
 
 def replay_log(
     log: DataFrame, target: Store, loaded_at: datetime, tables: Sequence[Table] = LANDING_TABLES
 ) -> None:
-    """Merge a whole log into the tables, and publish them together with the dead letters."""
+    """Merge a whole log into the tables, and publish each as one folder, together with the dead letters.
+
+    Missing tables are created and new columns are added.
+    """
     prepared = materialize(prepare(log, tables), cluster_by="destination")
-    land(target, prepared, loaded_at, tables, rewrite=True)
-    target.commit()
+    _rewrite(target, prepared, evolve.find_added_columns(prepared), loaded_at, tables)
+
+
+def widen_tables(log: DataFrame, target: Store, loaded_at: datetime) -> DataFrame:
+    """Replay a log into just the tables to which it adds columns, and list every row's value in these."""
+    prepared = materialize(prepare(log), cluster_by="destination")
+    added = evolve.find_added_columns(prepared)
+    widened = [table for table in LANDING_TABLES if added.get(table.name)]
+    _rewrite(target, prepared, added, loaded_at, widened)
+    listings = (
+        evolve.added_values(target.read(table.name), _bound_for(prepared, table.name), table, added[table.name])
+        for table in widened
+    )
+    return stack([empty(target.spark, evolve.ADDED_VALUES_SCHEMA), *listings])
 
 
 def load_snapshot(source_rows: DataFrame, table: Table, replica: Store, loaded_at: datetime) -> None:

@@ -15,9 +15,8 @@ from keepline.operators.keyed import stack
 from keepline.plans.staging import live
 from keepline.schemas import LANDING_TABLES, Table
 from keepline.sources.scratch import materialize
-from keepline.sources.store import Append, Store
+from keepline.sources.store import Append, Replace, Store
 
-SNAPSHOT = "snapshot_records"
 FEEDS = "table_feeds"
 
 
@@ -28,15 +27,23 @@ def publish_snapshot(
     tables: Sequence[Table] = LANDING_TABLES,
     topic_prefix: str = encode.TOPIC_PREFIX,
 ) -> DataFrame:
-    """Publish every live row as a change record with op `r`, in one folder per topic, without a shuffle."""
+    """Publish every live row as a change record with op `r`, without a shuffle, and return all the records.
 
-    def reads(table: Table) -> DataFrame:
-        owner = "customer_id" if "customer_id" in table.columns else "CAST(NULL AS string) AS customer_id"
-        ts_ms = f"unix_millis({literal(taken_at)})"
-        rows = encode.payloads(live(source.read(table.name)), table, "'r'", ts_ms, "NULL", owner)
-        return encode.as_records(rows, [table], topic_prefix)
+    Each topic is a table of the target under its own name, which a rerun replaces.
+    """
+
+    def reads(table: Table, topic: str) -> DataFrame:
+        return live(source.read(table.name)).selectExpr(
+            f"{literal(topic)} AS topic",
+            f"CAST({table.key} AS string) AS row_key",
+            "'r' AS op",
+            "customer_id" if "customer_id" in table.columns else "CAST(NULL AS string) AS customer_id",
+            *encode.record_columns(table, "'r'", f"unix_millis({literal(taken_at)})"),
+        )
 
-    return target.replace(SNAPSHOT, stack(map(reads, tables)), partition_by="topic")
+    topics = {encode.topic_of(table, topic_prefix): table for table in tables}
+    target.publish({topic: Replace(reads(table, topic)) for topic, table in topics.items()})
+    return stack(map(target.read, topics))
 
 
 def publish_feeds(log: DataFrame, target: Store, tables: Sequence[Table] = LANDING_TABLES) -> DataFrame:
@@ -46,19 +53,13 @@ def publish_feeds(log: DataFrame, target: Store, tables: Sequence[Table] = LANDI
     consumers can forget the key. Bad records go to the dead letters.
     """
     fresh = target.unseen(FEEDS, route(log, tables), POSITION).distinct()
-    content = {
-        "op": "op",
-        "is_deleted": "op = 'd'",
-        "ts_ms": "ts_ms",
-        "customer_id": "row.customer_id",
-        "flat_value": encode.flat_record(),
-    }
+    content = {"op": "op", "is_deleted": "op = 'd'", "ts_ms": "ts_ms", "customer_id": "row.customer_id"}
     records = materialize(
-        decode(fresh, tables).selectExpr(
+        encode.with_flat_value(decode(fresh, tables)).selectExpr(
             *("topic", "log_partition", "log_offset", "table_name", "row_key"),
             "record_value IS NULL AS is_tombstone",
             *(f"IF(is_valid, {value}, NULL) AS {name}" for name, value in content.items()),
-            *("logged_at", "record_key", "reason"),
+            *("flat_value", "logged_at", "record_key", "reason"),
             "IF(is_valid, NULL, record_value) AS record_value",
         )
     )

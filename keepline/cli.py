@@ -71,7 +71,6 @@ _OPTIONS = {
     "--database": {"default": refresh.DEFAULT_DATABASE, "help": "catalog database of the marts"},
     "--url": {"required": True, "help": "JDBC URL of the database"},
     "--batch-size": {"type": int, "default": DEFAULT_BATCH_SIZE, "help": "rows per JDBC batch"},
-    "--first-offset": {"type": int, "default": 0, "help": "offset of each topic's first record"},
     "--output": {"help": "new folder to write the result to, instead of showing it"},
     "kind": {"choices": list(_SINGLE_KIND_JOBS)},
     "view": {"choices": list(_MONITORS)},
@@ -213,10 +212,10 @@ def _dispatch_stream(spark: SparkSession, args: Namespace) -> None:
     start_dispatcher(events, _stream_target(spark, args), lambda: _load_time(args)).awaitTermination()
 
 
-@_command("capture", "--events --target --seed --load-time --first-offset")
+@_command("capture", "--events --target --seed --load-time")
 def _capture(spark: SparkSession, args: Namespace) -> None:
-    """Publish the row changes that business events cause as a change log."""
-    capture.publish_changes(_events(spark, args), _target(spark, args), _load_time(args), args.first_offset)
+    """Apply business events and publish the row changes that they cause as a change log."""
+    capture.dispatch_with_log(_events(spark, args), _target(spark, args), _load_time(args))
 
 
 @_command("rescore", "--events --target --seed --as-of --load-time --output")

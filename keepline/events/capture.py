@@ -3,44 +3,57 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from keepline.cdc import encode
 from keepline.events import dispatch, usage
+from keepline.functions.sql import literal
 from keepline.operators.keyed import stack
 from keepline.operators.ordered import scan_groups
+from keepline.schemas import SUBSCRIPTIONS, USAGE, Table
+from keepline.session import side_by_side
 from keepline.sources.scratch import materialize
-from keepline.sources.store import Store
+from keepline.sources.store import Append, Store
 
-CAPTURED_CHANGES = "captured_changes"
 PARTITIONS_PER_TOPIC = 6
 
 
-def change_records(
-    tables: Store, events: DataFrame, loaded_at: datetime, first_offset: int = 0
-) -> DataFrame:
-    """One envelope with before and after images for every row that an event creates or changes.
+def dispatch_with_log(events: DataFrame, target: Store, loaded_at: datetime) -> None:
+    """Dispatch events, and publish with the tables one change record per row that an event creates or changes.
 
-    The result has the columns of a change log, plus `event_id`, `row_key` and `op`. A key stays in one
-    partition, and each topic's offsets follow event order from `first_offset`. Merging the records into the
-    stored tables therefore gives the same rows as dispatching the events.
+    The records are envelopes with before and after images, added to one table per topic. A key stays in one
+    partition and offsets follow event order, so a sink of this log arrives at the same rows as the target.
     """
-    versions = dispatch.row_versions(tables, dispatch.judge_batch(tables, events), loaded_at, usage.step_by_step)
-    origin = ("_event_id AS event_id", "timestamp_millis(_cdc_ts) AS logged_at")
-    payloads = stack(
-        encode.payloads(rows, table, "_cdc_op", "_cdc_ts", "_before" if "_before" in rows.columns else "NULL", *origin)
-        for table, rows in versions.items()
-    )
-    ordered = scan_groups(materialize(payloads), ["table_name"], ["event_id", "row_key"], totals={"place": "1"})
-    return encode.as_records(ordered, list(versions)).selectExpr(
-        f"place - 1 + {first_offset} AS log_offset",
+    judged = dispatch.judge_batch(target, events)
+    versions = dispatch.row_versions(target, judged, loaded_at, usage.step_by_step)
+    final = versions | {USAGE: versions[USAGE].where("_is_last").drop("_is_last")}
+    appends = {encode.topic_of(table): partial(_records, target, table, rows) for table, rows in versions.items()}
+    target.publish(dispatch.batch_writes(target, judged, final) | side_by_side(target.spark, appends))
+
+
+def captured_log(store: Store) -> DataFrame:
+    """All captured records as one change log, with the `event_id`, `row_key` and `op` of each."""
+    return stack(store.read(encode.topic_of(table)) for table in dispatch.EVENT_TABLES)
+
+
+def _records(target: Store, table: Table, versions: DataFrame) -> Append:
+    topic = encode.topic_of(table)
+    rows = versions.selectExpr("*", f"{literal(topic)} AS topic")
+    offset = "_event_id"
+    if table is SUBSCRIPTIONS:
+        # One churn can end several subscriptions, so here the event id alone is no offset.
+        rows = scan_groups(materialize(rows), ["topic"], ["_event_id", table.key], totals={"_place": "1"})
+        offset = f"_place + {target.read(topic).count() if target.has(topic) else 0}"
+    records = rows.selectExpr(
+        f"{offset} AS log_offset",
         "topic",
-        f"pmod(hash(row_key), {PARTITIONS_PER_TOPIC}) AS log_partition",
-        *("logged_at", "record_key", "record_value", "event_id", "row_key", "op"),
+        f"pmod(hash({table.key}), {PARTITIONS_PER_TOPIC}) AS log_partition",
+        "timestamp_millis(_cdc_ts) AS logged_at",
+        *encode.record_columns(table, "_cdc_op", "_cdc_ts", "_before" if "_before" in rows.columns else "NULL"),
+        "_event_id AS event_id",
+        f"CAST({table.key} AS string) AS row_key",
+        "_cdc_op AS op",
     )
-
-
-def publish_changes(events: DataFrame, target: Store, loaded_at: datetime, first_offset: int = 0) -> DataFrame:
-    """Publish the `change_records` of a batch of events in one folder per topic, and return them."""
-    return target.replace(CAPTURED_CHANGES, change_records(target, events, loaded_at, first_offset), "topic")
+    return Append(records)

@@ -35,8 +35,9 @@ WRITTEN_TABLES = (*(table.name for table in EVENT_TABLES), OUTCOMES, FAILED_EVEN
 
 
 def judge_batch(tables: Store, events: DataFrame) -> DataFrame:
-    """Materialize `outcomes.judge`, stored by `lane`: an applied event's type, or else its outcome."""
-    judged = outcomes.judge(events, tables.read_or_empty(CUSTOMERS.name), tables.read_or_empty(TICKETS.name))
+    """Judge the events that the store hasn't seen, clustered by `lane`: the type if applied, else the outcome."""
+    fresh = tables.unseen(OUTCOMES, events, ["event_id"])
+    judged = outcomes.judge(fresh, tables.read_or_empty(CUSTOMERS.name), tables.read_or_empty(TICKETS.name))
     return materialize(judged.selectExpr("*", "IF(outcome = 'applied', event_type, outcome) AS lane"), "lane")
 
 
@@ -82,21 +83,23 @@ def as_write(table: Table, versions: DataFrame) -> Write:
     return Upsert(rows if table is USAGE else last_per_key(rows, [table.key], ["_event_id"]), [table.key])
 
 
-def stage_events(target: Store, events: DataFrame, loaded_at: datetime) -> None:
-    """Stage what new events do to the six tables, with their outcomes, the failed ones and running counts."""
-    judged = judge_batch(target, events)
+def batch_writes(target: Store, judged: DataFrame, versions: dict[Table, DataFrame]) -> dict[str, Write]:
+    """The writes of a judged batch: the six tables, the outcomes, the failed events and the running counts."""
     counts = outcomes.count_outcomes(judged)
     if target.has(EVENT_COUNTS):
         counts = outcomes.add_counts(target.read(EVENT_COUNTS), counts)
-    versions = row_versions(target, judged, loaded_at)
-    target.stage(
-        {
-            **{table.name: as_write(table, rows) for table, rows in versions.items()},
-            OUTCOMES: Append(judged.selectExpr("event_id", "event_type", "outcome", "reason")),
-            FAILED_EVENTS: Append(judged.where("lane = 'error'").drop("lane", "outcome", "has_customer")),
-            EVENT_COUNTS: Replace(counts),
-        }
-    )
+    return {
+        **{table.name: as_write(table, rows) for table, rows in versions.items()},
+        OUTCOMES: Append(judged.selectExpr("event_id", "event_type", "outcome", "reason")),
+        FAILED_EVENTS: Append(judged.where("lane = 'error'").drop("lane", "outcome", "has_customer")),
+        EVENT_COUNTS: Replace(counts),
+    }
+
+
+def stage_events(target: Store, events: DataFrame, loaded_at: datetime) -> None:
+    """Stage the writes of those events that have no outcome in the target yet."""
+    judged = judge_batch(target, events)
+    target.stage(batch_writes(target, judged, row_versions(target, judged, loaded_at)))
 
 
 def dispatch(events: DataFrame, target: Store, loaded_at: datetime) -> DataFrame:
@@ -104,6 +107,6 @@ def dispatch(events: DataFrame, target: Store, loaded_at: datetime) -> DataFrame
 
     An event that fails or is skipped changes nothing and doesn't stop the others.
     """
-    stage_events(target, target.unseen(OUTCOMES, events, ["event_id"]), loaded_at)
+    stage_events(target, events, loaded_at)
     target.commit()
     return outcomes.with_applied_share(target.read(EVENT_COUNTS))

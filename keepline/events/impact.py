@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from keepline.events.dispatch import OUTCOMES, stage_events
+from keepline.events.dispatch import stage_events
 from keepline.functions.numbers import amount
 from keepline.functions.rules import IS_OPEN
 from keepline.functions.sql import exprs
@@ -15,7 +16,7 @@ from keepline.plans.models import Models
 from keepline.plans.refresh import DIMENSION
 from keepline.plans.staging import live, natural
 from keepline.schemas import CUSTOMERS, INVOICES, READINGS, SUBSCRIPTIONS, TICKETS, USAGE
-from keepline.sources.store import Replace, Store
+from keepline.sources.store import Store
 
 # An account is heavy from this share of all deliveries on.
 HEAVY_SHARE = 0.001
@@ -27,7 +28,7 @@ SKETCH_GROUPS = 256
 def rescore(events: DataFrame, target: Store, as_of: date, loaded_at: datetime) -> DataFrame:
     """Apply events, publish the tables with a rebuilt dimension, and return it with `previous_score`."""
     before = Models(target, as_of).dimension.selectExpr("customer_id", "churn_risk_score AS previous_score")
-    stage_events(target, target.unseen(OUTCOMES, events, ["event_id"]), loaded_at)
+    stage_events(target, events, loaded_at)
     return target.replace(DIMENSION, Models(target, as_of).dimension).join(before, "customer_id", "left")
 
 
@@ -65,8 +66,10 @@ def heavy_customers(events: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
         .groupBy("sketch_group")
         .agg(*exprs("count(*) AS total", f"approx_top_k_accumulate(customer_id, {tracked}) AS sketch"))
     )
+    # A constant key, unlike none, keeps tasks without rows from emitting an empty sketch, which Spark can't merge.
     return (
-        sketches.agg(*exprs("sum(total) AS total_deliveries", f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        sketches.groupBy(F.lit(True))
+        .agg(*exprs("sum(total) AS total_deliveries", f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
         .selectExpr(
             f"inline(approx_top_k_estimate(sketch, {round(2 / share)})) AS (customer_id, deliveries)",
             "total_deliveries",

@@ -81,9 +81,9 @@ def judge(events: DataFrame, stored_customers: DataFrame, stored_tickets: DataFr
     opens = lookup(points["support_open"], lives, ["customer_id"], "event_id", "inner")
     effective = effective_ticket_events(
         stored_tickets, opens.where(f"{_CUSTOMER_OBSTACLE} IS NULL"), points["support_close"]
-    )
+    ).selectExpr("event_id", "true AS moves_ticket")
     about_tickets = "event_type IN ('support_open', 'support_close')"
-    marked = flat.where(about_tickets).distinct().join(effective.selectExpr("*", "true AS moves_ticket"), "event_id", "left")
+    marked = flat.where(about_tickets).distinct().join(effective, "event_id", "left")
     distinct = stack([marked, flat.where(f"NOT {about_tickets}").distinct()])
 
     reason = case(
@@ -98,7 +98,7 @@ def judge(events: DataFrame, stored_customers: DataFrame, stored_tickets: DataFr
     )
     outcome = case([("problem IS NOT NULL", "'error'"), ("reason IS NOT NULL", "'skipped'")], "'applied'")
     return (
-        lookup(distinct, lives, ["customer_id"], "event_id")
+        lookup(distinct, lives, ["customer_id"], "event_id", keys_like=flat)
         .selectExpr(*flat.columns, f"{reason} AS reason", f"{customers.exists_at('event_id')} AS has_customer")
         .selectExpr("* EXCEPT (problem)", f"{outcome} AS outcome")
     )

@@ -54,7 +54,7 @@ def eligible_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_to_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row changes that the events cause, as change records with before and after images."""
-    return _after(spark, data_dir, capture.publish_changes).read(capture.CAPTURED_CHANGES)
+    return capture.captured_log(_after(spark, data_dir, capture.dispatch_with_log))
 
 
 def events_to_risk_scores(spark: SparkSession, data_dir: str, as_of: date = LOAD_TIME.date()) -> DataFrame:

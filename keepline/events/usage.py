@@ -78,13 +78,20 @@ def accumulated(stored: DataFrame, events: DataFrame, loaded_at: datetime) -> Da
 
 
 def step_by_step(stored: DataFrame, events: DataFrame, loaded_at: datetime) -> DataFrame:
-    """The usage row after each single one of the distinct events, with its values `_before` that event."""
+    """The usage row after each single one of the distinct events. `_is_last` marks a row's final version."""
     increments = _increments(events)
     totals = {f"total_{name}": name for name in USAGE_MEASURES}
-    steps = scan_groups(increments, CUSTOMER_MONTH, ["event_id"], totals).selectExpr(
-        *CUSTOMER_MONTH, "struct(*) AS event"
+    steps = scan_groups(increments, CUSTOMER_MONTH, ["event_id"], totals)
+    opening = _opening_rows(stored, increments, loaded_at).selectExpr(
+        "* EXCEPT (event)", "event.first_id AS _first_id", "event.event_id AS _last_id"
+    )
+    rows = lookup(
+        steps.selectExpr(*CUSTOMER_MONTH, "struct(*) AS event"),
+        materialize(opening),
+        CUSTOMER_MONTH,
+        "event.event_id",
+        keys_like=increments,
     )
-    opening = _opening_rows(stored, increments, loaded_at).selectExpr("* EXCEPT (event)", "event.first_id AS _first_id")
     is_first = "event.event_id = _first_id"
     earlier = {
         name: f"IF({is_first}, {name}, {_plus(name, f'event.total_{name} - event.{name}')}) AS {name}"
@@ -92,9 +99,10 @@ def step_by_step(stored: DataFrame, events: DataFrame, loaded_at: datetime) -> D
     }
     before = f"struct({', '.join(earlier.get(name, name) for name in USAGE.columns)})"
     return changed(
-        lookup(steps, materialize(opening), CUSTOMER_MONTH, "event.event_id", "inner"),
+        rows,
         USAGE,
         _before=f"IF(_is_new AND {is_first}, NULL, {before})",
         _cdc_op=f"IF(_is_new AND {is_first}, 'c', 'u')",
+        _is_last="event.event_id = _last_id",
         **{name: _plus(name, f"event.total_{name}") for name in USAGE_MEASURES},
-    ).drop("_is_new", "_first_id")
+    ).drop("_is_new", "_first_id", "_last_id")

@@ -65,12 +65,6 @@ def is_number_type(json_type: str) -> str:
     return f"({json_type} = 'BIGINT' OR {json_type} = 'DOUBLE' OR startswith({json_type}, 'DECIMAL'))"
 
 
-def json_text(value: str) -> str:
-    """A variant as compact JSON. A whole number that was sent with a fraction, like 5.0, keeps one."""
-    had_fraction = rf"schema_of_variant({value}) RLIKE r'^DECIMAL\((\d|1[0-8]),0\)'"
-    return f"concat(to_json({value}), IF({had_fraction}, '.0', ''))"
-
-
 def binary_decimal(text: str, scale: int) -> str:
     """The number, as text, whose unscaled value is this padded base64 text in big-endian two's complement.
 

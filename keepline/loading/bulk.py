@@ -42,7 +42,7 @@ def _with_customers(tables: Store, checked: DataFrame, lines: DataFrame) -> Data
     """Join lines to the roster of the customers that exist once all customer lines are loaded."""
     offered = checked.where(f"{_is_for(CUSTOMERS)} AND problem IS NULL")
     roster = customers.roster(tables.read_or_empty(CUSTOMERS.name), offered, "line_no")
-    return lookup(lines, roster, ["customer_id"], "line_no")
+    return lookup(lines, roster, ["customer_id"], "line_no", keys_like=checked)
 
 
 def _with_references(tables: Store, checked: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def _with_outcomes(lines: DataFrame, columns: list[str], conflicts: Sequence[tup
         f"{outcome} AS outcome",
         f"IF(reason IS NULL, target_table, {literal(REFUSED_LINES)}) AS destination",
     )
-    return materialize(judged, partition_by="destination")
+    return materialize(judged, cluster_by="destination")
 
 
 def _publish(target: Store, judged: DataFrame, tables: Sequence[Table], loaded_at: datetime) -> DataFrame:

@@ -33,7 +33,12 @@ def hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a table that has at most one row per key. `how` is left, inner, left_semi or left_anti.
 
@@ -42,6 +47,8 @@ def lookup(
     - Otherwise the rows of each hot key are salted by `spread_by`, an expression that varies between them,
       and the table's row for that key is repeated once per salt. The salt is a hash rather than a random
       number, so a task that is run again sends every row to the same place.
+
+    Hot keys are looked for in `keys_like`, if there is a cheaper source of about the same keys than `rows`.
     """
     on = list(on)
     if is_small(table):
@@ -50,7 +57,7 @@ def lookup(
         return rows.join(narrowed(table, rows, on), on, how)
 
     key_hash = f"xxhash64({', '.join(on)})"
-    hot = hot_keys(rows, key_hash)
+    hot = hot_keys(rows if keys_like is None else keys_like, key_hash)
     if not hot:
         return rows.join(table, on, how)
     entries = ", ".join(f"{key}L, {salts}" for key, salts in hot.items())

@@ -47,7 +47,7 @@ def _contested(rows: DataFrame, order: str, keys: Sequence[str]) -> DataFrame:
     labelled = rows
     for key in keys:
         claims = rows.groupBy(key).agg(*exprs(f"min({order}) AS _first_{key}", "count(*) AS _claims"))
-        labelled = lookup(labelled, claims.where("_claims > 1").drop("_claims"), [key], order)
+        labelled = lookup(labelled, claims.where("_claims > 1").drop("_claims"), [key], order, keys_like=rows)
     return labelled.where(" OR ".join(f"_first_{key} IS NOT NULL" for key in keys)).selectExpr(
         order, *(f"coalesce(_first_{key}, {order}) AS {key}" for key in keys)
     )

@@ -52,7 +52,7 @@ def revenue_fact(invoices: DataFrame, usage: DataFrame, accounts: DataFrame) ->
     owners = accounts.selectExpr("customer_id", "plan_type", "state", "is_churned", "churn_date")
     used = monthly_usage(usage, "data_used_gb", "call_minutes_used")
     with_usage = lookup(facts, used, CUSTOMER_MONTH, "bill_id")
-    return lookup(with_usage, owners, ["customer_id"], "bill_id", "inner").selectExpr(
+    return lookup(with_usage, owners, ["customer_id"], "bill_id", "inner", keys_like=facts).selectExpr(
         "bill_id",
         *CUSTOMER_MONTH,
         "total_amount",

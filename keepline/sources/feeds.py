@@ -11,6 +11,7 @@ from keepline.sources.scratch import scratch_folder, write_parquet
 from keepline.sources.store import Store
 
 REPLAY_BATCHES = 3
+REPLAY_FILE_BYTES = 8 * 2**20
 
 
 def read_feed(spark: SparkSession, location: str, feed: str) -> DataFrame:
@@ -33,7 +34,8 @@ def replay_feed(archive: Store, feed: str, batches: int = REPLAY_BATCHES) -> Dat
     rows, location = archive.read(feed), archive.location(feed)
     files = len(rows.inputFiles())
     if files < batches:
-        files, location = batches * max(rows.rdd.getNumPartitions(), 2), scratch_folder(archive.spark, "feed")
+        files = batches * max(math.ceil(archive.size(feed) / batches / REPLAY_FILE_BYTES), 2)
+        location = scratch_folder(archive.spark, "feed")
         write_parquet(rows.repartition(files), location)
     return stream_feed(archive.spark, location, feed, math.ceil(files / batches))
 

@@ -122,6 +122,10 @@ class Store:
         (part,) = self._entry(name)["parts"]
         return self._folder.path(part["path"])
 
+    def size(self, name: str) -> int:
+        """The bytes of the files in force for a table."""
+        return sum(self._folder.size(part["path"]) for part in self._entry(name)["parts"])
+
     def stage(self, writes: Mapping[str, Write]) -> None:
         """Write tables side by side. Only this object sees them until `commit`."""
         actions = {name: partial(self._write, name, write) for name, write in writes.items()}

@@ -32,9 +32,8 @@ def start_sink(
     log: DataFrame, target: StreamTarget, clock: Callable[[], datetime], tables: Sequence[Table] = LANDING_TABLES
 ) -> StreamingQuery:
     """Keep the landing tables and the dead letters current. `clock` gives each batch its load time."""
-    return target.start(
-        sink.prepare(log, tables), lambda store, batch: sink.land(store, batch, clock(), tables), "destination"
-    )
+    prepared = sink.prepare(log, tables)
+    return target.start(prepared, lambda store, batch: sink.land_batch(store, batch, clock(), tables), "destination")
 
 
 def follow_with_marts(

@@ -1,15 +1,16 @@
 """The event dispatcher on a stream.
 
 Events must act in the order of their ids, however late they arrive: a churn that is delivered late takes
-back the usage that followed it. So every event is kept in a journal, and the tables are published as a
-restore point plus the journal's events after it. Restore points trail the stream by a few batches, which
-bounds the work per batch. An event older than the newest point falls back to an earlier one.
+back the usage that followed it. So every event is kept in a journal, and a batch with a late event returns
+to a restore point and applies the journal from there. Restore points trail the stream by a few batches, which
+bounds that work. An event older than the newest point falls back to an earlier one.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -45,36 +46,57 @@ def start_dispatcher(
     return target.start(events, lambda store, batch: _apply(store, batch, clock(), settling_batches))
 
 
+@dataclass
+class _Progress:
+    """What the dispatcher keeps in the store's notes between batches."""
+
+    # The tables before any event, and later ones with every event `through` an id, as bookmarks.
+    origin: dict
+    points: list[dict] = field(default_factory=list)
+    # For each batch that no restore point covers yet, the greatest event id seen by its end.
+    marks: list[int] = field(default_factory=list)
+
+
 def _apply(store: Store, batch: DataFrame, loaded_at: datetime, settling_batches: int) -> None:
     fresh = store.unseen(JOURNAL, batch, ["event_id"])
     least, greatest = fresh.selectExpr("min(event_id)", "max(event_id)").first()
+    store.stage({JOURNAL: Append(fresh), **store.copies_of(table.name for table in EVENT_TABLES)})
     if least is None:
         return
-    store.stage({JOURNAL: Append(fresh), **store.copies_of(table.name for table in EVENT_TABLES)})
-
-    start = {"points": [{"through": None, "tables": store.bookmark(WRITTEN_TABLES)}], "marks": []}
-    progress = store.notes.get("dispatcher", start)
-    # Each mark is the greatest id seen by the end of a batch that no restore point covers yet.
-    marks = [*progress["marks"], max([greatest, *progress["marks"]])]
-    settled = progress["points"][-1]["through"]
-    if len(marks) >= 2 * settling_batches:
-        settled, marks = marks[settling_batches - 1], marks[settling_batches:]
-
-    origin, *points = progress["points"]
-    points = [point for point in points if point["through"] < least]
-    resume = points[-1] if points else origin
-    store.rewind(resume["tables"])
-    if settled != resume["through"]:
-        stage_events(store, _journal(store, resume["through"]).where(f"event_id <= {settled}"), loaded_at)
-        points.append({"through": settled, "tables": store.bookmark(WRITTEN_TABLES)})
-    stage_events(store, _journal(store, settled), loaded_at)
-    store.notes["dispatcher"] = {"points": [origin, *points[-KEPT_RESTORE_POINTS:]], "marks": marks}
 
-    if logger.isEnabledFor(logging.INFO):
-        known = store.read(EVENT_COUNTS).where(f"event_type IN ({literals(EVENT_KINDS)})")
-        logger.info("events so far: %s", [row.asDict() for row in known.take(len(EVENT_KINDS))])
+    progress = _Progress(**store.notes.get("dispatcher", {"origin": store.bookmark(WRITTEN_TABLES)}))
+    is_late = any(mark > least for mark in progress.marks)
+    progress.marks.append(max([greatest, *progress.marks]))
+    settled = progress.points[-1]["through"] if progress.points else None
+    is_point_due = len(progress.marks) >= 2 * settling_batches
+    if is_point_due:
+        settled, progress.marks = progress.marks[settling_batches - 1], progress.marks[settling_batches:]
+
+    if is_late or is_point_due:
+        progress.points = [point for point in progress.points if point["through"] < least]
+        _restore(store, progress, settled, loaded_at)
+        fresh = _journal(store, settled)
+    stage_events(store, fresh, loaded_at)
+    store.notes["dispatcher"] = asdict(progress)
+    _log_counts(store)
+
+
+def _restore(store: Store, progress: _Progress, through: int | None, loaded_at: datetime) -> None:
+    """Stage the tables with exactly the events `through` an id, and remember them as a restore point."""
+    newest = progress.points[-1] if progress.points else {"through": None, "tables": progress.origin}
+    store.rewind(newest["tables"])
+    if newest["through"] != through:
+        stage_events(store, _journal(store, newest["through"]).where(f"event_id <= {through}"), loaded_at)
+        point = {"through": through, "tables": store.bookmark(WRITTEN_TABLES)}
+        progress.points = [*progress.points, point][-KEPT_RESTORE_POINTS:]
 
 
 def _journal(store: Store, after: int | None) -> DataFrame:
     events = store.read(JOURNAL)
     return events if after is None else events.where(f"event_id > {after}")
+
+
+def _log_counts(store: Store) -> None:
+    if logger.isEnabledFor(logging.INFO):
+        known = store.read(EVENT_COUNTS).where(f"event_type IN ({literals(EVENT_KINDS)})")
+        logger.info("events so far: %s", [row.asDict() for row in known.take(len(EVENT_KINDS))])

@@ -177,7 +177,7 @@ class _Maker(random.Random):
             payload = envelope(op, self.maybe(image), before, ts_ms)
             entries = [{"type": "struct", "fields": entries, "field": side} for side in ("before", "after")]
         text = message(payload, self.maybe({"type": "struct", "fields": entries}))
-        broken = [None, None, text[:-1], text + " x", f"[{text}]", "", message(None), text.replace("payload", "Payload")]
+        broken = [None, None, text[:-1], text + " x", f"[{text}]", "", message(None), text.replace("payl", "Payl")]
         return self.choice(broken) if self.random() < 0.1 else text
 
     def change_log(self) -> list[dict]:

@@ -109,7 +109,8 @@ class Ledger:
         return True
 
     def _on_new_customer(self, fields: dict) -> bool:
-        outcome = self._insert_customer(fields | {"phone_number": fields["phone_number"] and fields["phone_number"][:20]})
+        phone = fields["phone_number"]
+        outcome = self._insert_customer(fields | {"phone_number": phone and phone[:20]})
         if fields["customer_id"] in self.rows[CUSTOMERS] and fields["plan_id"] in self.rows[PLANS]:
             added = self._insert(SUBSCRIPTIONS, fields | {"start_date": fields["signup_date"]})
             self.subscribed_by[fields["event_id"]] = added["subscription_id"]

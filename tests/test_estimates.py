@@ -82,9 +82,9 @@ def test_heavy_customers(results, query, data_dir):
     assert_heavy(results(query, data_dir), Counter(key for key in senders if key is not None))
 
 
-def test_heavy_customers_among_far_more_than_the_sketch_holds(spark):
+def test_heavy_customers_among_far_more_than_the_sketch_holds(unassisted):
     sender = "CAST(CASE WHEN id % 1000 = 0 THEN -1 WHEN id % 2100 = 1 THEN -2 ELSE id END AS string) AS customer_id"
-    events = spark.range(400_000, numPartitions=4).selectExpr(sender)
+    events = unassisted.range(400_000, numPartitions=4).selectExpr(sender)
     counts = Counter(events.toArrow()["customer_id"].to_pylist())
     assert_heavy([row.asDict() for row in heavy_customers(events).collect()], counts)
 

@@ -98,7 +98,8 @@ def test_summary_counts_the_outcomes(results, query, data_dir):
 
 @pytest.mark.parametrize("query", ["apply_signups"])
 def test_signups(results, query, data_dir):
-    signups = {row["event_id"]: row for row in read_rows(data_dir, BUSINESS_EVENTS) if row["event_type"] == "new_customer"}
+    events = read_rows(data_dir, BUSINESS_EVENTS)
+    signups = {row["event_id"]: row for row in events if row["event_type"] == "new_customer"}
     ledger = Ledger(data_dir)
     expected = [
         {name: signups[event_id][name] for name in ("event_id", "customer_id", "plan_id")}
@@ -149,10 +150,10 @@ def test_captured_images_lead_from_the_stored_to_the_final_rows(results, query,
 
 
 def test_a_sink_of_the_captured_log_gets_the_dispatched_tables(spark, one_life, tmp_path):
-    source = Store(spark, one_life)
-    log = capture.change_records(source, source.read(BUSINESS_EVENTS), LOAD_TIME)
-    replica = Store(spark, str(tmp_path / "replica"), one_life)
-    sink.replay_log(log.drop("event_id", "row_key", "op"), replica, LOAD_TIME)
+    source, replica = (Store(spark, str(tmp_path / name), one_life) for name in ("captured", "replica"))
+    for batch in ("event_id <= 6", "event_id >= 6"):
+        capture.dispatch_with_log(source.read(BUSINESS_EVENTS).where(batch), source, LOAD_TIME)
+    sink.replay_log(capture.captured_log(source).drop("event_id", "row_key", "op"), replica, LOAD_TIME)
 
     ledger = Ledger(one_life)
     ledger.dispatch(read_rows(one_life, BUSINESS_EVENTS))

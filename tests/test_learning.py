@@ -97,8 +97,8 @@ def test_the_forecast_beats_last_month_without_seeing_the_month_itself(results,
     rows = results("usage_forecast", data_dirs["sample"])
     known = [row for row in rows if row["actual_gb"] is not None]
     actual = np.log1p(column(known, "actual_gb"))
-    model_error, naive_error = (abs(np.log1p(column(known, name)) - actual).mean() for name in ("forecast_gb", "previous_gb"))
-    assert model_error < naive_error
+    errors = {name: abs(np.log1p(column(known, name)) - actual).mean() for name in ("forecast_gb", "previous_gb")}
+    assert errors["forecast_gb"] < errors["previous_gb"]
 
     usage = [
         row | {"data_used_gb": Decimal(500)} if (row["billing_month"] or 0) >= days(FORECAST_MONTH) else row

@@ -31,6 +31,8 @@ from tests.support.tables import days, event, read_rows, record, write_rows, wri
 
 JANUARY = date(2024, 1, 1)
 
+start_sink = partial(changes.start_sink, clock=lambda: LOAD_TIME)
+
 
 class Deliveries:
     """A feed folder that a test fills file by file, and a job that is started afresh after each."""
@@ -52,7 +54,7 @@ class Deliveries:
 @pytest.mark.parametrize(
     ("feed", "job", "table", "statement"),
     [
-        (CHANGE_LOG, partial(changes.start_sink, clock=lambda: LOAD_TIME, tables=[USAGE]), USAGE.name, "CDC_SINK_STREAM"),
+        (CHANGE_LOG, partial(start_sink, tables=[USAGE]), USAGE.name, "CDC_SINK_STREAM"),
         (CHANGE_LOG, changes.start_revenue_trend, changes.REVENUE_TREND, "STREAM_REVENUE_TREND"),
         (BUSINESS_EVENTS, monitors.start_event_counts, monitors.HOURLY_COUNTS, "RUNNING_EVENT_COUNTS"),
         (BUSINESS_EVENTS, monitors.start_network_health, monitors.NETWORK_HEALTH, "STREAM_NETWORK_HEALTH"),
@@ -107,7 +109,7 @@ def test_a_churn_older_than_a_restore_point_takes_back_what_followed_it(spark, t
 
     for reading in readings:
         tables = stream.deliver(reading)
-    assert [point["through"] for point in tables.notes["dispatcher"]["points"]] == [None, 10, 20]
+    assert [point["through"] for point in tables.notes["dispatcher"]["points"]] == [10, 20]
     tables = stream.deliver(late_churn, readings[0])
 
     ledger = Ledger(seed)
@@ -118,8 +120,7 @@ def test_a_churn_older_than_a_restore_point_takes_back_what_followed_it(spark, t
 
 
 def test_marts_follow_the_sink_and_are_not_rebuilt_without_need(spark, tmp_path):
-    job = partial(changes.start_sink, clock=lambda: LOAD_TIME)
-    stream, marts = Deliveries(spark, tmp_path, None, CHANGE_LOG, job), Store(spark, str(tmp_path / "marts"))
+    stream, marts = Deliveries(spark, tmp_path, None, CHANGE_LOG, start_sink), Store(spark, str(tmp_path / "marts"))
     for rows in ([record(CUSTOMERS, 1, "a", {"signup_date": days(JANUARY)})], []):
         changes.follow_with_marts(stream.start(*rows), stream.target.store, marts, lambda: date(2024, 1, 11), 0.5)
     assert marts.version == 1

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from itertools import islice
 
 from pyspark.sql import DataFrame, Row
 
 from keepline.billing.rating import OVERAGE_RATE, UNMETERED_LIMIT_GB
 from keepline.functions.numbers import amount
 from keepline.functions.rules import limit_or
-from keepline.functions.sql import exprs, literal
-from keepline.operators.keyed import empty, first_per_key
+from keepline.functions.sql import case, exprs, literal
+from keepline.operators.keyed import empty, first_per_key, stack
 from keepline.plans.revenue import monthly_usage
 
-# The price list is built into the query, which is only sensible while it has few different data limits.
-MAX_DATA_LIMITS = 1000
+# Plans are built into the query, this many at a time. Any real price list fits into one pass.
+PLANS_PER_PASS = 64
 
+_LIMIT = limit_or("data_limit_gb", UNMETERED_LIMIT_GB)
 _SCHEMA = (
     "customer_id string, months bigint, current_plan_id bigint, current_cost decimal(20,4), "
     "best_plan_id bigint, best_cost decimal(20,4), saving decimal(20,4)"
@@ -30,31 +32,17 @@ def cheapest_plans(
     A plan's cost is its fee per month plus the gigabytes over its limit, so one sum per distinct limit
     prices every plan. Usage is aggregated once and never multiplied by the plans.
     """
-    contenders = _contenders(plans)
-    if not contenders:
+    used = monthly_usage(usage, "coalesce(data_used_gb, 0BD) AS data_used_gb")
+    contenders = _contenders(plans).toLocalIterator()
+    passes = []
+    while some := list(islice(contenders, PLANS_PER_PASS)):
+        passes.append(_price(customers, used, some, overage_rate))
+    if not passes:
         return empty(customers.sparkSession, _SCHEMA)
 
-    def cost(fee: str, limit: str) -> str:
-        return amount(f"months * {fee} + {literal(overage_rate)} * excess_gb[{limit}]")
-
-    limits = [literal(plan.limit_gb) for plan in contenders]
-    excess = ", ".join(f"{limit}, sum(greatest(data_used_gb - {limit}, 0BD))" for limit in limits)
-    histories = (
-        monthly_usage(usage, "coalesce(data_used_gb, 0BD) AS data_used_gb")
-        .groupBy("customer_id")
-        .agg(*exprs("count(*) AS months", f"map({excess}) AS excess_gb"))
-    )
-    offers = ", ".join(
-        f"struct({cost(literal(plan.monthly_fee), limit)} AS cost, {plan.plan_id}L AS plan_id)"
-        for plan, limit in zip(contenders, limits)
-    )
-    priced = histories.join(customers, "customer_id").selectExpr(
-        "customer_id",
-        "months",
-        "plan_id AS current_plan_id",
-        f"{cost('monthly_fee', limit_or('data_limit_gb', UNMETERED_LIMIT_GB))} AS current_cost",
-        f"array_min(array({offers})) AS best",
-    )
+    # A customer's current plan is priced by the one pass that has its limit.
+    overall = exprs("max(current_cost) AS current_cost", "min(best) AS best")
+    priced = stack(passes).groupBy("customer_id", "months", "current_plan_id").agg(*overall)
     return priced.selectExpr(
         "* EXCEPT (best)",
         "best.plan_id AS best_plan_id",
@@ -63,12 +51,30 @@ def cheapest_plans(
     )
 
 
-def _contenders(plans: DataFrame) -> list[Row]:
+def _contenders(plans: DataFrame) -> DataFrame:
     """Per data limit, the plan with the least fee and then the least id. No other can be the cheapest."""
-    priced = plans.where("monthly_fee IS NOT NULL").selectExpr(
-        f"{limit_or('data_limit_gb', UNMETERED_LIMIT_GB)} AS limit_gb", "monthly_fee", "plan_id"
+    priced = plans.where("monthly_fee IS NOT NULL").selectExpr(f"{_LIMIT} AS limit_gb", "monthly_fee", "plan_id")
+    return first_per_key(priced, ["limit_gb"], ["monthly_fee", "plan_id"])
+
+
+def _price(customers: DataFrame, used: DataFrame, contenders: list[Row], overage_rate: Decimal) -> DataFrame:
+    """Per customer, the `best` of some contenders, and the current plan's cost if it shares a limit with one."""
+    excess = {literal(plan.limit_gb): f"excess_{number}" for number, plan in enumerate(contenders)}
+
+    def cost(fee: str, limit: str) -> str:
+        return amount(f"months * {fee} + {literal(overage_rate)} * {excess[limit]}")
+
+    sums = (f"sum(greatest(data_used_gb - {limit}, 0BD)) AS {name}" for limit, name in excess.items())
+    current_cost = case((f"{_LIMIT} = {limit}", cost("monthly_fee", limit)) for limit in excess)
+    offers = (
+        f"struct({cost(literal(plan.monthly_fee), limit)} AS cost, {plan.plan_id}L AS plan_id)"
+        for plan, limit in zip(contenders, excess)
+    )
+    histories = used.groupBy("customer_id").agg(*exprs("count(*) AS months", *sums))
+    return histories.join(customers, "customer_id").selectExpr(
+        "customer_id",
+        "months",
+        "plan_id AS current_plan_id",
+        f"{current_cost} AS current_cost",
+        f"array_min(array({', '.join(offers)})) AS best",
     )
-    contenders = first_per_key(priced, ["limit_gb"], ["monthly_fee", "plan_id"]).take(MAX_DATA_LIMITS + 1)
-    if len(contenders) > MAX_DATA_LIMITS:
-        raise ValueError(f"the plan catalog has more than {MAX_DATA_LIMITS} different data limits")
-    return contenders

@@ -35,13 +35,13 @@ _REASON = case(
         ("payload IS NULL", "'bad_json'"),
         (f"op IS NULL OR op NOT IN ({literals(OPERATIONS)})", "'bad_op'"),
         ("image IS NULL", "'no_image'"),
-        ("sent_time IS NOT NULL AND ts_ms IS NULL", "'bad_field'"),
+        ("sent_time.text IS NOT NULL AND ts_ms IS NULL", "'bad_field'"),
         ("exists(map_values(row), text -> text IS NULL)", "'bad_field'"),
     ]
 )
 
 
-def per_table(tables: Sequence[Table], value: Callable[[Table], str]) -> str:
+def _per_table(tables: Sequence[Table], value: Callable[[Table], str]) -> str:
     """An expression that takes its value from whichever of the tables `table_name` names."""
     return case((f"table_name = {literal(table.name)}", value(table)) for table in tables)
 
@@ -85,7 +85,7 @@ def _spread(log: DataFrame) -> DataFrame:
 
 def _unwrapping_steps(tables: Sequence[Table]) -> list[list[str]]:
     """Projections that find a record's table, key, operation, time and row image, each using those before."""
-    key = f"{wire.payload_members('parsed_key')}[{per_table(tables, lambda table: literal(table.key))}]"
+    key = f"{wire.payload_members('parsed_key')}[{_per_table(tables, lambda table: literal(table.key))}]"
     is_envelope = "payload.op IS NOT NULL"
     flat_op = f"IF({wire.json_string('payload.__deleted')} = 'true', 'd', 'u')"
     enveloped = wire.members("IF(op = 'd', payload.before, payload.after)")
@@ -107,31 +107,47 @@ def _unwrapping_steps(tables: Sequence[Table]) -> list[list[str]]:
 
 
 def _checking_steps(tables: Sequence[Table]) -> list[list[str]]:
-    """Projections that convert the key, the time and the image's values, and name the first fault.
-
-    Columns with the same wire forms share one numbered conversion, so the plan stays small for many tables.
-    """
-    conversions = list(dict.fromkeys(wire.landing_text("cell", field) for table in tables for field in table.fields))
-
-    def numbers(table: Table) -> str:
-        entries = (f"{literal(f.name)}, {conversions.index(wire.landing_text('cell', f))}" for f in table.fields)
-        return f"map({', '.join(entries)})"
-
-    labelled = wire.cell("value", f"({per_table(tables, numbers)})[name] AS conversion")
-    filled = "map_filter(cells, (name, cell) -> cell.conversion IS NOT NULL AND cell.text IS NOT NULL)"
-    converted = case((f"cell.conversion = {number}", text) for number, text in enumerate(conversions))
+    """Projections that convert the key, the time and the image's values, and name the first fault."""
     return [
-        [f"transform_values(image, (name, value) -> {labelled}) AS cells"],
+        [f"{_cells('image', tables)} AS cells"],
         [
-            f"{per_table(tables, lambda table: wire.landing_text('sent_key', table.fields[0]))} AS row_key",
+            f"{_per_table(tables, lambda table: wire.landing_text('sent_key', table.fields[0]))} AS row_key",
             f"CAST({wire.landing_text('sent_time', _SOURCE_TIME)} AS bigint) AS ts_ms",
-            f"transform_values({filled}, (name, cell) -> {converted}) AS row",
+            f"{_converted('cells', tables)} AS row",
             "map_filter(cells, (name, cell) -> cell.conversion IS NULL AND name != '__deleted') AS unknown",
         ],
         [f"{_REASON} AS reason"],
     ]
 
 
+def _conversions(tables: Sequence[Table]) -> list[str]:
+    """The distinct ways to convert a `cell`. Columns share them by number, which keeps the plan small."""
+    return list(dict.fromkeys(wire.landing_text("cell", field) for table in tables for field in table.fields))
+
+
+def _cells(image: str, tables: Sequence[Table]) -> str:
+    """An image's members as cells, with the number of their `conversion` if they are landing columns."""
+    conversions = _conversions(tables)
+
+    def numbers(table: Table) -> str:
+        entries = (f"{literal(f.name)}, {conversions.index(wire.landing_text('cell', f))}" for f in table.fields)
+        return f"map({', '.join(entries)})"
+
+    labelled = wire.cell("value", f"({_per_table(tables, numbers)})[name] AS conversion")
+    return f"transform_values({image}, (name, value) -> {labelled})"
+
+
+def _converted(cells: str, tables: Sequence[Table]) -> str:
+    filled = f"map_filter({cells}, (name, cell) -> cell.conversion IS NOT NULL AND cell.text IS NOT NULL)"
+    converted = case((f"cell.conversion = {number}", text) for number, text in enumerate(_conversions(tables)))
+    return f"transform_values({filled}, (name, cell) -> {converted})"
+
+
+def row_before(tables: Sequence[Table] = LANDING_TABLES) -> str:
+    """A decoded envelope's `before` in the form of `row`; null if it isn't an object."""
+    return _converted(_cells(wire.members("before"), tables), tables)
+
+
 def valid_changes(log: DataFrame, tables: Sequence[Table] = LANDING_TABLES) -> DataFrame:
     """The decoded records that can be landed in one of the tables. Repeated deliveries are still there."""
     return decode(route(log, tables), tables).where("is_valid")

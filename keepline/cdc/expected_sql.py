@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from keepline.plans.expected_sql import day
 from keepline.schemas import CUSTOMERS, INVOICES, LANDING_TABLES, READINGS, SUBSCRIPTIONS, TICKETS, Table
 
@@ -27,6 +29,8 @@ shaped AS MATERIALIZED (
     FROM parsed),
 sent AS (
     SELECT position, member, kind, image -> member AS value FROM shaped JOIN declared USING (table_name)
+    UNION ALL SELECT position, 'before.' || member, kind, payload -> 'before' -> member
+        FROM shaped JOIN declared USING (table_name) WHERE is_envelope
     UNION ALL SELECT position, '_key', kind, sent_key FROM shaped JOIN declared USING (table_name) WHERE is_key
     UNION ALL SELECT position, '_time', 'millis', payload -> 'ts_ms' FROM shaped WHERE is_envelope),
 forms AS (
@@ -49,12 +53,13 @@ cells AS (
         WHEN kind = 'millis' AND whole BETWEEN -30610224000000 AND 253402300799999 THEN text
         WHEN kind = 'millis' THEN if(regexp_full_match(text, '[1-9]\d{{3}}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?Z'),
             epoch_ms(TRY_CAST(text AS TIMESTAMP))::VARCHAR, NULL)
-        WHEN member = 'signal_strength'
+        WHEN member LIKE '%signal_strength'
             THEN TRY_CAST(coalesce(number, (unscaled * 0.1)::VARCHAR) AS DECIMAL(6,2))::VARCHAR
         ELSE TRY_CAST(coalesce(number, (unscaled * 0.01)::VARCHAR) AS DECIMAL(10,4))::VARCHAR END AS landed
     FROM forms),
 landed AS (
-    SELECT position, map(list(member), list(landed)) AS row, bool_or(landed IS NULL) AS has_bad_field
+    SELECT position, map(list(member), list(landed)) AS row,
+        bool_or(landed IS NULL AND member NOT LIKE 'before.%') AS has_bad_field
     FROM cells GROUP BY position),
 records AS MATERIALIZED (
     SELECT *, row['_key'] AS row_key, row['_time']::BIGINT AS ts_ms, CASE
@@ -184,3 +189,47 @@ keyed AS (
 SELECT table_name, row_key, count(*) AS lost_changes, last_good_offset,
     min(logged_at AT TIME ZONE 'UTC') AS stale_since
 FROM keyed WHERE last_good_offset IS NULL OR position > last_good GROUP BY ALL"""
+
+CDC_LOG_COMPACTION = f"""{RECORDS}
+SELECT log_offset, topic, log_partition, logged_at AT TIME ZONE 'UTC' AS logged_at, record_key, record_value
+FROM changes QUALIFY position = max(position) OVER (PARTITION BY table_name, row_key)"""
+
+
+def _live_values(rows: Callable[[Table], str]) -> str:
+    """A subquery: the live rows of all tables, each with its values as a map of texts."""
+    return " UNION ALL ".join(
+        f"""SELECT '{table.name}' AS table_name, {table.key}::VARCHAR AS row_key,
+            MAP {{{", ".join(f"'{name}': {name}::VARCHAR" for name in table.columns)}}} AS row
+        FROM {rows(table)} WHERE _cdc_op IS DISTINCT FROM 'd'"""
+        for table in LANDING_TABLES
+    )
+
+
+_STATES = f"""{RECORDS},
+compared AS (SELECT table_name, list(member ORDER BY member) AS names FROM declared WHERE NOT is_key GROUP BY ALL),
+held AS ({_live_values(lambda table: table.name)})"""
+
+CDC_REPLICA_DRIFT = f"""{_STATES}
+SELECT table_name, row_key,
+    CASE WHEN held.row IS NULL THEN 'missing' WHEN due.row IS NULL THEN 'surplus' ELSE 'different' END AS finding,
+    CASE WHEN finding = 'different'
+        THEN array_to_string([name FOR name IN names IF held.row[name] IS DISTINCT FROM due.row[name]], ',')
+    END AS column_names
+FROM held FULL JOIN ({_live_values(merged)}) due USING (table_name, row_key) JOIN compared USING (table_name)
+WHERE finding != 'different' OR column_names != ''"""
+
+CDC_CONTINUITY_BREAKS = f"""{_STATES},
+steps AS (
+    SELECT *, lag(if(op = 'd', NULL, row)) OVER (PARTITION BY table_name, row_key ORDER BY position NULLS FIRST)
+        AS previous
+    FROM (SELECT * FROM changes UNION ALL BY NAME SELECT * FROM held)),
+checked AS (
+    SELECT *, CASE WHEN previous IS NOT NULL AND op IN ('u', 'd') AND json_type(payload, 'before') = 'OBJECT' THEN
+        array_to_string([name FOR name IN names IF previous[name] IS DISTINCT FROM row['before.' || name]], ',')
+    END AS differing
+    FROM steps JOIN compared USING (table_name) WHERE is_envelope)
+SELECT topic, log_partition, log_offset, table_name, row_key, op, CASE
+    WHEN op = 'c' AND previous IS NOT NULL THEN 'already_exists'
+    WHEN op IN ('u', 'd') AND previous IS NULL THEN 'unknown_row'
+    WHEN differing != '' THEN 'before_differs' END AS finding, nullif(differing, '') AS column_names
+FROM checked WHERE finding IS NOT NULL"""

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keepline.cdc import audit, history, sink, source
+from keepline.cdc import audit, history, sink, source, verify
 from keepline.cdc.decode import distinct_records, image_columns, table_changes, valid_changes
 from keepline.cdc.merge import merge_changes
 from keepline.defaults import LOAD_TIME, RESTORE_TIME, SNAPSHOT_TIME
@@ -32,6 +32,11 @@ def cdc_source_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return source.publish_feeds(_log(spark, data_dir), Store.scratch(spark)).drop("logged_at", "record_key")
 
 
+def cdc_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortest log that still replays to the same tables: each row's last valid record."""
+    return Store.scratch(spark).replace(CHANGE_LOG, source.compact(_log(spark, data_dir)))
+
+
 def cdc_sink_replay(spark: SparkSession, data_dir: str, loaded_at: datetime = LOAD_TIME) -> DataFrame:
     """Merge the whole log into the seven tables, and list the key and audit columns of all their rows."""
     target = Store.scratch(spark, seed=data_dir)
@@ -137,6 +142,19 @@ def cdc_stale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.stale_rows(_log(spark, data_dir))
 
 
+def cdc_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that don't follow from their row's previous state, which betrays lost or reordered ones."""
+    tables = Store(spark, data_dir)
+    return verify.continuity_breaks(tables, tables.read(CHANGE_LOG))
+
+
+def cdc_replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows in which the stored tables differ from their source, whose state is that at the end of the log."""
+    caught_up = Store.scratch(spark, seed=data_dir)
+    sink.replay_log(caught_up.read(CHANGE_LOG), caught_up, LOAD_TIME)
+    return verify.drift(caught_up, Store(spark, data_dir))
+
+
 def approx_replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table and day, how long changes take from the source into the log."""
     return audit.replication_lag(_log(spark, data_dir))

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 
 from keepline.cdc import evolve
 from keepline.cdc.decode import POSITION, POSITION_COLUMNS, as_landing_rows, decode, distinct_records, route
-from keepline.cdc.merge import merge_changes
+from keepline.cdc.merge import merge_changes, winning_changes
 from keepline.functions.sql import literal
-from keepline.operators.joins import touched_by
 from keepline.operators.keyed import empty, last_per_key, stack
 from keepline.plans.staging import live
 from keepline.schemas import LANDING_TABLES, Table
@@ -69,9 +68,9 @@ def land_batch(
     added = evolve.find_added_columns(prepared)
 
     def upsert(table: Table) -> Upsert:
-        stored, key = target.read_or_empty(table.name), [table.key]
+        stored = target.read_or_empty(table.name)
         changes = _changes_to(table, stored, prepared, added, loaded_at)
-        return Upsert(merge_changes(touched_by(stored, changes, key), changes, table.key), key)
+        return Upsert(winning_changes(stored, changes, table.key), [table.key])
 
     due = [table for table in tables if table.name in added or not target.has(table.name)]
     writes = side_by_side(target.spark, {table.name: partial(upsert, table) for table in due})

@@ -8,10 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from keepline.cdc import encode
-from keepline.cdc.decode import POSITION, decode, route
+from keepline.cdc.decode import POSITION, decode, route, valid_changes
 from keepline.cdc.sink import DEAD_LETTERS, new_dead_letters
 from keepline.functions.sql import literal
-from keepline.operators.keyed import stack
+from keepline.operators.keyed import last_per_key, stack
 from keepline.plans.staging import live
 from keepline.schemas import LANDING_TABLES, Table
 from keepline.sources.scratch import materialize
@@ -66,3 +66,9 @@ def publish_feeds(log: DataFrame, target: Store, tables: Sequence[Table] = LANDI
     feeds = records.where("reason IS NULL").drop("reason", "record_value")
     target.publish({FEEDS: Append(feeds, "table_name"), DEAD_LETTERS: new_dead_letters(target, records)})
     return target.read(FEEDS)
+
+
+def compact(log: DataFrame, tables: Sequence[Table] = LANDING_TABLES) -> DataFrame:
+    """Keep only each row's last valid record, unchanged. Replaying these gives the same tables as the whole log."""
+    changes = valid_changes(log, tables).selectExpr("table_name", "row_key", *log.columns)
+    return last_per_key(changes, ["table_name", "row_key"], POSITION).selectExpr(*log.columns)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keepline.billing.rating import OVERAGE_RATE, run_billing
 from keepline.catalog import QUERIES
-from keepline.cdc import sink, source
+from keepline.cdc import sink, source, verify
 from keepline.cdc.decode import table_changes
 from keepline.events import capture, impact, single_kind
 from keepline.events.dispatch import dispatch
@@ -54,6 +54,7 @@ _OPTIONS = {
     "--source": {"required": True, "help": "folder or store with the landing tables"},
     "--target": {"required": True, "help": "store to publish into"},
     "--seed": {"help": "folder or store with the tables to start from, where the target lacks them"},
+    "--replica": {"required": True, "help": "folder or store with the copy of the landing tables"},
     "--marts": {"required": True, "help": "store to publish the marts into"},
     "--log": {"required": True, "help": "parquet change log; with --kafka, a pattern of topics"},
     "--kafka": {"metavar": "SERVERS", "help": "read the log from these Kafka servers"},
@@ -163,6 +164,12 @@ def _deliver(spark: SparkSession, args: Namespace) -> None:
         sink.deliver(table_changes(log, table, _load_time(args)), table, database, args.batch_size)
 
 
+@_command("compare", "--source --replica --tables --output")
+def _compare(spark: SparkSession, args: Namespace) -> None:
+    """List the rows in which a replica differs from its source."""
+    _present(verify.drift(Store(spark, args.source), Store(spark, args.replica), _tables(args)), args.output)
+
+
 @_command("sink-stream", f"--log --kafka {_STREAM_OPTIONS} --tables --load-time")
 def _sink_stream(spark: SparkSession, args: Namespace) -> None:
     """Keep the landing tables current from the change stream."""

@@ -13,7 +13,7 @@ from keepline.events.writes import changed, created
 from keepline.functions.dates import from_epoch_days
 from keepline.functions.sql import exprs
 from keepline.loading.rows import with_next_ids
-from keepline.operators.joins import lookup, narrowed
+from keepline.operators.joins import lookup, narrowed, within_range_of
 from keepline.operators.keyed import last_per_key, stack
 from keepline.operators.ordered import scan_groups
 from keepline.plans.staging import live
@@ -55,7 +55,8 @@ def _opening_rows(stored: DataFrame, increments: DataFrame, loaded_at: datetime)
             *(f"sum({name}) AS {name}" for name in USAGE_MEASURES),
         )
     )
-    newest = last_per_key(narrowed(live(stored), months, CUSTOMER_MONTH), CUSTOMER_MONTH, ["usage_id"])
+    recent = within_range_of(live(stored), increments, ["billing_month"])
+    newest = last_per_key(narrowed(recent, increments, CUSTOMER_MONTH), CUSTOMER_MONTH, ["usage_id"])
     matched = materialize(months.selectExpr(*CUSTOMER_MONTH, "struct(*) AS event").join(newest, CUSTOMER_MONTH, "left"))
     new_months = matched.where("usage_id IS NULL").selectExpr(
         "customer_id",

@@ -23,7 +23,7 @@ LAGS = 6
 TRAINING_MONTHS = 4
 
 # A month further than this from a customer's usual level, in log space, only counts up to that distance.
-OUTLIER_DISTANCE = 0.5
+OUTLIER_DISTANCE = 1
 
 
 def segment_customers(customers: DataFrame, usage: DataFrame, segments: int = 4, seed: int = 42) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+from keepline.plans.expected_sql import MODELS
 from keepline.schemas import CHILD_TABLES, LANDING_TABLES, Table
 
 _FOREIGN_KEYS = [(table, "customer_id", "customers") for table in CHILD_TABLES]
@@ -65,3 +66,45 @@ FROM (
     SELECT line_no,
         row_number() OVER (ORDER BY line_no) + (SELECT coalesce(max(number), 0) FROM numbers) AS customer_number
     FROM import_rows WHERE target_table = 'customers' AND customer_id IS NULL)"""
+
+CONTRADICTORY_ROWS = f"""{MODELS},
+holders AS (
+    SELECT *, (SELECT count(*) FROM periods s WHERE s.customer_id = c.customer_id AND is_active = 1) AS held
+    FROM people c),
+checked AS (
+    SELECT 'customers' AS table_name, customer_id AS row_key, unnest([
+        if(is_churned = 1 AND churn_date IS NULL, 'churned_without_date', NULL),
+        if(is_churned = 0 AND churn_date IS NOT NULL, 'retained_with_churn_date', NULL),
+        if(churn_date < signup_date, 'churn_before_signup', NULL),
+        if(is_churned = 1 AND held > 0, 'churned_but_subscribed', NULL),
+        if(is_churned = 0 AND held = 0, 'retained_without_subscription', NULL),
+        if(held > 1, 'several_active_subscriptions', NULL)]) AS finding
+    FROM holders
+    UNION ALL
+    SELECT 'customer_subscriptions', subscription_id::VARCHAR, unnest([
+        if(end_date < start_date, 'ends_before_start', NULL),
+        if(is_active = 1 AND end_date IS NOT NULL, 'active_with_end_date', NULL),
+        if(is_active = 0 AND end_date IS NULL, 'inactive_without_end_date', NULL)])
+    FROM periods
+    UNION ALL
+    SELECT 'usage_records', usage_id::VARCHAR, unnest([
+        if(day(billing_month) > 1, 'mid_month_date', NULL),
+        if(data_used_gb < 0 OR call_minutes_used < 0 OR sms_sent < 0 OR intl_calls_min < 0 OR roaming_days < 0,
+            'negative_usage', NULL),
+        if(roaming_days > day(last_day(billing_month)), 'more_roaming_than_days', NULL)])
+    FROM usage_rows
+    UNION ALL
+    SELECT 'billing_records', bill_id::VARCHAR, unnest([
+        if(day(billing_month) > 1, 'mid_month_date', NULL),
+        if(abs(base_charge + coalesce(overage_charge, 0) - coalesce(discount_amount, 0) - total_amount) > 0.01,
+            'total_does_not_add_up', NULL),
+        if(payment_status = 'Paid' AND payment_date IS NULL, 'paid_without_date', NULL),
+        if(payment_status IN ('Pending', 'Overdue') AND payment_date IS NOT NULL, 'unpaid_with_date', NULL)])
+    FROM bills
+    UNION ALL
+    SELECT 'support_tickets', ticket_id::VARCHAR, unnest([
+        if(satisfaction_score < 1 OR satisfaction_score > 5, 'score_out_of_range', NULL),
+        if(resolution_days < 0, 'resolved_before_opened', NULL),
+        if(status IN ('Open', 'In Progress') AND resolution_days IS NOT NULL, 'open_but_resolved', NULL)])
+    FROM tickets)
+SELECT * FROM checked WHERE finding IS NOT NULL"""

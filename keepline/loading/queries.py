@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from keepline.defaults import LOAD_TIME
-from keepline.loading import bulk, constraints, customers
+from keepline.loading import bulk, constraints, contradictions, customers
 from keepline.schemas import CUSTOMERS, IMPORT_ROWS
 from keepline.sources.store import Store
 
@@ -46,3 +46,8 @@ def validate_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The child rows that break any of the six foreign keys."""
     return constraints.orphans(Store(spark, data_dir))
+
+
+def contradictory_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that keep the source's rules but contradict themselves or their customer's other rows."""
+    return contradictions.find(Store(spark, data_dir))

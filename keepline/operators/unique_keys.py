@@ -37,20 +37,19 @@ def first_writers(rows: DataFrame, stored: DataFrame, order: str, keys: Sequence
         if undecided.isEmpty():
             return candidates.join(stack(refused), order, "left_anti")
         for key in keys:
-            pending = lookup(pending, verdicts.where("inserted").select(key), [key], order, "left_anti")
+            taken = verdicts.where(f"inserted AND {key} IS NOT NULL").select(key)
+            pending = lookup(pending, taken, [key], order, "left_anti", keys_like=undecided)
         pending = materialize(pending)
         refused.append(undecided.join(pending, order, "left_anti").select(order))
 
 
 def _contested(rows: DataFrame, order: str, keys: Sequence[str]) -> DataFrame:
-    """Keep the rows that share a value with another, and name each value after the first row that has it."""
+    """Keep the rows that share a value. A shared value becomes the `order` of its first row, any other null."""
     labelled = rows
     for key in keys:
         claims = rows.groupBy(key).agg(*exprs(f"min({order}) AS _first_{key}", "count(*) AS _claims"))
         labelled = lookup(labelled, claims.where("_claims > 1").drop("_claims"), [key], order, keys_like=rows)
-    return labelled.where(" OR ".join(f"_first_{key} IS NOT NULL" for key in keys)).selectExpr(
-        order, *(f"coalesce(_first_{key}, {order}) AS {key}" for key in keys)
-    )
+    return labelled.selectExpr(order, *(f"_first_{key} AS {key}" for key in keys)).dropna("all", subset=list(keys))
 
 
 def _settle_ranges(contested: DataFrame, order: str) -> DataFrame:
@@ -68,10 +67,10 @@ def _range_sweep() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
             verdicts = []
             for position, *values in zip(*(column.to_pylist() for column in batch.columns)):
                 range_start = position if range_start is None else range_start
-                claims = set(enumerate(values))
+                claims = {(key, first) for key, first in enumerate(values) if first is not None}
                 if claims & taken:
                     verdicts.append(False)
-                elif claims & in_doubt or min(values) < range_start:
+                elif claims & in_doubt or any(first < range_start for _, first in claims):
                     in_doubt |= claims
                     verdicts.append(None)
                 else:

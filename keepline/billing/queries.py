@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keepline.billing import audit, offers, rating
 from keepline.defaults import REPORT_DATE
 from keepline.plans.models import Models
-from keepline.schemas import CUSTOMERS, INVOICES, PLANS, USAGE
+from keepline.schemas import BILLING_INPUTS, CUSTOMERS, INVOICES, PLANS, USAGE
 from keepline.sources.store import Store
 
 
@@ -23,7 +23,8 @@ def monthly_billing_run(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, overage_rate: Decimal = rating.OVERAGE_RATE
 ) -> DataFrame:
     """One invoice per customer and month of service, from plan, usage, discount and payment facts."""
-    return rating.run_billing(Store(spark, data_dir), Store.scratch(spark), as_of, overage_rate)
+    models = Models.at(spark, data_dir, as_of)
+    return rating.run_billing(models, models.store.read(BILLING_INPUTS), Store.scratch(spark), overage_rate)
 
 
 def billing_reconciliation(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:

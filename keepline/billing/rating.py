@@ -15,7 +15,7 @@ from keepline.operators.keyed import last_per_key
 from keepline.plans.customers import newest_subscriptions
 from keepline.plans.models import Models
 from keepline.plans.revenue import monthly_usage
-from keepline.schemas import BILLING_INPUTS, CUSTOMER_MONTH, CUSTOMERS, PLANS, SUBSCRIPTIONS, USAGE
+from keepline.schemas import CUSTOMER_MONTH, CUSTOMERS, SUBSCRIPTIONS, USAGE
 from keepline.sources.store import Store
 
 # The price of a gigabyte over the limit, the fee without a plan, and the limit of unmetered plans in GB.
@@ -35,7 +35,7 @@ def service_months(customers: DataFrame, as_of: date) -> DataFrame:
 def billable_months(models: Models) -> DataFrame:
     """Every month of service with the fee and limit of the customer's latest plan, and the data used."""
     subscribed = newest_subscriptions(models.staged(SUBSCRIPTIONS), "plan_id")
-    terms = subscribed.join(models.staged(PLANS), "plan_id").selectExpr(
+    terms = subscribed.join(models.plans, "plan_id").selectExpr(
         "customer_id", "monthly_fee", "data_limit_gb"
     )
     months = service_months(models.staged(CUSTOMERS).join(terms, "customer_id", "left"), models.as_of)
@@ -70,7 +70,7 @@ def rate_months(months: DataFrame, inputs: DataFrame, overage_rate: Decimal = OV
     )
 
 
-def run_billing(source: Store, target: Store, as_of: date, overage_rate: Decimal = OVERAGE_RATE) -> DataFrame:
-    """Invoice every month of service up to `as_of`, replacing the previous run's table, stored by month."""
-    invoices = rate_months(billable_months(Models(source, as_of)), source.read(BILLING_INPUTS), overage_rate)
+def run_billing(models: Models, inputs: DataFrame, target: Store, overage_rate: Decimal = OVERAGE_RATE) -> DataFrame:
+    """Invoice every month of service up to the models' date, replacing the last run's table, stored by month."""
+    invoices = rate_months(billable_months(models), inputs, overage_rate)
     return target.replace(RATED_INVOICES, invoices.hint("rebalance", "billing_month"), "billing_month")

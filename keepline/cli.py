@@ -23,7 +23,7 @@ from keepline.loading.setup import initialize
 from keepline.plans import refresh
 from keepline.plans.customers import PlanScope
 from keepline.plans.models import Models
-from keepline.schemas import BUSINESS_EVENTS, CHANGE_LOG, IMPORT_ROWS, TABLES_BY_NAME, Table
+from keepline.schemas import BILLING_INPUTS, BUSINESS_EVENTS, CHANGE_LOG, IMPORT_ROWS, TABLES_BY_NAME, Table
 from keepline.session import build_session
 from keepline.sources.feeds import read_feed, stream_feed, stream_kafka
 from keepline.sources.jdbc import DEFAULT_BATCH_SIZE, Database
@@ -60,6 +60,7 @@ _OPTIONS = {
     "--kafka": {"metavar": "SERVERS", "help": "read the log from these Kafka servers"},
     "--events": {"required": True, "help": "parquet business events"},
     "--batch": {"required": True, "help": "parquet import lines"},
+    "--inputs": {"required": True, "help": "parquet discount and payment facts"},
     "--tables": {"nargs": "+", "choices": list(TABLES_BY_NAME), "default": list(TABLES_BY_NAME)},
     "--as-of": {"type": date.fromisoformat, "help": "the day to report on (default: today)"},
     "--load-time": {"type": datetime.fromisoformat, "help": "the time to stamp on new rows (default: now)"},
@@ -194,10 +195,11 @@ def _validate(spark: SparkSession, args: Namespace) -> int:
     return 0 if passed else 1
 
 
-@_command("bill", "--source --target --as-of --overage-rate")
+@_command("bill", "--source --inputs --target --as-of --overage-rate")
 def _bill(spark: SparkSession, args: Namespace) -> None:
     """Invoice every customer for every month of service."""
-    run_billing(Store(spark, args.source), _target(spark, args), _as_of(args), args.overage_rate)
+    models, inputs = Models.at(spark, args.source, _as_of(args)), read_feed(spark, args.inputs, BILLING_INPUTS)
+    run_billing(models, inputs, _target(spark, args), args.overage_rate)
 
 
 @_command("dispatch", "--events --target --seed --load-time")

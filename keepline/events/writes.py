@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keepline.functions.sql import exprs
 from keepline.loading.rows import new_rows, with_next_ids
-from keepline.operators.joins import lookup
+from keepline.operators.joins import broadcast_if_tiny, lookup
 from keepline.operators.keyed import stack
 from keepline.plans.staging import live
 from keepline.schemas import CUSTOMER_MONTH, CUSTOMERS, FIELDS_BY_NAME, INVOICES, SUBSCRIPTIONS, TICKETS, Table
@@ -57,8 +57,8 @@ def new_customers(signups: DataFrame, loaded_at: datetime) -> DataFrame:
 
 def new_subscriptions(signups: DataFrame, stored: DataFrame, plans: DataFrame, loaded_at: datetime) -> DataFrame:
     """An active, auto-renewing subscription from the sign-up date for each sign-up whose plan exists."""
-    on_offer = signups.join(live(plans), "plan_id", "left_semi").withColumnRenamed("signup_date", "start_date")
-    return appended(on_offer, SUBSCRIPTIONS, stored, loaded_at)
+    on_offer = signups.join(broadcast_if_tiny(live(plans)), "plan_id", "left_semi")
+    return appended(on_offer.withColumnRenamed("signup_date", "start_date"), SUBSCRIPTIONS, stored, loaded_at)
 
 
 def churned_customers(customers: DataFrame, churns: DataFrame) -> DataFrame:

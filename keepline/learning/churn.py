@@ -17,7 +17,7 @@ from keepline.functions.sql import exprs, literal, literals
 from keepline.learning import logistic
 from keepline.learning.features import feature_array
 from keepline.plans.models import Models
-from keepline.schemas import CUSTOMERS, INVOICES, PLANS, READINGS, SUBSCRIPTIONS, TICKETS, USAGE
+from keepline.schemas import CUSTOMERS, INVOICES, READINGS, SUBSCRIPTIONS, TICKETS, USAGE
 from keepline.sources.scratch import materialize
 
 HORIZON_MONTHS = 2
@@ -57,7 +57,7 @@ def snapshots(models: Models, cutoffs: list[date]) -> DataFrame:
     age = f"({month_number('cutoff')} - {month_number('billing_month')})"
     periods = {"latest": f"{age} = 0", "usual": f"{age} > 0"}
     rated = "IF(greatest(resolution_days, 0) <= datediff(cutoff, ticket_date), satisfaction_score, NULL)"
-    terms = models.staged(SUBSCRIPTIONS).join(models.staged(PLANS).select("plan_id", "plan_type"), "plan_id", "left")
+    terms = models.staged(SUBSCRIPTIONS).join(models.plans.select("plan_id", "plan_type"), "plan_id", "left")
     summaries = [
         summary(
             known(terms, "start_date"),

@@ -10,7 +10,7 @@ from keepline.defaults import FORECAST_MONTH, PREDICTION_CUTOFF, REPORT_DATE
 from keepline.learning import churn, usage, weights
 from keepline.plans.customers import with_latest_plan_type
 from keepline.plans.models import Models
-from keepline.schemas import CUSTOMERS, PLANS, SUBSCRIPTIONS, USAGE
+from keepline.schemas import CUSTOMERS, SUBSCRIPTIONS, USAGE
 
 
 def churn_prediction(spark: SparkSession, data_dir: str, cutoff: date = PREDICTION_CUTOFF) -> DataFrame:
@@ -24,7 +24,7 @@ def risk_signal_weights(spark: SparkSession, data_dir: str, as_of: date = REPORT
     # Churn ends subscriptions, so the active plan would give the outcome away.
     signals = models.signals.drop("plan_type")
     return weights.fit_risk_terms(
-        with_latest_plan_type(signals, models.staged(SUBSCRIPTIONS), models.staged(PLANS))
+        with_latest_plan_type(signals, models.staged(SUBSCRIPTIONS), models.plans)
     )
 
 

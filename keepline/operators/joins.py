@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+TINY_TABLE_BYTES = 2**20
+
 # Only this many keys can each hold a hundredth of the rows. Adaptive execution splits the lesser ones.
 MAX_HOT_KEYS = 100
 
@@ -15,10 +17,22 @@ MAX_HOT_KEYS = 100
 SALTS_PER_PARTITION = 8
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Tell whether the optimizer's size estimate for the rows is within the session's broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(rows) <= limit
+
+
+def broadcast_if_tiny(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if its size is checked to be tiny, whatever the session's own limit.
+
+    A shuffle on the few keys of such a table would leave all the work to a few tasks.
+    """
+    return F.broadcast(table) if _estimated_bytes(table) <= TINY_TABLE_BYTES else table
 
 
 def hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:

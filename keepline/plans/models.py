@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from keepline.defaults import REPORT_DATE
+from keepline.operators.joins import broadcast_if_tiny
 from keepline.plans import customers, revenue
 from keepline.plans.customers import PlanScope
 from keepline.plans.staging import stage
@@ -18,7 +19,7 @@ from keepline.sources.store import Store
 class Models:
     """Every model as a DataFrame over one version of the landing tables, built when first asked for."""
 
-    def __init__(self, store: Store, as_of: date, scope: PlanScope = PlanScope.ACTIVE):
+    def __init__(self, store: Store, as_of: date = REPORT_DATE, scope: PlanScope = PlanScope.ACTIVE):
         self.store = store
         self.as_of = as_of
         self.scope = scope
@@ -32,16 +33,20 @@ class Models:
         """The staging model of a landing table."""
         return stage(self.store.read(table.name), table, decode_flags)
 
+    @cached_property
+    def plans(self) -> DataFrame:
+        """The staged plans, ready to be joined to large tables."""
+        return broadcast_if_tiny(self.staged(PLANS))
+
     @cached_property
     def enriched(self) -> DataFrame:
         """Customers with tenure and plan."""
-        tables = map(self.staged, (CUSTOMERS, SUBSCRIPTIONS, PLANS))
-        return customers.enrich(*tables, self.as_of, self.scope)
+        return customers.enrich(self.staged(CUSTOMERS), self.staged(SUBSCRIPTIONS), self.plans, self.as_of, self.scope)
 
     @cached_property
     def accounts(self) -> DataFrame:
         """Staged customers with the plan type of their latest subscription, active or not."""
-        return customers.with_latest_plan_type(*map(self.staged, (CUSTOMERS, SUBSCRIPTIONS, PLANS)))
+        return customers.with_latest_plan_type(self.staged(CUSTOMERS), self.staged(SUBSCRIPTIONS), self.plans)
 
     @cached_property
     def support_summary(self) -> DataFrame:

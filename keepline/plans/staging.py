@@ -40,9 +40,8 @@ def stage(landed: DataFrame, table: Table, decode_flags: bool = True) -> DataFra
         columns.append(_staged_column(field, decode_flags))
         if field.name == "last_name":
             columns.append("concat(first_name, ' ', last_name) AS full_name")
-    return live(landed).selectExpr(
-        *columns, "_cdc_op AS cdc_op", "timestamp_millis(_cdc_ts) AS cdc_event_at", "_loaded_at"
-    )
+    audit = ("_cdc_op AS cdc_op", "timestamp_millis(_cdc_ts) AS cdc_event_at", "_loaded_at")
+    return live(landed).selectExpr(*columns, *audit)
 
 
 def _staged_column(field: Field, decode_flags: bool) -> str:

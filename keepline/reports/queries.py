@@ -58,7 +58,7 @@ def churn_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rates across age bands, genders, states, plans, contract lengths and renewal settings."""
     models = Models.at(spark, data_dir)
     held = models.staged(SUBSCRIPTIONS, decode_flags=False)
-    return churn.rate_by_segment(models.staged(CUSTOMERS), held, models.staged(PLANS))
+    return churn.rate_by_segment(models.staged(CUSTOMERS), held, models.plans)
 
 
 def churn_loss_by_category(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:

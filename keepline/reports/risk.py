@@ -14,7 +14,7 @@ from keepline.functions.numbers import ratio, rounded, rounded_mean, rounded_rat
 from keepline.functions.sql import case, exprs, literal, literals
 from keepline.plans.models import Models
 from keepline.reports.subscriptions import plans_in_force
-from keepline.schemas import CUSTOMERS, PLANS, READINGS, SUBSCRIPTIONS, TICKETS
+from keepline.schemas import CUSTOMERS, READINGS, SUBSCRIPTIONS, TICKETS
 
 
 def breakdown(signals: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def history(models: Models, months: int = 12) -> DataFrame:
             "plan_ids[position] AS plan_id",
         )
     )
-    return signals.join(models.staged(PLANS), "plan_id", "left").selectExpr(
+    return signals.join(models.plans, "plan_id", "left").selectExpr(
         "customer_id",
         "as_of",
         "tenure_days",

@@ -11,7 +11,7 @@ from keepline.functions.dates import month_ends
 from keepline.functions.numbers import amount, ratio
 from keepline.functions.rules import limit_or
 from keepline.functions.sql import case, exprs, literal
-from keepline.operators.joins import lookup
+from keepline.operators.joins import broadcast_if_tiny, lookup
 from keepline.operators.ordered import scan_groups
 from keepline.sources.scratch import materialize
 
@@ -22,10 +22,11 @@ PLANNING_LIMIT_GB = 30
 def customer_plans(customers: DataFrame, subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """Every subscription, active or not, whose customer and plan exist."""
     held = subscriptions.selectExpr("subscription_id", "customer_id", "plan_id", "is_active")
-    owned = lookup(
-        held, customers.selectExpr("customer_id", "is_churned"), ["customer_id"], "subscription_id", "inner"
+    return (
+        lookup(held, customers.selectExpr("customer_id", "is_churned"), ["customer_id"], "subscription_id", "inner")
+        .join(broadcast_if_tiny(plans), "plan_id")
+        .selectExpr(*held.columns, "is_churned", "plan_name", "plan_type")
     )
-    return owned.join(plans, "plan_id").selectExpr(*held.columns, "is_churned", "plan_name", "plan_type")
 
 
 def active_plans(customers: DataFrame, subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def active_plans(customers: DataFrame, subscriptions: DataFrame, plans: DataFram
     active = subscriptions.where("is_active = 1").selectExpr("subscription_id", "customer_id", "plan_id")
     retained = customers.where("is_churned = 0").select("customer_id")
     held = lookup(active, retained, ["customer_id"], "subscription_id", "left_semi")
-    return held.join(plans, "plan_id").selectExpr(
+    return held.join(broadcast_if_tiny(plans), "plan_id").selectExpr(
         *active.columns,
         "monthly_fee",
         f"{limit_or('data_limit_gb', PLANNING_LIMIT_GB)} AS data_limit_gb",

@@ -21,10 +21,10 @@ from keepline.functions.sql import exprs, literal
 from keepline.operators.joins import lookup, narrowed, within_range_of
 from keepline.operators.keyed import first_per_key, overlay, stack
 from keepline.operators.ordered import scan_groups
-from keepline.plans.customers import newest_subscriptions
+from keepline.plans.models import Models
 from keepline.plans.revenue import monthly_usage
-from keepline.plans.staging import stage
-from keepline.schemas import CUSTOMER_MONTH, CUSTOMERS, FIELDS_BY_NAME, PLANS, SUBSCRIPTIONS, USAGE, Table
+from keepline.plans.staging import live
+from keepline.schemas import CUSTOMER_MONTH, CUSTOMERS, FIELDS_BY_NAME, USAGE
 from keepline.sources.scratch import materialize
 from keepline.sources.store import REMOVED, Append, Replace, Store, Upsert
 from keepline.streaming.runner import StreamTarget
@@ -38,10 +38,6 @@ _USAGE_JOURNAL = "usage_journal"
 _TICKET_JOURNAL = "ticket_journal"
 
 
-def _staged(store: Store, table: Table) -> DataFrame:
-    return stage(store.read(table.name), table)
-
-
 def _history(store: Store, journal: str, batch: DataFrame, key: list[str]) -> DataFrame:
     """Stage a batch's new events in a journal, and return all the journal's events for the batch's keys."""
     store.stage({journal: Append(store.unseen(journal, batch, ["event_id"]).distinct())})
@@ -75,7 +71,7 @@ def start_network_health(events: DataFrame, target: StreamTarget, window_hours:
 
 
 def _update_health(store: Store, readings: DataFrame, window_hours: int) -> None:
-    states = _staged(store, CUSTOMERS).selectExpr("customer_id", "state")
+    states = live(store.read(CUSTOMERS.name)).selectExpr("customer_id", "state")
     shares = {
         "readings": "1",
         "poor_readings": f"CAST({NETWORK_LIMITS.is_poor} AS int)",
@@ -106,21 +102,16 @@ def start_limit_alerts(events: DataFrame, target: StreamTarget) -> StreamingQuer
     return target.start(increments, _update_alerts)
 
 
-def _data_limits(store: Store) -> DataFrame:
-    """The limit of every customer whose newest active subscription is on a metered plan."""
-    subscribed = newest_subscriptions(_staged(store, SUBSCRIPTIONS).where("is_active"), "plan_id")
-    metered = subscribed.join(_staged(store, PLANS).where("data_limit_gb > 0"), "plan_id")
-    return metered.join(_staged(store, CUSTOMERS), "customer_id", "left_semi").select("customer_id", "data_limit_gb")
-
-
 def _update_alerts(store: Store, batch: DataFrame) -> None:
     history = _history(store, _USAGE_JOURNAL, batch, CUSTOMER_MONTH)
     months = history.groupBy(*CUSTOMER_MONTH).agg(F.expr("sum(greatest(added_gb, 0BD)) AS rise_gb"))
-    stored = monthly_usage(_staged(store, USAGE), "data_used_gb")
+    models = Models(store)
+    stored = monthly_usage(models.staged(USAGE), "data_used_gb")
+    limits = models.enriched.where("data_limit_gb > 0").select("customer_id", "data_limit_gb")
     # Only months whose increments could reach the limit at all have to be put in order.
     at_risk = materialize(
         months.join(narrowed(stored, batch, CUSTOMER_MONTH), CUSTOMER_MONTH, "left")
-        .join(narrowed(_data_limits(store), batch, ["customer_id"]), "customer_id")
+        .join(narrowed(limits, batch, ["customer_id"]), "customer_id")
         .selectExpr(*CUSTOMER_MONTH, "coalesce(data_used_gb, 0BD) AS start_gb", "rise_gb", "data_limit_gb")
         .where("start_gb + rise_gb > data_limit_gb")
     )

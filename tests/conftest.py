@@ -17,12 +17,46 @@ from tests.support.compare import rows_of
 from tests.support.tables import write_tables
 
 
+# The tests run thousands of tiny stages and file writes. These options cut what each of them costs.
+JVM_OPTIONS = (
+    "-Xmx8g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+    " -Djdk.lang.Process.launchMechanism=VFORK"
+)
+LOW_OVERHEAD = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.retainedJobs": "50",
+    "spark.ui.retainedStages": "50",
+}
+WRITING_PACKAGES = ("keepline.cdc", "keepline.events", "keepline.loading", "keepline.streaming")
+
+
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption("--thorough", action="store_true", help="run the writing jobs on the sample tables too")
+
+
+def _params(item: pytest.Item) -> dict:
+    return item.callspec.params if hasattr(item, "callspec") else {}
+
+
+def pytest_collection_modifyitems(config: pytest.Config, items: list[pytest.Item]) -> None:
+    """Jobs that write tables are slow, so by default they run only on the awkward tables, which ask more."""
+
+    def is_second_run(item: pytest.Item) -> bool:
+        params = _params(item)
+        return params.get("data_dir") == "sample" and QUERIES[params["query"]].__module__.startswith(WRITING_PACKAGES)
+
+    if not config.getoption("--thorough", default=False):
+        config.hook.pytest_deselected(items=[item for item in items if is_second_run(item)])
+        items[:] = [item for item in items if not is_second_run(item)]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    # The tests run thousands of tiny stages once each, which the JVM's optimizing compiler only slows down.
-    options = "-Xmx6g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    os.environ.setdefault("_JAVA_OPTIONS", options)
+    os.environ.setdefault("_JAVA_OPTIONS", JVM_OPTIONS)
     settings = {
+        **LOW_OVERHEAD,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -88,8 +122,7 @@ def results(request: pytest.FixtureRequest, spark: SparkSession, data_dirs: dict
     """Query results. Those of the selected tests with a `query` and a `data_dir` parameter start at once."""
     pool = ThreadPoolExecutor(4)
     computed = Results(spark, pool)
-    for item in request.session.items:
-        params = item.callspec.params if hasattr(item, "callspec") else {}
+    for params in map(_params, request.session.items):
         if "query" in params and "data_dir" in params:
             computed.start(params["query"], data_dirs[params["data_dir"]])
     yield computed

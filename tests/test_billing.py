@@ -7,6 +7,7 @@ from keepline.billing import offers
 from keepline.billing.expected_sql import BEST_FIT_PLAN
 from keepline.billing.queries import best_fit_plan
 from keepline.billing.rating import run_billing
+from keepline.plans.models import Models
 from keepline.sources.store import Store
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.tables import days, write_tables
@@ -32,9 +33,10 @@ def test_a_rerun_with_another_rate_replaces_the_invoices(spark, tmp_path):
             {"usage_id": 2, "customer_id": "unmetered", "billing_month": days(JANUARY), "data_used_gb": 1000},
         ],
     )
-    source, target = Store(spark, folder), Store(spark, str(tmp_path / "invoices"))
-    run_billing(source, target, JANUARY)
-    invoices = run_billing(source, target, JANUARY, overage_rate=Decimal("4.01"))
+    models, target = Models.at(spark, folder, JANUARY), Store(spark, str(tmp_path / "invoices"))
+    inputs = models.store.read("billing_inputs")
+    run_billing(models, inputs, target)
+    invoices = run_billing(models, inputs, target, overage_rate=Decimal("4.01"))
 
     assert sorted(invoices.selectExpr("customer_id", "billing_month", "string(total_amount)").collect()) == [
         ("metered", DECEMBER, "9.99"),
@@ -42,7 +44,8 @@ def test_a_rerun_with_another_rate_replaces_the_invoices(spark, tmp_path):
         ("no plan", JANUARY, "29.99"),
         ("unmetered", JANUARY, "74.00"),
     ]
-    assert {path.split("/")[-2] for path in invoices.inputFiles()} == {f"billing_month={m}" for m in (DECEMBER, JANUARY)}
+    folders = {path.split("/")[-2] for path in invoices.inputFiles()}
+    assert folders == {"billing_month=2023-12-01", "billing_month=2024-01-01"}
 
 
 def test_a_price_list_that_needs_several_passes_gives_the_same_offers(spark, awkward_dir, monkeypatch):

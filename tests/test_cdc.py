@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from keepline.cdc import evolve, sink, source
+from keepline.cdc import evolve, sink, source, verify
 from keepline.cdc.decode import decode, table_changes
 from keepline.defaults import LOAD_TIME, SNAPSHOT_TIME
 from keepline.schemas import CHANGE_LOG, CUSTOMERS, DECLARED_SCHEMAS, LANDING_TABLES, READINGS, TICKETS
@@ -62,6 +62,7 @@ def test_the_first_fault_names_the_reason(spark):
         (1, {"signal_strength": 10000}, "bad_field"),
         (1, {"data_speed_mbps": "AQAAAAAAAAAB"}, "bad_field"),
         (1, envelope("u", {"unknown": []}, before={"dropped_calls": "many"}), None),
+        (1, envelope("c", {}, ts_ms=None), None),
         (None, None, None),
     ]
     log = log_of(spark, *(record(READINGS, n, key, value) for n, (key, value, _) in enumerate(cases)))
@@ -142,6 +143,7 @@ def test_a_sink_rebuilds_the_tables_from_their_snapshot(spark, awkward_dir, tmp_
         "0L AS log_offset", "topic", "0 AS log_partition", "record_key", "record_value"
     )
     sink.replay_log(log, replica, LOAD_TIME)
+    assert verify.drift(tables, replica).isEmpty()
     for table in LANDING_TABLES:
         original = tables.read(table.name).where("_cdc_op IS DISTINCT FROM 'd'")
         assert_same_rows(*(rows_of(rows.select(*table.columns)) for rows in (replica.read(table.name), original)))

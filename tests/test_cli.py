@@ -20,12 +20,12 @@ def run(line):
 def test_from_an_empty_store_to_sql_over_the_marts(spark, tmp_path, capsys):
     ana = {"first_name": "Ana", "last_name": "Vale", "signup_date": days(DAY), "is_churned": 0}
     feeds = write_tables(tmp_path / "feeds", change_log=[record(CUSTOMERS, 1, "C1", ana)])
-    landing, marts = tmp_path / "landing", tmp_path / "marts"
+    landing, marts, inputs = tmp_path / "landing", tmp_path / "marts", f"{feeds}/billing_inputs.parquet"
 
     assert run(f"init --target {landing}") == 0
     assert run(f"replay --log {feeds}/change_log.parquet --target {landing} --tables customers") == 0
     assert run(f"validate --source {landing} --target {marts}") == 0
-    assert run(f"bill --source {landing} --target {marts} --as-of 2024-03-15") == 0
+    assert run(f"bill --source {landing} --inputs {inputs} --target {marts} --as-of 2024-03-15") == 0
     assert run(f"refresh --source {landing} --target {marts} --as-of 2024-01-31 --database from_cli") == 0
     capsys.readouterr()
     statement = "SELECT first_name, churn_risk_score FROM stg_customers JOIN dim_customers USING (customer_id)"
@@ -43,7 +43,7 @@ def test_validation_fails_with_a_full_report(spark, awkward_dir, tmp_path, capsy
 
 def test_a_monitor_stops_when_it_has_caught_up(spark, tmp_path):
     write_rows(tmp_path / "inbox" / "first.parquet", "business_events", [event(1, "usage"), event(2, "usage")])
-    assert run(f"monitor counts --events {tmp_path}/inbox --target {tmp_path}/views --progress {tmp_path}/progress") == 0
+    assert run(f"monitor counts --events {tmp_path}/inbox --target {tmp_path}/views --progress {tmp_path}/state") == 0
     assert Store(spark, f"{tmp_path}/views").read("hourly_event_counts").first().running_total == 2
 
 

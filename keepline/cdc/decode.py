@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from keepline.functions import wire
 from keepline.functions.sql import case, literal, literals
-from keepline.operators.joins import is_small
+from keepline.operators.sizing import is_small
 from keepline.schemas import LANDING_TABLES, Field, Kind, Table
 
 # Snapshot read, create, update and delete.
@@ -25,8 +25,10 @@ POSITION = ["log_offset", "log_partition", "topic"]
 # Merged tables remember the position of each row's last change, so that an older one can never replace it.
 POSITION_COLUMNS = ["_cdc_offset", "_cdc_partition", "_cdc_topic"]
 
+# JSON compresses so well that a file too small to be split can still hold seconds of parsing.
 SMALL_LOG_TASKS = 8
 
+_RESULTS = ("row_key", "is_valid", "reason", "is_envelope", "op", "ts_ms", "image", "before", "row", "unknown")
 _SOURCE_TIME = Field("ts_ms", Kind.MILLIS)
 _REASON = case(
     [
@@ -65,19 +67,17 @@ def decode(log: DataFrame, tables: Sequence[Table] = LANDING_TABLES) -> DataFram
     - `row`, the image's non-null landing columns as text that casts to their types;
     - `unknown`, the image's other members with their JSON `type` and `text`.
     """
+    log = log.drop(*_RESULTS)
     decoded = _spread(log) if len(tables) > 1 else log
     for columns in (*_unwrapping_steps(tables), *_checking_steps(tables)):
         decoded = decoded.selectExpr("*", *columns)
 
     # Filters are pushed through projections by copying their expressions, which would parse the JSON again
     # for every mention of a decoded column. They aren't pushed through a generator.
-    is_valid = "table_name IS NOT NULL AND record_value IS NOT NULL AND reason IS NULL"
-    results = f"row_key, {is_valid} AS is_valid, reason, is_envelope, op, ts_ms, image, before, row, unknown"
-    return decoded.selectExpr(*log.columns, "table_name", f"inline(array(struct({results})))")
+    return decoded.selectExpr(*log.columns, "table_name", f"inline(array(struct({', '.join(_RESULTS)})))")
 
 
 def _spread(log: DataFrame) -> DataFrame:
-    """JSON compresses so well that a file too small to be split can still hold seconds of parsing."""
     if log.isStreaming or not is_small(log):
         return log
     return log.repartition(SMALL_LOG_TASKS, *POSITION)
@@ -117,6 +117,7 @@ def _checking_steps(tables: Sequence[Table]) -> list[list[str]]:
             "map_filter(cells, (name, cell) -> cell.conversion IS NULL AND name != '__deleted') AS unknown",
         ],
         [f"{_REASON} AS reason"],
+        ["table_name IS NOT NULL AND record_value IS NOT NULL AND reason IS NULL AS is_valid"],
     ]
 
 

@@ -13,7 +13,7 @@ _DECLARED = ", ".join(
     for field in table.fields
 )
 
-# `records` has every distinct record with its verdict, and `cells` every checked value with its landing text.
+# `records` has every distinct record with its fate, and `cells` every checked value with its landing text.
 RECORDS = rf"""
 WITH declared(table_name, member, kind, is_key) AS (VALUES {_DECLARED}),
 parsed AS (
@@ -68,9 +68,9 @@ records AS MATERIALIZED (
         WHEN json_type(payload) IS DISTINCT FROM 'OBJECT' THEN 'bad_json'
         WHEN (op IN ('r', 'c', 'u', 'd')) IS NOT TRUE THEN 'bad_op'
         WHEN json_type(image) IS DISTINCT FROM 'OBJECT' THEN 'no_image'
-        WHEN has_bad_field THEN 'bad_field' ELSE 'valid' END AS verdict
+        WHEN has_bad_field THEN 'bad_field' ELSE 'valid' END AS fate
     FROM shaped LEFT JOIN landed USING (position)),
-changes AS (SELECT * FROM records WHERE verdict = 'valid')"""
+changes AS (SELECT * FROM records WHERE fate = 'valid')"""
 
 
 def _image(table: Table) -> str:
@@ -142,17 +142,17 @@ SELECT subscription_id, (count(*) FILTER (op != 'd') OVER w)::INTEGER AS version
 FROM entries WINDOW w AS (PARTITION BY subscription_id ORDER BY position NULLS FIRST) QUALIFY op != 'd'"""
 
 CDC_DEAD_LETTERS = f"""{RECORDS}
-SELECT topic, log_partition, log_offset, verdict AS reason, record_key, record_value
-FROM records WHERE verdict NOT IN ('valid', 'tombstone', 'other_topic')"""
+SELECT topic, log_partition, log_offset, fate AS reason, record_key, record_value
+FROM records WHERE fate NOT IN ('valid', 'tombstone', 'other_topic')"""
 
 CDC_TOPIC_SUMMARY = f"""{RECORDS}
 SELECT topic, table_name, sum(deliveries)::BIGINT AS deliveries, count(*) AS records,
-    count(*) FILTER (verdict = 'tombstone') AS tombstones,
-    count(*) FILTER (verdict NOT IN ('valid', 'tombstone', 'other_topic')) AS dead_letters,
-    count(*) FILTER (verdict = 'valid' AND op = 'r') AS snapshot_reads,
-    count(*) FILTER (verdict = 'valid' AND op = 'c') AS creates,
-    count(*) FILTER (verdict = 'valid' AND op = 'u') AS updates,
-    count(*) FILTER (verdict = 'valid' AND op = 'd') AS deletes
+    count(*) FILTER (fate = 'tombstone') AS tombstones,
+    count(*) FILTER (fate NOT IN ('valid', 'tombstone', 'other_topic')) AS dead_letters,
+    count(*) FILTER (fate = 'valid' AND op = 'r') AS snapshot_reads,
+    count(*) FILTER (fate = 'valid' AND op = 'c') AS creates,
+    count(*) FILTER (fate = 'valid' AND op = 'u') AS updates,
+    count(*) FILTER (fate = 'valid' AND op = 'd') AS deletes
 FROM records GROUP BY ALL"""
 
 CDC_SCHEMA_HISTORY = f"""{RECORDS},
@@ -182,8 +182,8 @@ GROUP BY ALL"""
 
 CDC_STALE_ROWS = f"""{RECORDS},
 keyed AS (
-    SELECT *, max(position) FILTER (verdict = 'valid') OVER w AS last_good,
-        max(log_offset) FILTER (verdict = 'valid') OVER w AS last_good_offset
+    SELECT *, max(position) FILTER (fate = 'valid') OVER w AS last_good,
+        max(log_offset) FILTER (fate = 'valid') OVER w AS last_good_offset
     FROM records WHERE row_key IS NOT NULL AND record_value IS NOT NULL
     WINDOW w AS (PARTITION BY table_name, row_key))
 SELECT table_name, row_key, count(*) AS lost_changes, last_good_offset,

@@ -149,10 +149,9 @@ def cdc_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows in which the stored tables differ from their source, whose state is that at the end of the log."""
-    caught_up = Store.scratch(spark, seed=data_dir)
-    sink.replay_log(caught_up.read(CHANGE_LOG), caught_up, LOAD_TIME)
-    return verify.drift(caught_up, Store(spark, data_dir))
+    """The rows in which the stored tables lag behind the log: the net effect that replaying it would have."""
+    tables = Store(spark, data_dir)
+    return verify.drift_from_log(tables.read(CHANGE_LOG), tables)
 
 
 def approx_replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from keepline.cdc.decode import POSITION, row_before, valid_changes
+from keepline.cdc.decode import POSITION, as_landing_rows, row_before, valid_changes
 from keepline.functions.sql import case, literal
-from keepline.operators.keyed import stack
+from keepline.operators.keyed import last_per_key, stack
 from keepline.operators.ordered import scan_groups
 from keepline.plans.staging import live
 from keepline.schemas import LANDING_TABLES, Table
@@ -20,23 +20,37 @@ _ROW = ["table_name", "row_key"]
 
 def drift(source: Store, replica: Store, tables: Sequence[Table] = LANDING_TABLES) -> DataFrame:
     """The live rows that a replica is `missing`, has in `surplus`, or holds with `different` columns."""
+    return stack(_differences(source.read(table.name), replica.read(table.name), table, "full") for table in tables)
+
+
+def drift_from_log(log: DataFrame, replica: Store, tables: Sequence[Table] = LANDING_TABLES) -> DataFrame:
+    """The `drift` of a replica from the last changes in a log: what replaying that log would really alter."""
+    columns = ("table_name", "row_key", *POSITION, "op", "ts_ms", "row")
+    newest = materialize(last_per_key(valid_changes(log, tables).selectExpr(*columns), _ROW, POSITION), "table_name")
 
     def compared(table: Table) -> DataFrame:
-        names = sorted(table.columns[1:])
-        due, held = (
-            live(store.read(table.name)).selectExpr(table.key, f"struct({', '.join(names)}) AS {side}")
-            for store, side in ((source, "due"), (replica, "held"))
-        )
-        differing = ", ".join(f"IF(due.{name} <=> held.{name}, NULL, {literal(name)})" for name in names)
-        finding = case([("held IS NULL", "'missing'"), ("due IS NULL", "'surplus'")], "'different'")
-        return due.join(held, table.key, "full").selectExpr(
+        due = as_landing_rows(newest.where(f"table_name = {literal(table.name)}"), table, None)
+        return _differences(due, replica.read(table.name), table, "left")
+
+    return stack(map(compared, tables))
+
+
+def _differences(due: DataFrame, held: DataFrame, table: Table, how: str) -> DataFrame:
+    names = sorted(table.columns[1:])
+    values = f"IF(_cdc_op <=> 'd', NULL, struct({', '.join(names)}))"
+    differing = ", ".join(f"IF(due.{name} <=> held.{name}, NULL, {literal(name)})" for name in names)
+    finding = case([("held IS NULL", "'missing'"), ("due IS NULL", "'surplus'")], "'different'")
+    return (
+        due.selectExpr(table.key, f"{values} AS due")
+        .join(held.selectExpr(table.key, f"{values} AS held"), table.key, how)
+        .where("due IS DISTINCT FROM held")
+        .selectExpr(
             f"{literal(table.name)} AS table_name",
             f"CAST({table.key} AS string) AS row_key",
             f"{finding} AS finding",
             f"IF(due IS NULL OR held IS NULL, NULL, concat_ws(',', {differing})) AS column_names",
         )
-
-    return stack(map(compared, tables)).where("column_names IS DISTINCT FROM ''")
+    )
 
 
 def continuity_breaks(stored: Store, log: DataFrame, tables: Sequence[Table] = LANDING_TABLES) -> DataFrame:

@@ -26,11 +26,11 @@ def dispatch_with_log(events: DataFrame, target: Store, loaded_at: datetime) ->
     The records are envelopes with before and after images, added to one table per topic. A key stays in one
     partition and offsets follow event order, so a sink of this log arrives at the same rows as the target.
     """
-    judged = dispatch.judge_batch(target, events)
-    versions = dispatch.row_versions(target, judged, loaded_at, usage.step_by_step)
+    decided = dispatch.decide_batch(target, events)
+    versions = dispatch.row_versions(target, decided, loaded_at, usage.step_by_step)
     final = versions | {USAGE: versions[USAGE].where("_is_last").drop("_is_last")}
     appends = {encode.topic_of(table): partial(_records, target, table, rows) for table, rows in versions.items()}
-    target.publish(dispatch.batch_writes(target, judged, final) | side_by_side(target.spark, appends))
+    target.publish(dispatch.batch_writes(target, decided, final) | side_by_side(target.spark, appends))
 
 
 def captured_log(store: Store) -> DataFrame:

@@ -34,31 +34,31 @@ EVENT_TABLES = (CUSTOMERS, *CHILD_TABLES)
 WRITTEN_TABLES = (*(table.name for table in EVENT_TABLES), OUTCOMES, FAILED_EVENTS, EVENT_COUNTS)
 
 
-def judge_batch(tables: Store, events: DataFrame) -> DataFrame:
-    """Judge the events that the store hasn't seen, clustered by `lane`: the type if applied, else the outcome."""
+def decide_batch(tables: Store, events: DataFrame) -> DataFrame:
+    """Decide on the events that the store hasn't seen, clustered by `lane`: the type if applied, else the outcome."""
     fresh = tables.unseen(OUTCOMES, events, ["event_id"])
-    judged = outcomes.judge(fresh, tables.read_or_empty(CUSTOMERS.name), tables.read_or_empty(TICKETS.name))
-    return materialize(judged.selectExpr("*", "IF(outcome = 'applied', event_type, outcome) AS lane"), "lane")
+    decided = outcomes.decide(fresh, tables.read_or_empty(CUSTOMERS.name), tables.read_or_empty(TICKETS.name))
+    return materialize(decided.selectExpr("*", "IF(outcome = 'applied', event_type, outcome) AS lane"), "lane")
 
 
 def row_versions(
     tables: Store,
-    judged: DataFrame,
+    decided: DataFrame,
     loaded_at: datetime,
     usage_versions: Callable[[DataFrame, DataFrame, datetime], DataFrame] = usage.accumulated,
 ) -> dict[Table, DataFrame]:
-    """Per table, the rows as the judged events write them. A row that is created and changed appears twice."""
+    """Per table, the rows as the decided events write them. A row that is created and changed appears twice."""
     stored = {table: tables.read_or_empty(table.name) for table in (*EVENT_TABLES, PLANS)}
 
     def applied(kind: str) -> DataFrame:
-        return of_kind(judged.where(f"lane = {literal(kind)}"), kind)
+        return of_kind(decided.where(f"lane = {literal(kind)}"), kind)
 
     def customers() -> DataFrame:
         inserted = writes.new_customers(applied("new_customer"), loaded_at)
         return stack([inserted, writes.churned_customers(stack([stored[CUSTOMERS], inserted]), applied("churn"))])
 
     def subscriptions() -> DataFrame:
-        signups = of_kind(judged.where("lane IN ('new_customer', 'skipped') AND has_customer"), "new_customer")
+        signups = of_kind(decided.where("lane IN ('new_customer', 'skipped') AND has_customer"), "new_customer")
         added = writes.new_subscriptions(signups, stored[SUBSCRIPTIONS], stored[PLANS], loaded_at)
         return stack([added, writes.ended_subscriptions(stack([stored[SUBSCRIPTIONS], added]), applied("churn"))])
 
@@ -83,23 +83,23 @@ def as_write(table: Table, versions: DataFrame) -> Write:
     return Upsert(rows if table is USAGE else last_per_key(rows, [table.key], ["_event_id"]), [table.key])
 
 
-def batch_writes(target: Store, judged: DataFrame, versions: dict[Table, DataFrame]) -> dict[str, Write]:
-    """The writes of a judged batch: the six tables, the outcomes, the failed events and the running counts."""
-    counts = outcomes.count_outcomes(judged)
+def batch_writes(target: Store, decided: DataFrame, versions: dict[Table, DataFrame]) -> dict[str, Write]:
+    """The writes of a decided batch: the six tables, the outcomes, the failed events and the running counts."""
+    counts = outcomes.count_outcomes(decided)
     if target.has(EVENT_COUNTS):
         counts = outcomes.add_counts(target.read(EVENT_COUNTS), counts)
     return {
         **{table.name: as_write(table, rows) for table, rows in versions.items()},
-        OUTCOMES: Append(judged.selectExpr("event_id", "event_type", "outcome", "reason")),
-        FAILED_EVENTS: Append(judged.where("lane = 'error'").drop("lane", "outcome", "has_customer")),
+        OUTCOMES: Append(decided.selectExpr("event_id", "event_type", "outcome", "reason")),
+        FAILED_EVENTS: Append(decided.where("lane = 'error'").drop("lane", "outcome", "has_customer")),
         EVENT_COUNTS: Replace(counts),
     }
 
 
 def stage_events(target: Store, events: DataFrame, loaded_at: datetime) -> None:
     """Stage the writes of those events that have no outcome in the target yet."""
-    judged = judge_batch(target, events)
-    target.stage(batch_writes(target, judged, row_versions(target, judged, loaded_at)))
+    decided = decide_batch(target, events)
+    target.stage(batch_writes(target, decided, row_versions(target, decided, loaded_at)))
 
 
 def dispatch(events: DataFrame, target: Store, loaded_at: datetime) -> DataFrame:

@@ -29,6 +29,17 @@ _CUSTOMER_OBSTACLE = case(
         ("was_churned OR churned_by < event_id", "'customer_churned'"),
     ]
 )
+_REASON = case(
+    [
+        ("problem IS NOT NULL", "problem"),
+        ("event_type = 'new_customer'", customers.clash("event_id")),
+        ("moves_ticket", "NULL"),
+        ("event_type = 'support_close'", "'ticket_not_open'"),
+        ("event_type = 'support_open'", f"coalesce({_CUSTOMER_OBSTACLE}, 'ticket_taken')"),
+    ],
+    _CUSTOMER_OBSTACLE,
+)
+_OUTCOME = case([("problem IS NOT NULL", "'error'"), ("reason IS NOT NULL", "'skipped'")], "'applied'")
 
 
 def _turning_points(flat: DataFrame) -> dict[str, DataFrame]:
@@ -68,7 +79,7 @@ def effective_ticket_events(stored_tickets: DataFrame, opens: DataFrame, closes:
     return stack([opened, first_closes.select("event_id")])
 
 
-def judge(events: DataFrame, stored_customers: DataFrame, stored_tickets: DataFrame) -> DataFrame:
+def decide(events: DataFrame, stored_customers: DataFrame, stored_tickets: DataFrame) -> DataFrame:
     """Flatten the distinct events and add `outcome` (applied, skipped or error) and its `reason`.
 
     `has_customer` says whether the event's customer exists after it. A refused sign-up still gets its
@@ -82,32 +93,22 @@ def judge(events: DataFrame, stored_customers: DataFrame, stored_tickets: DataFr
     effective = effective_ticket_events(
         stored_tickets, opens.where(f"{_CUSTOMER_OBSTACLE} IS NULL"), points["support_close"]
     ).selectExpr("event_id", "true AS moves_ticket")
+
+    # Only ticket events take the detour through the join by event id.
     about_tickets = "event_type IN ('support_open', 'support_close')"
     marked = flat.where(about_tickets).distinct().join(effective, "event_id", "left")
     distinct = stack([marked, flat.where(f"NOT {about_tickets}").distinct()])
-
-    reason = case(
-        [
-            ("problem IS NOT NULL", "problem"),
-            ("event_type = 'new_customer'", customers.clash("event_id")),
-            ("moves_ticket", "NULL"),
-            ("event_type = 'support_close'", "'ticket_not_open'"),
-            ("event_type = 'support_open'", f"coalesce({_CUSTOMER_OBSTACLE}, 'ticket_taken')"),
-        ],
-        _CUSTOMER_OBSTACLE,
-    )
-    outcome = case([("problem IS NOT NULL", "'error'"), ("reason IS NOT NULL", "'skipped'")], "'applied'")
     return (
         lookup(distinct, lives, ["customer_id"], "event_id", keys_like=flat)
-        .selectExpr(*flat.columns, f"{reason} AS reason", f"{customers.exists_at('event_id')} AS has_customer")
-        .selectExpr("* EXCEPT (problem)", f"{outcome} AS outcome")
+        .selectExpr(*flat.columns, f"{_REASON} AS reason", f"{customers.exists_at('event_id')} AS has_customer")
+        .selectExpr("* EXCEPT (problem)", f"{_OUTCOME} AS outcome")
     )
 
 
-def count_outcomes(judged: DataFrame) -> DataFrame:
+def count_outcomes(decided: DataFrame) -> DataFrame:
     """Count the applied, skipped and failed events per type."""
     counts = (f"count_if(outcome = '{outcome}') AS {name}" for outcome, name in _OUTCOME_COUNTS.items())
-    return judged.groupBy("event_type").agg(*exprs(*counts))
+    return decided.groupBy("event_type").agg(*exprs(*counts))
 
 
 def add_counts(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -126,7 +127,7 @@ def with_applied_share(counts: DataFrame) -> DataFrame:
 def eligible(events: DataFrame, stored_customers: DataFrame) -> DataFrame:
     """Filter the feed itself: drop a customer's events after their churn, and repeated closes of a ticket.
 
-    Unlike `judge`, this doesn't ask whether the customer or the ticket exists.
+    Unlike `decide`, this doesn't ask whether the customer or the ticket exists.
     """
     columns = ["event_id", "event_ts", "event_type", "customer_id", "ticket_id"]
     complete = flatten(events).where("problem IS NULL").selectExpr(*columns)
@@ -137,8 +138,11 @@ def eligible(events: DataFrame, stored_customers: DataFrame) -> DataFrame:
         .agg(*exprs("min(event_id) AS churned_by", "bool_or(was_churned) AS was_churned"))
     )
     by_customers = complete.where("event_type NOT IN ('new_customer', 'support_close')")
-    in_time = lookup(by_customers, ends, ["customer_id"], "event_id").where(
-        "(was_churned OR churned_by < event_id) IS NOT TRUE"
+    in_time = lookup(by_customers.distinct(), ends, ["customer_id"], "event_id", keys_like=by_customers)
+    return stack(
+        [
+            in_time.where("(was_churned OR churned_by < event_id) IS NOT TRUE").selectExpr(*columns),
+            complete.where("event_type = 'new_customer'").distinct(),
+            first_per_key(complete.where("event_type = 'support_close'"), ["ticket_id"], ["event_id"]),
+        ]
     )
-    kept = stack([in_time.selectExpr(*columns), complete.where("event_type = 'new_customer'")]).distinct()
-    return stack([kept, first_per_key(complete.where("event_type = 'support_close'"), ["ticket_id"], ["event_id"])])

@@ -42,8 +42,8 @@ def dispatch_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the dispatcher would apply, skip and fail, by type, with each type's share."""
     tables = Store(spark, data_dir)
-    judged = outcomes.judge(*map(tables.read, (BUSINESS_EVENTS, CUSTOMERS.name, TICKETS.name)))
-    return outcomes.with_applied_share(materialize(outcomes.count_outcomes(judged)))
+    decided = outcomes.decide(*map(tables.read, (BUSINESS_EVENTS, CUSTOMERS.name, TICKETS.name)))
+    return outcomes.with_applied_share(materialize(outcomes.count_outcomes(decided)))
 
 
 def eligible_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from keepline.functions.sql import exprs
 from keepline.loading.rows import new_rows, with_next_ids
-from keepline.operators.joins import broadcast_if_tiny, lookup
+from keepline.operators.joins import lookup
 from keepline.operators.keyed import stack
+from keepline.operators.sizing import broadcast_if_tiny
 from keepline.plans.staging import live
 from keepline.schemas import CUSTOMER_MONTH, CUSTOMERS, FIELDS_BY_NAME, INVOICES, SUBSCRIPTIONS, TICKETS, Table
 

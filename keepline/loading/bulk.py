@@ -45,7 +45,7 @@ def _with_customers(tables: Store, checked: DataFrame, lines: DataFrame) -> Data
     return lookup(lines, roster, ["customer_id"], "line_no", keys_like=checked)
 
 
-def _with_references(tables: Store, checked: DataFrame) -> DataFrame:
+def _with_plans_and_months(tables: Store, checked: DataFrame) -> DataFrame:
     """Add `has_plan` to subscription lines, and to usage lines `month_line`, the line that gets their month."""
     usage = checked.where(_is_for(USAGE))
     claims = usage.groupBy(*CUSTOMER_MONTH).agg(F.expr("min(line_no) AS month_line"))
@@ -65,17 +65,17 @@ def _with_outcomes(lines: DataFrame, columns: list[str], conflicts: Sequence[tup
     """Materialize the `columns` with `outcome`, `reason` and `destination`, given the (test, reason) pairs."""
     reason = case([("problem IS NOT NULL", "problem"), (_is_for(CUSTOMERS), customers.clash("line_no")), *conflicts])
     outcome = case([("problem IS NOT NULL", "'rejected'"), ("reason IS NOT NULL", "'ignored'")], "'inserted'")
-    judged = lines.selectExpr(*columns, f"{reason} AS reason").selectExpr(
+    decided = lines.selectExpr(*columns, f"{reason} AS reason").selectExpr(
         "* EXCEPT (problem)",
         f"{outcome} AS outcome",
         f"IF(reason IS NULL, target_table, {literal(REFUSED_LINES)}) AS destination",
     )
-    return materialize(judged, cluster_by="destination")
+    return materialize(decided, cluster_by="destination")
 
 
-def _publish(target: Store, judged: DataFrame, tables: Sequence[Table], loaded_at: datetime) -> DataFrame:
+def _publish(target: Store, decided: DataFrame, tables: Sequence[Table], loaded_at: datetime) -> DataFrame:
     def bound_for(name: str) -> DataFrame:
-        return judged.where(f"destination = {literal(name)}").drop("destination")
+        return decided.where(f"destination = {literal(name)}").drop("destination")
 
     def insert(table: Table) -> Write:
         lines = bound_for(table.name)
@@ -87,7 +87,7 @@ def _publish(target: Store, judged: DataFrame, tables: Sequence[Table], loaded_a
 
     inserts = side_by_side(target.spark, {table.name: partial(insert, table) for table in tables})
     target.publish({**inserts, REFUSED_LINES: Append(bound_for(REFUSED_LINES))})
-    return judged.drop("destination")
+    return decided.drop("destination")
 
 
 def load_batch(lines: DataFrame, target: Store, loaded_at: datetime) -> DataFrame:
@@ -103,18 +103,18 @@ def load_batch(lines: DataFrame, target: Store, loaded_at: datetime) -> DataFram
         (f"{_is_for(SUBSCRIPTIONS)} AND has_plan IS NULL", "'unknown_plan'"),
         (f"{_is_for(USAGE)} AND line_no IS DISTINCT FROM month_line", "'month_taken'"),
     ]
-    joined = _with_customers(target, checked, _with_references(target, checked))
+    joined = _with_customers(target, checked, _with_plans_and_months(target, checked))
     return _publish(target, _with_outcomes(joined, checked.columns, conflicts), LOADABLE_TABLES, loaded_at)
 
 
 def load_customers(lines: DataFrame, target: Store, loaded_at: datetime) -> DataFrame:
     """Do what `load_batch` does for the customer lines alone."""
     checked = _checked(lines.where(_is_for(CUSTOMERS)))
-    judged = _with_outcomes(_with_customers(target, checked, checked), checked.columns, [])
-    return _publish(target, judged, [CUSTOMERS], loaded_at)
+    decided = _with_outcomes(_with_customers(target, checked, checked), checked.columns, [])
+    return _publish(target, decided, [CUSTOMERS], loaded_at)
 
 
-def load_report(judged: DataFrame) -> DataFrame:
+def load_report(decided: DataFrame) -> DataFrame:
     """Count a load's lines per target table and outcome."""
     counts = (f"count_if(outcome = '{outcome}') AS {outcome}" for outcome in ("inserted", "ignored", "rejected"))
-    return judged.groupBy("target_table").agg(*exprs("count(*) AS offered", *counts))
+    return decided.groupBy("target_table").agg(*exprs("count(*) AS offered", *counts))

@@ -22,6 +22,7 @@ _UNIQUE_KEYS = {
     CUSTOMERS: {"email": email_identity("email")},
     USAGE: {"customer_id,billing_month": "concat(billing_month, ' ', customer_id)"},
 }
+_PARENTS = (CUSTOMERS, PLANS)
 _COLUMN = ["table_name", "column_name"]
 
 
@@ -59,7 +60,7 @@ def _unique_values(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _references(tables: Store, parent: Table) -> DataFrame:
+def _foreign_keys(tables: Store, parent: Table) -> DataFrame:
     """Every non-null foreign key to a parent table, named like the parent's key, with the row that holds it."""
     return stack(
         live(tables.read(table.name))
@@ -76,21 +77,32 @@ def _references(tables: Store, parent: Table) -> DataFrame:
     )
 
 
+def _broken_keys(tables: Store, parent: Table) -> DataFrame:
+    """Per child table, each foreign key value without a live parent, with its `reason` and its `violations`."""
+    parents = tables.read(parent.name).selectExpr(parent.key, "_cdc_op <=> 'd' AS is_deleted")
+    return (
+        _foreign_keys(tables, parent)
+        .groupBy(*_COLUMN, parent.key)
+        .agg(F.expr("count(*) AS violations"))
+        .join(parents, parent.key, "left")
+        .where("is_deleted IS NOT FALSE")
+        .selectExpr("* EXCEPT (is_deleted)", "IF(is_deleted, 'deleted', 'missing') AS reason")
+    )
+
+
 def orphans(tables: Store) -> DataFrame:
-    """The child rows whose customer or plan is `missing` or `deleted`, once per broken foreign key."""
+    """The child rows whose customer or plan is `missing` or `deleted`, once per broken foreign key.
+
+    The broken values are found first. They are normally few, and then no child row is ever shuffled.
+    """
 
     def orphans_of(parent: Table) -> DataFrame:
-        parents = tables.read(parent.name).selectExpr(parent.key, "_cdc_op <=> 'd' AS is_deleted")
-        checked = lookup(_references(tables, parent), parents, [parent.key], "row_id")
-        return checked.where("is_deleted IS NOT FALSE").selectExpr(
-            "table_name",
-            "row_id",
-            "column_name",
-            f"CAST({parent.key} AS string) AS parent_key",
-            "IF(is_deleted, 'deleted', 'missing') AS reason",
+        broken = materialize(_broken_keys(tables, parent).select(parent.key, "reason").distinct())
+        return lookup(_foreign_keys(tables, parent), broken, [parent.key], "row_id", "inner").selectExpr(
+            "table_name", "row_id", "column_name", f"CAST({parent.key} AS string) AS parent_key", "reason"
         )
 
-    return stack(map(orphans_of, (CUSTOMERS, PLANS)))
+    return stack(map(orphans_of, _PARENTS))
 
 
 def violations(tables: Store) -> DataFrame:
@@ -104,13 +116,15 @@ def violations(tables: Store) -> DataFrame:
         .where("count > 1")
         .selectExpr(*_COLUMN, "'unique' AS rule", "count - 1 AS violations")
     )
-    dangling = orphans(tables).selectExpr(*_COLUMN, "'foreign_key' AS rule", "1L AS violations")
+    dangling = stack(
+        _broken_keys(tables, parent).selectExpr(*_COLUMN, "'foreign_key' AS rule", "violations") for parent in _PARENTS
+    )
     findings = stack([*(_broken_row_rules(rows[table], table) for table in LANDING_TABLES), repeats, dangling])
     return findings.groupBy(*_COLUMN, "rule").agg(F.expr("sum(violations) AS violations"))
 
 
 def validate(tables: Store, target: Store) -> bool:
-    """Publish the report of all violations, with the verdict in the notes, and tell whether there are none."""
+    """Publish the report of all violations, noting pass or fail beside it, and tell whether there are none."""
     target.stage({VIOLATIONS: Replace(violations(tables))})
     passed = target.notes["constraints_passed"] = target.read(VIOLATIONS).isEmpty()
     target.commit()

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TINY_TABLE_BYTES = 2**20
+from keepline.operators.sizing import in_long_tasks, is_small, shuffle_partitions
 
 # Only this many keys can each hold a hundredth of the rows. Adaptive execution splits the lesser ones.
 MAX_HOT_KEYS = 100
@@ -17,32 +17,15 @@ MAX_HOT_KEYS = 100
 SALTS_PER_PARTITION = 8
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Tell whether the optimizer's size estimate for the rows is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= limit
-
-
-def broadcast_if_tiny(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if its size is checked to be tiny, whatever the session's own limit.
-
-    A shuffle on the few keys of such a table would leave all the work to a few tasks.
-    """
-    return F.broadcast(table) if _estimated_bytes(table) <= TINY_TABLE_BYTES else table
-
-
 def hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
     """Find the keys that would fill over half of a shuffle partition alone, and the salts that each needs.
 
     This is one pass over the key columns with a fixed-size sketch. An error in it can only cost balance.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total, heaviest = rows.selectExpr("count(*)", f"approx_top_k({key_hash}, {MAX_HOT_KEYS}, 1000)").first()
-    filled = {key: partitions * count / total for key, count in heaviest}
+    keys = in_long_tasks(rows.selectExpr(f"{key_hash} AS key"))
+    total, heaviest = keys.selectExpr("count(*)", f"approx_top_k(key, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})").first()
+    per_partition = total / shuffle_partitions(rows)
+    filled = {key: count / per_partition for key, count in heaviest}
     return {key: math.ceil(SALTS_PER_PARTITION * share) for key, share in filled.items() if share > 0.5}
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keepline.operators.sizing import in_long_tasks
+
 
 def draw(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """Draw `size` rows without replacement, or all if there are no more.
@@ -12,4 +14,4 @@ def draw(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     A row's lot is a hash of the seed and its unique key, so neither row order nor file layout matters.
     Every task passes on only its own best `size` rows.
     """
-    return rows.orderBy(F.xxhash64(F.lit(seed), key), key).limit(size)
+    return in_long_tasks(rows).orderBy(F.xxhash64(F.lit(seed), key), key).limit(size)

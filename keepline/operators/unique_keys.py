@@ -31,13 +31,13 @@ def first_writers(rows: DataFrame, stored: DataFrame, order: str, keys: Sequence
     refused = []
     pending = candidates
     while True:
-        verdicts = materialize(_settle_ranges(_contested(pending, order, keys), order))
-        refused.append(verdicts.where("NOT inserted").select(order))
-        undecided = pending = verdicts.where("inserted IS NULL").drop("inserted")
+        decisions = materialize(_settle_ranges(_contested(pending, order, keys), order))
+        refused.append(decisions.where("NOT inserted").select(order))
+        undecided = pending = decisions.where("inserted IS NULL").drop("inserted")
         if undecided.isEmpty():
             return candidates.join(stack(refused), order, "left_anti")
         for key in keys:
-            taken = verdicts.where(f"inserted AND {key} IS NOT NULL").select(key)
+            taken = decisions.where(f"inserted AND {key} IS NOT NULL").select(key)
             pending = lookup(pending, taken, [key], order, "left_anti", keys_like=undecided)
         pending = materialize(pending)
         refused.append(undecided.join(pending, order, "left_anti").select(order))
@@ -64,18 +64,18 @@ def _range_sweep() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         taken, in_doubt, range_start = set(), set(), None
         for batch in batches:
-            verdicts = []
+            decisions = []
             for position, *values in zip(*(column.to_pylist() for column in batch.columns)):
                 range_start = position if range_start is None else range_start
                 claims = {(key, first) for key, first in enumerate(values) if first is not None}
                 if claims & taken:
-                    verdicts.append(False)
+                    decisions.append(False)
                 elif claims & in_doubt or any(first < range_start for _, first in claims):
                     in_doubt |= claims
-                    verdicts.append(None)
+                    decisions.append(None)
                 else:
                     taken |= claims
-                    verdicts.append(True)
-            yield batch.append_column("inserted", pa.array(verdicts, pa.bool_()))
+                    decisions.append(True)
+            yield batch.append_column("inserted", pa.array(decisions, pa.bool_()))
 
     return sweep

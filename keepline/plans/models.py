@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from keepline.defaults import REPORT_DATE
-from keepline.operators.joins import broadcast_if_tiny
+from keepline.operators.sizing import broadcast_if_tiny
 from keepline.plans import customers, revenue
 from keepline.plans.customers import PlanScope
 from keepline.plans.staging import stage

@@ -1,4 +1,4 @@
-"""Using and judging the rule-based churn risk score."""
+"""Using and evaluating the rule-based churn risk score."""
 
 from __future__ import annotations
 

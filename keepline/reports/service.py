@@ -13,6 +13,7 @@ from keepline.functions.numbers import ratio, rounded_mean
 from keepline.functions.sql import exprs, literal
 from keepline.operators.joins import lookup
 from keepline.operators.keyed import stack
+from keepline.operators.sizing import in_long_tasks
 from keepline.sources.scratch import materialize
 
 LOOKBACK_DAYS = 30
@@ -145,8 +146,9 @@ def network_percentiles(customers: DataFrame, readings: DataFrame) -> DataFrame:
         f" percentile_approx({name}, array(0.05, 0.5, 0.95), {PERCENTILE_ACCURACY}) AS points) AS {name}"
         for name in measures
     )
+    placed = lookup(values, customers.selectExpr("customer_id", "state"), ["customer_id"], "nq_id", "inner")
     return (
-        lookup(values, customers.selectExpr("customer_id", "state"), ["customer_id"], "nq_id", "inner")
+        in_long_tasks(placed)
         .groupBy("state")
         .agg(*exprs(*summaries))
         .unpivot("state", list(measures), "measure", "summary")

@@ -11,8 +11,9 @@ from keepline.functions.dates import month_ends
 from keepline.functions.numbers import amount, ratio
 from keepline.functions.rules import limit_or
 from keepline.functions.sql import case, exprs, literal
-from keepline.operators.joins import broadcast_if_tiny, lookup
+from keepline.operators.joins import lookup
 from keepline.operators.ordered import scan_groups
+from keepline.operators.sizing import broadcast_if_tiny
 from keepline.sources.scratch import materialize
 
 # The monthly allowance, in GB, that usage planning assumes for an unmetered plan.

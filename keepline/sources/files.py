@@ -12,9 +12,10 @@ class Folder:
     """A folder on any file system that the session is set up for."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.location = location.rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path_class(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        path = self._path_class(str(location))
+        self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location: str = self._files.makeQualified(path).toString()
 
     def path(self, name: str) -> str:
         """The full location of an entry."""

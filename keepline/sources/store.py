@@ -78,7 +78,7 @@ class Store:
         self.notes: dict = published.get("notes", {})
         self._tables: dict[str, dict] = published.get("tables", {})
         seed = seed or published.get("seed")
-        self._seed = Store(spark, seed) if seed and seed.rstrip("/") != self.root else None
+        self._seed = Store(spark, seed) if seed and Folder(spark, seed).location != self.root else None
 
     @classmethod
     def scratch(cls, spark: SparkSession, seed: str | None = None) -> Store:

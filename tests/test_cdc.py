@@ -13,7 +13,7 @@ from keepline.sources.feeds import from_kafka
 from keepline.sources.jdbc import Database
 from keepline.sources.store import Store
 from tests.support.compare import assert_same_rows, by_key, rows_of
-from tests.support.tables import envelope, frame_of, message, payload_of, read_rows, record
+from tests.support.tables import envelope, frame_of, message, payload_of, read_rows, record, write_tables
 
 LATER = datetime(2030, 1, 1)
 
@@ -205,6 +205,20 @@ def test_a_database_takes_a_repeated_task_once_and_gains_columns(spark):
     assert sorted(database.read("numbers", "id").collect()) == [(0, 2, "new"), *((n, 1, None) for n in range(1, 5))]
 
 
+def test_drift_names_missing_surplus_and_different_rows(spark, tmp_path):
+    def store(name, *tickets):
+        rows = [dict(zip(("ticket_id", "status", "priority", "_cdc_op"), ticket)) for ticket in tickets]
+        return Store(spark, write_tables(tmp_path / name, support_tickets=rows))
+
+    origin = store("source", (1, "Open", None), (2, "Closed", None), (3,), (4, None, None, "d"))
+    replica = store("replica", (1, "Open", None, "u"), (2, "Open", "Low"), (4,), (5, None, None, "d"))
+    assert sorted(verify.drift(origin, replica, [TICKETS]).drop("table_name").collect()) == [
+        ("2", "different", "priority,status"),
+        ("3", "missing", None),
+        ("4", "surplus", None),
+    ]
+
+
 def test_kafka_rows_become_a_change_log(spark):
     columns = "key, value, topic, partition, offset, timestamp"
     records = spark.sql(f"VALUES (X'7B7D', CAST(NULL AS binary), 'db.t', 3, 9L, now()) AS records({columns})")

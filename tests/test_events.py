@@ -153,7 +153,7 @@ def test_a_sink_of_the_captured_log_gets_the_dispatched_tables(spark, one_life,
     source, replica = (Store(spark, str(tmp_path / name), one_life) for name in ("captured", "replica"))
     for batch in ("event_id <= 6", "event_id >= 6"):
         capture.dispatch_with_log(source.read(BUSINESS_EVENTS).where(batch), source, LOAD_TIME)
-    sink.replay_log(capture.captured_log(source).drop("event_id", "row_key", "op"), replica, LOAD_TIME)
+    sink.replay_log(capture.captured_log(source), replica, LOAD_TIME)
 
     ledger = Ledger(one_life)
     ledger.dispatch(read_rows(one_life, BUSINESS_EVENTS))

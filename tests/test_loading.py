@@ -1,4 +1,4 @@
-"""Bulk loads, the set-up of a new store, and the verdict of the validation."""
+"""Bulk loads, the set-up of a new store, and the result of its validation."""
 
 from collections import Counter
 

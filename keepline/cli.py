@@ -73,6 +73,7 @@ _OPTIONS = {
     "--database": {"default": refresh.DEFAULT_DATABASE, "help": "catalog database of the marts"},
     "--url": {"required": True, "help": "JDBC URL of the database"},
     "--batch-size": {"type": int, "default": DEFAULT_BATCH_SIZE, "help": "rows per JDBC batch"},
+    "--kept-versions": {"type": int, "default": 10, "help": "how many versions must stay readable"},
     "--output": {"help": "new folder to write the result to, instead of showing it"},
     "kind": {"choices": list(_SINGLE_KIND_JOBS)},
     "view": {"choices": list(_MONITORS)},
@@ -263,6 +264,13 @@ def _refresh_stream(spark: SparkSession, args: Namespace) -> None:
     changes.follow_with_marts(query, target.store, Store(spark, args.marts), lambda: _as_of(args), args.interval)
 
 
+@_command("unused", "--target --kept-versions")
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of an idle store that no recent version needs. Nothing is deleted."""
+    for path in _target(spark, args).unused_parts(args.kept_versions):
+        print(path)
+
+
 @_command("query", "name --source --output")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query."""

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 TINY_TABLE_BYTES = 2**20
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of the rows. For a plain table, it is the size of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def is_small(rows: DataFrame) -> bool:
     """Tell whether the optimizer's size estimate for the rows is within the session's broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def broadcast_if_tiny(table: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def broadcast_if_tiny(table: DataFrame) -> DataFrame:
 
     A shuffle on the few keys of such a table would leave all the work to a few tasks.
     """
-    return F.broadcast(table) if _estimated_bytes(table) <= TINY_TABLE_BYTES else table
+    return F.broadcast(table) if estimated_bytes(table) <= TINY_TABLE_BYTES else table
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -6,12 +6,15 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keepline.operators.sizing import estimated_bytes, shuffle_partitions
 from keepline.schemas import DECLARED_SCHEMAS
 from keepline.sources.scratch import scratch_folder, write_parquet
 from keepline.sources.store import Store
 
 REPLAY_BATCHES = 3
-REPLAY_FILE_BYTES = 8 * 2**20
+
+# A replay gives no task less of the archive than this per batch.
+LEAST_TASK_BYTES = 2**17
 
 
 def read_feed(spark: SparkSession, location: str, feed: str) -> DataFrame:
@@ -33,9 +36,9 @@ def replay_feed(archive: Store, feed: str, batches: int = REPLAY_BATCHES) -> Dat
     """
     rows, location = archive.read(feed), archive.location(feed)
     files = len(rows.inputFiles())
-    if files < batches:
-        files = batches * max(math.ceil(archive.size(feed) / batches / REPLAY_FILE_BYTES), 2)
-        location = scratch_folder(archive.spark, "feed")
+    if files < batches or location is None:
+        tasks = min(1 + estimated_bytes(rows) // (batches * LEAST_TASK_BYTES), shuffle_partitions(rows))
+        files, location = batches * tasks, scratch_folder(archive.spark, "feed")
         write_parquet(rows.repartition(files), location)
     return stream_feed(archive.spark, location, feed, math.ceil(files / batches))
 

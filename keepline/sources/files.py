@@ -32,12 +32,12 @@ class Folder:
         """The bytes of all files in or under an entry."""
         return self._files.getContentSummary(self._entry(name)).getLength()
 
-    def names(self, pattern: str) -> list[str]:
-        """The last path segments of the entries that match a glob pattern, sorted."""
-        return [match.getPath().getName() for match in self._files.globStatus(self._entry(pattern)) or ()]
+    def find(self, pattern: str) -> list[str]:
+        """The full locations of the entries that match a glob pattern, sorted."""
+        return [match.getPath().toString() for match in self._files.globStatus(self._entry(pattern)) or ()]
 
     def last_name(self, pattern: str) -> str | None:
-        """The last of `names`, without fetching the others."""
+        """The name of the last entry that `find` would list, without fetching the others."""
         matches = self._files.globStatus(self._entry(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 

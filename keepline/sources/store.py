@@ -33,6 +33,12 @@ REMOVED = "_removed"
 MAX_PARTS = 12
 REWRITE_SHARE = 0.2
 
+_PART_PATTERN = "*/part-" + "[0-9a-f]" * 32
+
+
+def _version_file(version: int) -> str:
+    return f"_versions/{version:012d}.json"
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -117,14 +123,18 @@ class Store:
         seen = within_range_of(self.read(name).select(*key), rows, key)
         return rows.join(seen, list(key), "left_anti")
 
-    def location(self, name: str) -> str:
-        """The parquet folder of a table that was written whole, for catalogs and other tools."""
-        (part,) = self._entry(name)["parts"]
-        return self._folder.path(part["path"])
+    def location(self, name: str) -> str | None:
+        """The one parquet folder that holds a table, for catalogs and other tools; None if there are several."""
+        if entry := self._entry(name):
+            return self._folder.path(entry["parts"][0]["path"]) if len(entry["parts"]) == 1 else None
+        return self._seed.location(name) if self._seed else None
 
-    def size(self, name: str) -> int:
-        """The bytes of the files in force for a table."""
-        return sum(self._folder.size(part["path"]) for part in self._entry(name)["parts"])
+    def unused_parts(self, kept_versions: int) -> list[str]:
+        """The part folders that none of the newest versions needs. Ask only while no job is writing."""
+        numbers = range(max(self.version - kept_versions, 0) + 1, self.version + 1)
+        # Searching the text also finds the parts of bookmarks in the notes.
+        needed = " ".join(str(self._folder.read_json(_version_file(number))) for number in numbers)
+        return [path for path in self._folder.find(_PART_PATTERN) if path.rpartition("/")[2] not in needed]
 
     def stage(self, writes: Mapping[str, Write]) -> None:
         """Write tables side by side. Only this object sees them until `commit`."""
@@ -136,7 +146,7 @@ class Store:
         version = self.version + 1
         seed = self._seed.root if self._seed else None
         content = {"version": version, "seed": seed, "tables": self._tables, "notes": self.notes}
-        self._folder.create_json(f"_versions/{version:012d}.json", content)
+        self._folder.create_json(_version_file(version), content)
         self.version = version
 
     def publish(self, writes: Mapping[str, Write]) -> None:

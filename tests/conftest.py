@@ -14,6 +14,7 @@ from keepline.catalog import QUERIES
 from keepline.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.compare import rows_of
+from tests.support.sessions import with_fixed_partitions
 from tests.support.tables import write_tables
 
 
@@ -72,10 +73,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def unassisted(spark: SparkSession) -> SparkSession:
     """A session that plans as if every table were large: no broadcast joins and no merged partitions."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return session
+    return with_fixed_partitions(spark, 3, broadcasts=False)
 
 
 @pytest.fixture(scope="session")

@@ -14,6 +14,7 @@ from keepline.operators.keyed import overlay
 from keepline.operators.unique_keys import first_writers
 from keepline.sources.scratch import materialize
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.sessions import with_fixed_partitions
 
 
 def frame(session, **columns):
@@ -21,11 +22,12 @@ def frame(session, **columns):
 
 
 @pytest.fixture
-def lopsided(unassisted):
+def lopsided(spark):
     """Rows of which a third have one key and a sixth have none, and a table that lacks every tenth key."""
     key = "CASE WHEN id % 3 = 0 THEN 1 WHEN id % 6 != 1 THEN id % 997 END AS key"
-    table = unassisted.range(1000).where("id % 10 != 0").selectExpr("id AS key", "id * 2 AS value")
-    return unassisted.range(12_000).selectExpr("id", key), table
+    session = with_fixed_partitions(spark, 8, broadcasts=False)
+    table = session.range(1000).where("id % 10 != 0").selectExpr("id AS key", "id * 2 AS value")
+    return session.range(12_000).selectExpr("id", key), table
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -79,7 +81,7 @@ def test_scan_carries_totals_and_neighbours_across_slices(unassisted):
     assert_same_rows(rows_of(scanned), expected)
 
 
-def test_first_writers_follow_a_chain_through_every_range(unassisted):
+def test_first_writers_follow_a_chain_through_every_range(spark):
     chance = random.Random(3)
     chain = [(f"id{n // 2}", f"mail{(n + 1) // 2}") for n in range(600)]
     noise = [(f"x{chance.randrange(300)}", chance.choice([None, "hot", f"y{chance.randrange(300)}"])) for _ in chain]
@@ -91,9 +93,7 @@ def test_first_writers_follow_a_chain_through_every_range(unassisted):
             emails |= {email} - {None}
             expected.append(line)
 
-    session = unassisted.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "3")
+    session = with_fixed_partitions(spark, 3, broadcasts=True)
     rows = frame(session, line=range(len(offers)), id=[o[0] for o in offers], email=[o[1] for o in offers])
     stored = frame(session, id=["x1", "z"], email=[None, "y1"])
     assert sorted(row.line for row in first_writers(rows, stored, "line", ["id", "email"]).collect()) == expected

@@ -64,6 +64,15 @@ def test_upserts_and_removals_survive_the_merging_of_parts(spark, tmp_path, monk
     assert len(store.bookmark(["t"])["t"]["parts"]) == (2 if rewrite_share else 1)
 
 
+def test_only_parts_of_old_versions_without_a_bookmark_are_unused(spark, tmp_path):
+    store, folders = Store(spark, str(tmp_path)), []
+    for number in range(4):
+        store.replace("a", spark.range(number))
+        store.notes.setdefault("first", store.bookmark(["a"]))
+        folders.append(store.location("a"))
+    assert store.unused_parts(kept_versions=2) == [folders[1]]
+
+
 def test_a_scope_removes_only_its_own_scratch_tables(spark):
     def file_of(rows):
         return Path(urlparse(rows.inputFiles()[0]).path)

@@ -20,7 +20,7 @@ from keepline.schemas import (
     TICKETS,
     USAGE,
 )
-from keepline.sources.feeds import stream_feed
+from keepline.sources.feeds import replay_feed, stream_feed
 from keepline.sources.store import Store
 from keepline.streaming import changes, expected_sql, monitors
 from keepline.streaming.dispatcher import start_dispatcher
@@ -82,6 +82,19 @@ def test_a_crash_right_after_publishing_counts_nothing_twice(
     assert_same_rows(rows_of(published.select(*expected[0])), expected)
 
 
+@pytest.mark.parametrize("files", [1, 6], ids=["one file", "read in place"])
+def test_an_archive_is_replayed_whole_in_three_batches(spark, tmp_path, files):
+    for number in range(files):
+        rows = [event(n, "usage") for n in range(number, 30, files)]
+        write_rows(tmp_path / "archive" / f"{BUSINESS_EVENTS}.parquet" / f"{number}.parquet", BUSINESS_EVENTS, rows)
+    batches = []
+    target = StreamTarget(Store(spark, str(tmp_path / "tables")), str(tmp_path / "progress"))
+    stream = replay_feed(Store(spark, str(tmp_path / "archive")), BUSINESS_EVENTS)
+    target.start(stream, lambda _, batch: batches.append([row.event_id for row in batch.collect()])).awaitTermination()
+    assert len(batches) == 3
+    assert sorted(event_id for batch in batches for event_id in batch) == list(range(30))
+
+
 def test_a_late_correction_takes_an_alert_back(spark, tmp_path):
     seed = write_tables(
         tmp_path / "seed",

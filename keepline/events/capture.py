@@ -29,7 +29,9 @@ def dispatch_with_log(events: DataFrame, target: Store, loaded_at: datetime) ->
     decided = dispatch.decide_batch(target, events)
     versions = dispatch.row_versions(target, decided, loaded_at, usage.step_by_step)
     final = versions | {USAGE: versions[USAGE].where("_is_last").drop("_is_last")}
-    appends = {encode.topic_of(table): partial(_records, target, table, rows) for table, rows in versions.items()}
+    appends = {
+        encode.topic_of(table): partial(_records, target, table, rows, decided) for table, rows in versions.items()
+    }
     target.publish(dispatch.batch_writes(target, decided, final) | side_by_side(target.spark, appends))
 
 
@@ -38,14 +40,23 @@ def captured_log(store: Store) -> DataFrame:
     return stack(store.read(encode.topic_of(table)) for table in dispatch.EVENT_TABLES)
 
 
-def _records(target: Store, table: Table, versions: DataFrame) -> Append:
+def _shift(target: Store, topic: str, rows: DataFrame, position: str) -> int:
+    """What to add to the positions of a batch so that they follow the offsets that a topic already has."""
+    if not target.has(topic):
+        return 0
+    ends = stack([target.read(topic).select("log_offset"), rows.selectExpr(f"{position} AS position")])
+    return ends.selectExpr("greatest(max(log_offset) + 1 - min(position), 0)").first()[0]
+
+
+def _records(target: Store, table: Table, versions: DataFrame, decided: DataFrame) -> Append:
     topic = encode.topic_of(table)
     rows = versions.selectExpr("*", f"{literal(topic)} AS topic")
-    offset = "_event_id"
     if table is SUBSCRIPTIONS:
         # One churn can end several subscriptions, so here the event id alone is no offset.
         rows = scan_groups(materialize(rows), ["topic"], ["_event_id", table.key], totals={"_place": "1"})
-        offset = f"_place + {target.read(topic).count() if target.has(topic) else 0}"
+        offset = f"_place + {_shift(target, topic, decided, '1L')}"
+    else:
+        offset = f"_event_id + {_shift(target, topic, decided, 'event_id')}"
     records = rows.selectExpr(
         f"{offset} AS log_offset",
         "topic",

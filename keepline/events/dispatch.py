@@ -55,12 +55,12 @@ def row_versions(
 
     def customers() -> DataFrame:
         inserted = writes.new_customers(applied("new_customer"), loaded_at)
-        return stack([inserted, writes.churned_customers(stack([stored[CUSTOMERS], inserted]), applied("churn"))])
+        return stack([inserted, writes.churned_customers(applied("churn"), stored[CUSTOMERS], inserted)])
 
     def subscriptions() -> DataFrame:
         signups = of_kind(decided.where("lane IN ('new_customer', 'skipped') AND has_customer"), "new_customer")
         added = writes.new_subscriptions(signups, stored[SUBSCRIPTIONS], stored[PLANS], loaded_at)
-        return stack([added, writes.ended_subscriptions(stack([stored[SUBSCRIPTIONS], added]), applied("churn"))])
+        return stack([added, writes.ended_subscriptions(applied("churn"), stored[SUBSCRIPTIONS], added)])
 
     builders = {
         CUSTOMERS: customers,
@@ -105,7 +105,8 @@ def stage_events(target: Store, events: DataFrame, loaded_at: datetime) -> None:
 def dispatch(events: DataFrame, target: Store, loaded_at: datetime) -> DataFrame:
     """Apply the events that the target hasn't seen, publish all tables together, and return counts per type.
 
-    An event that fails or is skipped changes nothing and doesn't stop the others.
+    An event that fails or is skipped changes nothing and doesn't stop the others. Ids set the order within
+    the batch, and the batch comes after all earlier ones; only the streaming dispatcher goes back in time.
     """
     stage_events(target, events, loaded_at)
     target.commit()

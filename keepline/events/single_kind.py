@@ -89,7 +89,7 @@ def apply_churn(events: DataFrame, target: Store) -> None:
     retained = live(target.read(CUSTOMERS.name)).where("is_churned IS DISTINCT FROM 1")
     churns = first_per_key(fresh, ["customer_id"], ["event_id"]).join(retained, "customer_id", "left_semi")
     versions = {
-        CUSTOMERS: writes.churned_customers(retained, churns),
-        SUBSCRIPTIONS: writes.ended_subscriptions(target.read(SUBSCRIPTIONS.name), churns),
+        CUSTOMERS: writes.churned_customers(churns, retained),
+        SUBSCRIPTIONS: writes.ended_subscriptions(churns, target.read(SUBSCRIPTIONS.name)),
     }
     _publish(target, fresh, versions)

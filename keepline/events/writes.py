@@ -6,6 +6,7 @@ create or change. `_event_id` names the event that wrote a row, and `_before` ho
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -40,10 +41,11 @@ def changed(rows: DataFrame, table: Table, **assignments: str) -> DataFrame:
     return rows.withColumns({name: F.expr(value) for name, value in updates.items()}).drop("event")
 
 
-def _reached(rows: DataFrame, table: Table, events: DataFrame, on: str) -> DataFrame:
-    """Give rows the one event for their key, unless a later event created the row."""
-    matched = lookup(live(rows), events.selectExpr(on, "struct(*) AS event"), [on], table.key, "inner")
-    return matched.where("(_event_id > event.event_id) IS NOT TRUE") if "_event_id" in rows.columns else matched
+def _reached(stored: DataFrame, new: Sequence[DataFrame], table: Table, events: DataFrame, on: str) -> DataFrame:
+    """Give stored rows, and `new` ones of the same batch, the one event for their key, unless it came before them."""
+    rows = stack([live(stored).withColumn("_event_id", F.lit(None).cast("bigint")), *new])
+    matched = lookup(rows, events.selectExpr(on, "struct(*) AS event"), [on], table.key, "inner")
+    return matched.where("_event_id IS NULL OR _event_id < event.event_id")
 
 
 def appended(events: DataFrame, table: Table, stored: DataFrame, loaded_at: datetime) -> DataFrame:
@@ -62,10 +64,10 @@ def new_subscriptions(signups: DataFrame, stored: DataFrame, plans: DataFrame, l
     return appended(on_offer.withColumnRenamed("signup_date", "start_date"), SUBSCRIPTIONS, stored, loaded_at)
 
 
-def churned_customers(customers: DataFrame, churns: DataFrame) -> DataFrame:
-    """The customers that churn events, at most one each, mark as churned."""
+def churned_customers(churns: DataFrame, stored: DataFrame, *new: DataFrame) -> DataFrame:
+    """The stored or new customers that churn events, at most one each, mark as churned."""
     return changed(
-        _reached(customers, CUSTOMERS, churns, "customer_id"),
+        _reached(stored, new, CUSTOMERS, churns, "customer_id"),
         CUSTOMERS,
         is_churned="1S",
         churn_date="CAST(unix_date(event.churn_date) AS bigint)",
@@ -74,10 +76,10 @@ def churned_customers(customers: DataFrame, churns: DataFrame) -> DataFrame:
     )
 
 
-def ended_subscriptions(subscriptions: DataFrame, churns: DataFrame) -> DataFrame:
-    """The active subscriptions that churn events end, on the churn date."""
+def ended_subscriptions(churns: DataFrame, stored: DataFrame, *new: DataFrame) -> DataFrame:
+    """The stored or new active subscriptions that churn events end, on the churn date."""
     return changed(
-        _reached(subscriptions.where("is_active = 1"), SUBSCRIPTIONS, churns, "customer_id"),
+        _reached(stored.where("is_active = 1"), new, SUBSCRIPTIONS, churns, "customer_id"),
         SUBSCRIPTIONS,
         is_active="0S",
         end_date="CAST(unix_date(event.churn_date) AS bigint)",
@@ -88,7 +90,7 @@ def ticket_versions(stored: DataFrame, opens: DataFrame, closes: DataFrame, load
     """The tickets that events open and those that they close. A ticket with both appears twice."""
     opened = created(opens, TICKETS, loaded_at)
     closed = changed(
-        _reached(stack([stored, opened]), TICKETS, closes, "ticket_id"),
+        _reached(stored, [opened], TICKETS, closes, "ticket_id"),
         TICKETS,
         status="'Closed'",
         resolution_days="event.resolution_days",
@@ -101,7 +103,8 @@ def one_invoice_per_month(stored: DataFrame, events: DataFrame, loaded_at: datet
     """Fold stored invoices and billing events into one invoice per customer and month.
 
     Stored invoices come first, by id, and then the events. The first entry keeps its base charge; the last
-    one sets the other amounts and the payment. An earlier result may be passed as `stored`.
+    one sets the other amounts and the payment. A month that only events have has no `bill_id`. An earlier
+    result may be passed as `stored`.
     """
     kept = live(stored).where("customer_id IS NOT NULL AND billing_month IS NOT NULL")
     entries = stack([kept.selectExpr("*", "0 AS source"), created(events, INVOICES, loaded_at, "1 AS source")])

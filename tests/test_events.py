@@ -14,7 +14,7 @@ from keepline.schemas import BUSINESS_EVENTS, TABLES_BY_NAME
 from keepline.sources.store import Store
 from tests.support.compare import assert_same_rows, by_key, rows_of, run_sql
 from tests.support.one_by_one import Ledger
-from tests.support.tables import days, event, payload_of, read_rows, write_tables
+from tests.support.tables import days, event, frame_of, payload_of, read_rows, write_tables
 
 JANUARY = date(2024, 1, 1)
 TODAY = date(2024, 1, 30)
@@ -149,14 +149,17 @@ def test_captured_images_lead_from_the_stored_to_the_final_rows(results, query,
         }
 
 
-def test_a_sink_of_the_captured_log_gets_the_dispatched_tables(spark, one_life, tmp_path):
+def test_a_sink_of_the_captured_log_gets_the_dispatched_tables_even_after_a_late_batch(spark, one_life, tmp_path):
     source, replica = (Store(spark, str(tmp_path / name), one_life) for name in ("captured", "replica"))
-    for batch in ("event_id <= 6", "event_id >= 6"):
-        capture.dispatch_with_log(source.read(BUSINESS_EVENTS).where(batch), source, LOAD_TIME)
+    events = [row for row in read_rows(one_life, BUSINESS_EVENTS) if row["event_id"] != 8]
+    late = [event(-2, "usage", "new", billing_month=JANUARY, sms_sent=5), event(-1, "churn", "new", churn_date=TODAY)]
+    ledger = Ledger(one_life)
+    for batch in (events, late):
+        capture.dispatch_with_log(frame_of(spark, BUSINESS_EVENTS, events[:3] + batch), source, LOAD_TIME)
+        ledger.dispatch(batch)
     sink.replay_log(capture.captured_log(source), replica, LOAD_TIME)
 
-    ledger = Ledger(one_life)
-    ledger.dispatch(read_rows(one_life, BUSINESS_EVENTS))
+    ledger.assert_matches(source)
     ledger.assert_matches(replica)
     assert replica.read(sink.DEAD_LETTERS).isEmpty()
 

@@ -52,17 +52,16 @@ def publish_feeds(log: DataFrame, target: Store, tables: Sequence[Table] = LANDI
     A delete becomes its last row image marked `__deleted`. Tombstones pass through, so that compacting
     consumers can forget the key. Bad records go to the dead letters.
     """
-    fresh = target.unseen(FEEDS, route(log, tables), POSITION).distinct()
+    decoded = decode(target.unseen(FEEDS, route(log, tables), POSITION), tables)
     content = {"op": "op", "is_deleted": "op = 'd'", "ts_ms": "ts_ms", "customer_id": "row.customer_id"}
-    records = materialize(
-        encode.with_flat_value(decode(fresh, tables)).selectExpr(
-            *("topic", "log_partition", "log_offset", "table_name", "row_key"),
-            "record_value IS NULL AS is_tombstone",
-            *(f"IF(is_valid, {value}, NULL) AS {name}" for name, value in content.items()),
-            *("flat_value", "logged_at", "record_key", "reason"),
-            "IF(is_valid, NULL, record_value) AS record_value",
-        )
+    deliveries = encode.with_flat_value(decoded).selectExpr(
+        *("topic", "log_partition", "log_offset", "table_name", "row_key"),
+        "record_value IS NULL AS is_tombstone",
+        *(f"IF(is_valid, {value}, NULL) AS {name}" for name, value in content.items()),
+        *("flat_value", "logged_at", "record_key", "reason"),
+        "IF(is_valid, NULL, record_value) AS record_value",
     )
+    records = materialize(deliveries.distinct())
     feeds = records.where("reason IS NULL").drop("reason", "record_value")
     target.publish({FEEDS: Append(feeds, "table_name"), DEAD_LETTERS: new_dead_letters(target, records)})
     return target.read(FEEDS)

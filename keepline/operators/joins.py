@@ -55,7 +55,8 @@ def lookup(
 
     key_hash = f"xxhash64({', '.join(on)})"
     hot = hot_keys(rows if keys_like is None else keys_like, key_hash)
-    if not hot:
+    # Equal values of different types have different hashes, so their salts wouldn't meet.
+    if not hot or rows.select(*on).dtypes != table.select(*on).dtypes:
         return rows.join(table, on, how)
     entries = ", ".join(f"{key}L, {salts}" for key, salts in hot.items())
     salts = f"coalesce(try_element_at(map({entries}), {key_hash}), 1)"

@@ -72,7 +72,8 @@ class Store:
     """The tables at `root` as of the moment it was opened, plus what was staged through it since.
 
     Tables that the store doesn't have are read from the store at `seed`, and are copied on their first
-    write. After that an append or upsert writes only its own rows, however large the table is.
+    write. After that an append or upsert writes only its own rows, however large the table is. After a
+    failed job, `reopen` gives the store without what that job had staged.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
@@ -85,6 +86,9 @@ class Store:
         self._tables: dict[str, dict] = published.get("tables", {})
         seed = seed or published.get("seed")
         self._seed = Store(spark, seed) if seed and Folder(spark, seed).location != self.root else None
+        # Jobs create the tables that they don't find, so a mistyped seed would otherwise pass as an empty one.
+        if self._seed and not self.version and not self._seed._folder.has(""):
+            raise FileNotFoundError(f"the seed {seed} doesn't exist")
 
     @classmethod
     def scratch(cls, spark: SparkSession, seed: str | None = None) -> Store:

@@ -42,6 +42,7 @@ def start_dispatcher(
     """Apply streamed events to the six customer tables, each exactly once and in the order of their ids.
 
     Every batch also publishes the outcomes, the failed events and the running counts per event type.
+    No other job may write these tables between its runs, since returning to a restore point would undo that.
     """
     return target.start(events, lambda store, batch: _apply(store, batch, clock(), settling_batches))
 

@@ -36,6 +36,12 @@ def test_lookup_returns_what_a_join_returns(lopsided, how):
     assert_same_rows(rows_of(lookup(rows, table, ["key"], "id", how)), rows_of(rows.join(table, "key", how)))
 
 
+def test_lookup_matches_a_hot_key_across_integer_types(lopsided):
+    rows, table = lopsided
+    narrow = table.selectExpr("CAST(key AS int) AS key")
+    assert lookup(rows, narrow, ["key"], "id", "inner").count() == rows.join(table, "key").count()
+
+
 def test_lookup_spreads_a_hot_key_over_tasks(lopsided):
     joined = lookup(*lopsided, ["key"], "id").selectExpr("key", "value", "spark_partition_id() AS task")
     rows = rows_of(joined)

@@ -50,6 +50,8 @@ def test_the_seed_is_read_through_and_never_written(spark, tmp_path):
     assert sorted(Path(seed).rglob("*")) == files
     with pytest.raises(FileNotFoundError):
         store.read("handsets")
+    with pytest.raises(FileNotFoundError):
+        Store(spark, str(tmp_path / "other"), seed + "-mistyped")
 
 
 @pytest.mark.parametrize("rewrite_share", [0, 1000], ids=["whole table", "newer parts"])

@@ -52,3 +52,11 @@ def result_only(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
         rows = job()
         write_parquet(rows, location)
     return read_parquet(spark, location, rows.schema)
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """A name like `name` that no column of the rows has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name

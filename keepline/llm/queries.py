@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keepline.llm import language, packing, quality, sentence_pieces
+from keepline.llm import jaccard, language, packing, passages, personal_data, quality, sentence_pieces
+from keepline.llm.batches import as_text
+from keepline.llm.personal_patterns import KINDS
 from keepline.llm.tables import on_all_cores, read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -32,6 +34,33 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return answered.select("doc_id", "held_out", "answer.*")
 
 
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of 5-word shingles, and its group under links of at least 80 % Jaccard similarity."""
+    return jaccard.similarity_groups(read_table(spark, sf_dir, "documents")).drop("digest")
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the patterns' spans, and all spans with the tagger's."""
+    docs = read_table(spark, sf_dir, "documents")
+    found = personal_data.find("text", personal_data.train(personal_data.with_pattern_labels(docs)))
+    spans = on_all_cores(docs).select("doc_id", found.alias("found"))
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
+    return spans.withColumn("base", F.expr("filter(found, s -> NOT s.tagged)")).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('found')} AS spans",
+        "bigint(size(found) - size(base)) AS n_tagged",
+    )
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each document's words repeat 50 words of an earlier one, with a digest of the other words."""
+    cut = passages.remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    kept = F.trim(F.regexp_replace(as_text("remainder.text"), r"\s{2,}|[\t-\r]", " "))
+    return cut.select("doc_id", "remainder.n_words", "remainder.n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
 def piece_round_trips(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text they decode to."""
     trip = sentence_pieces.round_trip("text", tokenizer_file(PIECE_MODEL, tokenizer_dir))

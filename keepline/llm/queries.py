@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keepline.llm import jaccard, language, packing, passages, personal_data, quality, sentence_pieces
+from keepline.llm import (
+    embeddings,
+    fingerprints,
+    jaccard,
+    language,
+    main_text,
+    packing,
+    passages,
+    personal_data,
+    quality,
+    sentence_pieces,
+)
 from keepline.llm.batches import as_text
 from keepline.llm.personal_patterns import KINDS
 from keepline.llm.tables import on_all_cores, read_table
@@ -26,6 +37,11 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's number of others at a cosine of 0.95 or more, its group, and whether it is the one to keep."""
+    return embeddings.near_duplicates(read_table(spark, sf_dir, "embeddings"))
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, by a model that never saw the held-out quarter of the documents."""
     docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(2, 4)
@@ -94,3 +110,15 @@ def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
     pieces = packing.cut(docs, tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
     summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.place(summed, packing.pool_count(docs))
+
+
+def lightly_edited_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group under links of a few character edits."""
+    return fingerprints.edit_groups(read_table(spark, sf_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each web page, and its length in code points."""
+    pages = read_table(spark, sf_dir, "pages")
+    text = main_text.extract("html", main_text.train(pages)).alias("text")
+    return on_all_cores(pages).select("page_id", "url", text).withColumn("n_chars", F.length("text").cast("long"))

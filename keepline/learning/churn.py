@@ -1,6 +1,6 @@
 """Learning which customers will churn within the next two months.
 
-The model is trained on earlier cutoffs whose outcomes are known by the real one. Every feature is computed
+The model is trained on all earlier cutoffs whose outcomes are known by the real one. Every feature is computed
 from what could be known on its cutoff: no later record, payment or ticket rating, and no subscription end.
 """
 
@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from keepline.functions import rules
-from keepline.functions.dates import month_end, month_number
+from keepline.functions.dates import month_number
 from keepline.functions.numbers import mean, ratio
 from keepline.functions.sql import exprs, literal, literals
 from keepline.learning import logistic
@@ -21,7 +21,6 @@ from keepline.schemas import CUSTOMERS, INVOICES, READINGS, SUBSCRIPTIONS, TICKE
 from keepline.sources.scratch import materialize
 
 HORIZON_MONTHS = 2
-TRAINING_CUTOFFS = 5
 RIDGE_PENALTY = 0.00002
 
 _SNAPSHOT = ["customer_id", "cutoff"]
@@ -96,14 +95,19 @@ def snapshots(models: Models, cutoffs: list[date]) -> DataFrame:
     )
 
 
+def _training_cutoffs(models: Models, cutoff: date) -> list[date]:
+    """Every month end with usage on record whose outcome is known by the cutoff."""
+    ends = models.staged(USAGE).selectExpr("last_day(billing_month) AS day").distinct()
+    settled = ends.where(f"last_day(add_months(day, {HORIZON_MONTHS})) <= {literal(cutoff)}")
+    return sorted(day for (day,) in settled.collect())
+
+
 def predict_churn(models: Models, cutoff: date) -> DataFrame:
     """Give every customer of the cutoff a probability to churn in the next two months, and the outcome.
 
     While the past holds only one kind of outcome, everyone gets the smoothed past churn rate.
     """
-    past = [month_end(cutoff, -HORIZON_MONTHS - back) for back in range(TRAINING_CUTOFFS + 1)]
-    past = [day for day in past if month_end(day, HORIZON_MONTHS) <= cutoff][:TRAINING_CUTOFFS]
-    rows = materialize(snapshots(models, [*past, cutoff]))
+    rows = materialize(snapshots(models, [*_training_cutoffs(models, cutoff), cutoff]))
     training = rows.where(f"cutoff < {literal(cutoff)}").selectExpr("features", "churned AS label", "1 AS count")
 
     examples, leavers = training.selectExpr("count(*)", "count_if(label)").first()

@@ -9,18 +9,17 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepline.functions.dates import shift_month
+from keepline.functions.dates import month_number
 from keepline.functions.numbers import mean
-from keepline.functions.sql import exprs, literal, literals
+from keepline.functions.sql import exprs, literal
 from keepline.learning.features import feature_array, with_vector
 from keepline.plans.revenue import monthly_usage
 from keepline.sources.scratch import materialize
 
 _PROFILE = {"avg_data_gb": "data_used_gb", "avg_call_minutes": "call_minutes_used", "avg_sms": "sms_sent"}
 
-# The forecast looks this many months back, and is fitted on this many months before the one it predicts.
+# The forecast for a month looks this many months back.
 LAGS = 6
-TRAINING_MONTHS = 4
 
 # A month further than this from a customer's usual level, in log space, only counts up to that distance.
 OUTLIER_DISTANCE = 1
@@ -49,21 +48,19 @@ def segment_customers(customers: DataFrame, usage: DataFrame, segments: int = 4,
 def forecast_data_use(customers: DataFrame, usage: DataFrame, month: date) -> DataFrame:
     """Forecast the data use in a month of every customer with a value for the month before.
 
-    In log space, a customer's level is the median of their last months. A linear model, fitted on earlier
-    months only, learns how much of the recent deviations from that level carries on.
+    In log space, a customer's level is the median of their last months. A linear model, fitted on all
+    earlier months, learns how much of the recent deviations from that level carries on.
     """
-    months = [shift_month(month, -back) for back in range(LAGS + TRAINING_MONTHS + 1)]
-    series = ", ".join(
-        f"max(IF(billing_month = {literal(first_day)} AND data_used_gb >= 0, data_used_gb, NULL))"
-        for first_day in months
-    )
+    age = f"{month_number(literal(month))} - {month_number('billing_month')}"
+    known = usage.where(f"billing_month <= {literal(month)} AND day(billing_month) = 1")
     histories = materialize(
-        monthly_usage(usage.where(f"billing_month IN ({literals(months)})"), "data_used_gb")
+        monthly_usage(known, "data_used_gb")
+        .where("data_used_gb >= 0")
         .groupBy("customer_id")
-        .agg(F.expr(f"array({series}) AS gb"))
+        .agg(F.expr(f"map_from_entries(collect_list(struct({age}, data_used_gb))) AS gb"))
         .join(customers, "customer_id", "left_semi")
     )
-    training = _examples(histories, f"sequence(1, {TRAINING_MONTHS})").where("label IS NOT NULL")
+    training = _examples(histories, "filter(map_keys(gb), age -> age > 0)")
     current = _examples(histories, "array(0)")
     if training.isEmpty():
         predicted = current.withColumn("prediction", F.lit(0.0))
@@ -78,7 +75,7 @@ def forecast_data_use(customers: DataFrame, usage: DataFrame, month: date) -> Da
 
 
 def _examples(histories: DataFrame, targets: str) -> DataFrame:
-    """One row per customer and target, a position in the newest-first series `gb` whose predecessor is known."""
+    """One row per customer and target, an age in months in the map `gb` whose predecessor is known."""
 
     def log_gb(lag: int) -> str:
         return f"log1p(gb[target + {lag}])"

@@ -25,9 +25,6 @@ POSITION = ["log_offset", "log_partition", "topic"]
 # Merged tables remember the position of each row's last change, so that an older one can never replace it.
 POSITION_COLUMNS = ["_cdc_offset", "_cdc_partition", "_cdc_topic"]
 
-# JSON compresses so well that a file too small to be split can still hold seconds of parsing.
-SMALL_LOG_TASKS = 8
-
 _RESULTS = ("row_key", "is_valid", "reason", "is_envelope", "op", "ts_ms", "image", "before", "row", "unknown")
 _SOURCE_TIME = Field("ts_ms", Kind.MILLIS)
 _REASON = case(
@@ -66,7 +63,10 @@ def decode(log: DataFrame, tables: Sequence[Table] = LANDING_TABLES) -> DataFram
     - `image`, the row image's members as sent, and `before`, the envelope's member of that name;
     - `row`, the image's non-null landing columns as text that casts to their types;
     - `unknown`, the image's other members with their JSON `type` and `text`.
+
+    From here on, the session's variants accept repeated member names.
     """
+    log.sparkSession.conf.set(wire.ALLOW_REPEATED_MEMBERS, "true")
     log = log.drop(*_RESULTS)
     decoded = _spread(log) if len(tables) > 1 else log
     for columns in (*_unwrapping_steps(tables), *_checking_steps(tables)):
@@ -78,14 +78,16 @@ def decode(log: DataFrame, tables: Sequence[Table] = LANDING_TABLES) -> DataFram
 
 
 def _spread(log: DataFrame) -> DataFrame:
+    """JSON compresses so well that a file too small to be split can still hold seconds of parsing."""
     if log.isStreaming or not is_small(log):
         return log
-    return log.repartition(SMALL_LOG_TASKS, *POSITION)
+    return log.repartition(log.sparkSession.sparkContext.defaultParallelism, *POSITION)
 
 
 def _unwrapping_steps(tables: Sequence[Table]) -> list[list[str]]:
     """Projections that find a record's table, key, operation, time and row image, each using those before."""
-    key = f"{wire.payload_members('parsed_key')}[{_per_table(tables, lambda table: literal(table.key))}]"
+    key_name = _per_table(tables, lambda table: literal(table.key))
+    key = f"{wire.payload_members('parsed_key', 'record_key')}[{key_name}]"
     is_envelope = "payload.op IS NOT NULL"
     flat_op = f"IF({wire.json_string('payload.__deleted')} = 'true', 'd', 'u')"
     enveloped = wire.members("IF(op = 'd', payload.before, payload.after)")
@@ -95,7 +97,7 @@ def _unwrapping_steps(tables: Sequence[Table]) -> list[list[str]]:
             f"{wire.parse_record('record_key')} AS parsed_key",
             f"{wire.parse_record('record_value')} AS parsed_value",
         ],
-        [f"{key} AS key_value", f"{wire.payload_members('parsed_value')} AS payload"],
+        [f"{key} AS key_value", f"{wire.payload_members('parsed_value', 'record_value')} AS payload"],
         [
             f"{is_envelope} AS is_envelope",
             f"IF({is_envelope}, {wire.json_string('payload.op')}, {flat_op}) AS op",

@@ -11,10 +11,14 @@ from keepline.functions.dates import MILLIS_PER_DAY
 from keepline.functions.sql import case
 from keepline.schemas import Field, Kind
 
+# JSON lets a member's name repeat, and the last value counts. Spark allows that only by a session setting.
+ALLOW_REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
+
 _FIRST_DAY, _LAST_DAY = ((day - date(1970, 1, 1)).days for day in (date(1000, 1, 1), date(9999, 12, 31)))
 _INTEGER_RANGES = {
     Kind.FLAG: (-(2**15), 2**15 - 1),
     Kind.INT: (-(2**31), 2**31 - 1),
+    Kind.LONG: (-(2**63), 2**63 - 1),
     Kind.ID: (-(2**63), 2**63 - 1),
     Kind.DAYS: (_FIRST_DAY, _LAST_DAY),
     Kind.MILLIS: (_FIRST_DAY * MILLIS_PER_DAY, (_LAST_DAY + 1) * MILLIS_PER_DAY - 1),
@@ -29,16 +33,22 @@ _STRICT_JSON = (
 def parse_record(text: str) -> str:
     """Parse a `{schema, payload}` text for `payload_members`, skipping over the bulky schema.
 
-    Spark's parser stops after the first value. Embedding the text makes trailing garbage an error too.
+    Spark's parser stops after the first value, so the text is put in an array before an end mark. The mark is
+    a hash of the text, which trailing garbage can't supply.
     """
-    embedded = f"""concat('{{"record":', {text}, ',"complete":true}}')"""
-    layout = "'record struct<payload: variant>, complete boolean, error string'"
+    embedded = f"""concat('{{"values":[', {text}, ',{{"mark":"', {_end_mark(text)}, '"}}]}}')"""
+    layout = "'values array<struct<payload: variant, mark: string>>, error string'"
     return f"from_json({embedded}, {layout}, {_STRICT_JSON})"
 
 
-def payload_members(parsed: str) -> str:
-    """The members of a parsed record's payload; null unless the record is well-formed and that is an object."""
-    return members(f"IF({parsed}.complete AND {parsed}.error IS NULL, {parsed}.record.payload, NULL)")
+def _end_mark(text: str) -> str:
+    return f"CAST(xxhash64({text}) AS string)"
+
+
+def payload_members(parsed: str, text: str) -> str:
+    """The members of a parsed text's payload; null unless the text is one JSON value and that is an object."""
+    is_whole = f"{parsed}.error IS NULL AND get({parsed}.values, 1).mark = {_end_mark(text)}"
+    return members(f"IF({is_whole}, get({parsed}.values, 0).payload, NULL)")
 
 
 def members(value: str) -> str:

@@ -14,6 +14,7 @@ class Kind(Enum):
 
     TEXT = "text"
     INT = "int"
+    LONG = "long"
     ID = "id"
     FLAG = "flag"
     DAYS = "days"
@@ -24,6 +25,7 @@ class Kind(Enum):
 _LANDING_TYPES = {
     Kind.TEXT: "string",
     Kind.INT: "int",
+    Kind.LONG: "bigint",
     Kind.ID: "bigint",
     Kind.FLAG: "smallint",
     Kind.DAYS: "bigint",
@@ -33,6 +35,9 @@ _LANDING_TYPES = {
 # Every landing table ends with the last change's operation and time, and the time of the first load.
 AUDIT_COLUMNS = {"_cdc_op": "string", "_cdc_ts": "bigint", "_loaded_at": "timestamp"}
 
+# Rows that events write also name the last such event, and usage rows that events created count them.
+EVENT_COLUMNS = ("_event_id", "_event_count")
+
 
 @dataclass(frozen=True)
 class Field:
@@ -272,6 +277,15 @@ CHANGE_LOG = "change_log"
 BUSINESS_EVENTS = "business_events"
 IMPORT_ROWS = "import_rows"
 BILLING_INPUTS = "billing_inputs"
+SOURCE_COPY = "source_copy"
+
+# The columns that the source has gained since the landing tables were declared, as a copy of it holds them.
+COPIED_ADDITIONS = {CUSTOMERS.name: {"loyalty_tier": "string"}, READINGS.name: {"latency_ms": "int"}}
+_COPIED_KEYS = {table.key: table.fields[0].landing_type for table in LANDING_TABLES}
+_COPIED_PAYLOAD = [
+    *(f"{name}: {field.landing_type}" for name, field in FIELDS_BY_NAME.items() if name not in _COPIED_KEYS),
+    *(f"{name}: {data_type}" for added in COPIED_ADDITIONS.values() for name, data_type in added.items()),
+]
 
 DECLARED_SCHEMAS = {
     **{table.name: table.ddl for table in LANDING_TABLES},
@@ -291,4 +305,8 @@ DECLARED_SCHEMAS = {
         "input_id bigint, customer_id string, billing_month date, discount_rate decimal(5,4), "
         "is_paid boolean, is_overdue boolean, payment_date date"
     ),
+    SOURCE_COPY: (
+        f"row_no bigint, table_name string, {', '.join(map(' '.join, _COPIED_KEYS.items()))}, "
+        f"payload struct<{', '.join(_COPIED_PAYLOAD)}>"
+    ),
 }

@@ -2,34 +2,14 @@
 
 from __future__ import annotations
 
-import unicodedata
-from functools import cache
-
-from keepline.functions.sql import literal
-
-_BASIC_PLANE = range(0x80, 0x10000)
-
-
-@cache
-def _accent_table() -> tuple[str, str]:
-    """Every lower-case letter that Unicode composes from a base and accents, and those bases."""
-    bases = {"ς": "σ"}
-    for letter in map(chr, _BASIC_PLANE):
-        base, *marks = unicodedata.normalize("NFD", letter)
-        is_accented = marks and all(unicodedata.category(mark) == "Mn" for mark in marks)
-        if is_accented and letter.isalpha() and letter == letter.lower():
-            bases[letter] = base
-    return "".join(bases), "".join(bases.values())
-
 
 def email_identity(email: str) -> str:
     """The form in which the source keeps emails unique: no case, no accents, white space as it is.
 
-    Unlike a collation, this gives plain text, which can be hashed, salted and stored like any other key.
+    The collation alone would equate the kinds of space and skip control characters, so their codes are appended.
     """
-    accented, plain = _accent_table()
-    folded = rf"regexp_replace(translate(lower({email}), {literal(accented)}, {literal(plain)}), r'\p{{Mn}}', '')"
-    return f"IF(octet_length({email}) = length({email}), lower({email}), {folded})"
+    invisible = rf"hex(regexp_replace({email}, r'[^\p{{Z}}\p{{Cc}}\p{{Cf}}]+', ''))"
+    return f"collate({email} || ' ' || {invisible}, 'UNICODE_CI_AI')"
 
 
 def clean_email(email: str) -> str:

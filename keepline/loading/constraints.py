@@ -18,11 +18,8 @@ from keepline.sources.store import Replace, Store
 
 VIOLATIONS = "constraint_violations"
 
-# The unique keys besides the primary ones, each with its value as text. Null never repeats anything.
-_UNIQUE_KEYS = {
-    CUSTOMERS: {"email": email_identity("email")},
-    USAGE: {"customer_id,billing_month": "concat(billing_month, ' ', customer_id)"},
-}
+# The exact unique keys besides the primary ones, each with its value as text. Null never repeats anything.
+_UNIQUE_KEYS = {USAGE: {"customer_id,billing_month": "concat(billing_month, ' ', customer_id)"}}
 _PARENTS = (CUSTOMERS, PLANS)
 _COLUMN = ["table_name", "column_name"]
 
@@ -61,6 +58,11 @@ def _unique_values(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def _repeats(values: DataFrame) -> DataFrame:
+    counted = values.where("value IS NOT NULL").groupBy(*_COLUMN, "value").count()
+    return counted.where("count > 1").selectExpr(*_COLUMN, "'unique' AS rule", "count - 1 AS violations")
+
+
 def _foreign_keys(tables: Store, parent: Table) -> DataFrame:
     """Every non-null foreign key to a parent table, named like the parent's key, with the row that holds it."""
     return stack(
@@ -109,14 +111,9 @@ def orphans(tables: Store) -> DataFrame:
 def violations(tables: Store) -> DataFrame:
     """Count the rows that break each rule: not_null, enum, length, precision, unique and foreign_key."""
     rows = {table: live(tables.read(table.name)) for table in LANDING_TABLES}
-    repeats = (
-        stack(_unique_values(rows[table], table) for table in LANDING_TABLES)
-        .where("value IS NOT NULL")
-        .groupBy(*_COLUMN, "value")
-        .count()
-        .where("count > 1")
-        .selectExpr(*_COLUMN, "'unique' AS rule", "count - 1 AS violations")
-    )
+    keys = stack(_unique_values(rows[table], table) for table in LANDING_TABLES)
+    emails = rows[CUSTOMERS].selectExpr(literal(CUSTOMERS.name), "'email'", email_identity("email")).toDF(*keys.columns)
+    repeats = stack(map(_repeats, (keys, emails)))
     dangling = stack(
         _broken_keys(tables, parent).selectExpr(*_COLUMN, "'foreign_key' AS rule", "violations") for parent in _PARENTS
     )

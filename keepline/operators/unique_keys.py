@@ -1,4 +1,12 @@
-"""Inserting under several unique keys at once, where the first writer wins."""
+"""Inserting under several unique keys at once, where the first writer wins.
+
+A row claims one value per key. It gets in if none of them is taken by its turn, and a value is taken after a
+claim if it was before or the row got in. So each claim depends only on the previous claim to the same value.
+
+What is known about "taken" is a *term*: true, false, "as after claim n", or the opposite of that, written as 1,
+-1, n and -n. In every round each row replaces its terms by what the claims that they name are known to depend
+on in turn. The distance that a term spans doubles, so a chain of any length is settled in logarithmic time.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from keepline.functions.sql import exprs
-from keepline.operators.joins import lookup
+from keepline.operators.joins import lookup, narrowed
 from keepline.operators.keyed import stack
+from keepline.operators.ordered import scan_groups
 from keepline.sources.scratch import materialize
 
+_TRUE, _FALSE = 1, -1
+
 
 def first_writers(rows: DataFrame, stored: DataFrame, order: str, keys: Sequence[str]) -> DataFrame:
     """Return `order` and `keys` of the rows that get in if they are inserted one at a time.
@@ -19,63 +30,88 @@ def first_writers(rows: DataFrame, stored: DataFrame, order: str, keys: Sequence
     `order` is a column of distinct integers. A row is refused if a stored or an inserted row has the same
     value in any one of the `keys` columns; nulls never clash. A refused row blocks nothing, so one row's
     fate can hang on a chain of earlier ones of any length.
-
-    Rows that clash with stored ones, or with nobody, are settled by joins. The contested rest is cut into
-    ranges of `order`, and every range settles what doesn't depend on an earlier range. The first range
-    always settles completely and the others nearly so, so a pass or two is usually enough.
     """
-    candidates = rows.select(order, *keys)
-    clashes = [lookup(candidates, stored.select(key).distinct(), [key], order, "left_semi") for key in keys]
-    candidates = materialize(candidates.join(stack(clashes).select(order), order, "left_anti"))
-
-    refused = []
-    pending = candidates
-    while True:
-        decisions = materialize(_settle_ranges(_contested(pending, order, keys), order))
-        refused.append(decisions.where("NOT inserted").select(order))
-        undecided = pending = decisions.where("inserted IS NULL").drop("inserted")
-        if undecided.isEmpty():
-            return candidates.join(stack(refused), order, "left_anti")
-        for key in keys:
-            taken = decisions.where(f"inserted AND {key} IS NOT NULL").select(key)
-            pending = lookup(pending, taken, [key], order, "left_anti", keys_like=undecided)
-        pending = materialize(pending)
-        refused.append(undecided.join(pending, order, "left_anti").select(order))
-
-
-def _contested(rows: DataFrame, order: str, keys: Sequence[str]) -> DataFrame:
-    """Keep the rows that share a value. A shared value becomes the `order` of its first row, any other null."""
-    labelled = rows
-    for key in keys:
-        claims = rows.groupBy(key).agg(*exprs(f"min({order}) AS _first_{key}", "count(*) AS _claims"))
-        labelled = lookup(labelled, claims.where("_claims > 1").drop("_claims"), [key], order, keys_like=rows)
-    return labelled.selectExpr(order, *(f"_first_{key} AS {key}" for key in keys)).dropna("all", subset=list(keys))
-
-
-def _settle_ranges(contested: DataFrame, order: str) -> DataFrame:
-    """Add `inserted`: true, false, or null for a row that has to wait for an earlier range."""
-    schema = ", ".join(f"{name} bigint" for name in contested.columns) + ", inserted boolean"
-    return contested.repartitionByRange(order).sortWithinPartitions(order).mapInArrow(_range_sweep(), schema)
+    numbered = f"2 + {len(keys)} * monotonically_increasing_id() AS _row"
+    candidates = materialize(rows.selectExpr(order, *keys, numbered))
+    terms = [f"_before_{number}" for number in range(len(keys))]
+    schema = ", ".join(f"{name} bigint" for name in (order, "_row", *terms)) + ", after array<bigint>, inserted boolean"
+
+    def swept(waiting: DataFrame) -> DataFrame:
+        ranges = waiting.repartitionByRange(order).sortWithinPartitions(order)
+        return materialize(ranges.mapInArrow(_range_sweep(), schema))
+
+    contested = materialize(_contested(candidates, stored, order, keys, terms))
+    settled, newest = [], swept(_substituted(contested, _claims_of(contested, len(keys)), order, terms))
+    is_open = f"inserted IS NULL OR exists(after, term -> abs(term) != {_TRUE})"
+    while not newest.where("inserted IS NULL").isEmpty():
+        known = stack([*settled, newest]).selectExpr("_row", "posexplode(after) AS (key, term)")
+        known = known.selectExpr("_row + key AS claim", "term")
+        settled.append(newest.where(f"NOT ({is_open})"))
+        newest = swept(_substituted(newest.where(is_open), known, order, terms))
+    return candidates.join(stack([*settled, newest]).where("NOT inserted"), "_row", "left_anti").drop("_row")
+
+
+def _contested(
+    candidates: DataFrame, stored: DataFrame, order: str, keys: Sequence[str], terms: list[str]
+) -> DataFrame:
+    """The rows that aren't first in all their claims, with the previous claim to each value as their terms.
+
+    Stored values claim before all rows, and are taken for sure.
+    """
+    claims = []
+    for number, key in enumerate(keys):
+        own = candidates.where(f"{key} IS NOT NULL")
+        claims.append(own.selectExpr(key, order, "_row", f"_row + {number} AS claim", "false AS is_stored"))
+        taken = narrowed(stored.select(key).dropna(), own, [key]).distinct()
+        claims.append(taken.selectExpr(key, f"{_TRUE}L AS claim", "true AS is_stored"))
+    latest_first = stack(claims).selectExpr("*", f"~{order} AS _turn")
+    linked = scan_groups(latest_first, keys, ["is_stored", "_turn"], following={"previous": "claim"})
+    previous = (f"max(IF(claim = _row + {n}, previous, {_FALSE})) AS {term}" for n, term in enumerate(terms))
+    return linked.where("previous IS NOT NULL").groupBy(order, "_row").agg(*exprs(*previous))
+
+
+def _claims_of(rows: DataFrame, keys: int) -> DataFrame:
+    """Every claim of some rows, as a term that stands for itself."""
+    return rows.selectExpr(f"explode(sequence(_row, _row + {keys - 1})) AS claim").selectExpr("claim", "claim AS term")
+
+
+def _substituted(rows: DataFrame, known: DataFrame, order: str, terms: list[str]) -> DataFrame:
+    """Replace each term by what is `known` about its claim. Any other claim is of a row that got in unopposed."""
+    result = rows
+    for term in terms:
+        named, keys_like = (each.selectExpr("*", f"abs({term}) AS claim") for each in (result, rows))
+        found = lookup(named, known, ["claim"], order, keys_like=keys_like)
+        value = f"IF({term} > 0, 1, -1) * coalesce(term, {_TRUE}) AS {term}"
+        result = found.selectExpr(order, "_row", *(value if name == term else name for name in terms))
+    return result
 
 
 def _range_sweep() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Build the task function. Being nested, it travels by value: executors needn't have this package."""
+    """Build the task function, which carries terms forward through one range of rows in a single pass.
+
+    Being nested, it travels by value: executors needn't have this package.
+    """
+
+    def any_of(terms: list[int]) -> int | None:
+        """The one term that equals the disjunction of several, if there is one."""
+        distinct = set(terms) - {_FALSE}
+        if _TRUE in distinct or any(-term in distinct for term in distinct):
+            return _TRUE
+        return None if len(distinct) > 1 else max(distinct, default=_FALSE)
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken, in_doubt, range_start = set(), set(), None
+        known: dict[int, int] = {}
         for batch in batches:
-            decisions = []
-            for position, *values in zip(*(column.to_pylist() for column in batch.columns)):
-                range_start = position if range_start is None else range_start
-                claims = {(key, first) for key, first in enumerate(values) if first is not None}
-                if claims & taken:
-                    decisions.append(False)
-                elif claims & in_doubt or any(first < range_start for _, first in claims):
-                    in_doubt |= claims
-                    decisions.append(None)
-                else:
-                    taken |= claims
-                    decisions.append(True)
-            yield batch.append_column("inserted", pa.array(decisions, pa.bool_()))
+            afters, decisions = [], []
+            for row, *terms in zip(*(column.to_pylist() for column in batch.columns[1:])):
+                before = [known.get(term, term) if term > 0 else -known.get(-term, -term) for term in terms]
+                for key, taken in enumerate(before):
+                    blocked = any_of(before[:key] + before[key + 1 :])
+                    after = None if blocked is None else any_of([taken, -blocked])
+                    known[row + key] = row + key if after is None else after
+                afters.append([known[row + key] for key in range(len(before))])
+                decisions.append({_TRUE: False, _FALSE: True}.get(any_of(before)))
+            described = batch.append_column("after", pa.array(afters, pa.list_(pa.int64())))
+            yield described.append_column("inserted", pa.array(decisions, pa.bool_()))
 
     return sweep

@@ -5,13 +5,13 @@ from collections import Counter
 import pytest
 
 from keepline.defaults import LOAD_TIME
-from keepline.loading import bulk, constraints
+from keepline.loading import bulk, constraints, customers
 from keepline.loading.setup import STARTER_PLANS, initialize
-from keepline.schemas import IMPORT_ROWS
+from keepline.schemas import CUSTOMERS, IMPORT_ROWS
 from keepline.sources.store import Store
 from tests.support.compare import assert_same_rows, by_key
 from tests.support.one_by_one import Ledger
-from tests.support.tables import read_rows
+from tests.support.tables import frame_of, read_rows
 
 
 @pytest.mark.parametrize("query", ["bulk_load"])
@@ -54,6 +54,20 @@ def test_load_writes_rows_with_defaults_and_keeps_refused_lines(unassisted, awkw
     }
 
 
+def test_emails_clash_up_to_case_and_accents_but_not_up_to_white_space(spark):
+    # Made-up addresses in the order in which they are offered, and whether each is taken by then.
+    taken = {"SØREN@x.example": True, "łukasz@x.example": True, "Dan@x.example": True, "dan@x.example ": False}
+    taken |= {"dan@x.example\u00a0": False, "dan@x.example\t": False, "ĐAN@x.example ": True}
+    taken |= {"dan\x01@x.example": False}
+    emails = ("soren@x.example", "lukasz@x.example", "đan@x.example")
+    stored = frame_of(spark, CUSTOMERS.name, [{"customer_id": email, "email": email} for email in emails])
+    offers = [{"customer_id": str(n), "age": n, "email": email} for n, email in enumerate(taken)]
+    offered = frame_of(spark, CUSTOMERS.name, offers)
+
+    admitted = {row.since for row in customers.roster(stored, offered, "age").collect()}
+    assert {email: n not in admitted for n, email in enumerate(taken)} == taken
+
+
 def test_a_new_store_has_the_starter_plans_and_breaks_no_rule(spark, tmp_path):
     tables = Store(spark, str(tmp_path / "tables"))
     for _ in range(2):

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepline.operators.joins import lookup
 from keepline.sources.scratch import materialize
 
+# A task joins up this many of its edges at a time.
+LOCAL_EDGES = 2**20
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Return (node, component) for the nodes of the undirected edges (a, b) between different nodes.
 
-    A component is named after an arbitrary one of its nodes. In each step every node merges into the
-    neighbour, or itself, with the least hash. The graph shrinks by a constant factor on average, so even a
-    chain needs only logarithmically many steps, and each step costs less than the one before.
+    A component is named after an arbitrary one of its nodes. In each step every node merges into the node of
+    least hash among those that some task sees it connected with, which include its neighbours. The graph shrinks
+    by a constant factor on average, so even a chain needs only logarithmically many steps, and the smaller the
+    graph gets, the more of it each task sees.
     """
     merges = []
     edges = _simplify(edges)
@@ -40,9 +48,37 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 
 def _choose_targets(edges: DataFrame, step: int) -> DataFrame:
-    ranked = [f"struct(xxhash64({step}, {end}) AS rank, {end} AS node)" for end in ("a", "b")]
-    return materialize(
-        edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ranked)}) AS target")
-        .groupBy("node")
-        .agg(F.expr("min(target).node AS component"))
-    )
+    node_type = edges.dtypes[0][1]
+    ranked = edges.selectExpr("a", "b", f"xxhash64({step}, a) AS rank_a", f"xxhash64({step}, b) AS rank_b")
+    offers = ranked.mapInArrow(_local_targets(), f"node {node_type}, rank bigint, target {node_type}")
+    return materialize(offers.groupBy("node").agg(F.expr("min(struct(rank, target)).target AS component")))
+
+
+def _local_targets() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Build the task function. Being nested, it travels by value: executors needn't have this package."""
+
+    def join_up(edges: pa.Table) -> pa.RecordBatch:
+        ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks)
+        ranks = np.concatenate([edges["rank_a"], edges["rank_b"]])
+        _, firsts, numbers = np.unique(ends.dictionary_encode().indices, return_index=True, return_inverse=True)
+        by_rank = np.argsort(ranks[firsts], kind="stable")
+        sources, firsts = np.argsort(by_rank)[numbers], firsts[by_rank]
+        targets, roots = np.roll(sources, len(edges)), np.arange(len(firsts))
+        while (roots[sources] != roots[targets]).any():
+            np.minimum.at(roots, roots[sources], roots[targets])
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        best = firsts[roots]
+        return pa.record_batch({"node": ends.take(firsts), "rank": ranks[best], "target": ends.take(best)})
+
+    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= LOCAL_EDGES:
+                yield join_up(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield join_up(pa.Table.from_batches(held))
+
+    return in_chunks

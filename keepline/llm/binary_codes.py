@@ -26,7 +26,8 @@ def code_bits(dimensions: int) -> int:
 def record_type(dimensions: int) -> np.dtype:
     """How a code is stored: sign bits, correction factor, and levels with their origin and spacing."""
     bits = code_bits(dimensions)
-    return np.dtype([("signs", "u1", bits // 8), ("factor", "<f4"), ("levels", "u1", bits // 2), ("low", "<f4"), ("step", "<f4")])
+    scalars = [(name, "<f4") for name in ("factor", "low", "step")]
+    return np.dtype([("signs", "u1", bits // 8), ("levels", "u1", bits // 2), *scalars])
 
 
 class Quantizer:

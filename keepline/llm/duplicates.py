@@ -18,7 +18,8 @@ def text_digest(text: Column | str) -> Column:
 
 def with_originals(rows: DataFrame, key: str) -> DataFrame:
     """Add `original`, the least `key` with the same `digest`. A row with a null digest is its own original."""
-    copied = rows.where("digest IS NOT NULL").groupBy("digest").agg(F.min(key).alias("original"), F.count(key).alias("n"))
+    by_digest = rows.where("digest IS NOT NULL").groupBy("digest")
+    copied = by_digest.agg(F.min(key).alias("original"), F.count(key).alias("n"))
     found = lookup(rows, copied.where("n > 1").drop("n"), ["digest"], key)
     return found.withColumn("original", F.when(F.col(key).isNotNull(), F.coalesce("original", key)))
 

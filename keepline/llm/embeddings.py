@@ -62,7 +62,8 @@ def near_duplicates(
         bits = max(LEAST_BAND_BITS, math.ceil(math.log2(1 + 2 * originals.count() / block_vectors)))
         banding = Banding.for_recall(bits, min_cosine, recall, seed)
         undecided = partial(_undecided_pairs, banding=banding, min_cosine=min_cosine, sigmas=sigmas)
-        found = settle(_confirm(_suspects(_tiles(originals, banding, block_vectors), undecided), originals, undecided, min_cosine))
+        suspects = _suspects(_tiles(originals, banding, block_vectors), undecided)
+        found = settle(_confirm(suspects, originals, undecided, min_cosine))
 
         counted = found.select("vec_id", "links").union(originals.selectExpr("vec_id", "copies - 1"))
         totals = counted.groupBy(F.col("vec_id").alias("original")).agg(F.sum("links").alias("n_links"))
@@ -88,7 +89,8 @@ def _encode(vectors: DataFrame, seed: int) -> DataFrame:
 
     distinct = vectors.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
     values = F.coalesce(F.col("embedding").cast("array<double>"), F.array())
-    coded = distinct.withColumn("coded", batch_function("digest binary, code binary", prepare, chunk_size=2**20)(values))
+    quantize = batch_function("digest binary, code binary", prepare, chunk_size=2**20)
+    coded = distinct.withColumn("coded", quantize(values))
     return settle(coded.selectExpr("vec_id", "embedding", "size(embedding) AS dimensions", "coded.*"))
 
 
@@ -126,7 +128,9 @@ def _tiles(originals: DataFrame, banding: Banding, block_vectors: int) -> DataFr
     members = keyed.selectExpr("vec_id", "code", "dimensions", "posexplode(buckets) AS (band, bucket)")
     sizes = members.groupBy(*_BUCKET).agg(F.expr(f"1 + count(*) DIV {block_vectors} AS blocks"))
     counted = lookup(members, settle(sizes.where("blocks > 1")), _BUCKET, "vec_id").fillna({"blocks": 1})
-    paired = counted.selectExpr("*", "pmod(xxhash64(vec_id), blocks) AS block", "explode(sequence(0L, blocks - 1)) AS other")
+    paired = counted.selectExpr(
+        "*", "pmod(xxhash64(vec_id), blocks) AS block", "explode(sequence(0L, blocks - 1)) AS other"
+    )
     return paired.selectExpr(
         *_BUCKET, "least(block, other) AS low_block", "greatest(block, other) AS high_block", "block", "vec_id", "code"
     )
@@ -135,7 +139,9 @@ def _tiles(originals: DataFrame, banding: Banding, block_vectors: int) -> DataFr
 PairFinder = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 
 
-def _undecided_pairs(tile: pa.Table, banding: Banding, min_cosine: float, sigmas: float) -> tuple[np.ndarray, np.ndarray]:
+def _undecided_pairs(
+    tile: pa.Table, banding: Banding, min_cosine: float, sigmas: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of rows that meet in no earlier band, and whose upper confidence bound reaches the threshold."""
     dimensions, band, _, low_block, high_block = (tile[name][0].as_py() for name in _TILE)
     records, ids, block = _records(tile["code"], dimensions), tile["vec_id"].to_numpy(), tile["block"].to_numpy()

@@ -100,7 +100,8 @@ def within_edits(first: np.ndarray, second: np.ndarray, edits: int) -> bool:
     target, reached = len(second) - len(first), {0: -1}
     for used in range(edits + 1):
         before, reached = reached, {}
-        for diagonal in range(max(-used, target - edits + used, -len(first)), min(used, target + edits - used, len(second)) + 1):
+        left = edits - used
+        for diagonal in range(max(-used, target - left, -len(first)), min(used, target + left, len(second)) + 1):
             at = max(before.get(diagonal, -2) + 1, before.get(diagonal + 1, -2) + 1, before.get(diagonal - 1, -1))
             end, stride = min(len(first), len(second) - diagonal), 64
             while at < end and first[at] == second[at + diagonal]:
@@ -150,7 +151,8 @@ def edit_groups(
         distinct = settle(rows.groupBy("doc_id").agg(F.min("measured").alias("least")).select("doc_id", "least.*"))
         listed = settle(with_originals(distinct, "doc_id"))
         originals = listed.where("doc_id = original")
-        bands = [f"xxhash64({at}, substring(fingerprint, {at}, {SLOTS_PER_BAND}))" for at in range(1, SLOTS, SLOTS_PER_BAND)]
+        starts = range(1, SLOTS, SLOTS_PER_BAND)
+        bands = [f"xxhash64({start}, substring(fingerprint, {start}, {SLOTS_PER_BAND}))" for start in starts]
         weight = f"size + {_HISTOGRAM_BINS} AS weight"
         postings = originals.selectExpr("doc_id", f"explode(array({', '.join(bands)})) AS key", weight, "0 AS rank")
         payloads = texts_of(docs, originals).join(originals.select("doc_id", "size", "fingerprint"), "doc_id")

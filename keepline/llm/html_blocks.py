@@ -12,12 +12,22 @@ CONTENT, CHROME, UNMARKED = "content", "chrome", "unmarked"
 
 # Groups of elements, after the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_NOT_TEXT = frozenset("script style template noscript title svg iframe object canvas audio video select textarea".split())
+_NOT_TEXT = frozenset(
+    "script style template noscript title svg iframe object canvas audio video select textarea".split()
+)
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big button cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s"
     " samp small span strike strong sub sup time tt u var".split()
 ) | _NOT_TEXT
-_ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th", "tr"), "th": ("td", "th", "tr"), "tr": ("tr",), "head": ("body",)}
+_ENDED_BY = {
+    "head": ("body",),
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "tr": ("tr",),
+    "td": ("td", "th", "tr"),
+    "th": ("td", "th", "tr"),
+}
 _CHROME_TAGS = frozenset("nav header footer aside form menu dialog button label".split())
 
 # Words of class, id and role attributes that authors commonly give to the two kinds of part.

@@ -15,6 +15,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -203,7 +204,7 @@ def extract(html: Column | str, labeller: BlockLabeller | None) -> Column:
 
     def extract_batch(htmls: pa.Array) -> pa.Array:
         pages = [blocks_of(html) for html in htmls.to_pylist()]
-        labelled = (zip(page, labels) for page, labels in zip(pages, labeller.labels(pages)))
-        return pa.array(["\n\n".join(block.text for block, is_main in page if is_main) for page in labelled], pa.string())
+        kept = map(compress, pages, labeller.labels(pages))
+        return pa.array(["\n\n".join(block.text for block in blocks) for blocks in kept], pa.string())
 
     return batch_function("string", lambda: extract_batch)(as_text(html))

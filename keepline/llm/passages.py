@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keepline.functions.sql import exprs
 from keepline.llm.batches import as_text, batch_function, chunk_bounds, offsets_of, struct_of
 from keepline.llm.tables import on_all_cores, result_only, settle
 from keepline.llm.words import as_bytes, run_hashes, word_hashes
@@ -201,18 +202,18 @@ def _locate(passages: DataFrame, excerpts: DataFrame, automaton_words: int, lane
     total_words = passages.select(F.sum("words")).first()[0] or 0
     shard = F.pmod(F.xxhash64("anchor"), max(shuffle_partitions(passages), 2 * total_words // automaton_words))
     passages, excerpts = passages.withColumn("shard", shard), excerpts.withColumn("shard", shard)
-    loads = passages.selectExpr("shard", "words AS held", "0L AS scanned").union(excerpts.selectExpr("shard", "0L", "words"))
-    grids = loads.groupBy("shard").agg(
-        F.expr(f"1 + sum(held) DIV {automaton_words} AS automata"), F.expr(f"1 + sum(scanned) DIV {lane_words} AS lanes")
-    )
+    held = passages.selectExpr("shard", "words AS held", "0L AS scanned")
+    counts = exprs(f"1 + sum(held) DIV {automaton_words} AS automata", f"1 + sum(scanned) DIV {lane_words} AS lanes")
+    grids = held.union(excerpts.selectExpr("shard", "0L", "words")).groupBy("shard").agg(*counts)
     overloaded = settle(grids.where("automata > 1 OR lanes > 1"))
 
     def gridded(rows: DataFrame, spread_by: str, automaton: str, lane: str) -> DataFrame:
         sized = lookup(rows, overloaded, ["shard"], spread_by).fillna({"automata": 1, "lanes": 1})
         return sized.selectExpr("* EXCEPT (anchor, automata, lanes)", f"{automaton} AS automaton", f"{lane} AS lane")
 
-    compiled = gridded(passages, "text", "pmod(xxhash64(text), automata)", "explode(sequence(0L, lanes - 1))")
-    streamed = gridded(excerpts, "doc_id", "explode(sequence(0L, automata - 1))", "pmod(xxhash64(doc_id, start), lanes)")
+    every = "explode(sequence(0L, {} - 1))".format
+    compiled = gridded(passages, "text", "pmod(xxhash64(text), automata)", every("lanes"))
+    streamed = gridded(excerpts, "doc_id", every("automata"), "pmod(xxhash64(doc_id, start), lanes)")
     cell = ("shard", "automaton", "lane")
     cells = compiled.groupBy(*cell).cogroup(streamed.groupBy(*cell))
     return cells.applyInArrow(_scan, "doc_id long, version long, start long, end long")

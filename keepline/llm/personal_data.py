@@ -83,7 +83,8 @@ def _excerpts(text: str, spans: list[Span]) -> Iterator[tuple[str, list[Span]]]:
         places.append((int(random.integers(len(text))),) * 2)
     for start, end in places:
         start, end = max(start - CONTEXT_CHARS, 0), min(end + CONTEXT_CHARS, len(text))
-        inside = [Span(kind, max(a, start) - start, min(b, end) - start) for kind, a, b in spans if a < end and b > start]
+        touched = (span for span in spans if span.start < end and span.end > start)
+        inside = [Span(span.kind, max(span.start, start) - start, min(span.end, end) - start) for span in touched]
         numbers = (number.start() for number in _LONG_NUMBER.finditer(text[start:end]))
         if all(any(span.start <= number < span.end for span in inside) for number in numbers):
             yield text[start:end], inside
@@ -120,7 +121,8 @@ def find(text: Column | str, tagger: SpanTagger | None) -> Column:
         found_type = pa.list_(pa.struct([*_SPAN_FIELDS, ("tagged", pa.bool_())]))
         return lambda texts: pa.array(find_all(texts.to_pylist()), found_type)
 
-    return batch_function("array<struct<kind: string, start: long, end: long, tagged: boolean>>", prepare)(as_text(text))
+    found = batch_function("array<struct<kind: string, start: long, end: long, tagged: boolean>>", prepare)
+    return found(as_text(text))
 
 
 def redact(text: Column | str, tagger: SpanTagger | None) -> Column:

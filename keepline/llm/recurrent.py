@@ -75,7 +75,8 @@ class BiLstm:
         show, admit, keep, candidate = np.split(gates, 4, axis=2)
         squashed, earlier = np.tanh(cells), np.concatenate([np.zeros_like(cells[:1]), cells[:-1]])
         through_cell = show * (1 - squashed**2)
-        slopes = [2 * gated * valve * (1 - valve) for gated, valve in ((squashed, show), (candidate, admit), (earlier, keep))]
+        valves = ((squashed, show), (candidate, admit), (earlier, keep))
+        slopes = [2 * gated * valve * (1 - valve) for gated, valve in valves]
         to_gates = np.stack([*slopes, admit * (1 - candidate**2)], axis=2)
 
         hidden = self.readout.shape[2]

@@ -104,10 +104,13 @@ class _Examples:
         self._plain = [tagged for tagged in self._excerpts if not tagged[1].any()] or [self._tagged("", [])]
         values = [(span.kind, text[span.start : span.end]) for text, spans in excerpts for span in spans]
         self._spellings = [
-            [self._tagged(f" {each} ", [Span(kind, 1, len(each) + 1)]) for each in (value, *other_spellings(kind, value))]
+            [self._between_spaces(kind, spelled) for spelled in (value, *other_spellings(kind, value))]
             for kind, value in values
         ]
 
+    def _between_spaces(self, kind: str, spelled: str) -> np.ndarray:
+        return self._tagged(f" {spelled} ", [Span(kind, 1, len(spelled) + 1)])
+
     def _tagged(self, text: str, spans: list[Span]) -> np.ndarray:
         tags = np.zeros(len(text), np.uint8)
         for kind, start, end in spans:

@@ -17,6 +17,7 @@ TOPIC_PREFIX = "src1.carrier"
 _WIRE_TYPES = {
     Kind.TEXT: {"type": "string"},
     Kind.INT: {"type": "int32"},
+    Kind.LONG: {"type": "int64"},
     Kind.ID: {"type": "int64"},
     Kind.FLAG: {"type": "int16"},
     Kind.DAYS: {"type": "int32", "name": "org.apache.kafka.connect.data.Date"},

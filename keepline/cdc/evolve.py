@@ -3,29 +3,28 @@
 from __future__ import annotations
 
 import re
-import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepline.cdc.decode import POSITION
+from keepline.cdc.decode import POSITION, POSITION_COLUMNS
 from keepline.functions import wire
-from keepline.functions.sql import case, literal, literals
+from keepline.functions.sql import case, literal, literals, quote
 from keepline.operators.keyed import last_per_key
-from keepline.schemas import AUDIT_COLUMNS, Table
+from keepline.schemas import AUDIT_COLUMNS, EVENT_COLUMNS, Table
 
 # Per table name, the Spark type of each member that its changes add.
 AddedColumns = dict[str, dict[str, str]]
 
 ADDED_VALUES_SCHEMA = "table_name string, row_key string, column_name string, column_value string"
 
-# A map with the text of every value that didn't fit the type of its added column, so that none is lost.
+# A map with the text of every added value that no column can hold, so that none is lost.
 UNFIT_VALUES = "_cdc_unfit"
 
-# More new member names than this mean a broken producer rather than a schema change.
-MAX_ADDED_COLUMNS = 2000
+# The longest column name that all common databases keep whole.
+_NAME_LIMIT = 63
 
 # Column types by wire type; the numeric ones from narrow to wide. Anything else lands as text.
 _NUMERIC_TYPES = {"int8": "smallint", "int16": "smallint", "int32": "int", "int64": "bigint"}
@@ -51,7 +50,8 @@ def with_added_members(decoded: DataFrame) -> DataFrame:
 def find_added_columns(records: DataFrame) -> AddedColumns:
     """Per table that has a valid change, the type for each added member, from the schemas of the records.
 
-    The same few schemas repeat in every record, so each is parsed only once.
+    The same few schemas repeat in every record, so each is parsed only once. What is fetched is one row per
+    column, which the schemas of the tables have to hold anyway.
     """
     declared = f"get(filter({wire.column_list('schema_json', 'is_envelope')}, entry -> entry.field = member), 0)"
     column_type = case(
@@ -69,13 +69,10 @@ def find_added_columns(records: DataFrame) -> AddedColumns:
         .selectExpr("table_name", "member", f"{declared} AS declared")
         .groupBy("table_name", "member")
         .agg(F.expr(f"collect_set({column_type}) AS types"))
-        .orderBy("table_name", "member")
-        .take(MAX_ADDED_COLUMNS + 1)
+        .collect()
     )
-    if len(found) > MAX_ADDED_COLUMNS:
-        raise ValueError(f"the changes would add more than {MAX_ADDED_COLUMNS} columns")
     columns = defaultdict(dict)
-    for table_name, member, types in found:
+    for table_name, member, types in sorted(found, key=lambda row: row.member or ""):
         columns[table_name] |= {} if member is None else {member: _common_type(types)}
     return dict(columns)
 
@@ -87,20 +84,49 @@ def _common_type(types: list[str]) -> str:
     return types[0] if len(types) == 1 else "string"
 
 
-def widen(rows: DataFrame, added: Mapping[str, str], stored: DataFrame) -> DataFrame:
-    """Replace the map `added` of landing rows by typed columns. A stored column keeps its stored type."""
+def widen(
+    rows: DataFrame, added: Mapping[str, str], stored_types: Mapping[str, str], room: int | None = None
+) -> DataFrame:
+    """Replace the map `added` of landing rows by typed columns. A stored column keeps its stored type.
+
+    A database has `room` for only so many new columns, with short names. The rest are kept as unfit values.
+    """
     if not added:
         return rows.drop("added")
-    stored_types = dict(stored.dtypes)
-    columns, misfits = [], []
-    for member, name in _column_names(list(added), stored.columns).items():
-        text = f"added[{literal(member)}]"
-        value = _typed(text, stored_types.get(name, added[member]))
-        columns.append(f"{value} AS `{name}`")
-        misfits.append(f"{literal(member)}, IF({value} IS NULL, {text}, NULL)")
-    unfit = f"map_filter(map({', '.join(misfits)}), (member, text) -> text IS NOT NULL)"
+    names = _column_names(list(added), list(stored_types))
+    new = [name for name in names.values() if name not in stored_types]
+    placed = {*stored_types, *(new if room is None else [name for name in new if len(name) <= _NAME_LIMIT][:room])}
+    types = {member: stored_types.get(name, added[member]) for member, name in names.items() if name in placed}
+    members_of = defaultdict(list)
+    for member, column_type in types.items():
+        members_of[column_type].append(member)
+    fits = (f"member IN ({literals(some)}) AND {_typed('text', kind)} IS NOT NULL" for kind, some in members_of.items())
+    unfit = f"map_filter(added, (member, text) -> NOT ({' OR '.join(['text IS NULL', *fits])}))"
     return rows.selectExpr(
-        "* EXCEPT (added)", *columns, f"IF(cardinality({unfit}) > 0, {unfit}, NULL) AS {UNFIT_VALUES}"
+        "* EXCEPT (added)",
+        *(f"{_typed(f'added[{literal(member)}]', kind)} AS `{names[member]}`" for member, kind in types.items()),
+        f"IF(cardinality({unfit}) > 0, {unfit}, NULL) AS {UNFIT_VALUES}",
+    )
+
+
+def value_columns(rows: DataFrame, key: str) -> list[str]:
+    """The names of a merged table's source columns, added ones included, but for its key."""
+    bookkeeping = {key, *AUDIT_COLUMNS, *POSITION_COLUMNS, *EVENT_COLUMNS, UNFIT_VALUES}
+    return [name for name in rows.columns if name not in bookkeeping]
+
+
+def as_text(merged: DataFrame, table: Table) -> DataFrame:
+    """Show rows of any table alike: `row_text` has the non-null values as `name=value`, by name, between bars."""
+    names = value_columns(merged, table.key)
+    cells = (f"struct({literal(_member_name(name))} AS key, string({quote(name)}) AS value)" for name in names)
+    entries = f"filter(array({', '.join(cells)}), entry -> entry.value IS NOT NULL)"
+    if UNFIT_VALUES in merged.columns:
+        entries += f" || coalesce(map_entries({UNFIT_VALUES}), array())"
+    return merged.selectExpr(
+        f"{literal(table.name)} AS table_name",
+        f"string({table.key}) AS row_key",
+        f"array_join(transform(sort_array({entries}), entry -> entry.key || '=' || entry.value), '|') AS row_text",
+        *AUDIT_COLUMNS,
     )
 
 
@@ -119,19 +145,29 @@ def _column_names(members: list[str], stored: list[str]) -> dict[str, str]:
     """Name each member's column. It is the member's own name, unless that can't stand beside the others.
 
     Member names are any text and case-sensitive, while Spark ignores case and a leading underscore marks
-    the library's own columns. Such a member gets a plain name that ends in a checksum of the real one.
+    the library's own columns. Such a member gets a plain name that ends in the hex of the real one.
     """
     spellings = {name.lower(): name for name in stored}
     names = {}
     for member in members:
-        is_plain = re.fullmatch(r"[A-Za-z]\w*", member, re.ASCII)
+        is_plain = re.fullmatch(r"[A-Za-z]\w*", member, re.ASCII) and _member_name(member) == member
         if is_plain and spellings.setdefault(member.lower(), member) == member:
             names[member] = member
         else:
-            names[member] = f"{re.sub('[^A-Za-z0-9]', '_', member)}_{zlib.crc32(member.encode()):08x}"
+            names[member] = _escaped(member)
     return names
 
 
+def _escaped(member: str) -> str:
+    return f"{re.sub('[^A-Za-z0-9]', '_', member)}_x{member.encode().hex()}"
+
+
+def _member_name(column: str) -> str:
+    spelled = re.search("_x((?:[0-9a-f]{2})*)$", column)
+    member = bytes.fromhex(spelled[1]).decode(errors="replace") if spelled else column
+    return member if _escaped(member) == column else column
+
+
 def _typed(text: str, column_type: str) -> str:
     as_sent = f"try_cast({text} AS {column_type})"
     if decimal := re.fullmatch(r"decimal\(\d+,(\d+)\)", column_type):

@@ -233,3 +233,58 @@ SELECT topic, log_partition, log_offset, table_name, row_key, op, CASE
     WHEN op IN ('u', 'd') AND previous IS NULL THEN 'unknown_row'
     WHEN differing != '' THEN 'before_differs' END AS finding, nullif(differing, '') AS column_names
 FROM checked WHERE finding IS NOT NULL"""
+
+
+def _cells(table: Table, value: str) -> str:
+    cells = (f"{{'name': '{name}', 'value': ({value.format(name)})::VARCHAR}}" for name in table.columns[1:])
+    return f"[{', '.join(cells)}]"
+
+
+def _row_text(cells: str) -> str:
+    filled = f"list_sort(list_filter({cells}, lambda cell: cell.value IS NOT NULL))"
+    return f"coalesce(array_to_string(list_transform({filled}, lambda cell: cell.name || '=' || cell.value), '|'), '')"
+
+
+_REPLICA_ROWS = " UNION ALL ".join(
+    f"""SELECT '{table.name}' AS table_name, {table.key}::VARCHAR AS row_key, {_cells(table, "{}")} AS declared_cells,
+        _cdc_op, _cdc_ts, _loaded_at FROM {merged(table)}"""
+    for table in LANDING_TABLES
+)
+
+# `replica` has every merged row with its values, added ones included, as a list of names and texts.
+_REPLICA = f"""{RECORDS},
+last_images AS (SELECT table_name, row_key, arg_max(image, position) AS image FROM changes GROUP BY ALL),
+additions AS (
+    SELECT table_name, row_key, list({{'name': member, 'value': image ->> ('$."' || member || '"')}}) AS added_cells
+    FROM (SELECT *, unnest(json_keys(image)) AS member FROM last_images) ANTI JOIN declared USING (table_name, member)
+    WHERE member NOT IN ('__deleted', '_cdc_op', '_cdc_ts', '_loaded_at') GROUP BY ALL),
+replica AS (
+    SELECT *, list_concat(declared_cells, added_cells) AS held
+    FROM ({_REPLICA_ROWS}) LEFT JOIN additions USING (table_name, row_key))"""
+
+MERGED_ROWS_AS_TEXT = f"""{_REPLICA}
+SELECT table_name, row_key, {_row_text("held")} AS row_text, _cdc_op, _cdc_ts, _loaded_at FROM replica"""
+
+_ADDED_IN_COPY = {
+    CUSTOMERS: "[{'name': 'loyalty_tier', 'value': loyalty_tier}]",
+    READINGS: "[{'name': 'latency_ms', 'value': latency_ms::VARCHAR}]",
+}
+_SOURCE_ROWS = " UNION ALL ".join(
+    f"""(SELECT table_name, {table.key}::VARCHAR AS row_key,
+        list_concat({_cells(table, "{}")}, {_ADDED_IN_COPY.get(table, "[]")}) AS due
+    FROM (SELECT *, unnest(payload) FROM source_copy) WHERE table_name = '{table.name}' AND {table.key} IS NOT NULL
+    QUALIFY row_no = max(row_no) OVER (PARTITION BY {table.key}))"""
+    for table in LANDING_TABLES
+)
+_COMPARED = "list_filter(held, lambda cell: list_contains(list_transform(due, lambda own: own.name), cell.name))"
+
+CDC_REPLICA_RESYNC = f"""{_REPLICA}
+SELECT table_name, row_key, action, {_row_text("if(action IN ('inserted', 'updated'), due, held)")} AS row_text,
+    CASE action WHEN 'kept' THEN _cdc_op WHEN 'deleted' THEN 'd' ELSE 'r' END AS _cdc_op,
+    if(action = 'kept', _cdc_ts, 1707004800000) AS _cdc_ts,
+    if(held IS NULL, TIMESTAMP '2024-02-04', _loaded_at) AS _loaded_at
+FROM (
+    SELECT *, CASE WHEN held IS NULL OR _cdc_op = 'd' THEN if(due IS NULL, 'kept', 'inserted')
+        WHEN due IS NULL THEN 'deleted'
+        WHEN {_row_text("due")} = {_row_text(_COMPARED)} THEN 'kept' ELSE 'updated' END AS action
+    FROM replica FULL JOIN ({_SOURCE_ROWS}) USING (table_name, row_key))"""

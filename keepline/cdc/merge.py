@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from keepline.cdc.decode import POSITION_COLUMNS
 from keepline.functions.sql import exprs, quote
-from keepline.operators.joins import touched_by
 from keepline.operators.keyed import stack
 
 
@@ -29,13 +28,3 @@ def merge_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     )
     columns = (quote(name) for name in entries.columns if name != "_is_change")
     return winners.selectExpr(key, "_winner.*", "_loaded_at").selectExpr(*columns)
-
-
-def winning_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Just the rows of `merge_changes` that come from a change, for batches that are small next to the table.
-
-    Of the stored table, only the key, the load time and the position are read.
-    """
-    needed = [name for name in (key, "_loaded_at", *POSITION_COLUMNS) if name in stored.columns]
-    rivals = touched_by(stored.selectExpr(*needed), changes, [key])
-    return merge_changes(rivals, changes, key).where("_cdc_op IS NOT NULL").selectExpr(*map(quote, changes.columns))

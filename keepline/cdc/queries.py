@@ -6,14 +6,23 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keepline.cdc import audit, history, sink, source, verify
+from keepline.cdc import audit, evolve, history, repair, sink, source, verify
 from keepline.cdc.decode import distinct_records, image_columns, table_changes, valid_changes
 from keepline.cdc.merge import merge_changes
 from keepline.defaults import LOAD_TIME, RESTORE_TIME, SNAPSHOT_TIME
 from keepline.functions.sql import literal
 from keepline.operators.keyed import stack
 from keepline.plans.staging import live, natural
-from keepline.schemas import CHANGE_LOG, CUSTOMERS, INVOICES, LANDING_TABLES, READINGS, SUBSCRIPTIONS, TICKETS
+from keepline.schemas import (
+    CHANGE_LOG,
+    CUSTOMERS,
+    INVOICES,
+    LANDING_TABLES,
+    READINGS,
+    SOURCE_COPY,
+    SUBSCRIPTIONS,
+    TICKETS,
+)
 from keepline.sources.jdbc import DEFAULT_BATCH_SIZE, Database
 from keepline.sources.store import Store
 
@@ -154,6 +163,17 @@ def cdc_replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return verify.drift_from_log(tables.read(CHANGE_LOG), tables)
 
 
+def cdc_replica_resync(spark: SparkSession, data_dir: str, repaired_at: datetime = LOAD_TIME) -> DataFrame:
+    """Replay the log, repair the result from the copy of the source, and list every row with what was done to it."""
+    replica = Store.scratch(spark, seed=data_dir)
+    sink.replay_log(replica.read(CHANGE_LOG), replica, LOAD_TIME)
+    repaired = repair.resync(replica.read(SOURCE_COPY), replica, repaired_at)
+    rows = stack(evolve.as_text(replica.read(table.name), table) for table in LANDING_TABLES)
+    return rows.join(repaired, ["table_name", "row_key"], "left").selectExpr(
+        *rows.columns[:2], "coalesce(action, 'kept') AS action", *rows.columns[2:]
+    )
+
+
 def approx_replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table and day, how long changes take from the source into the log."""
     return audit.replication_lag(_log(spark, data_dir))

@@ -7,14 +7,23 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keepline.cdc import evolve
-from keepline.cdc.decode import POSITION, POSITION_COLUMNS, as_landing_rows, decode, distinct_records, route
-from keepline.cdc.merge import merge_changes, winning_changes
+from keepline.cdc.decode import (
+    POSITION,
+    POSITION_COLUMNS,
+    as_landing_rows,
+    decode,
+    distinct_records,
+    image_columns,
+    route,
+)
+from keepline.cdc.merge import merge_changes
 from keepline.functions.sql import literal
 from keepline.operators.keyed import empty, last_per_key, stack
 from keepline.plans.staging import live
-from keepline.schemas import LANDING_TABLES, Table
+from keepline.schemas import EVENT_COLUMNS, LANDING_TABLES, Table
 from keepline.session import side_by_side
 from keepline.sources.jdbc import DEFAULT_BATCH_SIZE, Database
 from keepline.sources.scratch import materialize
@@ -44,14 +53,14 @@ def prepare(log: DataFrame, tables: Sequence[Table] = LANDING_TABLES) -> DataFra
 def new_dead_letters(target: Store, decoded: DataFrame) -> Append:
     """The write that adds those bad records to the dead-letter table which it doesn't have yet."""
     bad = distinct_records(decoded.where("reason IS NOT NULL"), "reason", "record_key", "record_value")
-    return Append(target.unseen(DEAD_LETTERS, bad, POSITION))
+    return Append(target.unseen(DEAD_LETTERS, bad, POSITION).select(*bad.columns), "log_offset")
 
 
 def _changes_to(
     table: Table, stored: DataFrame, prepared: DataFrame, added: evolve.AddedColumns, loaded_at: datetime
 ) -> DataFrame:
     own = as_landing_rows(_bound_for(prepared, table.name), table, loaded_at, "added")
-    return evolve.widen(own, added.get(table.name, {}), stored)
+    return evolve.widen(own, added.get(table.name, {}), dict(stored.dtypes))
 
 
 def _bound_for(prepared: DataFrame, destination: str) -> DataFrame:
@@ -63,14 +72,15 @@ def land_batch(
 ) -> None:
     """Stage the rows that a materialized batch of `prepare` changes, and its dead letters.
 
-    Missing tables are created and new columns are added. Rows that the batch doesn't touch aren't written.
+    Missing tables are created and new columns are added. Partitions that the batch doesn't touch are left alone.
     """
     added = evolve.find_added_columns(prepared)
 
     def upsert(table: Table) -> Upsert:
-        stored = target.read_or_empty(table.name)
-        changes = _changes_to(table, stored, prepared, added, loaded_at)
-        return Upsert(winning_changes(stored, changes, table.key), [table.key])
+        keys = _bound_for(prepared, table.name).selectExpr(image_columns(table)[0])
+        rivals = target.matching(table.name, keys, [table.key])
+        changes = _changes_to(table, rivals, prepared, added, loaded_at)
+        return Upsert(merge_changes(rivals, changes, table.key), [table.key], replacing=keys.distinct())
 
     due = [table for table in tables if table.name in added or not target.has(table.name)]
     writes = side_by_side(target.spark, {table.name: partial(upsert, table) for table in due})
@@ -129,11 +139,56 @@ def seed_database(
     stored: DataFrame, table: Table, database: Database, batch_size: int = DEFAULT_BATCH_SIZE
 ) -> None:
     """Copy a landing table into a database, leaving alone the rows that are already there."""
-    rows = stored.selectExpr(*table.landing_columns, *_NO_POSITION)
-    database.upsert(rows, table.name, table.key, POSITION_COLUMNS, batch_size=batch_size)
+    rows = stored if POSITION_COLUMNS[0] in stored.columns else stored.selectExpr("*", *_NO_POSITION)
+    database.upsert(_for_database(rows), table.name, table.key, POSITION_COLUMNS, batch_size=batch_size)
+
+
+def _for_database(rows: DataFrame) -> DataFrame:
+    as_json = {name: F.to_json(name) for name in rows.columns if name == evolve.UNFIT_VALUES}
+    return rows.withColumns(as_json).drop(*EVENT_COLUMNS)
 
 
 def deliver(changes: DataFrame, table: Table, database: Database, batch_size: int = DEFAULT_BATCH_SIZE) -> None:
     """Upsert one table's changes into a database. Spark reduces them to the last one per key first."""
-    newest = last_per_key(changes, [table.key], POSITION_COLUMNS)
+    newest = last_per_key(_for_database(changes), [table.key], POSITION_COLUMNS)
     database.upsert(newest, table.name, table.key, POSITION_COLUMNS, ["_loaded_at"], batch_size)
+
+
+def deliver_batch(
+    target: Store,
+    prepared: DataFrame,
+    database: Database,
+    loaded_at: datetime,
+    tables: Sequence[Table] = LANDING_TABLES,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+) -> None:
+    """Upsert a materialized batch of `prepare` into a database, and stage its dead letters in the target.
+
+    Missing tables are created and new columns are added. Delivering a batch again changes nothing.
+    """
+    added = evolve.find_added_columns(prepared)
+    for table in (table for table in tables if table.name in added):
+        changes = as_landing_rows(_bound_for(prepared, table.name), table, loaded_at, "added")
+        stored_types = database.column_types(table.name)
+        room = database.column_room({*stored_types, *changes.columns, evolve.UNFIT_VALUES})
+        deliver(evolve.widen(changes, added[table.name], stored_types, room), table, database, batch_size)
+    target.stage({DEAD_LETTERS: new_dead_letters(target, _bound_for(prepared, DEAD_LETTERS))})
+
+
+def seed_once(
+    target: Store, database: Database, tables: Sequence[Table] = LANDING_TABLES, batch_size: int = DEFAULT_BATCH_SIZE
+) -> None:
+    """Create the database's tables from those that the target or its seed has, unless it notes them as done."""
+    done = target.notes.setdefault("seeded_in_database", [])
+    for table in (table for table in tables if table.name not in done):
+        seed_database(target.read_or_empty(table.name), table, database, batch_size)
+        done.append(table.name)
+        target.commit()
+
+
+def read_delivered(database: Database, table: Table) -> DataFrame:
+    """Read a table back from a database, in the form in which a store would hold it."""
+    rows = database.read(table.name, table.key)
+    if evolve.UNFIT_VALUES not in rows.columns:
+        return rows
+    return rows.withColumn(evolve.UNFIT_VALUES, F.from_json(evolve.UNFIT_VALUES, "map<string, string>"))

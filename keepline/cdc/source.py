@@ -17,7 +17,10 @@ from keepline.schemas import LANDING_TABLES, Table
 from keepline.sources.scratch import materialize
 from keepline.sources.store import Append, Replace, Store
 
-FEEDS = "table_feeds"
+
+def feed_of(table: Table) -> str:
+    """The name under which a store holds the flat records of a table."""
+    return f"feed.{table.name}"
 
 
 def publish_snapshot(
@@ -52,7 +55,7 @@ def publish_feeds(log: DataFrame, target: Store, tables: Sequence[Table] = LANDI
     A delete becomes its last row image marked `__deleted`. Tombstones pass through, so that compacting
     consumers can forget the key. Bad records go to the dead letters.
     """
-    decoded = decode(target.unseen(FEEDS, route(log, tables), POSITION), tables)
+    decoded = decode(route(log, tables), tables)
     content = {"op": "op", "is_deleted": "op = 'd'", "ts_ms": "ts_ms", "customer_id": "row.customer_id"}
     deliveries = encode.with_flat_value(decoded).selectExpr(
         *("topic", "log_partition", "log_offset", "table_name", "row_key"),
@@ -61,10 +64,15 @@ def publish_feeds(log: DataFrame, target: Store, tables: Sequence[Table] = LANDI
         *("flat_value", "logged_at", "record_key", "reason"),
         "IF(is_valid, NULL, record_value) AS record_value",
     )
-    records = materialize(deliveries.distinct())
-    feeds = records.where("reason IS NULL").drop("reason", "record_value")
-    target.publish({FEEDS: Append(feeds, "table_name"), DEAD_LETTERS: new_dead_letters(target, records)})
-    return target.read(FEEDS)
+    records = materialize(deliveries.dropDuplicates(POSITION), cluster_by="table_name")
+
+    def new_records(table: Table) -> Append:
+        own = records.where(f"table_name = {literal(table.name)} AND reason IS NULL").drop("reason", "record_value")
+        return Append(target.unseen(feed_of(table), own, POSITION).select(*own.columns), "log_offset")
+
+    feeds = {feed_of(table): new_records(table) for table in tables}
+    target.publish({**feeds, DEAD_LETTERS: new_dead_letters(target, records)})
+    return stack(map(target.read, feeds))
 
 
 def compact(log: DataFrame, tables: Sequence[Table] = LANDING_TABLES) -> DataFrame:

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keepline.billing.rating import OVERAGE_RATE, run_billing
 from keepline.catalog import QUERIES
-from keepline.cdc import sink, source, verify
-from keepline.cdc.decode import table_changes
+from keepline.cdc import repair, sink, source, verify
 from keepline.events import capture, impact, single_kind
 from keepline.events.dispatch import dispatch
 from keepline.loading import bulk, constraints
@@ -23,10 +22,20 @@ from keepline.loading.setup import initialize
 from keepline.plans import refresh
 from keepline.plans.customers import PlanScope
 from keepline.plans.models import Models
-from keepline.schemas import BILLING_INPUTS, BUSINESS_EVENTS, CHANGE_LOG, IMPORT_ROWS, TABLES_BY_NAME, Table
+from keepline.schemas import (
+    BILLING_INPUTS,
+    BUSINESS_EVENTS,
+    CHANGE_LOG,
+    IMPORT_ROWS,
+    LANDING_TABLES,
+    SOURCE_COPY,
+    TABLES_BY_NAME,
+    Table,
+)
 from keepline.session import build_session
 from keepline.sources.feeds import read_feed, stream_feed, stream_kafka
 from keepline.sources.jdbc import DEFAULT_BATCH_SIZE, Database
+from keepline.sources.scratch import materialize
 from keepline.sources.store import Store
 from keepline.streaming import changes, monitors
 from keepline.streaming.dispatcher import start_dispatcher
@@ -70,10 +79,12 @@ _OPTIONS = {
     "--interval": {"type": float, "default": changes.REFRESH_SECONDS, "help": "seconds between rebuilds"},
     "--overage-rate": {"type": Decimal, "default": OVERAGE_RATE, "help": "price of a GB over the limit"},
     "--plan-scope": {"choices": [scope.value for scope in PlanScope], "default": PlanScope.ACTIVE.value},
-    "--database": {"default": refresh.DEFAULT_DATABASE, "help": "catalog database of the marts"},
+    "--prefix": {"default": "", "help": "prefix of the catalog namespaces staging, intermediate and marts"},
+    "--copy": {"required": True, "help": "parquet copy of the source's tables"},
+    "--repair-time": {"type": datetime.fromisoformat, "dest": "load_time", "help": "default: now"},
+    "--captured": {"action": "store_true", "help": "the log was written by `capture`, with its wider usage columns"},
     "--url": {"required": True, "help": "JDBC URL of the database"},
     "--batch-size": {"type": int, "default": DEFAULT_BATCH_SIZE, "help": "rows per JDBC batch"},
-    "--kept-versions": {"type": int, "default": 10, "help": "how many versions must stay readable"},
     "--output": {"help": "new folder to write the result to, instead of showing it"},
     "kind": {"choices": list(_SINGLE_KIND_JOBS)},
     "view": {"choices": list(_MONITORS)},
@@ -103,7 +114,8 @@ def _as_of(args: Namespace) -> date:
 
 
 def _tables(args: Namespace) -> list[Table]:
-    return [TABLES_BY_NAME[name] for name in args.tables]
+    declared = capture.CAPTURED_TABLES if getattr(args, "captured", False) else LANDING_TABLES
+    return [table for table in declared if table.name in args.tables]
 
 
 def _target(spark: SparkSession, args: Namespace) -> Store:
@@ -149,21 +161,37 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     source.publish_feeds(read_feed(spark, args.log, CHANGE_LOG), _target(spark, args), _tables(args))
 
 
-@_command("replay", "--log --target --seed --tables --load-time")
+@_command("replay", "--log --target --seed --tables --captured --load-time")
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Merge a whole change log into the landing tables."""
     log = read_feed(spark, args.log, CHANGE_LOG)
     sink.replay_log(log, _target(spark, args), _load_time(args), _tables(args))
 
 
-@_command("deliver", "--log --url --seed --tables --batch-size --load-time")
+@_command("deliver", "--log --url --target --seed --tables --captured --batch-size --load-time")
 def _deliver(spark: SparkSession, args: Namespace) -> None:
-    """Upsert a change log into a relational database."""
-    database, log = Database(spark, args.url), read_feed(spark, args.log, CHANGE_LOG)
-    for table in _tables(args):
-        if args.seed:
-            sink.seed_database(Store(spark, args.seed).read(table.name), table, database, args.batch_size)
-        sink.deliver(table_changes(log, table, _load_time(args)), table, database, args.batch_size)
+    """Upsert a change log into a relational database, and keep its dead letters in the target."""
+    database, target, tables = Database(spark, args.url), _target(spark, args), _tables(args)
+    sink.seed_once(target, database, tables, args.batch_size)
+    prepared = materialize(sink.prepare(read_feed(spark, args.log, CHANGE_LOG), tables), "destination")
+    sink.deliver_batch(target, prepared, database, _load_time(args), tables, args.batch_size)
+    target.commit()
+
+
+@_command("deliver-stream", f"--log --kafka --url {_STREAM_OPTIONS} --tables --captured --batch-size --load-time")
+def _deliver_stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a relational database current from the change stream, and its dead letters in the target."""
+    log, target, database = _log_stream(spark, args), _stream_target(spark, args), Database(spark, args.url)
+    query = changes.start_database_sink(log, target, database, lambda: _load_time(args), _tables(args), args.batch_size)
+    query.awaitTermination()
+
+
+@_command("resync", "--copy --replica --tables --repair-time")
+def _resync(spark: SparkSession, args: Namespace) -> None:
+    """Repair a replica from a fresh copy of its source, changing only the rows that are wrong."""
+    copy = read_feed(spark, args.copy, SOURCE_COPY)
+    repaired = repair.resync(copy, Store(spark, args.replica), _load_time(args), _tables(args))
+    _present(repaired.groupBy("table_name", "action").count().orderBy("table_name", "action"))
 
 
 @_command("compare", "--source --replica --tables --output")
@@ -172,7 +200,7 @@ def _compare(spark: SparkSession, args: Namespace) -> None:
     _present(verify.drift(Store(spark, args.source), Store(spark, args.replica), _tables(args)), args.output)
 
 
-@_command("sink-stream", f"--log --kafka {_STREAM_OPTIONS} --tables --load-time")
+@_command("sink-stream", f"--log --kafka {_STREAM_OPTIONS} --tables --captured --load-time")
 def _sink_stream(spark: SparkSession, args: Namespace) -> None:
     """Keep the landing tables current from the change stream."""
     log, target = _log_stream(spark, args), _stream_target(spark, args)
@@ -249,26 +277,20 @@ def _revenue_stream(spark: SparkSession, args: Namespace) -> None:
     changes.start_revenue_trend(_log_stream(spark, args), _stream_target(spark, args)).awaitTermination()
 
 
-@_command("refresh", "--source --target --as-of --plan-scope --database")
+@_command("refresh", "--source --target --as-of --plan-scope --prefix")
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild all models from the landing tables."""
     models = Models(Store(spark, args.source), _as_of(args), PlanScope(args.plan_scope))
-    _present(refresh.refresh(models, _target(spark, args), args.database))
+    _present(refresh.refresh(models, _target(spark, args), args.prefix))
 
 
-@_command("refresh-stream", f"--log --kafka {_STREAM_OPTIONS} --marts --interval --as-of --load-time")
+@_command("refresh-stream", f"--log --kafka {_STREAM_OPTIONS} --marts --prefix --interval --as-of --load-time")
 def _refresh_stream(spark: SparkSession, args: Namespace) -> None:
-    """Merge the change stream and rebuild the marts at an interval."""
+    """Merge the change stream and refresh all models in the catalog at an interval."""
     target = _stream_target(spark, args)
     query = changes.start_sink(_log_stream(spark, args), target, lambda: _load_time(args))
-    changes.follow_with_marts(query, target.store, Store(spark, args.marts), lambda: _as_of(args), args.interval)
-
-
-@_command("unused", "--target --kept-versions")
-def _unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of an idle store that no recent version needs. Nothing is deleted."""
-    for path in _target(spark, args).unused_parts(args.kept_versions):
-        print(path)
+    marts = Store(spark, args.marts)
+    changes.follow_with_marts(query, target.store, marts, lambda: _as_of(args), args.interval, args.prefix)
 
 
 @_command("query", "name --source --output")

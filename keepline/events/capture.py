@@ -12,19 +12,23 @@ from keepline.events import dispatch, usage
 from keepline.functions.sql import literal
 from keepline.operators.keyed import stack
 from keepline.operators.ordered import scan_groups
-from keepline.schemas import SUBSCRIPTIONS, USAGE, Table
+from keepline.schemas import LANDING_TABLES, SUBSCRIPTIONS, USAGE, Table
 from keepline.session import side_by_side
 from keepline.sources.scratch import materialize
 from keepline.sources.store import Append, Store
 
 PARTITIONS_PER_TOPIC = 6
 
+# The tables as events leave them, and so as the sink of a captured log has to declare them.
+CAPTURED_TABLES = tuple(usage.SUMMED_USAGE if table is USAGE else table for table in LANDING_TABLES)
+
 
 def dispatch_with_log(events: DataFrame, target: Store, loaded_at: datetime) -> None:
     """Dispatch events, and publish with the tables one change record per row that an event creates or changes.
 
     The records are envelopes with before and after images, added to one table per topic. A key stays in one
-    partition and offsets follow event order, so a sink of this log arrives at the same rows as the target.
+    partition and offsets follow event order, so a sink of this log into `CAPTURED_TABLES` arrives at the same
+    rows as the target, however large a sum of usage grows.
     """
     decided = dispatch.decide_batch(target, events)
     versions = dispatch.row_versions(target, decided, loaded_at, usage.step_by_step)
@@ -57,14 +61,15 @@ def _records(target: Store, table: Table, versions: DataFrame, decided: DataFram
         offset = f"_place + {_shift(target, topic, decided, '1L')}"
     else:
         offset = f"_event_id + {_shift(target, topic, decided, 'event_id')}"
+    declared = CAPTURED_TABLES[LANDING_TABLES.index(table)]
     records = rows.selectExpr(
         f"{offset} AS log_offset",
         "topic",
         f"pmod(hash({table.key}), {PARTITIONS_PER_TOPIC}) AS log_partition",
         "timestamp_millis(_cdc_ts) AS logged_at",
-        *encode.record_columns(table, "_cdc_op", "_cdc_ts", "_before" if "_before" in rows.columns else "NULL"),
+        *encode.record_columns(declared, "_cdc_op", "_cdc_ts", "_before" if "_before" in rows.columns else "NULL"),
         "_event_id AS event_id",
         f"CAST({table.key} AS string) AS row_key",
         "_cdc_op AS op",
     )
-    return Append(records)
+    return Append(records, "log_offset")

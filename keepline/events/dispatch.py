@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from keepline.events import outcomes, usage, writes
 from keepline.events.feed import of_kind
-from keepline.functions.sql import literal
+from keepline.functions.sql import case, literal
 from keepline.operators.keyed import last_per_key, stack
 from keepline.schemas import (
     CHILD_TABLES,
@@ -31,14 +31,29 @@ FAILED_EVENTS = "failed_events"
 EVENT_COUNTS = "event_counts"
 
 EVENT_TABLES = (CUSTOMERS, *CHILD_TABLES)
-WRITTEN_TABLES = (*(table.name for table in EVENT_TABLES), OUTCOMES, FAILED_EVENTS, EVENT_COUNTS)
+
+# Usage, invoices and readings that were applied before needn't be written again, or else have to be taken back.
+_WAS_ADDED = "earlier_outcome = 'applied' AND event_type IN ('usage', 'billing', 'network')"
+_LANE = case(
+    [(_WAS_ADDED, "IF(outcome = 'applied', 'standing', 'withdrawn')"), ("outcome = 'applied'", "event_type")], "outcome"
+)
+
+
+def decide_events(tables: Store, events: DataFrame) -> DataFrame:
+    """Decide on events, clustered by `lane`: the type if it is to be written, else what became of the event.
+
+    An event that is decided for the second time comes with its `earlier_outcome`.
+    """
+    if "earlier_outcome" not in events.columns:
+        events = events.selectExpr("*", "CAST(NULL AS string) AS earlier_outcome")
+    tickets = tables.read_near(TICKETS.name, events.select("ticket_id").dropna())
+    decided = outcomes.decide(events, tables.read_or_empty(CUSTOMERS.name), tickets)
+    return materialize(decided.selectExpr("*", f"{_LANE} AS lane"), "lane")
 
 
 def decide_batch(tables: Store, events: DataFrame) -> DataFrame:
-    """Decide on the events that the store hasn't seen, clustered by `lane`: the type if applied, else the outcome."""
-    fresh = tables.unseen(OUTCOMES, events, ["event_id"])
-    decided = outcomes.decide(fresh, tables.read_or_empty(CUSTOMERS.name), tables.read_or_empty(TICKETS.name))
-    return materialize(decided.selectExpr("*", "IF(outcome = 'applied', event_type, outcome) AS lane"), "lane")
+    """`decide_events` for the events that the store hasn't seen."""
+    return decide_events(tables, tables.unseen(OUTCOMES, events, ["event_id"]))
 
 
 def row_versions(
@@ -79,7 +94,7 @@ def as_write(table: Table, versions: DataFrame) -> Write:
     """The write that leaves each row of a table in the last of its versions."""
     rows = versions.drop("_before")
     if table in (INVOICES, READINGS):
-        return Append(rows)
+        return Append(rows, table.key)
     return Upsert(rows if table is USAGE else last_per_key(rows, [table.key], ["_event_id"]), [table.key])
 
 
@@ -87,11 +102,13 @@ def batch_writes(target: Store, decided: DataFrame, versions: dict[Table, DataFr
     """The writes of a decided batch: the six tables, the outcomes, the failed events and the running counts."""
     counts = outcomes.count_outcomes(decided)
     if target.has(EVENT_COUNTS):
-        counts = outcomes.add_counts(target.read(EVENT_COUNTS), counts)
+        revised = outcomes.count_outcomes(decided, "earlier_outcome", sign=-1)
+        counts = outcomes.add_counts(target.read(EVENT_COUNTS), counts, revised)
+    failed = decided.where("lane = 'error'").drop("lane", "outcome", "earlier_outcome", "has_customer")
     return {
         **{table.name: as_write(table, rows) for table, rows in versions.items()},
-        OUTCOMES: Append(decided.selectExpr("event_id", "event_type", "outcome", "reason")),
-        FAILED_EVENTS: Append(decided.where("lane = 'error'").drop("lane", "outcome", "has_customer")),
+        OUTCOMES: Upsert(decided.selectExpr("event_id", "event_type", "outcome", "reason"), ["event_id"]),
+        FAILED_EVENTS: Append(failed, "event_id"),
         EVENT_COUNTS: Replace(counts),
     }
 

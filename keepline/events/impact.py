@@ -5,13 +5,13 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from keepline.events.dispatch import stage_events
 from keepline.functions.numbers import amount
 from keepline.functions.rules import IS_OPEN
 from keepline.functions.sql import exprs
 from keepline.operators.keyed import stack
+from keepline.operators.sketches import frequent_items
 from keepline.plans.models import Models
 from keepline.plans.refresh import DIMENSION
 from keepline.plans.staging import live, natural
@@ -21,9 +21,6 @@ from keepline.sources.store import Store
 # An account is heavy from this share of all deliveries on.
 HEAVY_SHARE = 0.001
 
-# Task sketches are merged in this many groups first, so that no single task has to merge them all.
-SKETCH_GROUPS = 256
-
 
 def rescore(events: DataFrame, target: Store, as_of: date, loaded_at: datetime) -> DataFrame:
     """Apply events, publish the tables with a rebuilt dimension, and return it with `previous_score`."""
@@ -59,20 +56,6 @@ def heavy_customers(events: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     It takes one pass with a frequent-items sketch, and no shuffle by customer. The sketch is sized so that
     a count is off by less than a quarter of the share, and the cut lies midway between the two bounds.
     """
-    tracked = round(16 / share)
-    sketches = (
-        events.where("customer_id IS NOT NULL")
-        .selectExpr("customer_id", f"pmod(spark_partition_id(), {SKETCH_GROUPS}) AS sketch_group")
-        .groupBy("sketch_group")
-        .agg(*exprs("count(*) AS total", f"approx_top_k_accumulate(customer_id, {tracked}) AS sketch"))
-    )
-    # A constant key, unlike none, keeps tasks without rows from emitting an empty sketch, which Spark can't merge.
-    return (
-        sketches.groupBy(F.lit(True))
-        .agg(*exprs("sum(total) AS total_deliveries", f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
-        .selectExpr(
-            f"inline(approx_top_k_estimate(sketch, {round(2 / share)})) AS (customer_id, deliveries)",
-            "total_deliveries",
-        )
-        .where(f"deliveries >= total_deliveries * {0.75 * share}D")
-    )
+    known = events.where("customer_id IS NOT NULL")
+    counted = frequent_items(known, "customer_id", listed=round(2 / share), tracked=round(16 / share))
+    return counted.where(f"count >= total * {0.75 * share}D").toDF("customer_id", "deliveries", "total_deliveries")

@@ -105,16 +105,16 @@ def decide(events: DataFrame, stored_customers: DataFrame, stored_tickets: DataF
     )
 
 
-def count_outcomes(decided: DataFrame) -> DataFrame:
+def count_outcomes(decided: DataFrame, column: str = "outcome", sign: int = 1) -> DataFrame:
     """Count the applied, skipped and failed events per type."""
-    counts = (f"count_if(outcome = '{outcome}') AS {name}" for outcome, name in _OUTCOME_COUNTS.items())
+    counts = (f"{sign} * count_if({column} = '{outcome}') AS {name}" for outcome, name in _OUTCOME_COUNTS.items())
     return decided.groupBy("event_type").agg(*exprs(*counts))
 
 
-def add_counts(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Add up two results of `count_outcomes`."""
+def add_counts(*counts: DataFrame) -> DataFrame:
+    """Add up results of `count_outcomes`."""
     sums = (f"sum({name}) AS {name}" for name in _OUTCOME_COUNTS.values())
-    return stack([earlier, later]).groupBy("event_type").agg(*exprs(*sums))
+    return stack(counts).groupBy("event_type").agg(*exprs(*sums))
 
 
 def with_applied_share(counts: DataFrame) -> DataFrame:

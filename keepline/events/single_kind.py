@@ -32,7 +32,7 @@ def _fresh(events: DataFrame, target: Store, *kinds: str) -> DataFrame:
 
 def _publish(target: Store, fresh: DataFrame, versions: dict[Table, DataFrame]) -> None:
     tables = {table.name: as_write(table, rows) for table, rows in versions.items()}
-    target.publish({**tables, SEEN_EVENTS: Append(fresh.select("event_id"))})
+    target.publish({**tables, SEEN_EVENTS: Append(fresh.select("event_id"), "event_id")})
 
 
 def accumulate_usage(events: DataFrame, target: Store, loaded_at: datetime) -> None:

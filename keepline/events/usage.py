@@ -1,30 +1,42 @@
 """What usage events write: increments to one row per customer and month.
 
-Sums aren't capped, so the rows come back with wider types than the landing table declares.
+Sums aren't capped, so the rows come back with the wider types of `SUMMED_USAGE`.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keepline.events.writes import changed, created
 from keepline.functions.dates import from_epoch_days
 from keepline.functions.sql import exprs
 from keepline.loading.rows import with_next_ids
-from keepline.operators.joins import lookup, narrowed, within_range_of
+from keepline.operators.joins import lookup, narrowed
 from keepline.operators.keyed import last_per_key, stack
 from keepline.operators.ordered import scan_groups
+from keepline.operators.sizing import is_small
 from keepline.plans.staging import live
-from keepline.schemas import CUSTOMER_MONTH, USAGE, USAGE_MEASURES
+from keepline.schemas import CUSTOMER_MONTH, USAGE, USAGE_MEASURES, Field, Kind, Table
 from keepline.sources.scratch import materialize
 
 # The source keeps gigabytes to two decimals, so every increment is rounded before it is added.
 DATA_INCREMENT = "round(coalesce(data_used_gb, 0BD), 2)"
 
 _INCREMENTS = {name: f"coalesce({name}, 0)" for name in USAGE_MEASURES} | {"data_used_gb": DATA_INCREMENT}
-_SUM_TYPES = dict.fromkeys(USAGE_MEASURES, "bigint") | {"data_used_gb": "decimal(20,4)"}
+
+
+def _as_sum(field: Field) -> Field:
+    if field.name not in USAGE_MEASURES:
+        return field
+    return replace(field, landing_digits=(20, 4)) if field.kind is Kind.DECIMAL else replace(field, kind=Kind.LONG)
+
+
+SUMMED_USAGE = Table(USAGE.name, tuple(map(_as_sum, USAGE.fields)))
+_SUM_TYPES = {field.name: field.landing_type for field in SUMMED_USAGE.fields}
 
 
 def _increments(events: DataFrame) -> DataFrame:
@@ -41,6 +53,14 @@ def _plus(name: str, added: str) -> str:
     return f"CAST(coalesce({name}, 0) + {added} AS {_SUM_TYPES[name]})"
 
 
+def _in_months_of(stored: DataFrame, increments: DataFrame) -> DataFrame:
+    """Let parquet skip the other months of a large table. The calendar bounds the number of months."""
+    if is_small(stored):
+        return stored
+    months = [month for (month,) in increments.select("billing_month").distinct().collect()]
+    return stored.where(F.col("billing_month").isin(months))
+
+
 def _opening_rows(stored: DataFrame, increments: DataFrame, loaded_at: datetime) -> DataFrame:
     """Per customer and month with events, the row that they add to: the newest stored one, or one of zeros.
 
@@ -48,6 +68,7 @@ def _opening_rows(stored: DataFrame, increments: DataFrame, loaded_at: datetime)
     """
     months = increments.groupBy(*CUSTOMER_MONTH).agg(
         *exprs(
+            "count(*) AS events",
             "min(event_id) AS first_id",
             "min_by(event_ts, event_id) AS first_ts",
             "max(event_id) AS event_id",
@@ -55,7 +76,7 @@ def _opening_rows(stored: DataFrame, increments: DataFrame, loaded_at: datetime)
             *(f"sum({name}) AS {name}" for name in USAGE_MEASURES),
         )
     )
-    recent = within_range_of(live(stored), increments, ["billing_month"])
+    recent = _in_months_of(live(stored), increments)
     newest = last_per_key(narrowed(recent, increments, CUSTOMER_MONTH), CUSTOMER_MONTH, ["usage_id"])
     matched = materialize(months.selectExpr(*CUSTOMER_MONTH, "struct(*) AS event").join(newest, CUSTOMER_MONTH, "left"))
     new_months = matched.where("usage_id IS NULL").selectExpr(
@@ -65,7 +86,8 @@ def _opening_rows(stored: DataFrame, increments: DataFrame, loaded_at: datetime)
         "event.first_ts AS event_ts",
         "event",
     )
-    zeros = created(with_next_ids(new_months, "event_id", USAGE, stored), USAGE, loaded_at, "event", "true AS _is_new")
+    numbered = with_next_ids(new_months, "event_id", USAGE, stored)
+    zeros = created(numbered, USAGE, loaded_at, "event", "true AS _is_new", "0L AS _event_count")
     return stack([zeros, matched.where("usage_id IS NOT NULL").selectExpr("*", "false AS _is_new")])
 
 
@@ -73,9 +95,19 @@ def accumulated(stored: DataFrame, events: DataFrame, loaded_at: datetime) -> Da
     """The usage rows that distinct events touch, after all of them."""
     sums = {name: _plus(name, f"event.{name}") for name in USAGE_MEASURES}
     opening = _opening_rows(stored, _increments(events), loaded_at)
-    return changed(opening, USAGE, _cdc_op="IF(_is_new AND event.first_id = event.event_id, 'c', 'u')", **sums).drop(
-        "_is_new"
-    )
+    op = "IF(_is_new AND event.first_id = event.event_id, 'c', 'u')"
+    return changed(opening, USAGE, _cdc_op=op, _event_count="_event_count + event.events", **sums).drop("_is_new")
+
+
+def taken_back(stored: DataFrame, events: DataFrame, loaded_at: datetime) -> DataFrame:
+    """The usage rows without some events that were added to them. A row made by these events alone is deleted.
+
+    A measure that was null before the events comes back as zero.
+    """
+    sums = {name: _plus(name, f"-event.{name}") for name in USAGE_MEASURES}
+    rows = _opening_rows(stored, _increments(events), loaded_at).where("NOT _is_new")
+    op, remaining = "IF(_event_count = event.events, 'd', 'u')", "_event_count - event.events"
+    return changed(rows, USAGE, _cdc_op=op, _event_count=remaining, **sums).drop("_is_new", "_before")
 
 
 def step_by_step(stored: DataFrame, events: DataFrame, loaded_at: datetime) -> DataFrame:
@@ -84,7 +116,10 @@ def step_by_step(stored: DataFrame, events: DataFrame, loaded_at: datetime) -> D
     totals = {f"total_{name}": name for name in USAGE_MEASURES}
     steps = scan_groups(increments, CUSTOMER_MONTH, ["event_id"], totals)
     opening = _opening_rows(stored, increments, loaded_at).selectExpr(
-        "* EXCEPT (event)", "event.first_id AS _first_id", "event.event_id AS _last_id"
+        "* EXCEPT (event, _event_count)",
+        "_event_count + event.events AS _event_count",
+        "event.first_id AS _first_id",
+        "event.event_id AS _last_id",
     )
     rows = lookup(
         steps.selectExpr(*CUSTOMER_MONTH, "struct(*) AS event"),

@@ -83,10 +83,10 @@ def _publish(target: Store, decided: DataFrame, tables: Sequence[Table], loaded_
             # A customer may take the id of a deleted one, whose row has to give way.
             return Upsert(new_rows(lines, table, literal(loaded_at), loaded_at), [table.key])
         numbered = with_next_ids(lines, "line_no", table, target.read_or_empty(table.name))
-        return Append(new_rows(numbered, table, literal(loaded_at), loaded_at))
+        return Append(new_rows(numbered, table, literal(loaded_at), loaded_at), table.key)
 
     inserts = side_by_side(target.spark, {table.name: partial(insert, table) for table in tables})
-    target.publish({**inserts, REFUSED_LINES: Append(bound_for(REFUSED_LINES))})
+    target.publish({**inserts, REFUSED_LINES: Append(bound_for(REFUSED_LINES), "line_no")})
     return decided.drop("destination")
 
 

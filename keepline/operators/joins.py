@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepline.operators.sizing import in_long_tasks, is_small, shuffle_partitions
+from keepline.operators.sizing import is_small, shuffle_partitions
+from keepline.operators.sketches import frequent_items
 
 # Only this many keys can each hold a hundredth of the rows. Adaptive execution splits the lesser ones.
 MAX_HOT_KEYS = 100
@@ -22,10 +23,8 @@ def hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
 
     This is one pass over the key columns with a fixed-size sketch. An error in it can only cost balance.
     """
-    keys = in_long_tasks(rows.selectExpr(f"{key_hash} AS key"))
-    total, heaviest = keys.selectExpr("count(*)", f"approx_top_k(key, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})").first()
-    per_partition = total / shuffle_partitions(rows)
-    filled = {key: count / per_partition for key, count in heaviest}
+    heaviest = frequent_items(rows, key_hash, MAX_HOT_KEYS, 10 * MAX_HOT_KEYS).collect()
+    filled = {key: count / total * shuffle_partitions(rows) for key, count, total in heaviest}
     return {key: math.ceil(SALTS_PER_PARTITION * share) for key, share in filled.items() if share > 0.5}
 
 
@@ -55,8 +54,9 @@ def lookup(
 
     key_hash = f"xxhash64({', '.join(on)})"
     hot = hot_keys(rows if keys_like is None else keys_like, key_hash)
-    # Equal values of different types have different hashes, so their salts wouldn't meet.
-    if not hot or rows.select(*on).dtypes != table.select(*on).dtypes:
+    # Values that are equal across types or under a collation have different hashes, so their salts wouldn't meet.
+    types = rows.select(*on).dtypes
+    if not hot or types != table.select(*on).dtypes or any("collate" in data_type for _, data_type in types):
         return rows.join(table, on, how)
     entries = ", ".join(f"{key}L, {salts}" for key, salts in hot.items())
     salts = f"coalesce(try_element_at(map({entries}), {key_hash}), 1)"
@@ -73,18 +73,3 @@ def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     if is_small(table) or not is_small(rows):
         return table
     return table.join(rows.select(*on), list(on), "left_semi")
-
-
-def within_range_of(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Cut a large table down to the range that `rows` span in each key column, which parquet can skip by."""
-    if is_small(table):
-        return table
-    ranges = rows.selectExpr(*(f"struct(min({name}), max({name}))" for name in on)).first()
-    for name, (least, greatest) in zip(on, ranges):
-        table = table.where(F.col(name).between(least, greatest))
-    return table
-
-
-def touched_by(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of a table whose key occurs in `rows`."""
-    return within_range_of(table, rows, on).join(rows.select(*on).distinct(), list(on), "left_semi")

@@ -46,18 +46,7 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return _pick(rows, key, order, "min_by")
 
 
-def overlay(layers: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """Lay tables with one row per key over each other, the oldest first. Null keys are equal.
-
-    The oldest layer is usually by far the largest. It is only filtered by the keys of the others, so it
-    isn't shuffled as long as those are few.
-    """
-    base, *newer = layers
-    if not newer:
-        return base
-    top = newer[0]
-    if len(newer) > 1:
-        numbered = stack(layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(newer))
-        top = last_per_key(numbered, key, ["_layer"]).drop("_layer")
-    same_key = " AND ".join(f"base.{name} <=> top.{name}" for name in key)
-    return stack([base.alias("base").join(top.alias("top"), F.expr(same_key), "left_anti"), top])
+def without_keys(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a table whose key doesn't occur in `rows`. Null keys are equal."""
+    gone = rows.selectExpr(*(f"{name} AS _gone_{name}" for name in key))
+    return table.join(gone, F.expr(" AND ".join(f"{name} <=> _gone_{name}" for name in key)), "left_anti")

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keepline.operators.sizing import in_long_tasks
-
 
 def draw(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """Draw `size` rows without replacement, or all if there are no more.
 
-    A row's lot is a hash of the seed and its unique key, so neither row order nor file layout matters.
-    Every task passes on only its own best `size` rows.
+    A row's lot is a hash of the seed and its unique key, so neither row order nor file layout matters, and the
+    least lots win. A first pass counts the lots by their number of bits. That gives a bound which about twice
+    `size` rows pass at most, however many tasks read them, and only these are sorted.
     """
-    return in_long_tasks(rows).orderBy(F.xxhash64(F.lit(seed), key), key).limit(size)
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 1)
+    bits = F.floor(F.log2(lot + 1.0))
+    counts = sorted(rows.groupBy(bits).count().collect())
+    enough = (most for (most, _), total in zip(counts, accumulate(count for _, count in counts)) if total >= size)
+    return rows.where(bits <= next(enough, 64)).orderBy(lot, key).limit(size)

@@ -30,11 +30,3 @@ def broadcast_if_tiny(table: DataFrame) -> DataFrame:
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that a shuffle of the rows starts with."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def in_long_tasks(rows: DataFrame) -> DataFrame:
-    """Read rows in no more tasks than a shuffle has partitions, for steps that emit a summary per task.
-
-    A large scan has hundreds of thousands of tasks, and merging that many sketches would take longest.
-    """
-    return rows.coalesce(shuffle_partitions(rows))

@@ -20,7 +20,10 @@ from keepline.operators.keyed import last_per_key
 DEFAULT_SIGNAL_STRENGTH = -70
 DEFAULT_DATA_SPEED = 50
 
-_PLAN_TERMS = ("plan_id", "plan_name", "plan_type", "monthly_fee", "data_limit_gb", "is_international")
+# Subscriptions by age. An unknown start counts as the latest, and the greatest id breaks ties.
+NEWEST_LAST = ("start_date IS NULL", "start_date", "subscription_id")
+
+PLAN_TERMS = ("plan_id", "plan_name", "plan_type", "monthly_fee", "data_limit_gb", "is_international")
 _PERSON = ("customer_id", "full_name", "email", "gender", "age")
 _HISTORY = ("state", "city", "signup_date", "churn_date", "is_churned", "churn_reason")
 
@@ -34,17 +37,16 @@ class PlanScope(Enum):
     ACTIVE = "active"
     LATEST = "latest"
 
+    @property
+    def condition(self) -> str:
+        """What a staged subscription must meet."""
+        return "is_active" if self is PlanScope.ACTIVE else "true"
 
-def newest_subscriptions(subscriptions: DataFrame, *columns: str) -> DataFrame:
-    """Per customer, the id, start date and `columns` of the subscription that started last.
 
-    An unknown start counts as the latest, and the greatest id breaks ties.
-    """
-    return last_per_key(
-        subscriptions.selectExpr("customer_id", "subscription_id", "start_date", *columns),
-        ["customer_id"],
-        ["start_date IS NULL", "start_date", "subscription_id"],
-    )
+def newest_subscriptions(subscriptions: DataFrame, *columns: str) -> DataFrame:
+    """Per customer, the id, start date and `columns` of the subscription that started last."""
+    held = subscriptions.selectExpr("customer_id", "subscription_id", "start_date", *columns)
+    return last_per_key(held, ["customer_id"], NEWEST_LAST)
 
 
 def with_latest_plan_type(customers: DataFrame, subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
@@ -61,14 +63,20 @@ def enrich(
     scope: PlanScope = PlanScope.ACTIVE,
 ) -> DataFrame:
     """Give each customer their tenure and the terms of their newest subscription in scope."""
-    in_scope = subscriptions.where("is_active") if scope is PlanScope.ACTIVE else subscriptions
+    in_scope = subscriptions.where(scope.condition)
     newest = newest_subscriptions(in_scope, "plan_id AS subscribed_plan", "contract_length", "auto_renew")
-    terms = plans.selectExpr("plan_id AS subscribed_plan", *_PLAN_TERMS)
-    return customers.join(newest.join(terms, "subscribed_plan", "left"), "customer_id", "left").selectExpr(
+    terms = plans.selectExpr("plan_id AS subscribed_plan", *PLAN_TERMS)
+    joined = customers.join(newest.join(terms, "subscribed_plan", "left"), "customer_id", "left")
+    return joined.selectExpr(*enriched_columns(as_of))
+
+
+def enriched_columns(as_of: date) -> list[str]:
+    """The expressions of `enrich`, over a customer joined to their newest subscription and its plan."""
+    return [
         *_PERSON,
         *_HISTORY,
         f"{rules.tenure_days(literal(as_of))} AS tenure_days",
-        *_PLAN_TERMS,
+        *PLAN_TERMS,
         "contract_length",
         "auto_renew",
         "start_date AS sub_start_date",
@@ -76,13 +84,22 @@ def enrich(
         "cdc_op",
         "cdc_event_at",
         "_loaded_at",
-    )
+    ]
+
+
+def _per_customer(rows: DataFrame, signals: list[str]) -> DataFrame:
+    return rows.where("customer_id IS NOT NULL").groupBy("customer_id").agg(*exprs(*signals))
 
 
 def support_summary(tickets: DataFrame, as_of: date) -> DataFrame:
     """Summarize each customer's tickets into nine signals."""
+    return _per_customer(tickets, support_signals(as_of))
+
+
+def support_signals(as_of: date) -> list[str]:
+    """The aggregates of `support_summary`."""
     points = case(((f"priority = {literal(name)}", str(n)) for name, n in rules.PRIORITY_POINTS.items()), "0")
-    signals = exprs(
+    return [
         "count(*) AS total_tickets",
         f"count_if({rules.IS_OPEN}) AS open_tickets",
         "count_if(priority = 'Critical') AS critical_tickets",
@@ -92,22 +109,25 @@ def support_summary(tickets: DataFrame, as_of: date) -> DataFrame:
         f"count_if({rules.is_recent_ticket(literal(as_of))}) AS tickets_last_90d",
         f"sum({points}) AS priority_score",
         "max(ticket_date) AS last_ticket_date",
-    )
-    return tickets.where("customer_id IS NOT NULL").groupBy("customer_id").agg(*signals)
+    ]
 
 
 def network_summary(readings: DataFrame, limits: rules.NetworkLimits = rules.NETWORK_LIMITS) -> DataFrame:
     """Summarize each customer's network readings into six signals."""
+    return _per_customer(readings, network_signals(limits))
+
+
+def network_signals(limits: rules.NetworkLimits = rules.NETWORK_LIMITS) -> list[str]:
+    """The aggregates of `network_summary`."""
     poor = f"count_if({limits.is_poor})"
-    signals = exprs(
+    return [
         f"{rounded_mean('signal_strength')} AS avg_signal_strength",
         f"{rounded_mean('data_speed_mbps')} AS avg_data_speed_mbps",
         "sum(outage_minutes) AS total_outage_minutes",
         "sum(dropped_calls) AS total_dropped_calls",
         f"{poor} AS poor_quality_readings",
         f"{rounded_ratio(f'100 * {poor}', 'count(*)')} AS poor_quality_pct",
-    )
-    return readings.where("customer_id IS NOT NULL").groupBy("customer_id").agg(*signals)
+    ]
 
 
 def with_signals(enriched: DataFrame, support: DataFrame, network: DataFrame) -> DataFrame:
@@ -130,7 +150,7 @@ def dimension(signals: DataFrame) -> DataFrame:
         *_HISTORY,
         "tenure_days",
         f"{rounded_ratio('tenure_days', '30', 1)} AS tenure_months",
-        *_PLAN_TERMS,
+        *PLAN_TERMS,
         "contract_length",
         "auto_renew",
         *or_zero("total_tickets", "open_tickets", "critical_tickets", "high_tickets"),

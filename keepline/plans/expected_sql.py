@@ -187,7 +187,7 @@ SELECT billing_month, plan_type, state, count(DISTINCT customer_id) AS active_cu
     {rounded_ratio("100 * overdue_count", "active_customers")} AS overdue_rate_pct
 FROM invoiced GROUP BY billing_month, plan_type, state"""
 
-_MODEL_SOURCES = {
+MODEL_SOURCES = {
     ("staging", "view"): {
         "stg_customers": "people",
         "stg_subscription_plans": "plans",
@@ -212,6 +212,6 @@ _MODEL_SOURCES = {
 
 REFRESH_MARTS = MODELS + " UNION ALL ".join(
     f" SELECT '{model}' AS model, '{layer}' AS layer, '{form}' AS materialized, count(*) AS row_count FROM {rows}"
-    for (layer, form), models in _MODEL_SOURCES.items()
+    for (layer, form), models in MODEL_SOURCES.items()
     for model, rows in models.items()
 )

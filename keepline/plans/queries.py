@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,5 +81,5 @@ def mart_churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_marts(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Rebuild all fourteen models, in a catalog database of their own, and report their row counts."""
-    return refresh.refresh(Models.at(spark, data_dir, as_of), Store.scratch(spark), f"marts_{uuid4().hex}")
+    """Rebuild all fourteen models, replace them in the catalog, and report their row counts."""
+    return refresh.refresh(Models.at(spark, data_dir, as_of), Store.scratch(spark))

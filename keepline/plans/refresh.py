@@ -1,17 +1,20 @@
-"""Rebuilding the marts, and offering all models to SQL users."""
+"""Rebuilding the marts, and offering all models to SQL users under names that stay the same."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from keepline.functions.sql import literal, quote
 from keepline.operators.keyed import stack
-from keepline.plans import revenue
+from keepline.plans import revenue, views
 from keepline.plans.models import Models
-from keepline.schemas import LANDING_TABLES
+from keepline.schemas import LANDING_TABLES, TABLES_BY_NAME
 from keepline.session import side_by_side
+from keepline.sources.scratch import materialize
 from keepline.sources.store import Replace, Store
 
 DIMENSION = "dim_customers"
@@ -20,67 +23,97 @@ CHURN_FACT = "fct_churn_events"
 KPI_SUMMARY = "mart_churn_summary"
 MARTS = (DIMENSION, REVENUE_FACT, CHURN_FACT, KPI_SUMMARY)
 
-DEFAULT_DATABASE = "marts"
+LAYERS = {
+    "staging": tuple(f"stg_{table.name}" for table in LANDING_TABLES),
+    "intermediate": ("int_customers_enriched", "int_customer_support_summary", "int_customer_network_summary"),
+    "marts": MARTS,
+}
 
 
 def build_marts(models: Models, target: Store) -> None:
-    """Rebuild the four marts and publish them together. After a failure the previous four stay in force."""
-    target.stage(
-        {
-            DIMENSION: Replace(models.dimension),
-            REVENUE_FACT: Replace(models.revenue_fact),
-            KPI_SUMMARY: Replace(revenue.kpi_summary(models.billed_months)),
-        }
-    )
-    target.publish({CHURN_FACT: Replace(revenue.churn_fact(target.read(DIMENSION), models.lifetime_totals))})
-
-
-def register_views(models: Models) -> dict[str, str]:
-    """Offer the staging and intermediate models as views of the session, and return the layer of each."""
-    layers = {
-        "staging": {f"stg_{table.name}": models.staged(table) for table in LANDING_TABLES},
-        "intermediate": {
-            "int_customers_enriched": models.enriched,
-            "int_customer_support_summary": models.support_summary,
-            "int_customer_network_summary": models.network_summary,
-        },
-    }
-    for views in layers.values():
-        for name, rows in views.items():
-            rows.createOrReplaceTempView(name)
-    return {name: layer for layer, views in layers.items() for name in views}
-
-
-def register_marts(target: Store, database: str = DEFAULT_DATABASE) -> None:
-    """Point catalog tables at the published marts, and collect their statistics for the optimizer."""
-    spark = target.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)} LOCATION {literal(f'{target.root}/_catalog')}")
-
-    def register(name: str) -> None:
-        table, location = f"{quote(database)}.{name}", target.location(name)
+    """Rebuild the four marts and publish them together. After a failure the previous four stay in force.
+
+    The invoices are read for the revenue fact only; the two marts that total them read that fact.
+    """
+    target.stage({DIMENSION: Replace(models.dimension), REVENUE_FACT: Replace(models.revenue_fact)})
+    months = revenue.months_of_fact(target.read(REVENUE_FACT))
+    churns = revenue.churn_fact(target.read(DIMENSION), revenue.totals_per_customer(months))
+    target.publish({CHURN_FACT: Replace(churns), KPI_SUMMARY: Replace(revenue.kpi_summary(months))})
+
+
+def register_views(models: Models) -> None:
+    """Offer the staging and intermediate models as temporary views of the session."""
+    staged = map(models.staged, LANDING_TABLES)
+    frames = (*staged, models.enriched, models.support_summary, models.network_summary)
+    for name, rows in zip(LAYERS["staging"] + LAYERS["intermediate"], frames, strict=True):
+        rows.createOrReplaceTempView(name)
+
+
+def publish_models(models: Models, marts: Store, prefix: str = "") -> None:
+    """Put all models in the catalog, in one namespace per layer, and collect the statistics of the marts.
+
+    The views read the namespace `landing`, which is pointed at the version that the marts were built from.
+    Sessions that have already read one of these tables see the new version after `REFRESH TABLE`.
+    """
+    spark = marts.spark
+    landing, staging, intermediate, published = (quote(prefix + layer) for layer in ("landing", *LAYERS))
+    for namespace in (landing, staging, intermediate, published):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {literal(f'{marts.root}/_catalog')}")
+    _point_at(marts, MARTS, published, analyze=True)
+    _point_at(models.store, TABLES_BY_NAME, landing, analyze=False)
+    _define(spark, views.staging_views(landing), staging)
+    _define(spark, views.intermediate_views(staging, models.as_of, models.scope), intermediate)
+
+
+def _point_at(store: Store, names: Iterable[str], namespace: str, analyze: bool) -> None:
+    """Make external catalog tables of a store's tables. Only a changed schema needs more than one step."""
+    spark = store.spark
+
+    def point(name: str) -> None:
+        table, location, rows = f"{namespace}.{name}", store.location(name), store.read(name)
         if spark.catalog.tableExists(table):
+            if spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} already exists and isn't an external table; choose another prefix")
             spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(location)}")
-            spark.catalog.refreshTable(table)
-        else:
-            spark.catalog.createTable(table, location, "parquet", target.read(name).schema)
-        spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS")
+            if spark.table(table).dtypes != rows.dtypes:
+                spark.sql(f"DROP TABLE {table}")
+        layout = rows.schema.toDDL()
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({layout}) USING parquet LOCATION {literal(location)}")
+        if analyze:
+            spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS")
 
-    side_by_side(spark, {name: partial(register, name) for name in MARTS})
+    side_by_side(spark, {name: partial(point, name) for name in names})
 
 
-def refresh(models: Models, target: Store, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Publish the whole model graph, and report each model's layer, form and row count as published."""
-    build_marts(models, target)
-    register_marts(target, database)
-    views = register_views(models)
-    published = [(name, name, layer, "view") for name, layer in views.items()]
-    published += [(f"{quote(database)}.{name}", name, "marts", "table") for name in MARTS]
-    return stack(
-        target.spark.table(relation).selectExpr(
+def _define(spark: SparkSession, queries: Mapping[str, str], namespace: str) -> None:
+    """Create or alter views. Unlike replacing a view, altering it leaves no moment without one."""
+    for name, query in queries.items():
+        verb = "ALTER" if spark.catalog.tableExists(f"{namespace}.{name}") else "CREATE"
+        spark.sql(f"{verb} VIEW {namespace}.{name} AS {query}")
+
+
+def catalog_report(spark: SparkSession, prefix: str = "") -> DataFrame:
+    """Each model as a session finds it by name: its form, rows, distinct customers and stored row count."""
+
+    def described(layer: str, name: str) -> DataFrame:
+        relation = f"{quote(prefix + layer)}.{name}"
+        (details,) = spark.sql(f"DESCRIBE EXTENDED {relation} AS JSON").first()
+        rows, details = spark.table(relation), json.loads(details)
+        customers = "count(DISTINCT customer_id)" if "customer_id" in rows.columns else "NULL"
+        return rows.selectExpr(
             f"{literal(name)} AS model",
             f"{literal(layer)} AS layer",
-            f"{literal(form)} AS materialized",
+            f"{literal('view' if details['type'] == 'VIEW' else 'table')} AS materialized",
             "count(*) AS row_count",
+            f"bigint({customers}) AS distinct_customers",
+            f"bigint({literal(details.get('statistics', {}).get('num_rows'))}) AS statistics_rows",
         )
-        for relation, name, layer, form in published
-    )
+
+    return stack(described(layer, name) for layer, names in LAYERS.items() for name in names)
+
+
+def refresh(models: Models, target: Store, prefix: str = "") -> DataFrame:
+    """Publish the whole model graph, and report each model's layer, form and row count as published."""
+    build_marts(models, target)
+    publish_models(models, target, prefix)
+    return materialize(catalog_report(target.spark, prefix).select("model", "layer", "materialized", "row_count"))

@@ -24,16 +24,22 @@ def monthly_usage(usage: DataFrame, *measures: str) -> DataFrame:
     return newest.drop("usage_id")
 
 
-def monthly_totals(invoices: DataFrame) -> DataFrame:
+def monthly_totals(invoices: DataFrame, *shared: str, is_overdue: str = rules.IS_OVERDUE) -> DataFrame:
     """Total the invoices per customer and billing month. `priced` counts those that have an amount."""
     totals = exprs(
         "count(*) AS invoices",
         "count(total_amount) AS priced",
-        f"count_if({rules.IS_OVERDUE}) AS overdue",
+        f"count_if({is_overdue}) AS overdue",
         "sum(total_amount) AS revenue",
         "sum(overage_charge) AS overage",
     )
-    return invoices.groupBy(*CUSTOMER_MONTH).agg(*totals)
+    return invoices.groupBy(*CUSTOMER_MONTH, *shared).agg(*totals)
+
+
+def months_of_fact(fact: DataFrame) -> DataFrame:
+    """`monthly_totals` of the revenue fact, with what all invoices of a customer's month have in common."""
+    shared = ("plan_type", "state", "is_churn_month", "data_used_gb", "call_minutes_used")
+    return monthly_totals(fact, *shared, is_overdue="is_overdue")
 
 
 def annual_loss(revenue: str, priced_invoices: str) -> str:
@@ -68,11 +74,16 @@ def revenue_fact(invoices: DataFrame, usage: DataFrame, accounts: DataFrame) ->
 
 def lifetime_totals(invoices: DataFrame, usage: DataFrame) -> DataFrame:
     """Per invoiced customer id: revenue, overdue invoices, annual loss, and mean usage per invoice."""
+    used = monthly_usage(usage, "data_used_gb", "call_minutes_used")
+    return totals_per_customer(monthly_totals(invoices).join(used, CUSTOMER_MONTH, "left"))
+
+
+def totals_per_customer(months: DataFrame) -> DataFrame:
+    """`lifetime_totals` from `monthly_totals` that already have their month's usage."""
 
     def mean_per_invoice(measure: str) -> str:
         return ratio(f"sum({amount(measure)} * invoices)", f"sum(IF({measure} IS NULL, 0, invoices))")
 
-    used = monthly_usage(usage, "data_used_gb", "call_minutes_used")
     totals = exprs(
         f"{amount('sum(revenue)')} AS total_revenue",
         f"{ratio('sum(revenue)', 'sum(priced)')} AS avg_monthly_revenue",
@@ -82,7 +93,7 @@ def lifetime_totals(invoices: DataFrame, usage: DataFrame) -> DataFrame:
         f"{mean_per_invoice('call_minutes_used')} AS avg_monthly_minutes",
         f"{annual_loss('sum(revenue)', 'sum(priced)')} AS annual_loss",
     )
-    return monthly_totals(invoices).join(used, CUSTOMER_MONTH, "left").groupBy("customer_id").agg(*totals)
+    return months.groupBy("customer_id").agg(*totals)
 
 
 def churn_fact(dimension: DataFrame, lifetime: DataFrame) -> DataFrame:

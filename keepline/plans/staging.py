@@ -20,13 +20,15 @@ ACTIVITY_DATES = {
     READINGS: "event_date",
 }
 
+IS_LIVE = "_cdc_op IS DISTINCT FROM 'd'"
+
 _STAGED_NAMES = {"international": "is_international"}
 _TRAILING_COLUMNS = ("created_at", "cdc_op", "cdc_event_at", "_loaded_at")
 
 
 def live(landed: DataFrame) -> DataFrame:
     """Leave out deleted rows. A row without a recorded operation is live."""
-    return landed.where("_cdc_op IS DISTINCT FROM 'd'")
+    return landed.where(IS_LIVE)
 
 
 def stage(landed: DataFrame, table: Table, decode_flags: bool = True) -> DataFrame:
@@ -35,13 +37,17 @@ def stage(landed: DataFrame, table: Table, decode_flags: bool = True) -> DataFra
     A flag is true only if it is 1. Jobs that must tell 0 from other values pass `decode_flags=False`.
     Customers also get a full name and a cleaned email.
     """
+    return live(landed).selectExpr(*staged_columns(table, decode_flags))
+
+
+def staged_columns(table: Table, decode_flags: bool = True) -> list[str]:
+    """The expressions of a table's staging model."""
     columns = []
     for field in table.fields:
         columns.append(_staged_column(field, decode_flags))
         if field.name == "last_name":
             columns.append("concat(first_name, ' ', last_name) AS full_name")
-    audit = ("_cdc_op AS cdc_op", "timestamp_millis(_cdc_ts) AS cdc_event_at", "_loaded_at")
-    return live(landed).selectExpr(*columns, *audit)
+    return [*columns, "_cdc_op AS cdc_op", "timestamp_millis(_cdc_ts) AS cdc_event_at", "_loaded_at"]
 
 
 def _staged_column(field: Field, decode_flags: bool) -> str:

@@ -13,14 +13,11 @@ from keepline.functions.numbers import ratio, rounded_mean
 from keepline.functions.sql import exprs, literal
 from keepline.operators.joins import lookup
 from keepline.operators.keyed import stack
-from keepline.operators.sizing import in_long_tasks
+from keepline.operators.ordered import scan_groups
 from keepline.sources.scratch import materialize
 
 LOOKBACK_DAYS = 30
 
-# An estimated percentile lies within 1 / accuracy of the true rank.
-PERCENTILE_ACCURACY = 1000
-
 
 def ticket_counts(customers: DataFrame, tickets: DataFrame) -> DataFrame:
     """The number of tickets of every customer, zero included."""
@@ -135,24 +132,17 @@ def network_by_churn_reason(customers: DataFrame, readings: DataFrame) -> DataFr
 
 
 def network_percentiles(customers: DataFrame, readings: DataFrame) -> DataFrame:
-    """Estimate the 5th, 50th and 95th percentile of signal, speed and outage per state.
+    """Find the 5th, 50th and 95th percentile of signal, speed and outage per state.
 
-    Every task reduces its readings to a small summary per state, so large states cost no more to merge.
+    Every task counts its readings per state and value, so large states cost no more to merge. The running
+    total of these counts then shows at which value each percentile lies, without any error.
     """
-    measures = ("signal_strength", "data_speed_mbps", "outage_minutes")
+    measures = ["signal_strength", "data_speed_mbps", "outage_minutes"]
     values = readings.selectExpr("nq_id", "customer_id", *(f"CAST({name} AS double) AS {name}" for name in measures))
-    summaries = (
-        f"struct(count({name}) AS readings,"
-        f" percentile_approx({name}, array(0.05, 0.5, 0.95), {PERCENTILE_ACCURACY}) AS points) AS {name}"
-        for name in measures
-    )
     placed = lookup(values, customers.selectExpr("customer_id", "state"), ["customer_id"], "nq_id", "inner")
-    return (
-        in_long_tasks(placed)
-        .groupBy("state")
-        .agg(*exprs(*summaries))
-        .unpivot("state", list(measures), "measure", "summary")
-        .selectExpr("state", "measure", "summary.*")
-        .where("readings > 0")
-        .selectExpr("* EXCEPT (points)", "points[0] AS p05", "points[1] AS p50", "points[2] AS p95")
-    )
+    counts = placed.unpivot("state", measures, "measure", "value").where("value IS NOT NULL")
+    counts = materialize(counts.groupBy(F.struct("state", "measure").alias("series"), "value").count())
+    totals = counts.groupBy("series").agg(F.expr("sum(count) AS readings"))
+    ranked = lookup(scan_groups(counts, ["series"], ["value"], totals={"rank": "count"}), totals, ["series"], "value")
+    points = (f"min(IF(100 * rank >= {percent} * readings, value, NULL)) AS p{percent:02d}" for percent in (5, 50, 95))
+    return ranked.groupBy("series.state", "series.measure", "readings").agg(*exprs(*points))

@@ -25,11 +25,6 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording Python call sites costs a dozen JVM calls for every column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams remember every event id, which has to live on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

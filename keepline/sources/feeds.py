@@ -36,7 +36,7 @@ def replay_feed(archive: Store, feed: str, batches: int = REPLAY_BATCHES) -> Dat
     """
     rows, location = archive.read(feed), archive.location(feed)
     files = len(rows.inputFiles())
-    if files < batches or location is None:
+    if files < batches:
         tasks = min(1 + estimated_bytes(rows) // (batches * LEAST_TASK_BYTES), shuffle_partitions(rows))
         files, location = batches * tasks, scratch_folder(archive.spark, "feed")
         write_parquet(rows.repartition(files), location)

@@ -28,10 +28,6 @@ class Folder:
         """Tell whether an entry exists."""
         return self._files.exists(self._entry(name))
 
-    def size(self, name: str) -> int:
-        """The bytes of all files in or under an entry."""
-        return self._files.getContentSummary(self._entry(name)).getLength()
-
     def find(self, pattern: str) -> list[str]:
         """The full locations of the entries that match a glob pattern, sorted."""
         return [match.getPath().toString() for match in self._files.globStatus(self._entry(pattern)) or ()]

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from keepline.session import is_local
 
@@ -17,6 +18,13 @@ DEFAULT_BATCH_SIZE = 100
 # Text that is indexed or compared needs a bounded type. Types that aren't listed have Spark's name.
 _SHORT_TEXT = "VARCHAR(1000)"
 _STANDARD_TYPES = {"double": "DOUBLE PRECISION"}
+_JDBC_SMALLINT = 5
+
+# Derby's MERGE selects the columns of both tables, within its limit of 1,012. It also ignores trailing spaces
+# when it compares text, so there a text key's length is part of the primary key.
+_DERBY_COLUMNS = 500
+_KEY_LENGTH = "_key_length"
+_ARRIVAL = "_arrival"
 
 
 def _quoted(name: str) -> str:
@@ -48,14 +56,37 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(spark, f"jdbc:derby:memory:keepline-{uuid4().hex};create=true")
 
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("jdbc").options(url=self.url, fetchsize=1000, **self.properties)
+
+    def column_types(self, table: str) -> dict[str, str]:
+        """The Spark type of each column of a table; none if there is no such table."""
+        with self._connect() as connection:
+            declared = _declared_types(connection, table)
+        if not declared:
+            return {}
+        # Spark reads SMALLINT as int, but a value has to fit the column itself.
+        read = self._reader().load(dbtable=_quoted(table)).dtypes
+        return {name: "smallint" if declared[name] == _JDBC_SMALLINT else data_type for name, data_type in read}
+
+    def column_room(self, columns: Collection[str]) -> int | None:
+        """How many more columns a table with these can take; None if the database sets no limit."""
+        with self._connect() as connection:
+            limit = connection.getMetaData().getMaxColumnsInTable() or self._is_derby and _DERBY_COLUMNS
+        return max(limit - len({*columns, _KEY_LENGTH, _ARRIVAL}), 0) if limit else None
+
     def read(self, table: str, key: str) -> DataFrame:
         """Read a table, in parallel ranges of its primary key if that is a number."""
-        reader = self.spark.read.format("jdbc").options(url=self.url, fetchsize=1000, **self.properties)
+        reader = self._reader()
         limits = f'SELECT min({_quoted(key)}) AS "least", max({_quoted(key)}) AS "greatest" FROM {_quoted(table)}'
         least, greatest = reader.load(dbtable=f"({limits}) AS limits").first()
         if isinstance(least, int):
             reader.options(partitionColumn=key, lowerBound=least, upperBound=greatest, numPartitions=self.connections)
-        return reader.load(dbtable=_quoted(table))
+        return reader.load(dbtable=_quoted(table)).drop(_KEY_LENGTH)
 
     def upsert(
         self,
@@ -68,26 +99,29 @@ class Database:
     ) -> None:
         """Insert or update rows, one per primary key, creating the table and its missing columns first.
 
-        A stored row is updated only by a row with greater `version` columns, where null is the least, and
-        it keeps its `insert_only` columns. Executors fill a work table in batches, and one transaction then
-        merges that, so a failed or repeated task never shows in the table.
+        A stored row is replaced only by a row with greater `version` columns, where null is the least. It keeps
+        its `insert_only` columns, and those that the rows lack become null. Executors fill a work table in
+        batches, and one transaction then merges that, so a failed or repeated task never shows in the table.
         """
+        keys = [key]
+        if self._is_derby and dict(rows.dtypes)[key] == "string":
+            rows, keys = rows.withColumn(_KEY_LENGTH, F.length(key)), [key, _KEY_LENGTH]
         types = {name: self._column_type(data_type, name == key) for name, data_type in rows.dtypes}
-        updated = [name for name in types if name != key and name not in insert_only]
         with self._connect() as connection:
-            _ensure_table(connection, table, key, types)
+            present = _ensure_table(connection, table, keys, types)
+            replaced = [name for name in present if name not in (*keys, *insert_only)]
             with _work_table(connection, types) as work:
                 writer = rows.write.options(batchsize=batch_size, numPartitions=self.connections)
                 writer.jdbc(self.url, _quoted(work), "append", self.properties)
-                merge = _merge(work, table, key, list(types), updated, _is_newer(version, dict(rows.dtypes)))
-                _transact(connection, *_drop_repeats(work, key), merge)
+                merge = _merge(work, table, keys, list(types), replaced, _is_newer(version, dict(rows.dtypes)))
+                _transact(connection, *_drop_repeats(work, keys), merge)
 
     def _column_type(self, data_type: str, is_key: bool) -> str:
         if data_type != "string":
             return _STANDARD_TYPES.get(data_type, data_type.upper())
         if is_key:
             return _SHORT_TEXT
-        return "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
+        return "CLOB" if self._is_derby else "TEXT"
 
     @contextmanager
     def _connect(self) -> Iterator[JavaObject]:
@@ -118,24 +152,39 @@ def _layout(types: Mapping[str, str]) -> str:
     return ", ".join(f"{_quoted(name)} {data_type}" for name, data_type in types.items())
 
 
-def _ensure_table(connection: JavaObject, table: str, key: str, types: Mapping[str, str]) -> None:
+def _listed(names: Sequence[str]) -> str:
+    return ", ".join(map(_quoted, names))
+
+
+def _same_key(left: str, right: str, keys: Sequence[str]) -> str:
+    return " AND ".join(f"{left}.{name} = {right}.{name}" for name in map(_quoted, keys))
+
+
+def _declared_types(connection: JavaObject, table: str) -> dict[str, int]:
+    """The JDBC type code of each column of a table."""
     listing = connection.getMetaData().getColumns(None, connection.getSchema(), table, None)
-    present = set()
+    declared = {}
     while listing.next():
-        present.add(listing.getString("COLUMN_NAME"))
+        declared[listing.getString("COLUMN_NAME")] = listing.getInt("DATA_TYPE")
     listing.close()
-    if present:
+    return declared
+
+
+def _ensure_table(connection: JavaObject, table: str, keys: Sequence[str], types: Mapping[str, str]) -> list[str]:
+    """Create a table or the columns that it lacks, and return the names of all its columns."""
+    if present := _declared_types(connection, table):
         missing = (_layout({name: data_type}) for name, data_type in types.items() if name not in present)
         _transact(connection, *(f"ALTER TABLE {_quoted(table)} ADD COLUMN {column}" for column in missing))
     else:
-        _transact(connection, f"CREATE TABLE {_quoted(table)} ({_layout(types)}, PRIMARY KEY ({_quoted(key)}))")
+        _transact(connection, f"CREATE TABLE {_quoted(table)} ({_layout(types)}, PRIMARY KEY ({_listed(keys)}))")
+    return list({**present, **types})
 
 
 @contextmanager
 def _work_table(connection: JavaObject, types: Mapping[str, str]) -> Iterator[str]:
     """Create a uniquely named table for the length of the block."""
     name = f"incoming_{uuid4().hex}"
-    layout = _layout({**types, "_arrival": "BIGINT GENERATED BY DEFAULT AS IDENTITY"})
+    layout = _layout({**types, _ARRIVAL: "BIGINT GENERATED BY DEFAULT AS IDENTITY"})
     _transact(connection, f"CREATE TABLE {_quoted(name)} ({layout})")
     try:
         yield name
@@ -143,12 +192,12 @@ def _work_table(connection: JavaObject, types: Mapping[str, str]) -> Iterator[st
         _transact(connection, f"DROP TABLE {_quoted(name)}")
 
 
-def _drop_repeats(work: str, key: str) -> list[str]:
+def _drop_repeats(work: str, keys: Sequence[str]) -> list[str]:
     """Statements that undo the second copy of a task that was lost after its commit and ran again."""
-    table, column = _quoted(work), _quoted(key)
-    earlier = f'twin.{column} = {table}.{column} AND twin."_arrival" < {table}."_arrival"'
+    table, arrival = _quoted(work), _quoted(_ARRIVAL)
+    earlier = f"{_same_key('twin', table, keys)} AND twin.{arrival} < {table}.{arrival}"
     return [
-        f'CREATE INDEX {_quoted(work + "_keys")} ON {table} ({column}, "_arrival")',
+        f"CREATE INDEX {_quoted(work + '_keys')} ON {table} ({_listed([*keys, _ARRIVAL])})",
         f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {table} twin WHERE {earlier})",
     ]
 
@@ -167,12 +216,11 @@ def _is_newer(version: Sequence[str], spark_types: Mapping[str, str]) -> str:
     return condition
 
 
-def _merge(work: str, table: str, key: str, columns: list[str], updated: list[str], is_newer: str) -> str:
-    assignments = ", ".join(f"{name} = incoming.{name}" for name in map(_quoted, updated))
-    values = ", ".join(f"incoming.{name}" for name in map(_quoted, columns))
+def _merge(work: str, table: str, keys: list[str], columns: list[str], replaced: list[str], is_newer: str) -> str:
+    sent = {name: f"incoming.{_quoted(name)}" for name in columns}
+    assignments = ", ".join(f"{_quoted(name)} = {sent.get(name, 'NULL')}" for name in replaced)
     return (
-        f"MERGE INTO {_quoted(table)} stored USING {_quoted(work)} incoming"
-        f" ON stored.{_quoted(key)} = incoming.{_quoted(key)}"
+        f"MERGE INTO {_quoted(table)} stored USING {_quoted(work)} incoming ON {_same_key('stored', 'incoming', keys)}"
         f" WHEN MATCHED AND {is_newer} THEN UPDATE SET {assignments}"
-        f" WHEN NOT MATCHED THEN INSERT ({', '.join(map(_quoted, columns))}) VALUES ({values})"
+        f" WHEN NOT MATCHED THEN INSERT ({_listed(columns)}) VALUES ({', '.join(sent.values())})"
     )

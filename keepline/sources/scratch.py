@@ -6,11 +6,11 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from keepline.functions.sql import quote
 from keepline.session import is_local
 from keepline.sources.files import Folder, TemporaryFolder
 
@@ -23,7 +23,8 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="keepline-"))
+    own = Folder(spark, Path(tempfile.gettempdir()).as_uri()).temporary_child("keepline")
+    spark.sparkContext.setCheckpointDir(own.location)
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -54,12 +55,9 @@ def write_parquet(rows: DataFrame, location: str, partition_by: str | None = Non
     writer.parquet(location, partitionBy=partition_by)
 
 
-def read_parquet(
-    spark: SparkSession, location: str, schema: StructType, partition_by: str | None = None
-) -> DataFrame:
-    """Read what `write_parquet` wrote, with the columns in their original order."""
-    rows = spark.read.schema(schema).parquet(location)
-    return rows.selectExpr(*map(quote, schema.names)) if partition_by else rows
+def read_parquet(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """Read a folder with a known schema, so that it may be empty."""
+    return spark.read.schema(schema).parquet(location)
 
 
 def materialize(rows: DataFrame, cluster_by: str | None = None, session: SparkSession | None = None) -> DataFrame:
@@ -68,6 +66,6 @@ def materialize(rows: DataFrame, cluster_by: str | None = None, session: SparkSe
     This cuts the lineage like a checkpoint. Being parquet, the table also tells the optimizer its true size
     and lets readers skip columns, as well as the pages of other values when they filter on `cluster_by`.
     """
-    location = scratch_folder(rows.sparkSession, "rows")
+    location = scratch_folder(session or rows.sparkSession, "rows")
     write_parquet(rows.sortWithinPartitions(cluster_by) if cluster_by else rows, location)
     return read_parquet(session or rows.sparkSession, location, rows.schema)

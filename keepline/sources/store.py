@@ -1,39 +1,42 @@
 """A folder of parquet tables that are published together or not at all.
 
-Jobs write new subfolders and then create one small version file that lists, per table, the subfolders in
-force. Readers follow the newest version file, so they never see half a run, and a failed run changes
+Jobs write new subfolders and then create one small version file that names the folder of every partition of
+every table. Readers follow the newest version file, so they never see half a run, and a failed run changes
 nothing. Nothing is overwritten or removed. A store has one writer at a time.
 
-    <root>/customers.parquet              a plain table; in force until a version lists that name
-    <root>/customers/part-<id>/           rows written by a job
-    <root>/_versions/000000000007.json    the parts of every table, and notes such as stream progress
+    <root>/customers.parquet                  a plain table; in force until a version lists that name
+    <root>/customers/part-<id>/               a table written whole
+    <root>/customers/part-<id>/_part=3/       one partition of a large table
+    <root>/_versions/000000000007.json        the partitions of every table, and notes such as stream progress
+
+A change rewrites the partitions that its keys lie in, and only those. Reading is a plain parquet scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType, TimestampType
 
-from keepline.operators.joins import within_range_of
-from keepline.operators.keyed import empty, overlay, stack
+from keepline.functions.dates import MILLIS_PER_DAY
+from keepline.functions.sql import quote
+from keepline.operators.keyed import empty, stack, without_keys
+from keepline.operators.sizing import estimated_bytes
 from keepline.schemas import DECLARED_SCHEMAS
 from keepline.session import side_by_side
 from keepline.sources.files import Folder
-from keepline.sources.scratch import read_parquet, scratch_folder, write_parquet
-
-# A boolean column with which an upsert removes a key instead of replacing its row.
-REMOVED = "_removed"
+from keepline.sources.scratch import scratch_folder, write_parquet
 
-# Beyond this many parts the newer ones are merged, and once they reach this share of the oldest, all are.
-MAX_PARTS = 12
-REWRITE_SHARE = 0.2
+# A table that is changed by key has about one partition per this many bytes.
+PARTITION_BYTES = 2**28
 
-_PART_PATTERN = "*/part-" + "[0-9a-f]" * 32
+# Runs of this many consecutive ids share a partition, so a batch of new ids touches only one or two.
+KEY_RANGE = 2**20
 
 
 def _version_file(version: int) -> str:
@@ -42,46 +45,66 @@ def _version_file(version: int) -> str:
 
 @dataclass(frozen=True)
 class Replace:
-    """These rows become the whole table."""
+    """These rows become the whole table, with a subfolder per value of `folders_by`, or to be read `by` a key."""
 
     rows: DataFrame
-    partition_by: str | None = None
+    folders_by: str | None = None
+    by: str | None = None
 
 
 @dataclass(frozen=True)
 class Append:
-    """These rows are added to the table."""
+    """These rows are added to the table, which is partitioned by the column `by`."""
 
     rows: DataFrame
-    partition_by: str | None = None
+    by: str
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """These rows, one per key, are added to the table and replace its rows with the same key."""
+    """These rows replace the table's rows with the same key, or all those whose key occurs in `replacing`."""
 
     rows: DataFrame
     key: Sequence[str]
-    partition_by: str | None = None
+    replacing: DataFrame | None = None
+
+    @property
+    def by(self) -> str:
+        """The column by which the table is partitioned."""
+        return self.key[0]
 
 
 Write = Replace | Append | Upsert
 
 
+def _partition_of(rows: DataFrame, by: str, partitions: int) -> str:
+    """The partition of a row: ids go by ranges, times by UTC days, and anything else by hash."""
+    data_type = rows.schema[by].dataType
+    if isinstance(data_type, IntegralType):
+        block = f"{by} DIV {KEY_RANGE}"
+    elif isinstance(data_type, TimestampType):
+        block = f"unix_millis({by}) DIV {MILLIS_PER_DAY}"
+    else:
+        block = f"xxhash64({by})"
+    return f"coalesce(pmod({block}, {partitions}), 0)"
+
+
 class Store:
     """The tables at `root` as of the moment it was opened, plus what was staged through it since.
 
     Tables that the store doesn't have are read from the store at `seed`, and are copied on their first
-    write. After that an append or upsert writes only its own rows, however large the table is. After a
-    failed job, `reopen` gives the store without what that job had staged.
+    write. After a failed job, `reopen` gives the store without what that job had staged.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, seed: str | None = None, known_version: int | None = None):
         self.spark = spark
         self._folder = Folder(spark, root)
-        newest = self._folder.last_name("_versions/*.json")
-        published = self._folder.read_json(f"_versions/{newest}") if newest else {}
-        self.version: int = published.get("version", 0)
+        if known_version is None:
+            known_version = int((self._folder.last_name("_versions/*.json") or "0").removesuffix(".json"))
+        self.version = known_version
+        while self._folder.has(_version_file(self.version + 1)):
+            self.version += 1
+        published = self._folder.read_json(_version_file(self.version)) if self.version else {}
         self.notes: dict = published.get("notes", {})
         self._tables: dict[str, dict] = published.get("tables", {})
         seed = seed or published.get("seed")
@@ -102,43 +125,43 @@ class Store:
 
     def reopen(self) -> Store:
         """The same store at its newest published version."""
-        return Store(self.spark, self.root, self._seed.root if self._seed else None)
+        return Store(self.spark, self.root, self._seed.root if self._seed else None, self.version)
 
     def has(self, name: str) -> bool:
         """Tell whether the store or its seed has a table."""
-        return self._entry(name) is not None or (self._seed is not None and self._seed.has(name))
+        return self._holder(name) is not None
 
     def read(self, name: str) -> DataFrame:
         """Read a table with its declared or recorded schema."""
-        if entry := self._entry(name):
-            return self._combine([self._read_part(part) for part in entry["parts"]], entry["key"])
-        if self._seed:
-            return self._seed.read(name)
-        raise FileNotFoundError(f"no table {name} at {self.root}")
+        if not (holder := self._holder(name)):
+            raise FileNotFoundError(f"no table {name} at {self.root}")
+        return holder._scan(holder._entry(name))
 
     def read_or_empty(self, name: str) -> DataFrame:
         """Read a declared table; one that doesn't exist yet has no rows."""
         return self.read(name) if self.has(name) else empty(self.spark, DECLARED_SCHEMAS[name])
 
+    def read_near(self, name: str, rows: DataFrame) -> DataFrame:
+        """Read at least those partitions of a table in which the keys of the rows would lie."""
+        entry = self._tables.get(name)
+        if entry is None or entry["by"] not in rows.columns:
+            return self.read_or_empty(name)
+        return self._scan(entry, self._touched(entry, rows))
+
+    def matching(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows of a table whose key occurs in `rows`."""
+        return self.read_near(name, rows.select(*key)).join(rows.select(*key).distinct(), list(key), "left_semi")
+
     def unseen(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose key isn't in a table yet. Appending only these makes a rerun harmless."""
-        if not self.has(name):
-            return rows
-        seen = within_range_of(self.read(name).select(*key), rows, key)
-        return rows.join(seen, list(key), "left_anti")
-
-    def location(self, name: str) -> str | None:
-        """The one parquet folder that holds a table, for catalogs and other tools; None if there are several."""
-        if entry := self._entry(name):
-            return self._folder.path(entry["parts"][0]["path"]) if len(entry["parts"]) == 1 else None
-        return self._seed.location(name) if self._seed else None
-
-    def unused_parts(self, kept_versions: int) -> list[str]:
-        """The part folders that none of the newest versions needs. Ask only while no job is writing."""
-        numbers = range(max(self.version - kept_versions, 0) + 1, self.version + 1)
-        # Searching the text also finds the parts of bookmarks in the notes.
-        needed = " ".join(str(self._folder.read_json(_version_file(number))) for number in numbers)
-        return [path for path in self._folder.find(_PART_PATTERN) if path.rpartition("/")[2] not in needed]
+        """The rows of which a table has no copy yet, by key. Appending only these makes a rerun harmless."""
+        return rows.join(self.read_near(name, rows).select(*key), list(key), "left_anti") if self.has(name) else rows
+
+    def location(self, name: str) -> str:
+        """The parquet folder of a table, or a glob pattern of its folders, for catalogs and other tools."""
+        if not (holder := self._holder(name)):
+            raise FileNotFoundError(f"no table {name} at {self.root}")
+        folders = list(holder._entry(name)["folders"].values())
+        return holder._folder.path(folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}")
 
     def stage(self, writes: Mapping[str, Write]) -> None:
         """Write tables side by side. Only this object sees them until `commit`."""
@@ -149,8 +172,7 @@ class Store:
         """Publish everything staged, and the notes, as the next version."""
         version = self.version + 1
         seed = self._seed.root if self._seed else None
-        content = {"version": version, "seed": seed, "tables": self._tables, "notes": self.notes}
-        self._folder.create_json(_version_file(version), content)
+        self._folder.create_json(_version_file(version), {"seed": seed, "tables": self._tables, "notes": self.notes})
         self.version = version
 
     def publish(self, writes: Mapping[str, Write]) -> None:
@@ -158,62 +180,71 @@ class Store:
         self.stage(writes)
         self.commit()
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, folders_by: str | None = None) -> DataFrame:
         """Publish one whole table and return it as published."""
-        self.publish({name: Replace(rows, partition_by)})
+        self.publish({name: Replace(rows, folders_by)})
         return self.read(name)
 
-    def copies_of(self, names: Iterable[str]) -> dict[str, Write]:
-        """The writes that copy into the store those of the tables which it still reads from its seed."""
-        return {name: Replace(self.read(name)) for name in names if not self._entry(name) and self.has(name)}
-
-    def bookmark(self, names: Iterable[str]) -> dict:
-        """Describe the present state of tables in a form that can be kept in the notes."""
-        return {name: self._tables.get(name) for name in names}
-
-    def rewind(self, bookmark: dict) -> None:
-        """Stage the bookmarked state of tables. No data is copied."""
-        self._tables = {name: entry for name, entry in (self._tables | bookmark).items() if entry}
+    def _holder(self, name: str) -> Store | None:
+        return self if self._entry(name) else self._seed and self._seed._holder(name)
 
     def _entry(self, name: str) -> dict | None:
         if name in self._tables:
             return self._tables[name]
         if name in DECLARED_SCHEMAS and self._folder.has(f"{name}.parquet"):
-            return {"key": [], "parts": [{"path": f"{name}.parquet", "ddl": DECLARED_SCHEMAS[name]}]}
+            return {"schema": DECLARED_SCHEMAS[name], "by": None, "partitions": 1, "folders": {"0": f"{name}.parquet"}}
         return None
 
-    def _read_part(self, part: dict) -> DataFrame:
-        location = self._folder.path(part["path"])
-        if "ddl" in part:
-            return self.spark.read.schema(part["ddl"]).parquet(location)
-        return read_parquet(self.spark, location, StructType.fromJson(part["schema"]), part["partition_by"])
-
-    def _write_part(self, name: str, rows: DataFrame, partition_by: str | None = None) -> dict:
-        path = f"{name}/part-{uuid4().hex}"
-        write_parquet(rows, self._folder.path(path), partition_by)
-        return {"path": path, "schema": rows.schema.jsonValue(), "partition_by": partition_by}
+    def _scan(self, entry: dict, partitions: Collection[str] | None = None) -> DataFrame:
+        schema = entry["schema"] if isinstance(entry["schema"], str) else StructType.fromJson(entry["schema"])
+        folders = [folder for number, folder in entry["folders"].items() if partitions is None or number in partitions]
+        rows = self.spark.read.schema(schema).parquet(*map(self._folder.path, folders))
+        return rows.select(*map(quote, schema.names)) if entry.get("folders_by") else rows
 
     @staticmethod
-    def _combine(layers: list[DataFrame], key: list[str]) -> DataFrame:
-        rows = overlay(layers, key) if key else stack(layers)
-        return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED) if key and REMOVED in rows.columns else rows
+    def _touched(entry: dict, rows: DataFrame) -> set[str]:
+        if entry["partitions"] == 1:
+            return {"0"}
+        numbers = rows.selectExpr(_partition_of(rows, entry["by"], entry["partitions"])).distinct()
+        return {str(number) for (number,) in numbers.collect()}
 
     def _write(self, name: str, write: Write) -> dict:
-        if isinstance(write, Replace):
-            return {"key": [], "parts": [self._write_part(name, write.rows, write.partition_by)]}
-        entry = self._entry(name) or {"key": [], "parts": []}
-        key = list(write.key) if isinstance(write, Upsert) else entry["key"]
-        rows = write.rows
-        if not entry["parts"]:
-            rows = self._combine([self.read(name), rows] if self.has(name) else [rows], key)
-        parts = [*entry["parts"], self._write_part(name, rows, write.partition_by)]
-        return {"key": key, "parts": self._merge_parts(name, parts, key) if len(parts) > MAX_PARTS else parts}
-
-    def _merge_parts(self, name: str, parts: list[dict], key: list[str]) -> list[dict]:
-        layers = [self._read_part(part) for part in parts]
-        oldest_size, *newer_sizes = (self._folder.size(part["path"]) for part in parts)
-        partition_by = parts[-1]["partition_by"]
-        if sum(newer_sizes) >= REWRITE_SHARE * oldest_size:
-            return [self._write_part(name, self._combine(layers, key), partition_by)]
-        newer = overlay(layers[1:], key) if key else stack(layers[1:])
-        return [parts[0], self._write_part(name, newer, partition_by)]
+        entry, rows = self._tables.get(name), write.rows
+        if isinstance(write, Replace) or not self.has(name):
+            folders_by = write.folders_by if isinstance(write, Replace) else None
+            return self._grown(name, self._write_partitions(name, rows, write.by, 1, folders_by), {})
+
+        keys = rows if isinstance(write, Append) or write.replacing is None else write.replacing
+        if entry and entry["by"] == write.by:
+            touched = self._touched(entry, keys)
+            stored, partitions = self._scan(entry, touched), entry["partitions"]
+            untouched = {number: folder for number, folder in entry["folders"].items() if number not in touched}
+        else:
+            stored, untouched = self.read(name), {}
+            partitions = 1 + estimated_bytes(stored) // PARTITION_BYTES
+        kept = without_keys(stored, keys, write.key) if isinstance(write, Upsert) else stored
+        return self._grown(name, self._write_partitions(name, stack([kept, rows]), write.by, partitions), untouched)
+
+    def _write_partitions(
+        self, name: str, rows: DataFrame, by: str | None, partitions: int, folders_by: str | None = None
+    ) -> dict:
+        path = f"{name}/part-{uuid4().hex}"
+        if partitions == 1:
+            write_parquet(rows, self._folder.path(path), folders_by)
+            folders = {"0": path}
+        else:
+            numbered = rows.withColumn("_part", F.expr(_partition_of(rows, by, partitions)))
+            write_parquet(numbered.hint("rebalance", "_part"), self._folder.path(path), "_part")
+            numbers = (found.rpartition("=")[2] for found in self._folder.find(f"{path}/_part=*"))
+            folders = {number: f"{path}/_part={number}" for number in numbers} or {"none": path}
+        layout = {"by": by, "partitions": partitions, "folders_by": folders_by}
+        return {"schema": rows.schema.jsonValue(), **layout, "folders": folders}
+
+    def _grown(self, name: str, written: dict, untouched: dict[str, str]) -> dict:
+        """The entry of a table after a write. A table whose partitions have doubled in size is dealt anew."""
+        entry = written | {"folders": untouched | written["folders"]}
+        if entry["by"] and estimated_bytes(self._scan(written)) > 2 * PARTITION_BYTES * len(written["folders"]):
+            partitions = estimated_bytes(self._scan(entry)) // PARTITION_BYTES
+            if partitions >= 2 * entry["partitions"]:
+                return self._write_partitions(name, self._scan(entry), entry["by"], partitions)
+        return entry

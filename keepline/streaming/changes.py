@@ -1,7 +1,8 @@
-"""Jobs on the change stream: current landing tables, marts that follow them, and live revenue totals."""
+"""Jobs on the change stream: current tables in a store or a database, models that follow, live revenue."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -14,12 +15,12 @@ from keepline.cdc.merge import merge_changes
 from keepline.functions.numbers import amount
 from keepline.functions.rules import IS_OVERDUE
 from keepline.functions.sql import exprs
-from keepline.operators.joins import touched_by
 from keepline.operators.keyed import stack
 from keepline.plans.models import Models
-from keepline.plans.refresh import build_marts
+from keepline.plans.refresh import build_marts, publish_models
 from keepline.plans.staging import live, natural
 from keepline.schemas import INVOICES, LANDING_TABLES, Table
+from keepline.sources.jdbc import DEFAULT_BATCH_SIZE, Database
 from keepline.sources.scratch import materialize, scratch_scope
 from keepline.sources.store import Replace, Store, Upsert
 from keepline.streaming.runner import StreamTarget
@@ -27,6 +28,8 @@ from keepline.streaming.runner import StreamTarget
 REFRESH_SECONDS = 300
 REVENUE_TREND = "revenue_trend"
 
+logger = logging.getLogger(__name__)
+
 
 def start_sink(
     log: DataFrame, target: StreamTarget, clock: Callable[[], datetime], tables: Sequence[Table] = LANDING_TABLES
@@ -36,35 +39,73 @@ def start_sink(
     return target.start(prepared, lambda store, batch: sink.land_batch(store, batch, clock(), tables), "destination")
 
 
+def start_database_sink(
+    log: DataFrame,
+    target: StreamTarget,
+    database: Database,
+    clock: Callable[[], datetime],
+    tables: Sequence[Table] = LANDING_TABLES,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+) -> StreamingQuery:
+    """Keep the tables of a relational database current, starting from those of the target's seed.
+
+    The target holds the dead letters and the progress. The database is written before a batch is noted as done,
+    so a crash repeats the batch, and the positions stored in the rows make that harmless.
+    """
+    sink.seed_once(target.store.reopen(), database, tables, batch_size)
+
+    def deliver(store: Store, batch: DataFrame) -> None:
+        sink.deliver_batch(store, batch, database, clock(), tables, batch_size)
+
+    return target.start(sink.prepare(log, tables), deliver, "destination")
+
+
 def follow_with_marts(
     sink_query: StreamingQuery,
     landing: Store,
     marts: Store,
     as_of: Callable[[], date],
     interval: float = REFRESH_SECONDS,
-) -> None:
-    """Rebuild the marts at an interval while a sink runs, and once more when it ends.
-
-    A rebuild reads one published version of the landing tables, so the sink doesn't have to wait for it.
-    It is skipped until the tables exist, and while neither they nor the date have moved. If it fails, the
-    previous marts stay in force and the sink is stopped.
+    prefix: str = "",
+) -> Store:
+    """Refresh all models in the catalog at an interval while a sink runs, and once more when it ends.
+
+    A refresh reads one published version of the landing tables, so the sink doesn't have to wait for it.
+    It is skipped until the tables exist, and while neither they nor the date have moved. A failed one is
+    logged, leaves the previous marts in force and is tried again after the next interval; only if the last
+    one fails is the error raised. Returns the marts as published last.
     """
+    served = None
     try:
         while True:
             has_ended = sink_query.awaitTermination(interval)
-            tables, day = landing.reopen(), as_of()
-            basis = {"version": tables.version, "as_of": day.isoformat()}
-            is_ready = all(tables.has(table.name) for table in LANDING_TABLES)
-            if is_ready and marts.notes.get("built_from") != basis:
-                marts.notes["built_from"] = basis
-                with scratch_scope():
-                    build_marts(Models(tables, day), marts)
+            try:
+                landing, marts = landing.reopen(), marts.reopen()
+                served = _refresh(Models(landing, as_of()), marts, prefix, served)
+            except Exception:
+                if has_ended:
+                    raise
+                logger.exception("the refresh failed and will be tried again in %s seconds", interval)
             if has_ended:
-                return
+                return marts
     finally:
         sink_query.stop()
 
 
+def _refresh(models: Models, marts: Store, prefix: str, served: dict | None) -> dict | None:
+    """Bring the marts and the catalog up to date, and return what the catalog is now based on."""
+    if not all(models.store.has(table.name) for table in LANDING_TABLES):
+        return None
+    basis = {"version": models.store.version, "as_of": models.as_of.isoformat()}
+    if marts.notes.get("built_from") != basis:
+        marts.notes["built_from"] = basis
+        with scratch_scope():
+            build_marts(models, marts)
+    if served != basis:
+        publish_models(models, marts, prefix)
+    return basis
+
+
 def start_revenue_trend(log: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep the table `revenue_trend` current, taking back the amounts of updated and deleted invoices."""
     return target.start(table_changes(log, INVOICES), _adjust_revenue)
@@ -72,10 +113,10 @@ def start_revenue_trend(log: DataFrame, target: StreamTarget) -> StreamingQuery:
 
 def _adjust_revenue(store: Store, changes: DataFrame) -> None:
     """Subtract the touched invoices as they were and add them as they are. Only the first batch sums all."""
-    stored = store.read_or_empty(INVOICES.name)
-    before = materialize(touched_by(stored, changes, [INVOICES.key]))
+    before = materialize(store.matching(INVOICES.name, changes, [INVOICES.key]))
     after = merge_changes(before, changes, INVOICES.key)
-    opening = store.read(REVENUE_TREND) if store.has(REVENUE_TREND) else _revenue_entries(stored, 1)
+    is_first = not store.has(REVENUE_TREND)
+    opening = _revenue_entries(store.read_or_empty(INVOICES.name), 1) if is_first else store.read(REVENUE_TREND)
     sums = exprs(
         f"IF(sum(priced) > 0, {amount('sum(revenue)')}, NULL) AS revenue",
         *(f"sum({name}) AS {name}" for name in ("invoices", "overdue_invoices", "priced")),

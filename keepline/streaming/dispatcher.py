@@ -1,100 +1,70 @@
 """The event dispatcher on a stream.
 
-Events must act in the order of their ids, however late they arrive: a churn that is delivered late takes
-back the usage that followed it. So every event is kept in a journal, and a batch with a late event returns
-to a restore point and applies the journal from there. Restore points trail the stream by a few batches, which
-bounds that work. An event older than the newest point falls back to an earlier one.
+Events must act in the order of their ids, however late they arrive: a churn that is delivered late takes back
+the usage that followed it. So every event is kept in a journal, and a late one is decided together with the few
+from there that share a customer, a ticket or an email with it. A feed in order never reads the journal.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from keepline.events.dispatch import EVENT_COUNTS, EVENT_TABLES, WRITTEN_TABLES, stage_events
+from keepline.events import corrections, dispatch
+from keepline.events.dispatch import EVENT_COUNTS, OUTCOMES
 from keepline.functions.sql import literals
+from keepline.operators.keyed import stack
 from keepline.schemas import EVENT_KINDS
-from keepline.sources.store import Append, Store
+from keepline.sources.scratch import materialize
+from keepline.sources.store import Append, Store, Upsert
 from keepline.streaming.runner import StreamTarget
 
 JOURNAL = "event_journal"
 
-# A restore point is set every this many batches, and trails the stream by as many.
-SETTLING_BATCHES = 4
-
-# Besides the tables as they were before the first event, this many restore points are remembered.
-KEPT_RESTORE_POINTS = 16
-
 logger = logging.getLogger(__name__)
 
 
-def start_dispatcher(
-    events: DataFrame,
-    target: StreamTarget,
-    clock: Callable[[], datetime],
-    settling_batches: int = SETTLING_BATCHES,
-) -> StreamingQuery:
+def start_dispatcher(events: DataFrame, target: StreamTarget, clock: Callable[[], datetime]) -> StreamingQuery:
     """Apply streamed events to the six customer tables, each exactly once and in the order of their ids.
 
-    Every batch also publishes the outcomes, the failed events and the running counts per event type.
-    No other job may write these tables between its runs, since returning to a restore point would undo that.
+    Every batch also publishes the outcomes, the failed events and the running counts per event type. Generated
+    ids follow the order of delivery, since a published row is never renumbered.
     """
-    return target.start(events, lambda store, batch: _apply(store, batch, clock(), settling_batches))
-
-
-@dataclass
-class _Progress:
-    """What the dispatcher keeps in the store's notes between batches."""
+    return target.start(events, lambda store, batch: _apply(store, batch, clock()))
 
-    # The tables before any event, and later ones with every event `through` an id, as bookmarks.
-    origin: dict
-    points: list[dict] = field(default_factory=list)
-    # For each batch that no restore point covers yet, the greatest event id seen by its end.
-    marks: list[int] = field(default_factory=list)
 
-
-def _apply(store: Store, batch: DataFrame, loaded_at: datetime, settling_batches: int) -> None:
-    fresh = store.unseen(JOURNAL, batch, ["event_id"])
+def _apply(store: Store, batch: DataFrame, loaded_at: datetime) -> None:
+    events = fresh = materialize(store.unseen(OUTCOMES, batch, ["event_id"]).dropDuplicates(["event_id"]))
     least, greatest = fresh.selectExpr("min(event_id)", "max(event_id)").first()
-    store.stage({JOURNAL: Append(fresh), **store.copies_of(table.name for table in EVENT_TABLES)})
     if least is None:
         return
 
-    progress = _Progress(**store.notes.get("dispatcher", {"origin": store.bookmark(WRITTEN_TABLES)}))
-    is_late = any(mark > least for mark in progress.marks)
-    progress.marks.append(max([greatest, *progress.marks]))
-    settled = progress.points[-1]["through"] if progress.points else None
-    is_point_due = len(progress.marks) >= 2 * settling_batches
-    if is_point_due:
-        settled, progress.marks = progress.marks[settling_batches - 1], progress.marks[settling_batches:]
-
-    if is_late or is_point_due:
-        progress.points = [point for point in progress.points if point["through"] < least]
-        _restore(store, progress, settled, loaded_at)
-        fresh = _journal(store, settled)
-    stage_events(store, fresh, loaded_at)
-    store.notes["dispatcher"] = asdict(progress)
+    undone, reached = {}, store.notes.get("last_event_id", least)
+    if least < reached:
+        affected = _affected(store, fresh.where(f"event_id < {reached}"), least)
+        if not affected.isEmpty():
+            events, undone = stack([fresh, affected]), corrections.undo(store, affected)
+    decided = dispatch.decide_events(store, events)
+    versions = dispatch.row_versions(store, decided, loaded_at)
+    versions |= {table: corrections.as_first_published(table, versions[table], rows) for table, rows in undone.items()}
+    overwritten = Upsert(corrections.overwritten_values(versions), ["event_id"], replacing=decided)
+    own = {JOURNAL: Append(fresh, "event_id"), corrections.OVERWRITTEN: overwritten}
+    store.stage(dispatch.batch_writes(store, decided, versions) | own)
+    if undone:
+        corrections.withdraw(store, decided.where("lane = 'withdrawn'"), loaded_at)
+    store.notes["last_event_id"] = max(reached, greatest)
     _log_counts(store)
 
 
-def _restore(store: Store, progress: _Progress, through: int | None, loaded_at: datetime) -> None:
-    """Stage the tables with exactly the events `through` an id, and remember them as a restore point."""
-    newest = progress.points[-1] if progress.points else {"through": None, "tables": progress.origin}
-    store.rewind(newest["tables"])
-    if newest["through"] != through:
-        stage_events(store, _journal(store, newest["through"]).where(f"event_id <= {through}"), loaded_at)
-        point = {"through": through, "tables": store.bookmark(WRITTEN_TABLES)}
-        progress.points = [*progress.points, point][-KEPT_RESTORE_POINTS:]
-
-
-def _journal(store: Store, after: int | None) -> DataFrame:
-    events = store.read(JOURNAL)
-    return events if after is None else events.where(f"event_id > {after}")
+def _affected(store: Store, late: DataFrame, least: int) -> DataFrame:
+    """The journal's events that the late ones can affect, each with its `earlier_outcome`."""
+    journal, outcomes = (store.read(name).where(f"event_id > {least}") for name in (JOURNAL, OUTCOMES))
+    affected = corrections.affected_events(journal, late)
+    return materialize(affected.join(outcomes.selectExpr("event_id", "outcome AS earlier_outcome"), "event_id"))
 
 
 def _log_counts(store: Store) -> None:

@@ -1,9 +1,9 @@
 """What the streams must end with, as plain DuckDB SQL over the whole feeds. The tests compare both."""
 
-from keepline.cdc.expected_sql import RECORDS, merged
+from keepline.cdc.expected_sql import MERGED_ROWS_AS_TEXT, RECORDS, merged
 from keepline.events.expected_sql import EVENTS
-from keepline.plans.expected_sql import IS_POOR, MART_CHURN_SUMMARY, day
-from keepline.schemas import CUSTOMERS, INVOICES, PLANS, SUBSCRIPTIONS, USAGE
+from keepline.plans.expected_sql import IS_POOR, MART_CHURN_SUMMARY, MODEL_SOURCES, MODELS, day
+from keepline.schemas import CUSTOMERS, INVOICES, LANDING_TABLES, PLANS, SUBSCRIPTIONS, USAGE
 
 CDC_SINK_STREAM = f"{RECORDS} SELECT * EXCLUDE (log_offset) FROM {merged(USAGE)}"
 
@@ -12,6 +12,21 @@ REFRESH_MARTS_STREAM = f"""{RECORDS},
 {", ".join(f"{table.name} AS {merged(table)}" for table in (CUSTOMERS, PLANS, SUBSCRIPTIONS, INVOICES))}
 SELECT * FROM ({MART_CHURN_SUMMARY})"""
 
+_WITHOUT_CUSTOMERS = ("stg_subscription_plans", "mart_churn_summary")
+_MODEL_COUNTS = " UNION ALL ".join(
+    f"""SELECT '{model}' AS model, '{layer}' AS layer, '{form}' AS materialized, count(*) AS row_count,
+        {"NULL::BIGINT" if model in _WITHOUT_CUSTOMERS else "count(DISTINCT customer_id)"} AS distinct_customers,
+        {"count(*)" if form == "table" else "NULL::BIGINT"} AS statistics_rows FROM {rows}"""
+    for (layer, form), models in MODEL_SOURCES.items()
+    for model, rows in models.items()
+)
+
+SERVE_LIVE_MODELS = f"""{RECORDS},
+{", ".join(f"{table.name} AS {merged(table)}" for table in LANDING_TABLES)}
+SELECT * FROM ({MODELS} {_MODEL_COUNTS})"""
+
+RELATIONAL_SINK_STREAM = MERGED_ROWS_AS_TEXT
+
 STREAM_REVENUE_TREND = f"""{RECORDS}
 SELECT {day("billing_month")} AS billing_month, sum(total_amount) AS revenue, count(*) AS invoices,
     count(*) FILTER (payment_status = 'Overdue') AS overdue_invoices

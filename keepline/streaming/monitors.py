@@ -2,7 +2,8 @@
 
 No event is too late to count, so there are no watermarks. Sums only need each event once, which Spark's
 state store sees to. Results that depend on event order keep a journal, and every batch recomputes just the
-keys that it touches.
+keys that it touches. Journals and results are partitioned by key or by day, and a batch reads and rewrites only
+its own partitions.
 """
 
 from __future__ import annotations
@@ -18,15 +19,15 @@ from keepline.events.usage import DATA_INCREMENT
 from keepline.functions.numbers import amount, ratio
 from keepline.functions.rules import NETWORK_LIMITS
 from keepline.functions.sql import exprs, literal
-from keepline.operators.joins import lookup, narrowed, within_range_of
-from keepline.operators.keyed import first_per_key, overlay, stack
+from keepline.operators.joins import lookup
+from keepline.operators.keyed import first_per_key, stack, without_keys
 from keepline.operators.ordered import scan_groups
 from keepline.plans.models import Models
 from keepline.plans.revenue import monthly_usage
 from keepline.plans.staging import live
-from keepline.schemas import CUSTOMER_MONTH, CUSTOMERS, FIELDS_BY_NAME, USAGE
+from keepline.schemas import CUSTOMER_MONTH, CUSTOMERS, FIELDS_BY_NAME, PLANS, SUBSCRIPTIONS, USAGE
 from keepline.sources.scratch import materialize
-from keepline.sources.store import REMOVED, Append, Replace, Store, Upsert
+from keepline.sources.store import Append, Replace, Store, Upsert
 from keepline.streaming.runner import StreamTarget
 
 HOURLY_COUNTS = "hourly_event_counts"
@@ -34,15 +35,16 @@ NETWORK_HEALTH = "network_health"
 LIMIT_ALERTS = "data_limit_alerts"
 TICKET_RESOLUTION = "ticket_resolution"
 
+_TYPE_TOTALS = "event_type_totals"
+_ALLOWANCES = "data_allowances"
 _USAGE_JOURNAL = "usage_journal"
 _TICKET_JOURNAL = "ticket_journal"
 
 
 def _history(store: Store, journal: str, batch: DataFrame, key: list[str]) -> DataFrame:
     """Stage a batch's new events in a journal, and return all the journal's events for the batch's keys."""
-    store.stage({journal: Append(store.unseen(journal, batch, ["event_id"]).distinct())})
-    nearby = within_range_of(store.read(journal), batch, key)
-    return lookup(nearby, batch.select(*key).distinct(), key, "event_id", "left_semi")
+    store.stage({journal: Append(store.unseen(journal, batch, ["event_id"]).distinct(), key[0])})
+    return lookup(store.read_near(journal, batch), batch.select(*key).distinct(), key, "event_id", "left_semi")
 
 
 def start_event_counts(events: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -58,10 +60,23 @@ def start_event_counts(events: DataFrame, target: StreamTarget) -> StreamingQuer
 
 
 def _update_counts(store: Store, updated: DataFrame) -> None:
+    """Rewrite each type's hours from its first updated one on. Its total tells what the hours before add up to."""
+    key = ["hour_start", "event_type"]
+    hours, totals = updated, []
     if store.has(HOURLY_COUNTS):
-        updated = overlay([store.read(HOURLY_COUNTS).drop("running_total"), updated], ["hour_start", "event_type"])
-    running_total = "sum(event_count) OVER (PARTITION BY event_type ORDER BY hour_start) AS running_total"
-    store.stage({HOURLY_COUNTS: Replace(updated.selectExpr("*", running_total))})
+        totals = [store.read(_TYPE_TOTALS)]
+        spans = updated.groupBy("event_type").agg(F.expr("min(hour_start) AS since")).join(totals[0], "event_type")
+        days = "sequence(since, greatest(since, last_hour), INTERVAL 12 HOURS) || array(last_hour)"
+        near = store.read_near(HOURLY_COUNTS, spans.selectExpr(f"explode({days}) AS hour_start"))
+        later = near.join(spans, "event_type").where("hour_start >= since").select(*key, "event_count")
+        all_hours = spans.selectExpr("event_type", "total AS event_count")
+        less_later = later.selectExpr("event_type", "-event_count AS event_count")
+        hours = stack([updated, without_keys(later, updated, key), all_hours, less_later])
+    running_total = "sum(event_count) OVER (PARTITION BY event_type ORDER BY hour_start NULLS FIRST) AS running_total"
+    changed = materialize(hours.selectExpr("*", running_total).where("hour_start IS NOT NULL"))
+    reached = stack([changed.selectExpr("event_type", "hour_start AS last_hour", "running_total AS total"), *totals])
+    ends = reached.groupBy("event_type").agg(*exprs("max(last_hour) AS last_hour", "max(total) AS total"))
+    store.stage({HOURLY_COUNTS: Upsert(changed, key), _TYPE_TOTALS: Replace(ends)})
 
 
 def start_network_health(events: DataFrame, target: StreamTarget, window_hours: int = 6) -> StreamingQuery:
@@ -71,7 +86,7 @@ def start_network_health(events: DataFrame, target: StreamTarget, window_hours:
 
 
 def _update_health(store: Store, readings: DataFrame, window_hours: int) -> None:
-    states = live(store.read(CUSTOMERS.name)).selectExpr("customer_id", "state")
+    states = live(store.read_near(CUSTOMERS.name, readings)).selectExpr("customer_id", "state")
     shares = {
         "readings": "1",
         "poor_readings": f"CAST({NETWORK_LIMITS.is_poor} AS int)",
@@ -85,13 +100,14 @@ def _update_health(store: Store, readings: DataFrame, window_hours: int) -> None
         "signal_strength AS signal_sum",
     )
     if store.has(NETWORK_HEALTH):
-        entries = stack([entries, store.read(NETWORK_HEALTH)])
+        entries = stack([entries, store.matching(NETWORK_HEALTH, entries, ["window_start"])])
     sums = exprs(
         *(f"sum({name}) AS {name}" for name in shares),
         f"{amount('sum(signal_sum)')} AS signal_sum",
         f"{ratio('sum(signal_sum)', 'sum(signals)')} AS avg_signal_strength",
     )
-    store.stage({NETWORK_HEALTH: Replace(entries.groupBy("window_start", "state").agg(*sums))})
+    windows = materialize(entries.groupBy("window_start", "state").agg(*sums))
+    store.stage({NETWORK_HEALTH: Upsert(windows, ["window_start", "state"])})
 
 
 def start_limit_alerts(events: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -102,17 +118,26 @@ def start_limit_alerts(events: DataFrame, target: StreamTarget) -> StreamingQuer
     return target.start(increments, _update_alerts)
 
 
+def _allowances(store: Store, batch: DataFrame) -> DataFrame:
+    """The limit and the stored use per month of the batch's customers, built once per version of their sources."""
+    sources = [store.location(table.name) for table in (CUSTOMERS, PLANS, SUBSCRIPTIONS, USAGE)]
+    if store.notes.get("allowances_from") != sources:
+        models = Models(store)
+        by_month = F.expr("map_from_entries(collect_list(struct(billing_month, data_used_gb))) AS stored_gb")
+        stored = monthly_usage(models.staged(USAGE), "data_used_gb").groupBy("customer_id").agg(by_month)
+        limits = models.enriched.where("data_limit_gb > 0").select("customer_id", "data_limit_gb")
+        store.stage({_ALLOWANCES: Replace(limits.join(stored, "customer_id", "left"), by="customer_id")})
+        store.notes["allowances_from"] = sources
+    return store.matching(_ALLOWANCES, batch, ["customer_id"])
+
+
 def _update_alerts(store: Store, batch: DataFrame) -> None:
     history = _history(store, _USAGE_JOURNAL, batch, CUSTOMER_MONTH)
     months = history.groupBy(*CUSTOMER_MONTH).agg(F.expr("sum(greatest(added_gb, 0BD)) AS rise_gb"))
-    models = Models(store)
-    stored = monthly_usage(models.staged(USAGE), "data_used_gb")
-    limits = models.enriched.where("data_limit_gb > 0").select("customer_id", "data_limit_gb")
     # Only months whose increments could reach the limit at all have to be put in order.
     at_risk = materialize(
-        months.join(narrowed(stored, batch, CUSTOMER_MONTH), CUSTOMER_MONTH, "left")
-        .join(narrowed(limits, batch, ["customer_id"]), "customer_id")
-        .selectExpr(*CUSTOMER_MONTH, "coalesce(data_used_gb, 0BD) AS start_gb", "rise_gb", "data_limit_gb")
+        months.join(_allowances(store, batch), "customer_id")
+        .selectExpr(*CUSTOMER_MONTH, "coalesce(stored_gb[billing_month], 0BD) AS start_gb", "rise_gb", "data_limit_gb")
         .where("start_gb + rise_gb > data_limit_gb")
     )
     steps = lookup(history, at_risk, CUSTOMER_MONTH, "event_id", "inner")
@@ -120,12 +145,11 @@ def _update_alerts(store: Store, batch: DataFrame) -> None:
         scan_groups(steps, CUSTOMER_MONTH, ["event_id"], totals={"so_far_gb": "added_gb"})
         .selectExpr("*", f"{amount('start_gb + so_far_gb')} AS total_gb")
         .where("total_gb > data_limit_gb AND total_gb - added_gb <= data_limit_gb")
-        .selectExpr(*CUSTOMER_MONTH, "event_id", "event_ts", "total_gb", "data_limit_gb", f"false AS {REMOVED}")
+        .selectExpr(*CUSTOMER_MONTH, "event_id", "event_ts", "total_gb", "data_limit_gb")
     )
     # A late correction can take an alert back, so a month without a crossing clears its row.
-    cleared = at_risk.selectExpr(*CUSTOMER_MONTH, f"true AS {REMOVED}")
-    alerts = first_per_key(stack([crossings, cleared]), CUSTOMER_MONTH, [REMOVED, "event_id"])
-    store.stage({LIMIT_ALERTS: Upsert(alerts, CUSTOMER_MONTH)})
+    alerts = first_per_key(crossings, CUSTOMER_MONTH, ["event_id"])
+    store.stage({LIMIT_ALERTS: Upsert(alerts, CUSTOMER_MONTH, replacing=at_risk)})
 
 
 def start_ticket_resolution(events: DataFrame, target: StreamTarget) -> StreamingQuery:

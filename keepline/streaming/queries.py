@@ -9,13 +9,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from keepline.cdc.evolve import as_text
+from keepline.cdc.sink import read_delivered
 from keepline.defaults import LOAD_TIME
 from keepline.events.impact import account_totals
-from keepline.plans.refresh import KPI_SUMMARY
+from keepline.operators.keyed import stack
+from keepline.plans.refresh import KPI_SUMMARY, catalog_report
 from keepline.plans.revenue import in_report_order
-from keepline.schemas import BUSINESS_EVENTS, CHANGE_LOG, USAGE
+from keepline.schemas import BUSINESS_EVENTS, CHANGE_LOG, LANDING_TABLES, USAGE
 from keepline.sources.feeds import replay_feed
-from keepline.sources.scratch import scratch_folder
+from keepline.sources.jdbc import DEFAULT_BATCH_SIZE, Database
+from keepline.sources.scratch import materialize, scratch_folder
 from keepline.sources.store import Store
 from keepline.streaming import changes, dispatcher, monitors
 from keepline.streaming.runner import StreamTarget
@@ -48,14 +52,42 @@ def refresh_marts_stream(
     data_dir: str,
     as_of: date = LOAD_TIME.date(),
     interval: float = changes.REFRESH_SECONDS,
+    prefix: str = "",
 ) -> DataFrame:
     """Merge the change stream, rebuild the marts at an interval, and return the last KPI summary."""
     query, landing = _start(spark, data_dir, CHANGE_LOG, _start_sink)
-    marts = Store.scratch(spark)
-    changes.follow_with_marts(query, landing, marts, lambda: as_of, interval)
+    marts = changes.follow_with_marts(query, landing, Store.scratch(spark), lambda: as_of, interval, prefix)
     return in_report_order(marts.read(KPI_SUMMARY))
 
 
+def serve_live_models(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = LOAD_TIME.date(),
+    interval: float = changes.REFRESH_SECONDS,
+    prefix: str = "",
+) -> DataFrame:
+    """Merge the change stream, keep all models current in the catalog, and list them as another session finds them."""
+    query, landing = _start(spark, data_dir, CHANGE_LOG, _start_sink)
+    changes.follow_with_marts(query, landing, Store.scratch(spark), lambda: as_of, interval, prefix)
+    visitor = spark.newSession()
+    visitor.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(catalog_report(visitor, prefix), session=spark)
+
+
+def relational_sink_stream(
+    spark: SparkSession, data_dir: str, url: str | None = None, batch_size: int = DEFAULT_BATCH_SIZE
+) -> DataFrame:
+    """Deliver the change stream to the seven tables of a relational database, and read all their rows back.
+
+    The database is the one at `url`, or else that of `Database.default`.
+    """
+    database = Database(spark, url) if url else Database.default(spark)
+    job = partial(changes.start_database_sink, database=database, clock=lambda: LOAD_TIME, batch_size=batch_size)
+    _replay(spark, data_dir, CHANGE_LOG, job)
+    return stack(as_text(read_delivered(database, table), table) for table in LANDING_TABLES)
+
+
 def stream_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue kept current from the invoice changes, with updated and deleted amounts taken back."""
     tables = _replay(spark, data_dir, CHANGE_LOG, changes.start_revenue_trend)

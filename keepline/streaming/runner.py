@@ -12,6 +12,14 @@ from keepline.sources.files import Folder
 from keepline.sources.scratch import materialize, scratch_scope
 from keepline.sources.store import Store
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+# Streams remember every event id, which has to live on disk rather than on the heap.
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamTarget:
@@ -34,8 +42,12 @@ class StreamTarget:
 
         The batch number is published in the same version as the tables. When Spark repeats a batch after a
         restart, the store therefore either has all of it, and the batch is passed over, or none of it.
+        State is kept in RocksDB, unless the session has chosen a state store itself.
         """
         spark = self.store.spark
+        if stream.sparkSession.conf.get(_STATE_STORE, None) is None:
+            for name, value in _STATE_ON_DISK.items():
+                stream.sparkSession.conf.set(name, value)
 
         def publish(batch: DataFrame, batch_id: int) -> None:
             store = self.store.reopen()

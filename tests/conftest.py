@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
+from functools import cached_property
 from pathlib import Path
+from threading import Lock
 
 import pytest
 from pyspark.sql import SparkSession
@@ -17,7 +20,6 @@ from tests.support.compare import rows_of
 from tests.support.sessions import with_fixed_partitions
 from tests.support.tables import write_tables
 
-
 # The tests run thousands of tiny stages and file writes. These options cut what each of them costs.
 JVM_OPTIONS = (
     "-Xmx8g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
@@ -30,29 +32,15 @@ LOW_OVERHEAD = {
     "spark.ui.retainedJobs": "50",
     "spark.ui.retainedStages": "50",
 }
-WRITING_PACKAGES = ("keepline.cdc", "keepline.events", "keepline.loading", "keepline.streaming")
-
 
-def pytest_addoption(parser: pytest.Parser) -> None:
-    parser.addoption("--thorough", action="store_true", help="run the writing jobs on the sample tables too")
+# These queries publish under the same catalog names, so they take turns.
+CATALOG_QUERIES = ("refresh_marts", "refresh_marts_stream", "serve_live_models")
 
 
 def _params(item: pytest.Item) -> dict:
     return item.callspec.params if hasattr(item, "callspec") else {}
 
 
-def pytest_collection_modifyitems(config: pytest.Config, items: list[pytest.Item]) -> None:
-    """Jobs that write tables are slow, so by default they run only on the awkward tables, which ask more."""
-
-    def is_second_run(item: pytest.Item) -> bool:
-        params = _params(item)
-        return params.get("data_dir") == "sample" and QUERIES[params["query"]].__module__.startswith(WRITING_PACKAGES)
-
-    if not config.getoption("--thorough", default=False):
-        config.hook.pytest_deselected(items=[item for item in items if is_second_run(item)])
-        items[:] = [item for item in items if not is_second_run(item)]
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     os.environ.setdefault("_JAVA_OPTIONS", JVM_OPTIONS)
@@ -76,10 +64,29 @@ def unassisted(spark: SparkSession) -> SparkSession:
     return with_fixed_partitions(spark, 3, broadcasts=False)
 
 
+class DataDirs:
+    """The folders of the two sets of tables by name. Only the sample tables need `TEST_DATA_DIR`."""
+
+    def __init__(self, awkward_dir: str):
+        self._awkward_dir = awkward_dir
+
+    @cached_property
+    def sample_data(self) -> Path:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+        return Path(os.environ["TEST_DATA_DIR"])
+
+    def __contains__(self, name: str) -> bool:
+        return name == "awkward" or name == "sample" and "TEST_DATA_DIR" in os.environ
+
+    def __getitem__(self, name: str) -> str:
+        return self._awkward_dir if name == "awkward" else str(self.sample_data / "sf0.01")
+
+
 @pytest.fixture(scope="session")
-def sample_data() -> Path:
+def sample_data(data_dirs: DataDirs) -> Path:
     """The folder that holds the sample tables at their three scales."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    return data_dirs.sample_data
 
 
 @pytest.fixture(scope="session")
@@ -88,12 +95,12 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
 
 
 @pytest.fixture(scope="session")
-def data_dirs(sample_data: Path, awkward_dir: str) -> dict[str, str]:
-    return {"sample": str(sample_data / "sf0.01"), "awkward": awkward_dir}
+def data_dirs(awkward_dir: str) -> DataDirs:
+    return DataDirs(awkward_dir)
 
 
 @pytest.fixture(params=["sample", "awkward"])
-def data_dir(request: pytest.FixtureRequest, data_dirs: dict[str, str]) -> str:
+def data_dir(request: pytest.FixtureRequest, data_dirs: DataDirs) -> str:
     """Each of the two sets of tables in turn."""
     return data_dirs[request.param]
 
@@ -105,10 +112,18 @@ class Results:
         self._spark = spark
         self._pool = pool
         self._futures: dict[tuple[str, str], Future] = {}
+        self._catalog = Lock()
+        self.types: dict[str, list[tuple[str, str]]] = {}
+
+    def _run(self, name: str, data_dir: str) -> list[dict]:
+        with self._catalog if name in CATALOG_QUERIES else nullcontext():
+            result = QUERIES[name](self._spark, data_dir)
+        self.types[name] = result.dtypes
+        return rows_of(result)
 
     def start(self, name: str, data_dir: str) -> Future:
         if (name, data_dir) not in self._futures:
-            self._futures[name, data_dir] = self._pool.submit(lambda: rows_of(QUERIES[name](self._spark, data_dir)))
+            self._futures[name, data_dir] = self._pool.submit(self._run, name, data_dir)
         return self._futures[name, data_dir]
 
     def __call__(self, name: str, data_dir: str) -> list[dict]:
@@ -116,12 +131,12 @@ class Results:
 
 
 @pytest.fixture(scope="session")
-def results(request: pytest.FixtureRequest, spark: SparkSession, data_dirs: dict[str, str]) -> Iterator[Results]:
+def results(request: pytest.FixtureRequest, spark: SparkSession, data_dirs: DataDirs) -> Iterator[Results]:
     """Query results. Those of the selected tests with a `query` and a `data_dir` parameter start at once."""
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(5)
     computed = Results(spark, pool)
     for params in map(_params, request.session.items):
-        if "query" in params and "data_dir" in params:
+        if "query" in params and params.get("data_dir") in data_dirs:
             computed.start(params["query"], data_dirs[params["data_dir"]])
     yield computed
     pool.shutdown(cancel_futures=True)

@@ -194,6 +194,18 @@ class _Maker(random.Random):
             rows[row["topic"], row["log_partition"], row["log_offset"]] = row
         return self.delivered(list(rows.values()))
 
+    def source_copy(self, landing: dict[str, list[dict]]) -> list[dict]:
+        """Most landing rows, some of them edited or copied twice, and a few that were never landed."""
+        rows = []
+        for table in LANDING_TABLES:
+            unlanded = [self.row(table, key) for key in (NEW_IDS[:5] if table is CUSTOMERS else range(903, 908))]
+            for row in self.sample(landing[table.name] * 2, len(landing[table.name]) * 3 // 2) + unlanded:
+                if self.random() < 0.2:
+                    added = {"loyalty_tier": self.choice(["Gold", "", None]), "latency_ms": self.maybe(7, 0.5)}
+                    row = self.choice([row, self.row(table, self.maybe(row[table.key]))]) | added
+                rows.append(row | {"table_name": self.choice([table.name] * 30 + ["Customers"]), "payload": row})
+        return [row | {"row_no": n, "payload": self.maybe(row["payload"], 0.02)} for n, row in enumerate(rows)]
+
     def delivered(self, rows: list[dict]) -> list[dict]:
         """The rows in any order, a tenth of them twice."""
         rows = rows + self.sample(rows, len(rows) // 10)
@@ -201,12 +213,14 @@ class _Maker(random.Random):
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
-    """The rows of all eleven tables."""
+    """The rows of all twelve tables."""
     maker = _Maker(seed)
+    landing = {table.name: maker.landing(table) for table in LANDING_TABLES}
     return {
-        **{table.name: maker.landing(table) for table in LANDING_TABLES},
+        **landing,
         "business_events": maker.events(),
         "import_rows": maker.import_rows(),
         "billing_inputs": maker.billing_inputs(),
         "change_log": maker.change_log(),
+        "source_copy": maker.source_copy(landing),
     }

@@ -43,12 +43,13 @@ class Ledger:
         self._last_ids = {t: max((row[t.key] for row in rows), default=0) for t, rows in stored.items()}
         self.subscribed_by: dict[int, int] = {}
 
-    def assert_matches(self, store: Store) -> None:
+    def assert_matches(self, store: Store, with_generated_ids: bool = True) -> None:
         """Check that a store's live rows are exactly these."""
         for table, rows in self.rows.items():
+            names = table.business_columns[0 if with_generated_ids or table in (CUSTOMERS, PLANS, TICKETS) else 1 :]
             published = store.read(table.name).where("_cdc_op IS DISTINCT FROM 'd'")
-            expected = [{name: row[name] for name in table.business_columns} for row in rows.values()]
-            assert_same_rows(rows_of(published.selectExpr(*table.business_columns)), expected)
+            expected = [{name: row[name] for name in names} for row in rows.values()]
+            assert_same_rows(rows_of(published.selectExpr(*names)), expected)
 
     def _insert(self, table: Table, fields: dict) -> dict:
         row = {f.name: f.default if fields.get(f.name) is None else fields[f.name] for f in table.fields}

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from keepline.cdc import evolve, sink, source, verify
+from keepline.cdc import evolve, repair, sink, source, verify
 from keepline.cdc.decode import decode, table_changes
 from keepline.defaults import LOAD_TIME, SNAPSHOT_TIME
 from keepline.schemas import CHANGE_LOG, CUSTOMERS, DECLARED_SCHEMAS, LANDING_TABLES, READINGS, TICKETS
@@ -70,6 +70,63 @@ def test_the_first_fault_names_the_reason(spark):
     assert [reasons[n]["reason"] for n in range(len(cases))] == [reason for _, _, reason in cases]
 
 
+def test_json_must_be_one_value_but_may_repeat_a_member(spark):
+    endings = [',"x":1', ',"complete":true} junk', ',{"mark":"0"}]} junk', "]} junk", ",{}", " {}"]
+    good = record(READINGS, 0, 1, {"dropped_calls": 1})
+    cases = [({"record_value": good["record_value"] + ending}, "bad_json") for ending in endings]
+    cases += [({"record_key": good["record_key"] + ending}, "bad_key") for ending in endings]
+    cases += [
+        ({"record_value": '{"payload":{"op":"c","after":{"dropped_calls":1},"source":{"a":1,"a":1}}}'}, None),
+        ({"record_value": ' {"mark":[1],"values":2,"error":3,"payload":{}}\n'}, None),
+    ]
+    plain = spark.newSession()
+    log = log_of(plain, *(good | texts | {"log_offset": n} for n, (texts, _) in enumerate(cases)))
+    reasons = by_key(decode(log, [READINGS]).select("log_offset", "reason"), "log_offset")
+    assert [reasons[n]["reason"] for n in range(len(cases))] == [reason for _, reason in cases]
+
+
+def test_a_record_with_thousands_of_new_members_lands(spark, tmp_path):
+    members = {f"extra_{n}": str(n) for n in range(2001)}
+    target = Store(spark, str(tmp_path))
+    sink.replay_log(log_of(spark, record(READINGS, 1, 1, members)), target, LOAD_TIME, [READINGS])
+    assert members.items() <= rows_of(target.read(READINGS.name))[0].items()
+
+
+def test_a_compacted_log_replays_to_the_same_tables(spark, awkward_dir, tmp_path):
+    whole, short = (Store(spark, str(tmp_path / name), awkward_dir) for name in ("whole", "short"))
+    log, tables = whole.read(CHANGE_LOG), [TICKETS, READINGS]
+    compacted = source.compact(log, tables)
+    sink.replay_log(log, whole, LOAD_TIME, tables)
+    sink.replay_log(compacted, short, LOAD_TIME, tables)
+    assert compacted.count() <= 62
+    for table in tables:
+        assert_same_rows(rows_of(short.read(table.name)), rows_of(whole.read(table.name)))
+
+
+def test_a_repair_changes_only_wrong_rows_and_outlasts_the_same_log(spark, tmp_path):
+    stored = [{"nq_id": n, "dropped_calls": n, "_cdc_op": "d" if n == 4 else "r", "_cdc_ts": 5} for n in range(1, 5)]
+    copied = [(1, {"dropped_calls": 9}), (1, {"dropped_calls": 1}), (2, {"latency_ms": 20}), (4, None), (5, {})]
+    copy = [{"row_no": n, "table_name": READINGS.name, "nq_id": k, "payload": p} for n, (k, p) in enumerate(copied)]
+    log = [record(READINGS, 1, 2, {"dropped_calls": 7}), record(READINGS, 2, 3, {"dropped_calls": 8})]
+    seed = write_tables(tmp_path / "seed", network_quality=stored, source_copy=copy, change_log=log)
+    replica = Store(spark, str(tmp_path / "replica"), seed)
+
+    actions = []
+    for moment in (LOAD_TIME, LATER):
+        sink.replay_log(replica.read(CHANGE_LOG), replica, moment, [READINGS])
+        actions.append(sorted(repair.resync(replica.read("source_copy"), replica, moment, [READINGS]).collect()))
+    assert [row[1:] for row in actions[0]] == [("2", "updated"), ("3", "deleted"), ("4", "inserted"), ("5", "inserted")]
+    assert actions[1] == []
+    shown = ("nq_id", "dropped_calls", "latency_ms", "_cdc_op", "_cdc_ts > 5", "_loaded_at IS NOT NULL")
+    assert sorted(replica.read(READINGS.name).selectExpr(*shown).collect()) == [
+        (1, 1, None, "r", False, False),
+        (2, None, 20, "r", True, False),
+        (3, 8, None, "d", True, False),
+        (4, None, None, "r", True, False),
+        (5, None, None, "r", True, True),
+    ]
+
+
 def test_an_older_log_changes_nothing_and_adds_no_dead_letter_twice(spark, tmp_path):
     older = [
         record(CUSTOMERS, 1, "gone", envelope("c", {"email": "a"})),
@@ -179,7 +236,7 @@ def test_publishing_again_adds_only_new_records_of_allowed_tables(spark, tmp_pat
     source.publish_feeds(log_of(spark, *records), target, [TICKETS])
     feeds = source.publish_feeds(log_of(spark, *records, record(TICKETS, 4, 1, None)), target, [TICKETS])
     assert sorted(row.log_offset for row in feeds.collect()) == [1, 4]
-    assert all("/table_name=support_tickets/" in path for path in feeds.inputFiles())
+    assert all("/feed.support_tickets/" in path for path in feeds.inputFiles())
     assert target.read(sink.DEAD_LETTERS).count() == 1
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from keepline import cli
 from keepline.schemas import CUSTOMERS
+from keepline.sources.jdbc import Database
 from keepline.sources.store import Store
 from tests.support.tables import days, event, record, write_rows, write_tables
 
@@ -26,7 +27,7 @@ def test_from_an_empty_store_to_sql_over_the_marts(spark, tmp_path, capsys):
     assert run(f"replay --log {feeds}/change_log.parquet --target {landing} --tables customers") == 0
     assert run(f"validate --source {landing} --target {marts}") == 0
     assert run(f"bill --source {landing} --inputs {inputs} --target {marts} --as-of 2024-03-15") == 0
-    assert run(f"refresh --source {landing} --target {marts} --as-of 2024-01-31 --database from_cli") == 0
+    assert run(f"refresh --source {landing} --target {marts} --as-of 2024-01-31 --prefix from_cli_") == 0
     capsys.readouterr()
     statement = "SELECT first_name, churn_risk_score FROM stg_customers JOIN dim_customers USING (customer_id)"
     assert run(f"sql '{statement}' --source {landing} --marts {marts}") == 0
@@ -35,6 +36,19 @@ def test_from_an_empty_store_to_sql_over_the_marts(spark, tmp_path, capsys):
     assert Store(spark, str(marts)).read("rated_invoices").count() == 3
 
 
+def test_a_log_is_delivered_to_a_database_and_a_replica_is_repaired(spark, tmp_path, capsys):
+    log = [record(CUSTOMERS, 1, "C1", {"loyalty_tier": "Gold"}), record(CUSTOMERS, 2, "C2", "{cut on purpose")]
+    copy = [{"row_no": 1, "table_name": "customers", "customer_id": "C2"}]
+    feeds, database = write_tables(tmp_path / "feeds", change_log=log, source_copy=copy), Database.default(spark)
+
+    delivery = f"--log {feeds}/change_log.parquet --url '{database.url}'"
+    assert run(f"deliver {delivery} --target {tmp_path}/a --tables customers") == 0
+    assert database.read("customers", "customer_id").select("customer_id", "loyalty_tier").collect() == [("C1", "Gold")]
+    assert Store(spark, f"{tmp_path}/a").read("dead_letters").first().reason == "bad_json"
+    assert run(f"resync --copy {feeds}/source_copy.parquet --replica {tmp_path}/b --tables customers") == 0
+    assert "|customers|inserted|1|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_validation_fails_with_a_full_report(spark, awkward_dir, tmp_path, capsys):
     assert run(f"validate --source {awkward_dir} --target {tmp_path}") == 1
     report = capsys.readouterr().out

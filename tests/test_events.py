@@ -149,15 +149,17 @@ def test_captured_images_lead_from_the_stored_to_the_final_rows(results, query,
         }
 
 
-def test_a_sink_of_the_captured_log_gets_the_dispatched_tables_even_after_a_late_batch(spark, one_life, tmp_path):
+def test_a_sink_of_the_captured_log_equals_the_source_despite_huge_sums_and_late_events(spark, one_life, tmp_path):
     source, replica = (Store(spark, str(tmp_path / name), one_life) for name in ("captured", "replica"))
     events = [row for row in read_rows(one_life, BUSINESS_EVENTS) if row["event_id"] != 8]
     late = [event(-2, "usage", "new", billing_month=JANUARY, sms_sent=5), event(-1, "churn", "new", churn_date=TODAY)]
+    huge = {"billing_month": JANUARY, "data_used_gb": Decimal(600_000), "sms_sent": 2**31 - 1}
+    events += [event(n, "usage", "old", **huge) for n in (20, 21, 22)]
     ledger = Ledger(one_life)
     for batch in (events, late):
         capture.dispatch_with_log(frame_of(spark, BUSINESS_EVENTS, events[:3] + batch), source, LOAD_TIME)
         ledger.dispatch(batch)
-    sink.replay_log(capture.captured_log(source), replica, LOAD_TIME)
+    sink.replay_log(capture.captured_log(source), replica, LOAD_TIME, capture.CAPTURED_TABLES)
 
     ledger.assert_matches(source)
     ledger.assert_matches(replica)

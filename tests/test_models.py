@@ -8,8 +8,9 @@ import pytest
 from keepline.plans import refresh, revenue
 from keepline.plans.customers import PlanScope
 from keepline.plans.models import Models
+from keepline.schemas import CUSTOMERS
 from keepline.sources.store import Store
-from tests.support.compare import by_key
+from tests.support.compare import assert_same_rows, by_key, rows_of
 from tests.support.tables import days, write_tables
 
 AS_OF = date(2024, 1, 31)
@@ -110,11 +111,25 @@ def test_summary_in_report_order(models):
 def test_a_second_refresh_replaces_the_marts_in_the_catalog(spark, models, tmp_path):
     session = spark.newSession()
     source, target = Store(session, models.store.root), Store(session, str(tmp_path))
-    first = refresh.refresh(Models(source, date(2024, 1, 1)), target, "five").collect()
-    assert sorted(refresh.refresh(Models(source, AS_OF), target, "five").collect()) == sorted(first)
+    first = refresh.refresh(Models(source, date(2024, 1, 1)), target, "five_").collect()
+    assert sorted(refresh.refresh(Models(source, AS_OF), target, "five_").collect()) == sorted(first)
 
-    assert session.sql("SELECT tenure_days FROM five.dim_customers WHERE customer_id = 'C1'").first() == (61,)
-    losses = session.sql("SELECT estimated_annual_revenue_lost, churn_category FROM five.fct_churn_events")
+    assert session.sql("SELECT tenure_days FROM five_marts.dim_customers WHERE customer_id = 'C1'").first() == (61,)
+    losses = session.sql("SELECT estimated_annual_revenue_lost, churn_category FROM five_marts.fct_churn_events")
     assert sorted(losses.collect()) == [(0, "Customer Service"), (Decimal("609.92"), "Network Quality")]
-    statistics = session.sql("DESCRIBE EXTENDED five.fct_monthly_revenue").where("col_name = 'Statistics'")
+    statistics = session.sql("DESCRIBE EXTENDED five_marts.fct_monthly_revenue").where("col_name = 'Statistics'")
     assert statistics.first().data_type.endswith(" 6 rows")
+
+
+def test_another_session_finds_the_views_with_the_rows_of_the_models(spark, awkward_dir, tmp_path):
+    models, visitor = Models.at(spark, awkward_dir), spark.newSession()
+    refresh.refresh(models, Store(spark, str(tmp_path)), "shared_")
+    expected = {
+        "shared_staging.stg_customers": models.staged(CUSTOMERS),
+        "shared_intermediate.int_customers_enriched": models.enriched,
+        "shared_intermediate.int_customer_support_summary": models.support_summary,
+        "shared_intermediate.int_customer_network_summary": models.network_summary,
+    }
+    for name, rows in expected.items():
+        assert visitor.table(name).dtypes == rows.dtypes
+        assert_same_rows(rows_of(visitor.table(name)), rows_of(rows))

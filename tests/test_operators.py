@@ -1,5 +1,6 @@
 """The general operators, in a session where nothing is broadcast and data really spans partitions."""
 
+import math
 import random
 from collections import Counter
 from itertools import accumulate, groupby
@@ -7,10 +8,9 @@ from itertools import accumulate, groupby
 import pyarrow as pa
 import pytest
 
-from keepline.operators import ordered
+from keepline.operators import ordered, unique_keys
 from keepline.operators.components import connected_components
-from keepline.operators.joins import lookup, narrowed, touched_by
-from keepline.operators.keyed import overlay
+from keepline.operators.joins import lookup, narrowed
 from keepline.operators.unique_keys import first_writers
 from keepline.sources.scratch import materialize
 from tests.support.compare import assert_same_rows, rows_of
@@ -52,15 +52,9 @@ def test_lookup_spreads_a_hot_key_over_tasks(lopsided):
 def test_a_small_batch_filters_a_large_table_without_shuffling_it(spark):
     table = spark.range(10**7).selectExpr("id AS key", "id + 1 AS value")
     batch = frame(spark, key=[5, 5, 70])
-    for kept in (narrowed(table, batch, ["key"]), touched_by(table, batch, ["key"])):
-        assert sorted(row.value for row in kept.collect()) == [6, 71]
-        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
-
-
-def test_overlay_takes_the_newest_row_of_each_key(spark):
-    layers = [frame(spark, key=[1, 2, None], n=[0, 0, 0]), frame(spark, key=[2, 3], n=[1, 1])]
-    layers.append(frame(spark, key=[3, None], n=[None, 2]))
-    assert dict(map(tuple, overlay(layers, ["key"]).collect())) == {1: 0, 2: 1, 3: None, None: 2}
+    kept = narrowed(table, batch, ["key"])
+    assert sorted(row.value for row in kept.collect()) == [6, 71]
+    assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("limit", [10**6, 2**63 - 1], ids=["dense", "sparse"])
@@ -105,9 +99,24 @@ def test_first_writers_follow_a_chain_through_every_range(spark):
     assert sorted(row.line for row in first_writers(rows, stored, "line", ["id", "email"]).collect()) == expected
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("copies", [1, 2], ids=["plain", "every link twice"])
+def test_a_long_chain_of_clashes_takes_logarithmically_many_sweeps(spark, monkeypatch, copies):
+    sweeps, build_sweep = [], unique_keys._range_sweep
+    monkeypatch.setattr(unique_keys, "_range_sweep", lambda: sweeps.append(None) or build_sweep())
+    session = with_fixed_partitions(spark, 16, broadcasts=True)
+    links = session.range(4000).selectExpr("id AS line", f"id DIV {copies} AS n")
+    rows = links.selectExpr("line", "n DIV 2 AS id", "(n + 1) DIV 2 AS email")
+
+    inserted = first_writers(rows, rows.where("false"), "line", ["id", "email"])
+    assert sorted(row.line for row in inserted.collect()) == list(range(0, 4000, 2 * copies))
+    assert len(sweeps) <= math.log2(16) + 1
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, partitions):
+    session = with_fixed_partitions(spark, partitions, broadcasts=True)
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1400)] + [(2001, 2000), (7, 7)]
-    graph = materialize(frame(spark, a=[a for a, _ in edges], b=[b for _, b in edges]))
+    graph = materialize(frame(session, a=[a for a, _ in edges], b=[b for _, b in edges]))
     labels = dict(map(tuple, connected_components(graph).collect()))
     assert sorted(Counter(labels.values()).values()) == [2, 301, 400]
     assert all(node // 1000 == component // 1000 for node, component in labels.items())

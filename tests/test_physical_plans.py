@@ -42,6 +42,12 @@ def test_no_step_pairs_all_rows_or_runs_in_one_task_or_in_python(unassisted, awk
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", plan)
 
 
+@pytest.mark.parametrize("name", ["sample_active_customers", "sample_open_tickets", "approx_network_percentiles"])
+def test_samples_and_percentiles_scan_at_full_width(unassisted, awkward_dir, plan_of, monkeypatch, name):
+    monkeypatch.setattr(type(unassisted.range(0)), "coalesce", lambda *_: pytest.fail("the input was coalesced"))
+    assert "Coalesce" not in plan_of(QUERIES[name](unassisted, awkward_dir))
+
+
 def test_the_dimension_shuffles_each_table_by_customer_once(unassisted, awkward_dir, plan_of):
     plan = plan_of(Models.at(unassisted, awkward_dir).dimension)
     assert plan.count("hashpartitioning(customer_id") == 4

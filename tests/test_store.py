@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from keepline.sources import store as stores
 from keepline.sources.scratch import materialize, scratch_scope
-from keepline.sources.store import REMOVED, Append, Replace, Store, Upsert
+from keepline.sources.store import Append, Replace, Store, Upsert
 from tests.support.tables import write_tables
 
 
@@ -42,7 +42,8 @@ def test_a_reader_keeps_its_version_and_a_second_writer_is_refused(spark, tmp_pa
 def test_the_seed_is_read_through_and_never_written(spark, tmp_path):
     seed = write_tables(tmp_path / "seed", customers=[{"customer_id": "a"}], subscription_plans=[{"plan_id": 1}])
     files = sorted(Path(seed).rglob("*"))
-    Store(spark, str(tmp_path / "target"), seed).publish({"customers": Append(values(spark, "('b')", "customer_id"))})
+    added = Append(values(spark, "('b')", "customer_id"), "customer_id")
+    Store(spark, str(tmp_path / "target"), seed).publish({"customers": added})
 
     store = Store(spark, str(tmp_path / "target"))
     assert pairs(store.read("customers").select("customer_id")) == [("a",), ("b",)]
@@ -54,25 +55,35 @@ def test_the_seed_is_read_through_and_never_written(spark, tmp_path):
         Store(spark, str(tmp_path / "other"), seed + "-mistyped")
 
 
-@pytest.mark.parametrize("rewrite_share", [0, 1000], ids=["whole table", "newer parts"])
-def test_upserts_and_removals_survive_the_merging_of_parts(spark, tmp_path, monkeypatch, rewrite_share):
-    monkeypatch.setattr(stores, "MAX_PARTS", 2)
-    monkeypatch.setattr(stores, "REWRITE_SHARE", rewrite_share)
+@pytest.fixture
+def partitioned(spark, tmp_path, monkeypatch):
+    """A store whose table `t`, with the keys 0 to 9,999, has outgrown a single partition."""
+    monkeypatch.setattr(stores, "PARTITION_BYTES", 5000)
+    monkeypatch.setattr(stores, "KEY_RANGE", 1000)
     store = Store(spark, str(tmp_path))
-    steps = ["(1, 'a', false), (2, 'a', false), (3, 'a', false)", "(1, 'b', true), (2, 'b', true)", "(2, 'c', false)"]
-    for step in steps:
-        store.publish({"t": Upsert(values(spark, step, f"key, value, {REMOVED}"), ["key"])})
-    assert pairs(store.reopen().read("t")) == [(2, "c"), (3, "a")]
-    assert len(store.bookmark(["t"])["t"]["parts"]) == (2 if rewrite_share else 1)
-
-
-def test_only_parts_of_old_versions_without_a_bookmark_are_unused(spark, tmp_path):
-    store, folders = Store(spark, str(tmp_path)), []
-    for number in range(4):
-        store.replace("a", spark.range(number))
-        store.notes.setdefault("first", store.bookmark(["a"]))
-        folders.append(store.location("a"))
-    assert store.unused_parts(kept_versions=2) == [folders[1]]
+    store.publish({"t": Append(spark.range(10_000).selectExpr("id AS key", "int(id) AS value"), "key")})
+    return store.reopen()
+
+
+def test_a_batch_with_an_old_and_a_new_key_reads_and_writes_only_their_partitions(spark, partitioned):
+    before, batch = set(partitioned.read("t").inputFiles()), values(spark, "(3L, -3), (10000L, -1)")
+    read = set(partitioned.matching("t", batch, ["key"]).inputFiles())
+    partitioned.publish({"t": Upsert(batch, ["key"])})
+
+    after = partitioned.reopen().read("t")
+    assert len(before) == 10 and len(read) == 1
+    assert before - set(after.inputFiles()) == read and len(set(after.inputFiles()) - before) == 2
+    assert pairs(after) == sorted(({key: key for key in range(10_000)} | {3: -3, 10_000: -1}).items())
+
+
+def test_a_partition_can_be_emptied_or_widened_by_itself(spark, partitioned):
+    wider = values(spark, "(5L, 3000000000L, 'new')", "key, value, note")
+    partitioned.publish({"t": Upsert(wider, ["key"], replacing=spark.range(5, 2000).toDF("key"))})
+
+    rows = partitioned.read("t")
+    assert rows.count() == 8006
+    assert pairs(rows.where("key BETWEEN 4 AND 2000")) == [(4, 4, None), (5, 3 * 10**9, "new"), (2000, 2000, None)]
+    assert spark.read.schema(rows.schema).parquet(partitioned.location("t")).count() == 8006
 
 
 def test_a_scope_removes_only_its_own_scratch_tables(spark):

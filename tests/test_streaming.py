@@ -1,15 +1,21 @@
 """Streams give the results of a batch over all deliveries, through crashes, restarts and late events."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from functools import partial
+from itertools import count
+from unittest.mock import DEFAULT, Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from keepline.cdc import sink
+from keepline.cdc.evolve import UNFIT_VALUES, as_text
 from keepline.defaults import LOAD_TIME
+from keepline.events import dispatch
 from keepline.events.dispatch import EVENT_COUNTS, OUTCOMES
-from keepline.plans.refresh import DIMENSION
+from keepline.plans.refresh import DIMENSION, catalog_report
+from keepline.plans.staging import live
 from keepline.schemas import (
     BUSINESS_EVENTS,
     CHANGE_LOG,
@@ -20,7 +26,9 @@ from keepline.schemas import (
     TICKETS,
     USAGE,
 )
+from keepline.sources import store as stores
 from keepline.sources.feeds import replay_feed, stream_feed
+from keepline.sources.jdbc import Database
 from keepline.sources.store import Store
 from keepline.streaming import changes, expected_sql, monitors
 from keepline.streaming.dispatcher import start_dispatcher
@@ -113,31 +121,137 @@ def test_a_late_correction_takes_an_alert_back(spark, tmp_path):
     assert alerts_after((5, 2)) == [(10, 7)]
 
 
-def test_a_churn_older_than_a_restore_point_takes_back_what_followed_it(spark, tmp_path):
-    seed = write_tables(tmp_path / "seed", customers=[{"customer_id": name, "is_churned": 0} for name in "ab"])
-    job = partial(start_dispatcher, clock=lambda: LOAD_TIME, settling_batches=1)
-    stream = Deliveries(spark, tmp_path, seed, BUSINESS_EVENTS, job)
-    readings = [event(n, "network", name, event_date=JANUARY, dropped_calls=n) for n, name in zip((10, 20, 30), "aab")]
-    late_churn = event(15, "churn", "a", churn_date=JANUARY)
+@pytest.fixture
+def decided(monkeypatch):
+    """The ids of the events that the dispatcher decides on, batch by batch."""
+    batches, decide = [], dispatch.decide_events
+
+    def recording(tables, events):
+        batches.append(sorted(row.event_id for row in events.select("event_id").collect()))
+        return decide(tables, events)
+
+    monkeypatch.setattr(dispatch, "decide_events", recording)
+    return batches
+
 
-    for reading in readings:
-        tables = stream.deliver(reading)
-    assert [point["through"] for point in tables.notes["dispatcher"]["points"]] == [10, 20]
-    tables = stream.deliver(late_churn, readings[0])
+def start_with_moving_clock():
+    moments = (LOAD_TIME + timedelta(days=number) for number in count())
+    return partial(start_dispatcher, clock=partial(next, moments))
 
+
+def assert_as_if_in_order(tables, seed, events):
     ledger = Ledger(seed)
-    outcomes = ledger.dispatch([*readings, late_churn])
-    ledger.assert_matches(tables)
+    outcomes = ledger.dispatch(events)
+    ledger.assert_matches(tables, with_generated_ids=False)
     assert {n: row["outcome"] for n, row in by_key(tables.read(OUTCOMES), "event_id").items()} == outcomes
-    assert sorted(tables.read(EVENT_COUNTS).collect()) == [("churn", 1, 0, 0), ("network", 2, 1, 0)]
 
 
-def test_marts_follow_the_sink_and_are_not_rebuilt_without_need(spark, tmp_path):
-    stream, marts = Deliveries(spark, tmp_path, None, CHANGE_LOG, start_sink), Store(spark, str(tmp_path / "marts"))
-    for rows in ([record(CUSTOMERS, 1, "a", {"signup_date": days(JANUARY)})], []):
-        changes.follow_with_marts(stream.start(*rows), stream.target.store, marts, lambda: date(2024, 1, 11), 0.5)
-    assert marts.version == 1
-    assert marts.read(DIMENSION).select("customer_id", "tenure_days").collect() == [("a", 10)]
+def test_a_late_churn_takes_back_what_followed_it_and_touches_nobody_else(spark, tmp_path, decided):
+    seed = write_tables(tmp_path / "seed", customers=[{"customer_id": name, "is_churned": 0} for name in "ab"])
+    stream = Deliveries(spark, tmp_path, seed, BUSINESS_EVENTS, start_with_moving_clock())
+    first = [event(n, "network", name, event_date=JANUARY, dropped_calls=n) for n, name in zip((10, 20, 30), "aab")]
+    second = [
+        event(40, "usage", "a", billing_month=JANUARY, sms_sent=1),
+        event(41, "support_open", "a", ticket_id=9, ticket_date=JANUARY, category="Device"),
+        event(42, "usage", "b", billing_month=JANUARY, sms_sent=2),
+    ]
+    late = [event(15, "churn", "a", churn_date=JANUARY), event(16, "usage", "b", billing_month=JANUARY, sms_sent=4)]
+    for batch in (first, second, [*late, first[0]]):
+        tables = stream.deliver(*batch)
+
+    assert decided == [[10, 20, 30], [40, 41, 42], [15, 16, 20, 40, 41]]
+    assert_as_if_in_order(tables, seed, first + second + late)
+    counts = [("churn", 1, 0, 0), ("network", 2, 1, 0), ("support_open", 0, 1, 0), ("usage", 2, 1, 0)]
+    assert sorted(tables.read(EVENT_COUNTS).collect()) == counts
+    assert {row["_loaded_at"].date() for row in rows_of(tables.read(READINGS.name))} == {LOAD_TIME.date()}
+
+
+def test_a_late_sign_up_turns_a_whole_chain_and_survivors_keep_id_and_load_time(spark, tmp_path, decided):
+    def signup(event_id, name, email):
+        person = {"first_name": "Ana", "last_name": "Vale", "signup_date": JANUARY, "plan_id": 1}
+        return event(event_id, "new_customer", name, email=f"{email}@mail.example", **person)
+
+    seed = write_tables(tmp_path / "seed", subscription_plans=[{"plan_id": 1}])
+    stream = Deliveries(spark, tmp_path, seed, BUSINESS_EVENTS, start_with_moving_clock())
+    chain = [signup(10, "a", "x"), signup(11, "a", "y"), signup(12, "b", "y"), signup(13, "other", "z")]
+    chain += [event(14, "churn", "b", churn_date=JANUARY)]
+    stream.deliver(*chain)
+    tables = stream.deliver(signup(5, "first", "X"))
+
+    assert decided[1] == [5, 10, 11, 12, 14]
+    assert_as_if_in_order(tables, seed, [*chain, signup(5, "first", "X")])
+    held = by_key(live(tables.read(SUBSCRIPTIONS.name)), "customer_id")
+    assert {name: (row["subscription_id"], row["_loaded_at"].day) for name, row in held.items()} == {
+        "a": (2, 4),
+        "other": (4, 4),
+        "first": (5, 5),
+    }
+
+
+def test_a_database_gains_columns_and_a_repeated_batch_changes_nothing(spark, tmp_path, monkeypatch):
+    seed, database = write_tables(tmp_path / "seed", customers=[{"customer_id": "old"}]), Database.default(spark)
+    job = partial(changes.start_database_sink, database=database, clock=lambda: LOAD_TIME, tables=[CUSTOMERS])
+    stream = Deliveries(spark, tmp_path, seed, CHANGE_LOG, job)
+    bad = record(CUSTOMERS, 3, "b", "{cut on purpose")
+    stream.deliver(*(record(CUSTOMERS, n, key, {"loyalty_tier": "Gold"}) for n, key in ((5, "a"), (6, "a "))), bad)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(Store, "commit", Mock(side_effect=RuntimeError("power cut")))
+        stream.deliver(bad, record(CUSTOMERS, 4, "a", {"city": "older"}), record(CUSTOMERS, 7, "a ", {"city": "newer"}))
+    tables = stream.deliver()
+
+    shown = as_text(sink.read_delivered(database, CUSTOMERS), CUSTOMERS).select("row_key", "row_text")
+    assert sorted(shown.collect()) == [("a", "loyalty_tier=Gold"), ("a ", "city=newer"), ("old", "")]
+    assert tables.read(sink.DEAD_LETTERS).select("log_offset", "reason").collect() == [(3, "bad_json")]
+
+
+def test_a_record_with_thousands_of_new_members_stops_no_sink(spark, tmp_path):
+    members, database = {f"extra_{n}": str(n) for n in range(2001)}, Database.default(spark)
+    to_store = partial(start_sink, tables=[READINGS])
+    to_database = partial(changes.start_database_sink, database=database, clock=lambda: LOAD_TIME, tables=[READINGS])
+    tables, _ = (
+        Deliveries(spark, tmp_path / name, None, CHANGE_LOG, job).deliver(record(READINGS, 1, 1, members))
+        for name, job in (("store", to_store), ("database", to_database))
+    )
+    assert members.items() <= rows_of(tables.read(READINGS.name))[0].items()
+    (delivered,) = rows_of(sink.read_delivered(database, READINGS))
+    assert members.items() <= (delivered | dict(delivered[UNFIT_VALUES])).items()
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(monitors.start_event_counts, monitors.HOURLY_COUNTS), (monitors.start_network_health, monitors.NETWORK_HEALTH)],
+    ids=["counts", "network"],
+)
+def test_a_small_batch_rewrites_only_its_own_days(spark, awkward_dir, tmp_path, monkeypatch, job, table):
+    monkeypatch.setattr(stores, "PARTITION_BYTES", 100)
+    stream = Deliveries(spark, tmp_path, awkward_dir, BUSINESS_EVENTS, job)
+    week = [event(minute, "network", "a", event_date=JANUARY) for minute in range(600, 9600, 60)]
+    before = set(stream.deliver(*week).read(table).inputFiles())
+    after = set(stream.deliver(event(9301, "network", "a", event_date=JANUARY)).read(table).inputFiles())
+    assert len(before) == 7 and len(before - after) == 1
+
+
+def test_the_catalog_follows_the_sink_even_after_a_failed_refresh(spark, tmp_path, monkeypatch, caplog):
+    stream = Deliveries(spark, tmp_path, None, CHANGE_LOG, start_sink)
+    landing, marts = stream.target.store, Store(spark, str(tmp_path / "marts"))
+    follow = partial(changes.follow_with_marts, landing=landing, marts=marts, prefix="following_")
+    signups = [record(CUSTOMERS, n, name, {"signup_date": days(JANUARY)}) for n, name in enumerate("ab")]
+    follow(stream.start(signups[0]), as_of=lambda: date(2024, 1, 11))
+
+    # A sink that runs for three intervals, of which the first refresh fails and the last finds nothing new.
+    stream.deliver(signups[1])
+    running = Mock(**{"awaitTermination.side_effect": [False, False, True]})
+    build = Mock(wraps=changes.build_marts, side_effect=[RuntimeError("disk full"), DEFAULT])
+    monkeypatch.setattr(changes, "build_marts", build)
+    assert follow(running, as_of=lambda: date(2024, 1, 11)).version == 2
+    assert "disk full" in caplog.text
+    assert [name for name, *_ in running.method_calls] == ["awaitTermination"] * 3 + ["stop"]
+
+    visitor = spark.newSession()
+    tenures = visitor.sql("SELECT customer_id, tenure_days FROM following_marts.dim_customers")
+    assert sorted(tenures.collect()) == [("a", 10), ("b", 10)]
+    report = by_key(catalog_report(visitor, "following_"), "model")
+    assert (report[DIMENSION]["statistics_rows"], report["stg_customers"]["row_count"]) == (2, 2)
 
 
 @pytest.mark.parametrize("query", ["dispatch_events_stream"])

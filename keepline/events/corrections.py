@@ -63,7 +63,7 @@ def _rival_signups(known: DataFrame, late: DataFrame) -> DataFrame:
         return known.where("false")
     signups = stack([known, late])
     ties = stack(_after(signups, signups, key) for key in _SIGNUP_KEYS).selectExpr("event_id AS a", "cause AS b")
-    chains = materialize(connected_components(ties).withColumnRenamed("node", "event_id"))
+    chains = connected_components(ties).withColumnRenamed("node", "event_id")
     return _after(known.join(chains, "event_id"), late.join(chains, "event_id"), "component")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keepline.operators.joins import lookup
 from keepline.sources.scratch import materialize
 
-# A task joins up this many of its edges at a time.
+# A task gets about this many edges, and joins up no more than that at a time.
 LOCAL_EDGES = 2**20
 
 
@@ -26,8 +26,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     edges = _simplify(edges)
-    while not edges.isEmpty():
-        merged = _choose_targets(edges, step=len(merges))
+    while remaining := edges.count():
+        merged = _choose_targets(edges.repartition(1 + remaining // LOCAL_EDGES), step=len(merges))
         merges.append(merged)
         for end, other in (("a", "b"), ("b", "a")):
             targets = merged.withColumnRenamed("node", end)
@@ -37,9 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = merges.pop() if merges else edges.toDF("node", "component")
     while merges:
         later = labels.toDF("component", "final")
-        labels = lookup(merges.pop(), later, ["component"], "node").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
+        followed = lookup(merges.pop(), later, ["component"], "node")
+        labels = materialize(followed.selectExpr("node", "coalesce(final, component) AS component"))
     return labels
 
 

@@ -8,7 +8,7 @@ from itertools import accumulate, groupby
 import pyarrow as pa
 import pytest
 
-from keepline.operators import ordered, unique_keys
+from keepline.operators import components, ordered, unique_keys
 from keepline.operators.components import connected_components
 from keepline.operators.joins import lookup, narrowed
 from keepline.operators.unique_keys import first_writers
@@ -112,11 +112,11 @@ def test_a_long_chain_of_clashes_takes_logarithmically_many_sweeps(spark, monkey
     assert len(sweeps) <= math.log2(16) + 1
 
 
-@pytest.mark.parametrize("partitions", [1, 5])
-def test_components_of_a_long_chain_a_star_and_a_pair(spark, partitions):
-    session = with_fixed_partitions(spark, partitions, broadcasts=True)
+@pytest.mark.parametrize("local_edges", [80, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, monkeypatch, local_edges):
+    monkeypatch.setattr(components, "LOCAL_EDGES", local_edges)
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1400)] + [(2001, 2000), (7, 7)]
-    graph = materialize(frame(session, a=[a for a, _ in edges], b=[b for _, b in edges]))
+    graph = materialize(frame(spark, a=[a for a, _ in edges], b=[b for _, b in edges]))
     labels = dict(map(tuple, connected_components(graph).collect()))
     assert sorted(Counter(labels.values()).values()) == [2, 301, 400]
     assert all(node // 1000 == component // 1000 for node, component in labels.items())

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepline.llm.batches import as_text
-from keepline.llm.tables import settle
 from keepline.operators.components import connected_components
 from keepline.operators.joins import lookup
 
@@ -33,7 +32,7 @@ def texts_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def with_components(rows: DataFrame, key: str, links: DataFrame) -> DataFrame:
     """Add `component_id`: the least `original` that the links (a, b) connect with a row's own."""
-    named = settle(connected_components(links))
+    named = connected_components(links)
     least = named.groupBy("component").agg(F.min("node").alias("component_id"))
     components = lookup(named, least, ["component"], "node").selectExpr("node AS original", "component_id")
     found = lookup(rows, components, ["original"], key)

@@ -32,7 +32,7 @@ def first_writers(rows: DataFrame, stored: DataFrame, order: str, keys: Sequence
     fate can hang on a chain of earlier ones of any length.
     """
     numbered = f"2 + {len(keys)} * monotonically_increasing_id() AS _row"
-    candidates = materialize(rows.selectExpr(order, *keys, numbered))
+    candidates = materialize(rows.selectExpr(f"bigint({order}) AS {order}", *keys, numbered))
     terms = [f"_before_{number}" for number in range(len(keys))]
     schema = ", ".join(f"{name} bigint" for name in (order, "_row", *terms)) + ", after array<bigint>, inserted boolean"
 

@@ -41,6 +41,18 @@ def _params(item: pytest.Item) -> dict:
     return item.callspec.params if hasattr(item, "callspec") else {}
 
 
+@pytest.hookimpl(trylast=True)
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Run other tests while the queries are computed, except those that patch the library, which come last."""
+    items.sort(key=lambda item: ("monkeypatch" in item.fixturenames, "results" in item.fixturenames))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def _start_queries_early(request: pytest.FixtureRequest) -> None:
+    if any("results" in item.fixturenames for item in request.session.items):
+        request.getfixturevalue("results")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     os.environ.setdefault("_JAVA_OPTIONS", JVM_OPTIONS)

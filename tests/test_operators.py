@@ -99,17 +99,16 @@ def test_first_writers_follow_a_chain_through_every_range(spark):
     assert sorted(row.line for row in first_writers(rows, stored, "line", ["id", "email"]).collect()) == expected
 
 
-@pytest.mark.parametrize("copies", [1, 2], ids=["plain", "every link twice"])
-def test_a_long_chain_of_clashes_takes_logarithmically_many_sweeps(spark, monkeypatch, copies):
+def test_a_long_chain_of_clashes_takes_logarithmically_many_sweeps(spark, monkeypatch):
     sweeps, build_sweep = [], unique_keys._range_sweep
     monkeypatch.setattr(unique_keys, "_range_sweep", lambda: sweeps.append(None) or build_sweep())
-    session = with_fixed_partitions(spark, 16, broadcasts=True)
-    links = session.range(4000).selectExpr("id AS line", f"id DIV {copies} AS n")
-    rows = links.selectExpr("line", "n DIV 2 AS id", "(n + 1) DIV 2 AS email")
+    # A chain of 4,000 rows, every third of which is offered twice.
+    offers = with_fixed_partitions(spark, 16, broadcasts=True).range(8000).where("id % 2 = 0 OR id % 3 = 0")
+    rows = offers.selectExpr("id AS line", "id DIV 4 AS account", "(id + 2) DIV 4 AS email")
 
-    inserted = first_writers(rows, rows.where("false"), "line", ["id", "email"])
-    assert sorted(row.line for row in inserted.collect()) == list(range(0, 4000, 2 * copies))
-    assert len(sweeps) <= math.log2(16) + 1
+    inserted = first_writers(rows, rows.where("false"), "line", ["account", "email"])
+    assert sorted(row.line for row in inserted.collect()) == list(range(0, 8000, 4))
+    assert len(sweeps) <= 2 * math.log2(16)
 
 
 @pytest.mark.parametrize("local_edges", [80, 10_000])

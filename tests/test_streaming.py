@@ -223,10 +223,11 @@ def test_a_record_with_thousands_of_new_members_stops_no_sink(spark, tmp_path):
     ids=["counts", "network"],
 )
 def test_a_small_batch_rewrites_only_its_own_days(spark, awkward_dir, tmp_path, monkeypatch, job, table):
-    monkeypatch.setattr(stores, "PARTITION_BYTES", 100)
     stream = Deliveries(spark, tmp_path, awkward_dir, BUSINESS_EVENTS, job)
     week = [event(minute, "network", "a", event_date=JANUARY) for minute in range(600, 9600, 60)]
-    before = set(stream.deliver(*week).read(table).inputFiles())
+    with monkeypatch.context() as patch:
+        patch.setattr(stores, "PARTITION_BYTES", 100)
+        before = set(stream.deliver(*week).read(table).inputFiles())
     after = set(stream.deliver(event(9301, "network", "a", event_date=JANUARY)).read(table).inputFiles())
     assert len(before) == 7 and len(before - after) == 1
 

@@ -32,13 +32,19 @@ def in_doubt(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """
     arriving = (transitions - transitions[:, :1]).max(axis=0)
     leaving = (transitions - transitions[:1]).max(axis=1)
-    return (scores[:, 1:] + (arriving + leaving)[1:, None]).max(axis=1) >= scores[:, 0]
+    allowance = (arriving + leaving)[1:, None]
+    return np.array([(step[1:] + allowance).max(axis=0) >= step[0] for step in scores])
 
 
 def best_tags(scores: np.ndarray, starts: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Viterbi over many stretches of scores (position, tag) at once, each with "outside" before and after."""
+    """Viterbi over many stretches of scores (position, tag) at once, each with "outside" before and after.
+
+    A stretch isn't searched if "outside" leads all along by more than entering and leaving a span could gain.
+    """
     lengths = np.diff(starts, append=len(scores))
-    order = np.argsort(-lengths)
+    is_close = (scores[:, 1:] + 2 * (transitions.max() - transitions[0, 0]) >= scores[:, :1]).any(axis=1)
+    contested = np.flatnonzero(np.logical_or.reduceat(is_close, starts))
+    order = contested[np.argsort(-lengths[contested])]
     starts, lengths = starts[order], lengths[order]
     running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
     best = transitions[0] + scores[starts]
@@ -48,7 +54,7 @@ def best_tags(scores: np.ndarray, starts: np.ndarray, transitions: np.ndarray) -
         came_from[at] = options.argmax(axis=1)
         best[:count] = options.max(axis=1) + scores[at]
 
-    tags, last = np.empty(len(scores), np.uint8), (best + transitions[:, 0]).argmax(axis=1)
+    tags, last = np.zeros(len(scores), np.uint8), (best + transitions[:, 0]).argmax(axis=1)
     for step in reversed(range(len(running))):
         at = starts[: running[step]] + step
         tags[at] = last[: len(at)]

@@ -17,10 +17,11 @@ import numpy as np
 from keepline.llm import crf
 from keepline.llm.batches import code_points
 from keepline.llm.personal_patterns import Span, other_spellings
-from keepline.llm.recurrent import BiLstm, adam, both_ways, merge_ways
+from keepline.llm.recurrent import BiLstm, adam, both_ways
 
-STRIDE, MARGIN, WINDOWS_AT_ONCE = 256, 32, 1024
-EMBEDDING, HIDDEN = 8, 12
+# The number of windows is no power of two, since rows of such a length compete for the same cache lines.
+STRIDE, MARGIN, WINDOWS_AT_ONCE = 256, 32, 1008
+EMBEDDING, HIDDEN = 6, 10
 STEPS, BATCH, EXAMPLE_CHARS, LEARNING_RATE = 300, 48, 64, 0.04
 
 # Symbols are the ASCII characters and one each for other letters and for the rest. Padding reads as a new line.
@@ -69,15 +70,18 @@ class SpanTagger:
     def _doubtful(self, stream: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The window, the place in its middle part, and the scores of each character that may be in a span."""
         windows = np.lib.stride_tricks.sliding_window_view(stream, STRIDE + 2 * MARGIN)
+        room = np.empty((STRIDE, 2, len(self.transitions), min(len(starts), WINDOWS_AT_ONCE)), np.float32)
         for first in range(0, len(starts), WINDOWS_AT_ONCE):
             some = starts[first : first + WINDOWS_AT_ONCE]
             symbols = np.ascontiguousarray(both_ways(windows[some].T)[:-MARGIN])
             steps = (self.embeddings.take(step, axis=0).swapaxes(1, 2) for step in symbols)
-            halves = np.empty((STRIDE, 2, len(self.transitions), len(some)), np.float32)
+            halves = room[..., : len(some)]
             for place, state in enumerate(self.network.sweep(steps, len(some)), -MARGIN):
                 if place >= 0:
                     np.matmul(self.network.readout, state, out=halves[place])
-            scores = merge_ways(halves)
+            scores = halves[:, 0]
+            for forward, backward in zip(scores, halves[::-1, 1]):
+                forward += backward
             window, place = np.nonzero(crf.in_doubt(scores, self.transitions).T)
             yield window + first, place, scores[place, :, window]
 

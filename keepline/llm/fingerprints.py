@@ -26,13 +26,13 @@ from keepline.llm.neighbourhoods import Groups, spanning_links
 from keepline.llm.numerics import mix
 from keepline.llm.tables import on_all_cores, result_only, settle
 
-WALKS, SLOTS_PER_WALK, SLOTS_PER_BAND = 8, 16, 8
+WALKS, SLOTS_PER_WALK, SLOTS_PER_BAND = 6, 24, 8
 SLOTS = WALKS * SLOTS_PER_WALK
 MAX_EDITS, MAX_EDIT_SHARE = 16, 0.1
 BLOCK_CHARS = 2**20
 
 # Walks advance side by side, so long chunks spread the cost of a step over many texts.
-CHUNK_BYTES = 2**24
+CHUNK_BYTES = 2**26
 STEPS_AT_ONCE = 128
 _HISTOGRAM_BINS = 256
 

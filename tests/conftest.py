@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 from keepline.catalog import QUERIES
 from keepline.session import build_session
+from tests.support import early
 from tests.support.awkward import awkward_tables
 from tests.support.compare import rows_of
 from tests.support.sessions import with_fixed_partitions
@@ -41,14 +42,28 @@ def _params(item: pytest.Item) -> dict:
     return item.callspec.params if hasattr(item, "callspec") else {}
 
 
+def _waits(item: pytest.Item) -> bool:
+    return "pool" in item.fixturenames or bool(early.needed_by(item))
+
+
 @pytest.hookimpl(trylast=True)
 def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
-    """Run other tests while the queries are computed, except those that patch the library, which come last."""
-    items.sort(key=lambda item: ("monkeypatch" in item.fixturenames, "results" in item.fixturenames))
+    """Run other tests while the pool is at work, except those that patch the library, which come last."""
+    items.sort(key=lambda item: ("monkeypatch" in item.fixturenames, _waits(item)))
+
+
+@pytest.fixture(scope="session")
+def pool(spark: SparkSession) -> Iterator[ThreadPoolExecutor]:
+    """Threads for slow jobs. Tiny stages mostly wait for each other, so several jobs at once cost little more."""
+    threads = ThreadPoolExecutor(5)
+    yield threads
+    threads.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="session", autouse=True)
-def _start_queries_early(request: pytest.FixtureRequest) -> None:
+def _start_slow_jobs(request: pytest.FixtureRequest) -> None:
+    if any(map(early.needed_by, request.session.items)):
+        early.start(request, request.getfixturevalue("pool"))
     if any("results" in item.fixturenames for item in request.session.items):
         request.getfixturevalue("results")
 
@@ -143,12 +158,12 @@ class Results:
 
 
 @pytest.fixture(scope="session")
-def results(request: pytest.FixtureRequest, spark: SparkSession, data_dirs: DataDirs) -> Iterator[Results]:
+def results(
+    request: pytest.FixtureRequest, spark: SparkSession, pool: ThreadPoolExecutor, data_dirs: DataDirs
+) -> Results:
     """Query results. Those of the selected tests with a `query` and a `data_dir` parameter start at once."""
-    pool = ThreadPoolExecutor(5)
     computed = Results(spark, pool)
     for params in map(_params, request.session.items):
         if "query" in params and params.get("data_dir") in data_dirs:
             computed.start(params["query"], data_dirs[params["data_dir"]])
-    yield computed
-    pool.shutdown(cancel_futures=True)
+    return computed

@@ -7,6 +7,7 @@ import pytest
 from keepline.llm import binary_codes, embeddings
 from tests.llm import brute_force
 from tests.support.compare import by_key
+from tests.support.early import early_fixture
 
 
 def units(matrix):
@@ -41,8 +42,7 @@ def test_bands_of_any_width_reach_their_recall():
         assert np.equal(*keys).any(axis=1).mean() >= 0.985
 
 
-@pytest.fixture(scope="module")
-def vectors():
+def awkward_vectors():
     """Pairs on both sides of the threshold, and a crowd of near and exact copies with half of all rows."""
     random = np.random.default_rng(2)
     loners = units(random.standard_normal((100, 48)))
@@ -52,26 +52,27 @@ def vectors():
 
 
 UNLINKED = [None, [], [0.0] * 48, [0.0] * 48, [1.0, None], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
+VECTORS = awkward_vectors()
 
 
-@pytest.fixture(scope="module")
-def found(unassisted, vectors):
-    rows = [*enumerate(vectors.tolist() + UNLINKED), (5, vectors[5].tolist()), (None, vectors[0].tolist())]
+@early_fixture
+def found(unassisted):
+    rows = [*enumerate(VECTORS.tolist() + UNLINKED), (5, VECTORS[5].tolist()), (None, VECTORS[0].tolist())]
     rows += [(-1, [3e38, 3e38]), (-2, [1e-30, 1.1e-30]), (-3, [1.0, 1.0, 0.0])]
     ids, values = zip(*rows)
     table = pa.table({"vec_id": ids, "embedding": pa.array(values, pa.list_(pa.float32())), "digest": ids})
     return by_key(embeddings.near_duplicates(unassisted.createDataFrame(table), block_vectors=64), "vec_id")
 
 
-def test_links_and_groups_are_those_of_all_pairs(found, vectors):
-    exact = units(vectors.astype(float))
+def test_links_and_groups_are_those_of_all_pairs(found):
+    exact = units(VECTORS.astype(float))
     is_link = (exact @ exact.T >= 0.95) & ~np.eye(len(exact), dtype=bool)
     least = brute_force.components(range(len(exact)), np.argwhere(is_link).tolist())
     assert [tuple(found[n].values()) for n in least] == [(n, is_link[n].sum(), c, n == c) for n, c in least.items()]
 
 
-def test_vectors_without_a_direction_or_an_id_link_with_nothing(found, vectors):
-    assert all(found[n]["kept"] and not found[n]["n_links"] for n in len(vectors) + np.arange(len(UNLINKED)))
+def test_vectors_without_a_direction_or_an_id_link_with_nothing(found):
+    assert all(found[n]["kept"] and not found[n]["n_links"] for n in len(VECTORS) + np.arange(len(UNLINKED)))
     assert (found[None]["n_links"], found[None]["component_id"]) == (0, None)
 
 

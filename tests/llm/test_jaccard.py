@@ -11,6 +11,7 @@ from keepline.llm.neighbourhoods import Groups
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, Writer, documents
 from tests.support.compare import by_key
+from tests.support.early import early_fixture
 
 
 def tile_of(sets):
@@ -36,8 +37,7 @@ def test_a_prefix_is_lengthened_only_where_that_saves_verifications():
     assert jaccard.PrefixIndex(tile_of([range(100)] * 2), 80).choose_matches(1, np.array([12])) == 1
 
 
-@pytest.fixture(scope="module")
-def texts():
+def awkward_texts():
     """A crowd of near copies around the threshold, a chain, exact copies, borderline pairs and odd texts."""
     writer = Writer(1)
     crowd, road, numbered = writer.words(120), writer.words(500), [f"w{n}" for n in range(14)]
@@ -51,16 +51,19 @@ def texts():
     return {7 * n - 300: text for n, text in enumerate(all_texts)} | {2**63 - 1: "same text again"}
 
 
-@pytest.fixture(scope="module")
-def groups(unassisted, texts):
-    rows = [*texts.items(), *list(texts.items())[:40], (None, "same text again"), (None, None)]
+TEXTS = awkward_texts()
+
+
+@early_fixture
+def groups(unassisted):
+    rows = [*TEXTS.items(), *list(TEXTS.items())[:40], (None, "same text again"), (None, None)]
     clashing = {name: ["x"] * len(rows) for name in ("digest", "component_id", "size")}
     return by_key(jaccard.similarity_groups(documents(unassisted, rows, **clashing), block_shingles=1500), "doc_id")
 
 
-def test_groups_are_those_of_all_pairs_even_if_a_crowd_spans_many_tiles(groups, texts):
+def test_groups_are_those_of_all_pairs_even_if_a_crowd_spans_many_tiles(groups):
     found = {doc_id: (row["n_shingles"], row["component_id"]) for doc_id, row in groups.items() if doc_id is not None}
-    assert found == brute_force.jaccard_groups(texts)
+    assert found == brute_force.jaccard_groups(TEXTS)
 
 
 def test_rows_without_an_id_have_no_group(groups):

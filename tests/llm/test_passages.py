@@ -1,11 +1,10 @@
 """Exactly the words go that a window-by-window comparison would remove."""
 
-import pytest
-
 from keepline.llm import passages
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, Writer, documents
 from tests.support.compare import rows_of
+from tests.support.early import early_fixture
 
 LETTERS = "a b c d e f g h".split()
 
@@ -21,8 +20,7 @@ def test_an_automaton_reports_overlapping_passages_of_whole_words():
     assert automaton.find(b"a b a b a ab a") == [(0, 3, 1), (1, 3, 2), (2, 5, 1), (3, 5, 2)]
 
 
-@pytest.fixture(scope="module")
-def texts():
+def awkward_texts():
     """Texts over two words, in which windows recur in every constellation, and a passage that a third share."""
     writer = Writer(3)
     hot, long = writer.words(30), writer.words(5000)
@@ -34,17 +32,20 @@ def texts():
     return spaced | dict(enumerate(all_texts))
 
 
-@pytest.fixture(scope="module")
-def cut(unassisted, texts):
+TEXTS = awkward_texts()
+
+
+@early_fixture
+def cut(unassisted):
     own = "p q r s t u v w"
-    rows = [*texts.items(), *list(texts.items())[:20], (None, texts[-2]), (None, own), (999, own), (999, own + " z")]
+    rows = [*TEXTS.items(), *list(TEXTS.items())[:20], (None, TEXTS[-2]), (None, own), (999, own), (999, own + " z")]
     docs = documents(unassisted, rows, **{name: list(range(len(rows))) for name in ("version", "repeats", "row")})
     result = rows_of(passages.remove_repeats(docs, window=8, automaton_words=400, lane_words=600))
     return sorted(result, key=lambda row: row["row"])
 
 
-def test_the_kept_words_are_those_of_brute_force(cut, texts):
-    expected = brute_force.kept_words(texts, window=8)
+def test_the_kept_words_are_those_of_brute_force(cut):
+    expected = brute_force.kept_words(TEXTS, window=8)
     for row in cut[:-4]:
         remainder, kept = row["remainder"], expected[row["doc_id"]]
         assert brute_force.WORD.findall(remainder["text"] or "") == kept
@@ -61,5 +62,5 @@ def test_rows_without_an_id_or_with_the_same_one_take_nothing_from_each_other(cu
     assert [row["remainder"]["n_removed"] for row in cut[-4:]] == [0] * 4
 
 
-def test_every_row_comes_back_with_its_other_columns(cut, texts):
-    assert [(row["version"], row["repeats"]) for row in cut] == [(n, n) for n in range(len(texts) + 24)]
+def test_every_row_comes_back_with_its_other_columns(cut):
+    assert [(row["version"], row["repeats"]) for row in cut] == [(n, n) for n in range(len(TEXTS) + 24)]

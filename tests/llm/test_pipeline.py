@@ -8,7 +8,9 @@ import corpus_pipeline
 from keepline.llm.queries import BYTE_VOCABULARY, tokenizer_file
 from tests.llm.made_up import Writer, documents, table_of, write_tables
 from tests.support.compare import rows_of
+from tests.support.early import early_fixture
 
+STAGES = dict(corpus_pipeline.STAGES)
 WRITER = Writer(23)
 PASSAGE, TWIN = WRITER.prose(70), WRITER.words(200)
 CLEAN = {n: WRITER.prose(20_000 if n == 0 else 80, "south" if n % 2 else "north") for n in range(60)}
@@ -28,7 +30,7 @@ NAMELESS = WRITER.prose(30)
 CLASHING = ("remainder", "new_text", "row", "digest", "component_id", "length", "odd.name")
 
 
-@pytest.fixture(scope="module")
+@early_fixture
 def outputs(spark, tmp_path_factory):
     """What went into each stage of one run, and what came out of the last."""
     rows = [*CLEAN.items(), *PLANTED.items(), (2, CLEAN[2]), (None, NAMELESS)]
@@ -41,7 +43,7 @@ def outputs(spark, tmp_path_factory):
         return lambda session, docs, folder: seen.append(rows_of(docs)) or stage(session, docs, folder)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(corpus_pipeline, "STAGES", [(name, recording(stage)) for name, stage in corpus_pipeline.STAGES])
+        patch.setattr(corpus_pipeline, "STAGES", [(name, recording(stage)) for name, stage in STAGES.items()])
         pieces = corpus_pipeline.run(spark, write_tables(tmp_path_factory.mktemp("corpus"), documents=table))
     return [*seen, rows_of(pieces)]
 
@@ -82,7 +84,7 @@ def test_the_packed_ids_decode_to_the_cleaned_texts(outputs):
     assert decoded == {row["doc_id"]: row["text"] for row in outputs[-2]}
 
 
-@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES))
+@pytest.mark.parametrize("stage", STAGES)
 def test_a_stage_takes_an_empty_table(spark, tmp_path, stage):
     docs = documents(spark, {}).selectExpr("*", "string(NULL) AS lang")
-    assert dict(corpus_pipeline.STAGES)[stage](spark, docs, str(tmp_path)).collect() == []
+    assert STAGES[stage](spark, docs, str(tmp_path)).collect() == []

@@ -4,6 +4,9 @@ Only codes are sent to the buckets of the bands. There, a confidence bound on ea
 pairs, and full vectors are fetched just for the members of the pairs that it can't rule out. A pair counts only
 in the first band in which it meets. Crowded buckets are cut into tiles of bounded size, and a tile reports a
 count and one link per vector, so no list of pairs ever leaves a task.
+
+A crowd of near copies would still need quadratically many tiles. But vectors within half the threshold angle of
+one centre are all linked with each other, so such a ball is only counted, and compared with what is outside it.
 """
 
 from __future__ import annotations
@@ -18,11 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keepline.functions.sql import exprs
 from keepline.llm.batches import batch_function, offsets_of, struct_of
 from keepline.llm.binary_codes import Banding, Quantizer, error_bounds, estimates, record_type
 from keepline.llm.duplicates import with_components, with_originals
 from keepline.llm.tables import result_only, settle
 from keepline.operators.joins import lookup
+from keepline.operators.keyed import empty
 
 MIN_COSINE = 0.95
 RECALL = 0.9999
@@ -62,8 +67,11 @@ def near_duplicates(
         bits = max(LEAST_BAND_BITS, math.ceil(math.log2(1 + 2 * originals.count() / block_vectors)))
         banding = Banding.for_recall(bits, min_cosine, recall, seed)
         undecided = partial(_undecided_pairs, banding=banding, min_cosine=min_cosine, sigmas=sigmas)
-        suspects = _suspects(_tiles(originals, banding, block_vectors), undecided)
-        found = settle(_confirm(suspects, originals, undecided, min_cosine))
+        keyed = _with_buckets(originals, banding)
+        balls = _balls(keyed, originals, min_cosine, block_vectors)
+        tiles = _tiles(keyed.join(balls.select("vec_id", "ball"), "vec_id", "left"), block_vectors)
+        confirmed = _confirm(_suspects(tiles, undecided), originals, undecided, min_cosine)
+        found = settle(confirmed.union(balls.select("vec_id", "links", "ball")))
 
         counted = found.select("vec_id", "links").union(originals.selectExpr("vec_id", "copies - 1"))
         totals = counted.groupBy(F.col("vec_id").alias("original")).agg(F.sum("links").alias("n_links"))
@@ -114,9 +122,7 @@ def _records(codes: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return np.frombuffer(b"".join(codes.to_pylist()), record_type(dimensions))
 
 
-def _tiles(originals: DataFrame, banding: Banding, block_vectors: int) -> DataFrame:
-    """Each code once per band, or in a crowded bucket once per pair of blocks that its own block is in."""
-
+def _with_buckets(originals: DataFrame, banding: Banding) -> DataFrame:
     @F.arrow_udf("array<long>")
     def buckets(codes: pa.Array, dimensions: pa.Array) -> pa.Array:
         keys, lengths = np.empty((len(codes), banding.bands), np.int64), dimensions.to_numpy()
@@ -124,16 +130,63 @@ def _tiles(originals: DataFrame, banding: Banding, block_vectors: int) -> DataFr
             keys[lengths == length] = banding.keys(_records(codes.filter(lengths == length), length))
         return pa.array(list(keys), pa.list_(pa.int64()))
 
-    keyed = settle(originals.select("vec_id", "code", "dimensions", buckets("code", "dimensions").alias("buckets")))
-    members = keyed.selectExpr("vec_id", "code", "dimensions", "posexplode(buckets) AS (band, bucket)")
-    sizes = members.groupBy(*_BUCKET).agg(F.expr(f"1 + count(*) DIV {block_vectors} AS blocks"))
-    counted = lookup(members, settle(sizes.where("blocks > 1")), _BUCKET, "vec_id").fillna({"blocks": 1})
-    paired = counted.selectExpr(
-        "*", "pmod(xxhash64(vec_id), blocks) AS block", "explode(sequence(0L, blocks - 1)) AS other"
+    return settle(originals.select("vec_id", "code", "dimensions", buckets("code", "dimensions").alias("buckets")))
+
+
+def _members(keyed: DataFrame) -> DataFrame:
+    return keyed.selectExpr("* EXCEPT (buckets)", "posexplode(buckets) AS (band, bucket)")
+
+
+def _dot(first: str, second: str) -> str:
+    return f"reduce(zip_with({first}, {second}, (x, y) -> double(x) * y), 0D, (total, product) -> total + product)"
+
+
+def _balls(keyed: DataFrame, originals: DataFrame, min_cosine: float, block_vectors: int) -> DataFrame:
+    """The vectors close to the centre of a crowd, with their `links` in that `ball`, which its least id names.
+
+    A crowd is the vectors that most often share a crowded bucket with the same first member.
+    """
+    sizes = _members(keyed).groupBy(*_BUCKET).agg(*exprs("count(*) AS size", "min(vec_id) AS crowd"))
+    crowded = settle(sizes.where(f"size >= {block_vectors}"))
+    if crowded.isEmpty():
+        return empty(keyed.sparkSession, "vec_id long, links long, ball long")
+    votes = lookup(_members(keyed.drop("code")), crowded, _BUCKET, "vec_id", "inner")
+    chosen = votes.groupBy("vec_id").agg(F.mode("crowd", deterministic=True).alias("crowd")).join(originals, "vec_id")
+    largest = "array_repeat(double(greatest(array_max(embedding), -array_min(embedding))), dimensions)"
+    scaled = f"zip_with(embedding, {largest}, (x, most) -> x / most) AS own"
+    crowds = settle(chosen.selectExpr("vec_id", "copies", "crowd", scaled))
+
+    axes = crowds.selectExpr("crowd", "posexplode(own)").groupBy("crowd", "pos").agg(F.expr("avg(col) AS mean"))
+    centres = settle(axes.groupBy("crowd").agg(F.expr("sort_array(collect_list(struct(pos, mean))).mean AS centre")))
+    radius = math.cos(math.acos(min_cosine) / 2) + 1e-9
+    is_close = f"{_dot('own', 'centre')} > {radius!r}D * sqrt({_dot('own', 'own')} * {_dot('centre', 'centre')})"
+    inside = settle(lookup(crowds, centres, ["crowd"], "vec_id").where(is_close).select("vec_id", "copies", "crowd"))
+    totals = inside.groupBy("crowd").agg(*exprs("sum(copies) AS total", "min(vec_id) AS ball"))
+    return lookup(inside, totals, ["crowd"], "vec_id").selectExpr("vec_id", "total - copies AS links", "ball")
+
+
+def _tiles(keyed: DataFrame, block_vectors: int) -> DataFrame:
+    """Each code once per band, or in a crowded bucket once per block that its own block has to meet.
+
+    There, the largest ball has blocks of its own, which needn't meet each other. The open blocks come first.
+    """
+    members = _members(keyed)
+    largest = "max(IF(ball IS NULL, NULL, struct(count, ball))) AS core"
+    sizes = members.groupBy(*_BUCKET, "ball").count().groupBy(*_BUCKET).agg(*exprs("sum(count) AS size", largest))
+    crowded = sizes.where(f"size >= {block_vectors}").selectExpr(
+        *_BUCKET,
+        "core.ball AS core_ball",
+        f"1 + (size - coalesce(core.count, 0)) DIV {block_vectors} AS open",
+        f"1 + core.count DIV {block_vectors} AS closed",
     )
-    return paired.selectExpr(
-        *_BUCKET, "least(block, other) AS low_block", "greatest(block, other) AS high_block", "block", "vec_id", "code"
+    counted = lookup(members, settle(crowded), _BUCKET, "vec_id").fillna({"open": 1, "closed": 0})
+    paired = counted.selectExpr(
+        "*",
+        "IF(ball = core_ball, open + pmod(xxhash64(vec_id), closed), pmod(xxhash64(vec_id), open)) AS block",
+        "explode(sequence(0L, IF(ball = core_ball, open, open + closed) - 1)) AS other",
     )
+    blocks = ("least(block, other) AS low_block", "greatest(block, other) AS high_block", "block")
+    return paired.selectExpr(*_BUCKET, *blocks, "vec_id", "coalesce(ball, vec_id) AS ball", "code")
 
 
 PairFinder = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
@@ -142,7 +195,7 @@ PairFinder = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 def _undecided_pairs(
     tile: pa.Table, banding: Banding, min_cosine: float, sigmas: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows that meet in no earlier band, and whose upper confidence bound reaches the threshold."""
+    """The pairs of rows whose upper confidence bound reaches the threshold, but for those counted elsewhere."""
     dimensions, band, _, low_block, high_block = (tile[name][0].as_py() for name in _TILE)
     records, ids, block = _records(tile["code"], dimensions), tile["vec_id"].to_numpy(), tile["block"].to_numpy()
     stored, queries = np.flatnonzero(block == low_block), np.flatnonzero(block == high_block)
@@ -152,7 +205,7 @@ def _undecided_pairs(
     if low_block == high_block:
         pairs = pairs[:, ids[pairs[0]] < ids[pairs[1]]]
     if pairs.size:
-        for keys in banding.keys(records).T[:band]:
+        for keys in (tile["ball"].to_numpy(), *banding.keys(records).T[:band]):
             pairs = pairs[:, keys[pairs[0]] != keys[pairs[1]]]
     return pairs[0], pairs[1]
 

@@ -71,6 +71,22 @@ def test_links_and_groups_are_those_of_all_pairs(found):
     assert [tuple(found[n].values()) for n in least] == [(n, is_link[n].sum(), c, n == c) for n, c in least.items()]
 
 
+def test_a_tight_crowd_is_counted_in_linearly_many_tile_rows(spark, monkeypatch):
+    random, rows, find_suspects = np.random.default_rng(3), [], embeddings._suspects
+
+    def counting(tiles, undecided):
+        rows.append(tiles.where("band = 0").count())
+        return find_suspects(tiles, undecided)
+
+    monkeypatch.setattr(embeddings, "_suspects", counting)
+    crowd = partners(np.tile(np.eye(1, 48), (1500, 1)), 0.9999, random)
+    table = pa.table({"vec_id": range(len(crowd)), "embedding": crowd.tolist()})
+
+    linked = embeddings.near_duplicates(spark.createDataFrame(table), block_vectors=50)
+    assert linked.select("n_links", "component_id").distinct().collect() == [(1499, 0)]
+    assert rows == [len(crowd)]
+
+
 def test_vectors_without_a_direction_or_an_id_link_with_nothing(found):
     assert all(found[n]["kept"] and not found[n]["n_links"] for n in len(VECTORS) + np.arange(len(UNLINKED)))
     assert (found[None]["n_links"], found[None]["component_id"]) == (0, None)

@@ -4,7 +4,7 @@ A row claims one value per key. It gets in if none of them is taken by its turn,
 claim if it was before or the row got in. So each claim depends only on the previous claim to the same value.
 
 What is known about "taken" is a *term*: true, false, "as after claim n", or the opposite of that, written as 1,
--1, n and -n. In every round each row replaces its terms by what the claims that they name are known to depend
+-1, n and -n. In every sweep each row replaces its terms by what the claims that they name are known to depend
 on in turn. The distance that a term spans doubles, so a chain of any length is settled in logarithmic time.
 """
 

@@ -30,7 +30,7 @@ from keepline.operators.sizing import estimated_bytes
 from keepline.schemas import DECLARED_SCHEMAS
 from keepline.session import side_by_side
 from keepline.sources.files import Folder
-from keepline.sources.scratch import scratch_folder, write_parquet
+from keepline.sources.scratch import materialize, scratch_folder, write_parquet
 
 # A table that is changed by key has about one partition per this many bytes.
 PARTITION_BYTES = 2**28
@@ -214,6 +214,8 @@ class Store:
             folders_by = write.folders_by if isinstance(write, Replace) else None
             return self._grown(name, self._write_partitions(name, rows, write.by, 1, folders_by), {})
 
+        if entry and entry["partitions"] > 1:
+            rows = materialize(rows)
         keys = rows if isinstance(write, Append) or write.replacing is None else write.replacing
         if entry and entry["by"] == write.by:
             touched = self._touched(entry, keys)

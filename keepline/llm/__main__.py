@@ -8,18 +8,22 @@ import inspect
 from keepline.llm import queries
 from keepline.session import build_session
 
+QUERIES = {
+    name: function
+    for name, function in inspect.getmembers(queries, inspect.isfunction)
+    if "sf_dir" in inspect.signature(function).parameters
+}
+
 
 def main() -> None:
     """Show the result of a query, or write it to a new folder."""
-    functions = inspect.getmembers(queries, inspect.isfunction)
-    offered = {name: query for name, query in functions if "sf_dir" in inspect.signature(query).parameters}
     parser = argparse.ArgumentParser(prog="python -m keepline.llm", description="Run a ready-made corpus query.")
-    parser.add_argument("query", choices=offered)
+    parser.add_argument("query", choices=QUERIES)
     parser.add_argument("--source", required=True, help="folder with the corpus tables")
     parser.add_argument("--output", help="new folder to write the result to, instead of showing it")
     arguments = parser.parse_args()
 
-    result = offered[arguments.query](build_session(), arguments.source)
+    result = QUERIES[arguments.query](build_session(), arguments.source)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

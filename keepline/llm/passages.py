@@ -146,7 +146,8 @@ def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _confirm(excerpts: DataFrame, window: int) -> DataFrame:
     """The recurring passages: anchor, first_doc, words and text. Each recurring window is in exactly one."""
     holders = (F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    variants = settle(excerpts.groupBy("anchor", "text").agg(*holders).withColumn("variant", F.xxhash64("text")))
+    distinct = excerpts.groupBy("anchor", "text").agg(*holders)
+    variants = settle(distinct.withColumn("variant", F.monotonically_increasing_id()))
     split = batch_function(
         "array<struct<window: long, next: long>>", lambda: partial(_window_batch, window=window), chunk_size=2**20
     )
@@ -160,8 +161,8 @@ def _confirm(excerpts: DataFrame, window: int) -> DataFrame:
         F.min_by("pos", "variant").cast("long").alias("pos"),
     )
     described = F.sort_array(F.collect_list(F.struct("pos", "first_doc", "n", "one_sequel"))).alias("windows")
-    recurring = counted.where("first_doc < last_doc").groupBy("anchor", "variant").agg(described)
-    return recurring.join(variants.select("anchor", "variant", "text"), ["anchor", "variant"]).mapInArrow(
+    recurring = settle(counted.where("first_doc < last_doc").groupBy("variant").agg(described))
+    return recurring.join(variants.select("anchor", "variant", "text"), "variant").mapInArrow(
         partial(_passages, window=window), "anchor long, first_doc long, words long, text binary"
     )
 

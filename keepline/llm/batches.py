@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -39,6 +41,13 @@ def chunk_bounds(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
         yield from map(slice, starts, [*starts[1:], len(values)])
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would otherwise keep its peak size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def batch_function(
     result_type: str, prepare: Callable[[], Callable[[pa.Array], pa.Array]], chunk_size: int = CHUNK_BYTES
 ) -> Callable[[Column], Column]:
@@ -51,6 +60,7 @@ def batch_function(
             for chunk in chunk_bounds(batch, chunk_size):
                 process = process or prepare()
                 yield process(batch[chunk])
+            release_memory()
 
     return in_chunks
 

@@ -14,17 +14,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from keepline.llm.batches import as_text, binary_of, chunk_bounds, offsets_of
+from keepline.llm.batches import as_text, binary_of, chunk_bounds, offsets_of, release_memory
 from keepline.llm.tables import on_all_cores
 from keepline.llm.tokens import TokenEncoder
 
 WINDOW = 1024
 POOL_PIECES = 2**15
 ID_BYTES = 4
+ROWS_AT_ONCE = 2048
 
 
 class OpenWindows:
@@ -91,6 +93,7 @@ def cut(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int
             encode = encode or TokenEncoder(definition)
             for chunk in chunk_bounds(batch["text"]):
                 yield _pieces(batch["doc_id"][chunk], encode(batch["text"][chunk]), window, end_id)
+            release_memory()
 
     texts = on_all_cores(docs).select(F.col("doc_id").cast("long"), as_text("text").alias("text"))
     return texts.mapInArrow(pieces, "doc_id long, start long, length long, doc_tokens long, ids binary")
@@ -124,13 +127,17 @@ def place(pieces: DataFrame, pools: int, window: int = WINDOW) -> DataFrame:
     pieces = pieces.drop("sequence_id", "offset")
     schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
-    def pack_pool(key: tuple[pa.Scalar], pool: pa.Table) -> pa.Table:
-        ordered = pa.Table.from_struct_array(pool["piece"]).sort_by(
-            [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
-        )
-        numbers, offsets = np.array(list(best_fit(ordered["length"].to_pylist(), window))).T
-        placed = ordered.append_column("sequence_id", pa.array(numbers * pools + key[0].as_py()))
-        return placed.append_column("offset", pa.array(offsets))
+    def pack_pool(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pool = pa.RecordBatch.from_struct_array(pa.concat_arrays([batch["piece"] for batch in batches]))
+        order = pc.sort_indices(pool, [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
+        places = np.array(list(best_fit(pool["length"].take(order).to_pylist(), window)))
+        for first in range(0, len(pool), ROWS_AT_ONCE):
+            numbers, offsets = places[first : first + ROWS_AT_ONCE].T
+            rows = pool.take(order[first : first + ROWS_AT_ONCE])
+            placed = rows.append_column("sequence_id", pa.array(numbers * pools + key[0].as_py()))
+            yield placed.append_column("offset", pa.array(offsets))
+        del pool
+        release_memory()
 
     pooled = pieces.select(F.struct("*").alias("piece")).withColumn("pool", F.pmod(F.xxhash64("piece"), pools))
     return pooled.groupBy("pool").applyInArrow(pack_pool, schema)

@@ -23,11 +23,16 @@ def with_originals(rows: DataFrame, key: str) -> DataFrame:
     return found.withColumn("original", F.when(F.col(key).isNotNull(), F.coalesce("original", key)))
 
 
+def rows_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Fetch one whole row of `docs` for each (doc_id, digest) of `chosen`. The texts are shuffled only once."""
+    key = ["doc_id", "digest"]
+    rows = docs.select(F.col("doc_id").cast("long"), text_digest("text").alias("digest"), F.struct("*").alias("row"))
+    return rows.join(chosen.select(*key).hint("shuffle_hash"), key).dropDuplicates(key).select("row.*")
+
+
 def texts_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Fetch (doc_id, text), once each, for the (doc_id, digest) of `chosen`."""
-    texts = docs.select(F.col("doc_id").cast("long"), as_text("text").alias("text"))
-    joined = texts.join(chosen.select("doc_id", "digest").hint("shuffle_hash"), "doc_id")
-    return joined.where(text_digest("text") == F.col("digest")).select("doc_id", "text").dropDuplicates(["doc_id"])
+    """`rows_of` for just doc_id and text."""
+    return rows_of(docs.select(F.col("doc_id").cast("long"), as_text("text").alias("text")), chosen)
 
 
 def with_components(rows: DataFrame, key: str, links: DataFrame) -> DataFrame:

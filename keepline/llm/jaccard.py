@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keepline.llm.batches import as_text, batch_function, offsets_of, struct_of
-from keepline.llm.duplicates import text_digest, texts_of, with_components, with_originals
+from keepline.llm.duplicates import rows_of, text_digest, texts_of, with_components, with_originals
 from keepline.llm.neighbourhoods import Groups, spanning_links
 from keepline.llm.numerics import spans_of
 from keepline.llm.tables import on_all_cores, result_only, settle
@@ -154,10 +154,8 @@ def similarity_groups(
 
 def keep_one_per_group(docs: DataFrame, percent: int = MIN_PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
     """Keep one row of the document with the least id in each group, and all rows without an id, unchanged."""
-    firsts = similarity_groups(docs, percent, width).where("doc_id = component_id").select("doc_id", "digest")
-    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    kept = rows.join(firsts.hint("shuffle_hash"), "doc_id").where(text_digest("row.text") == F.col("digest"))
-    return kept.dropDuplicates(["doc_id"]).select("row.*").union(docs.where("doc_id IS NULL"))
+    firsts = similarity_groups(docs, percent, width).where("doc_id = component_id")
+    return rows_of(docs, firsts).union(docs.where("doc_id IS NULL"))
 
 
 def _ceiling(numerator: str, denominator: int) -> str:

@@ -6,7 +6,6 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from keepline.operators.sizing import is_small, shuffle_partitions
 from keepline.operators.sketches import frequent_items

@@ -62,7 +62,7 @@ class Append:
 
 @dataclass(frozen=True)
 class Upsert:
-    """These rows replace the table's rows with the same key, or all those whose key occurs in `replacing`."""
+    """These rows replace the table's rows with the same key. `replacing` may list these keys and more."""
 
     rows: DataFrame
     key: Sequence[str]
@@ -216,9 +216,11 @@ class Store:
 
         if entry and entry["partitions"] > 1:
             rows = materialize(rows)
-        keys = rows if isinstance(write, Append) or write.replacing is None else write.replacing
+        keys = rows
+        if isinstance(write, Upsert) and write.replacing is not None:
+            keys = write.replacing
         if entry and entry["by"] == write.by:
-            touched = self._touched(entry, keys)
+            touched = self._touched(entry, keys.select(write.by).union(rows.select(write.by)))
             stored, partitions = self._scan(entry, touched), entry["partitions"]
             untouched = {number: folder for number, folder in entry["folders"].items() if number not in touched}
         else:

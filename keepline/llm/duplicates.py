@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keepline.llm.batches import as_text
+from keepline.llm.tables import hashed_if_it_fits
 from keepline.operators.components import connected_components
 from keepline.operators.joins import lookup
 
@@ -27,7 +28,7 @@ def rows_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """Fetch one whole row of `docs` for each (doc_id, digest) of `chosen`. The texts are shuffled only once."""
     key = ["doc_id", "digest"]
     rows = docs.select(F.col("doc_id").cast("long"), text_digest("text").alias("digest"), F.struct("*").alias("row"))
-    return rows.join(chosen.select(*key).hint("shuffle_hash"), key).dropDuplicates(key).select("row.*")
+    return rows.join(hashed_if_it_fits(chosen.select(*key)), key).dropDuplicates(key).select("row.*")
 
 
 def texts_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from keepline.llm.batches import as_text, batch_function, offsets_of, struct_of
 from keepline.llm.duplicates import rows_of, text_digest, texts_of, with_components, with_originals
 from keepline.llm.neighbourhoods import Groups, spanning_links
 from keepline.llm.numerics import spans_of
-from keepline.llm.tables import on_all_cores, result_only, settle
+from keepline.llm.tables import hashed_if_it_fits, on_all_cores, result_only, settle
 from keepline.llm.words import as_bytes, run_hashes, word_hashes
 
 SHINGLE_WORDS = 5
@@ -208,7 +208,7 @@ def _rank_shingles(docs: DataFrame, screened: DataFrame, percent: int, width: in
     # With the counts in a table of their own, Spark may split the join's partitions that hold hot shingles.
     recurring = settle(held.groupBy("shingle").count().where("count > 1"))
     ordered = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shingles")
-    ranked = held.join(recurring.hint("shuffle_hash"), "shingle").groupBy("doc_id", "size").agg(ordered)
+    ranked = held.join(hashed_if_it_fits(recurring), "shingle").groupBy("doc_id", "size").agg(ordered)
     return ranked.where(f"100L * size(shingles) >= {percent} * size")
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from keepline.functions.sql import exprs
 from keepline.llm.batches import as_text, batch_function, chunk_bounds, offsets_of, struct_of
-from keepline.llm.tables import on_all_cores, result_only, settle
+from keepline.llm.tables import hashed_if_it_fits, on_all_cores, result_only, settle
 from keepline.llm.words import as_bytes, run_hashes, word_hashes
 from keepline.operators.joins import lookup
 from keepline.operators.sizing import shuffle_partitions
@@ -68,7 +68,7 @@ def remove_repeats(
         found = _locate(passages, excerpts, automaton_words, lane_words)
         return found.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
 
-    repeats = result_only(docs.sparkSession, locate).hint("shuffle_hash")
+    repeats = hashed_if_it_fits(result_only(docs.sparkSession, locate))
     joined = docs.select(*_identity(), F.struct("*").alias("row")).join(repeats, ["doc_id", "version"], "left")
     cut = F.arrow_udf(_cut_batches, "text string, n_words long, n_removed long")(as_text("row.text"), "repeats")
     remainder = F.col("cut").withField("text", F.coalesce("cut.text", F.col("row.text").cast("string")))
@@ -126,7 +126,7 @@ def _nominate(docs: DataFrame, window: int) -> DataFrame:
     nominated = stretches.join(settle(holders.where("recurs").select("anchor")), "anchor", "left_semi")
     wanted = nominated.groupBy("doc_id", "version").agg(F.collect_set(F.struct("anchor", "start", "end")).alias("of"))
     texts = docs.select(*_identity(), as_text("text").alias("text"))
-    joined = texts.join(wanted.hint("shuffle_hash"), ["doc_id", "version"])
+    joined = texts.join(hashed_if_it_fits(wanted), ["doc_id", "version"])
     return joined.mapInArrow(_excerpts, "doc_id long, version long, anchor long, start long, words long, text binary")
 
 

@@ -8,13 +8,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keepline.operators.sizing import estimated_bytes
+from keepline.operators.sizing import estimated_bytes, shuffle_partitions
 from keepline.session import temporary_settings
 from keepline.sources.scratch import materialize, read_parquet, scratch_folder, scratch_scope, write_parquet
 
 # Parquet can't be split below a row group, so a table with less than this per core leaves most cores idle.
 LEAST_BYTES_PER_CORE = 2**22
 
+MOST_HASHED_BYTES_PER_TASK = 2**24
+
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -29,6 +31,12 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) < cores * LEAST_BYTES_PER_CORE else rows
 
 
+def hashed_if_it_fits(side: DataFrame) -> DataFrame:
+    """Spare the larger side of a join its sort, but only if each task's share of this side fits in memory."""
+    fits = estimated_bytes(side) <= shuffle_partitions(side) * MOST_HASHED_BYTES_PER_TASK
+    return side.hint("shuffle_hash") if fits else side
+
+
 def training_sample(rows: DataFrame, key: str, size: int, *columns: Column | str) -> pa.Table:
     """Fetch `key` and `columns` for at most `size` keys, chosen by hash and one row each.
 

@@ -87,10 +87,13 @@ def _point_at(store: Store, names: Iterable[str], namespace: str, analyze: bool)
 
 def _define(spark: SparkSession, queries: Mapping[str, str], namespace: str) -> None:
     """Create or alter views. Unlike replacing a view, altering it leaves no moment without one."""
-    for name, query in queries.items():
+
+    def define(name: str, query: str) -> None:
         verb = "ALTER" if spark.catalog.tableExists(f"{namespace}.{name}") else "CREATE"
         spark.sql(f"{verb} VIEW {namespace}.{name} AS {query}")
 
+    side_by_side(spark, {name: partial(define, name, query) for name, query in queries.items()})
+
 
 def catalog_report(spark: SparkSession, prefix: str = "") -> DataFrame:
     """Each model as a session finds it by name: its form, rows, distinct customers and stored row count."""
@@ -109,7 +112,8 @@ def catalog_report(spark: SparkSession, prefix: str = "") -> DataFrame:
             f"bigint({literal(details.get('statistics', {}).get('num_rows'))}) AS statistics_rows",
         )
 
-    return stack(described(layer, name) for layer, names in LAYERS.items() for name in names)
+    actions = {name: partial(described, layer, name) for layer, names in LAYERS.items() for name in names}
+    return stack(side_by_side(spark, actions).values())
 
 
 def refresh(models: Models, target: Store, prefix: str = "") -> DataFrame:

@@ -8,6 +8,7 @@ from keepline.llm import binary_codes, embeddings
 from tests.llm import brute_force
 from tests.support.compare import by_key
 from tests.support.early import early_fixture
+from tests.support.sessions import with_fixed_partitions
 
 
 def units(matrix):
@@ -56,7 +57,8 @@ VECTORS = awkward_vectors()
 
 
 @early_fixture
-def found(unassisted):
+def found(spark):
+    unassisted = with_fixed_partitions(spark, 3, broadcasts=False)
     rows = [*enumerate(VECTORS.tolist() + UNLINKED), (5, VECTORS[5].tolist()), (None, VECTORS[0].tolist())]
     rows += [(-1, [3e38, 3e38]), (-2, [1e-30, 1.1e-30]), (-3, [1.0, 1.0, 0.0])]
     ids, values = zip(*rows)

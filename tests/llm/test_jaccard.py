@@ -12,6 +12,7 @@ from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, Writer, documents
 from tests.support.compare import by_key
 from tests.support.early import early_fixture
+from tests.support.sessions import with_fixed_partitions
 
 
 def tile_of(sets):
@@ -55,7 +56,8 @@ TEXTS = awkward_texts()
 
 
 @early_fixture
-def groups(unassisted):
+def groups(spark):
+    unassisted = with_fixed_partitions(spark, 3, broadcasts=False)
     rows = [*TEXTS.items(), *list(TEXTS.items())[:40], (None, "same text again"), (None, None)]
     clashing = {name: ["x"] * len(rows) for name in ("digest", "component_id", "size")}
     return by_key(jaccard.similarity_groups(documents(unassisted, rows, **clashing), block_shingles=1500), "doc_id")

@@ -5,6 +5,7 @@ from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, Writer, documents
 from tests.support.compare import rows_of
 from tests.support.early import early_fixture
+from tests.support.sessions import with_fixed_partitions
 
 LETTERS = "a b c d e f g h".split()
 
@@ -36,7 +37,8 @@ TEXTS = awkward_texts()
 
 
 @early_fixture
-def cut(unassisted):
+def cut(spark):
+    unassisted = with_fixed_partitions(spark, 3, broadcasts=False)
     own = "p q r s t u v w"
     rows = [*TEXTS.items(), *list(TEXTS.items())[:20], (None, TEXTS[-2]), (None, own), (999, own), (999, own + " z")]
     docs = documents(unassisted, rows, **{name: list(range(len(rows))) for name in ("version", "repeats", "row")})

@@ -37,14 +37,14 @@ def outputs(spark, tmp_path_factory):
     languages = [("south" if doc_id % 2 else "north") if doc_id in CLEAN else None for doc_id, _ in rows]
     others = dict.fromkeys(CLASHING, ["mine"] * len(rows))
     table = table_of(rows, lang=languages, n_chars=[len(text or "") for _, text in rows], **others)
-    seen = []
+    tables, seen = write_tables(tmp_path_factory.mktemp("corpus"), documents=table), []
 
     def recording(stage):
         return lambda session, docs, folder: seen.append(rows_of(docs)) or stage(session, docs, folder)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(corpus_pipeline, "STAGES", [(name, recording(stage)) for name, stage in STAGES.items()])
-        pieces = corpus_pipeline.run(spark, write_tables(tmp_path_factory.mktemp("corpus"), documents=table))
+        pieces = corpus_pipeline.run(spark.newSession(), tables)
     return [*seen, rows_of(pieces)]
 
 

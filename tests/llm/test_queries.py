@@ -58,7 +58,7 @@ def runs(spark, folder, tmp_path_factory):
     folders = {"sample": folder, "empty": write_tables(tmp_path_factory.mktemp("empty"), **empty)}
 
     def run(name, tables):
-        result = getattr(queries, name)(spark, folders[tables])
+        result = getattr(queries, name)(spark.newSession(), folders[tables])
         return ", ".join(map(" ".join, result.dtypes)), rows_of(result)
 
     pool = ThreadPoolExecutor(4)

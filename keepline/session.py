@@ -42,7 +42,7 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Hold some session settings for the length of a block."""
+    """Hold some session settings for the length of a block. Other threads of the session see them too."""
     before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)

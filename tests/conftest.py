@@ -162,7 +162,7 @@ def results(
     request: pytest.FixtureRequest, spark: SparkSession, pool: ThreadPoolExecutor, data_dirs: DataDirs
 ) -> Results:
     """Query results. Those of the selected tests with a `query` and a `data_dir` parameter start at once."""
-    computed = Results(spark, pool)
+    computed = Results(spark.newSession(), pool)
     for params in map(_params, request.session.items):
         if "query" in params and params.get("data_dir") in data_dirs:
             computed.start(params["query"], data_dirs[params["data_dir"]])

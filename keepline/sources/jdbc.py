@@ -107,11 +107,13 @@ class Database:
         if self._is_derby and dict(rows.dtypes)[key] == "string":
             rows, keys = rows.withColumn(_KEY_LENGTH, F.length(key)), [key, _KEY_LENGTH]
         types = {name: self._column_type(data_type, name == key) for name, data_type in rows.dtypes}
+        # Unlike `uuid()`, this differs between the attempts of a task, and unlike an identity column it needs no lock.
+        marked = rows.withColumn(_ARRIVAL, F.expr("reflect('java.util.UUID', 'randomUUID')"))
         with self._connect() as connection:
             present = _ensure_table(connection, table, keys, types)
             replaced = [name for name in present if name not in (*keys, *insert_only)]
             with _work_table(connection, types) as work:
-                writer = rows.write.options(batchsize=batch_size, numPartitions=self.connections)
+                writer = marked.write.options(batchsize=batch_size, numPartitions=self.connections)
                 writer.jdbc(self.url, _quoted(work), "append", self.properties)
                 merge = _merge(work, table, keys, list(types), replaced, _is_newer(version, dict(rows.dtypes)))
                 _transact(connection, *_drop_repeats(work, keys), merge)
@@ -184,7 +186,7 @@ def _ensure_table(connection: JavaObject, table: str, keys: Sequence[str], types
 def _work_table(connection: JavaObject, types: Mapping[str, str]) -> Iterator[str]:
     """Create a uniquely named table for the length of the block."""
     name = f"incoming_{uuid4().hex}"
-    layout = _layout({**types, _ARRIVAL: "BIGINT GENERATED BY DEFAULT AS IDENTITY"})
+    layout = _layout({**types, _ARRIVAL: "VARCHAR(36)"})
     _transact(connection, f"CREATE TABLE {_quoted(name)} ({layout})")
     try:
         yield name

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import json
+import re
 import string
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from keepline.llm.batches import bytes_of
 from keepline.llm.fragments import ID_LISTS, FragmentEncoder
 
 FRAGMENTS_PER_CALL = 1024
@@ -45,19 +45,28 @@ class TokenEncoder:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        self._added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._added = [token.content.encode() for token in added]
+        reaches_out = any(token.lstrip or token.rstrip or token.single_word for token in added)
         splitter = json.loads(definition)["pre_tokenizer"] or {}
         by_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        self._by_words = by_words and not splitter["add_prefix_space"] and tokenizer.normalizer is None
-        self._encode_by_words = FragmentEncoder(_word_starts, self._encode_words)
+        self._by_words = by_words and not (splitter["add_prefix_space"] or reaches_out) and tokenizer.normalizer is None
+        self._encode_by_words = FragmentEncoder(self._may_cut, self._encode_words)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        data = bytes_of(texts)[0].tobytes()
-        if self._by_words and not any(token in data for token in self._added):
+        if self._by_words:
             return self._encode_by_words(texts)
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
         return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
 
+    def _may_cut(self, data: np.ndarray) -> np.ndarray:
+        """The word starts that don't touch an added token, which the tokenizer splits off before any words."""
+        starts, text = _word_starts(data), data.tobytes()
+        for token in (token for token in self._added if token in text):
+            for match in re.finditer(b"(?=%s)" % re.escape(token), text):
+                starts[max(match.start() - 1, 0) : match.start() + len(token) + 1] = False
+        return starts
+
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         parts = []
         for start in range(0, len(words), FRAGMENTS_PER_CALL):

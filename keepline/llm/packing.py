@@ -9,6 +9,7 @@ Token ids are kept as binary values of little-endian unsigned 32-bit integers, a
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -82,24 +83,35 @@ def best_fit(lengths: list[int], window: int) -> Iterator[tuple[int, int]]:
 def cut(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int = 0) -> DataFrame:
     """Tokenize (doc_id, text), append `end_id`, and cut into full windows and a remainder.
 
-    Returns doc_id, start, length, doc_tokens and ids per piece. A null or empty text is the end id alone.
+    Returns doc_id, start, length, doc_tokens, ids and copy per piece. A null or empty text is the end id alone.
     Every row is a document of its own, also one with a null or repeated id. Other columns are ignored.
+
+    `copy` numbers the identical rows of a task from 0, so that `place` deals them into different pools. Since
+    such rows are interchangeable, a task that is run again gives the same pieces in whatever order it reads.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = None
+        encode, seen = None, Counter()
         for batch in batches:
             encode = encode or TokenEncoder(definition)
+            copies = np.fromiter(_copy_numbers(batch["row_hash"].to_pylist(), seen), np.int64)
             for chunk in chunk_bounds(batch["text"]):
-                yield _pieces(batch["doc_id"][chunk], encode(batch["text"][chunk]), window, end_id)
+                yield _pieces(batch["doc_id"][chunk], copies[chunk], encode(batch["text"][chunk]), window, end_id)
             release_memory()
 
     texts = on_all_cores(docs).select(F.col("doc_id").cast("long"), as_text("text").alias("text"))
-    return texts.mapInArrow(pieces, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    hashed = texts.withColumn("row_hash", F.xxhash64("doc_id", "text"))
+    return hashed.mapInArrow(pieces, "doc_id long, start long, length long, doc_tokens long, ids binary, copy long")
+
 
+def _copy_numbers(row_hashes: list[int], seen: Counter) -> Iterator[int]:
+    for row_hash in row_hashes:
+        seen[row_hash] += 1
+        yield seen[row_hash] - 1
 
-def _pieces(doc_ids: pa.Array, ids: pa.ListArray, window: int, end_id: int) -> pa.RecordBatch:
+
+def _pieces(doc_ids: pa.Array, copies: np.ndarray, ids: pa.ListArray, window: int, end_id: int) -> pa.RecordBatch:
     offsets = offsets_of(ids)
     stream = np.insert(ids.values.to_numpy(), offsets[1:], end_id).astype("<u4")
     sizes = np.diff(offsets) + 1
@@ -108,9 +120,8 @@ def _pieces(doc_ids: pa.Array, ids: pa.ListArray, window: int, end_id: int) -> p
     starts = (np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]) * window
     lengths = np.minimum(sizes[owners] - starts, window)
     packed = binary_of(stream, np.append(0, np.cumsum(lengths)))
-    return pa.record_batch(
-        {"doc_id": doc_ids.take(owners), "start": starts, "length": lengths, "doc_tokens": sizes[owners], "ids": packed}
-    )
+    fields = {"start": starts, "length": lengths, "doc_tokens": sizes[owners], "ids": packed, "copy": copies[owners]}
+    return pa.record_batch({"doc_id": doc_ids.take(owners), **fields})
 
 
 def pool_count(docs: DataFrame, window: int = WINDOW, pool_pieces: int = POOL_PIECES) -> int:

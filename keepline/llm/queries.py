@@ -108,8 +108,8 @@ def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     docs = read_table(spark, sf_dir, "documents")
     pieces = packing.cut(docs, tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
-    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.place(summed, packing.pool_count(docs))
+    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "copy")
+    return packing.place(summed, packing.pool_count(docs)).drop("copy")
 
 
 def lightly_edited_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Packing keeps every token exactly once and fills windows as plain best-fit would."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -83,6 +83,14 @@ def test_the_sequences_hold_every_document_once_and_little_padding(placed, rows,
         assert tokens[key][sum(row["piece_lengths"]) :] == [7] * padding
 
 
+def test_a_flood_of_identical_rows_is_dealt_over_all_pools(spark, vocabulary):
+    docs = documents(spark, [(None, "page not found")] * 6000)
+    pools = packing.pool_count(docs, WINDOW, pool_pieces=1000)
+    pieces = rows_of(packing.place(packing.cut(docs, vocabulary, WINDOW), pools, WINDOW))
+    assert len({(row["sequence_id"], row["offset"]) for row in pieces}) == len(pieces) == 6000
+    assert max(Counter(row["sequence_id"] % pools for row in pieces).values()) < 2000
+
+
 def test_places_do_not_depend_on_the_layout_of_the_input(placed):
     again = [packing.place(placed.repartition(tasks), 2, WINDOW) for tasks in (1, 5)]
     assert again[0].exceptAll(again[1]).isEmpty()

@@ -16,8 +16,8 @@ _NOT_TEXT = frozenset(
     "script style template noscript title svg iframe object canvas audio video select textarea".split()
 )
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big button cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s"
-    " samp small span strike strong sub sup time tt u var".split()
+    "a abbr acronym b bdi bdo big button cite code data del dfn em font i ins kbd label mark nobr picture q rp rt"
+    " ruby s samp small span strike strong sub sup time tt u var".split()
 ) | _NOT_TEXT
 _ENDED_BY = {
     "head": ("body",),
@@ -40,6 +40,7 @@ _CHROME_WORDS = frozenset(
 _CONTENT_WORDS = frozenset("article main content post entry story".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_NAME = re.compile(r"\b(?:has|with|without|no)[-_]\S+")
+_TOPIC_NAME = re.compile(r"\b(?:tag|category)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -60,6 +61,7 @@ class _Element(NamedTuple):
     zone: str
     is_text: bool
     headline_zone: str
+    is_embedded: bool
 
 
 def _zone(tag: str, words: set[str], parent: _Element) -> str:
@@ -77,31 +79,36 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
     words, is_text = set(), parent.is_text and tag not in _NOT_TEXT
     if attributes:
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+        # An article is often named after its topics, which may be "social" or "search" without making it a widget.
+        names = _TOPIC_NAME.sub("", names) if tag == "article" else names
         words = {word.lower() for word in _NAME_WORD.findall(_STATE_NAME.sub("", names))}
         is_text = is_text and "hidden" not in attributes and not _INVISIBLE.search(attributes.get("style") or "")
-    zone = _zone(tag, words, parent)
+    zone = CONTENT if attributes.get("role") == "main" else _zone(tag, words, parent)
     # The header of an article is no part of its text, but the headline in it is.
     heads_article = parent.zone == CONTENT and (tag == "header" or "header" in words)
     headline_zone = parent.headline_zone if heads_article or zone == parent.zone else zone
     path = parent.path.union([tag], (f".{word}" for word in words))
-    return _Element(tag, parent.block_tag if tag in _INLINE else tag, path, zone, is_text, headline_zone)
+    block_tag = parent.block_tag if tag in _INLINE else tag
+    return _Element(tag, block_tag, path, zone, is_text, headline_zone, parent.is_embedded or tag in _NOT_TEXT)
 
 
 class _BlockParser(HTMLParser):
+    """The elements within embedded content, such as a drawing or a player, have no bearing on the text around it."""
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._stack = [_Element("", "body", frozenset(), UNMARKED, True, UNMARKED)]
+        self._stack = [_Element("", "body", frozenset(), UNMARKED, True, UNMARKED, False)]
         self._open: Counter[str] = Counter()
         self._runs: dict[str, list[tuple[str, _Element]]] = {}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.handle_data(" ")
-        elif tag == "hr":
+        elif tag == "hr" and self._is_border(tag):
             self._end_block()
         elif tag not in _VOID:
-            if tag not in _INLINE:
+            if self._is_border(tag):
                 self.handle_endtag("p")
                 while tag in _ENDED_BY.get(self._stack[-1].block_tag, ()):
                     self.handle_endtag(self._stack[-1].block_tag)
@@ -113,7 +120,7 @@ class _BlockParser(HTMLParser):
         while self._open[tag] and closed != tag:
             closed = self._stack.pop().tag
             self._open[closed] -= 1
-        if tag not in _INLINE and tag not in _VOID:
+        if self._is_border(tag) and tag not in _VOID:
             self._end_block()
 
     def handle_data(self, data: str) -> None:
@@ -128,6 +135,9 @@ class _BlockParser(HTMLParser):
         super().close()
         self._end_block()
 
+    def _is_border(self, tag: str) -> bool:
+        return tag not in _INLINE and not self._stack[-1].is_embedded
+
     def _end_block(self) -> None:
         """Emit one block per zone, so that a button or an advert within a paragraph doesn't split it."""
         for zone, leaves in self._runs.items():

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 
 from keepline.llm import main_text
-from keepline.llm.html_blocks import blocks_of
+from keepline.llm.html_blocks import CHROME, CONTENT, blocks_of
 from tests.llm.made_up import Writer
 
 MARKED = (
@@ -52,6 +52,40 @@ def test_blocks(html, expected):
     assert [block.text for block in blocks_of(html)] == expected
 
 
+@pytest.mark.parametrize(
+    "embedded",
+    [
+        "<svg><path d='M0 0'/><g><text>icon</text></g></svg>",
+        "<select><option>first<option>second</select>",
+        "<noscript><div>Turn scripts on</div><hr></noscript>",
+        "<video><source src='a'><p>No player</p></video>",
+        "<picture><source srcset='a'><img src='b'></picture>",
+    ],
+    ids=["svg", "select", "noscript", "video", "picture"],
+)
+@pytest.mark.parametrize("tag", ["p", "h1", "li"])
+def test_embedded_content_neither_splits_a_block_nor_shows_in_it(tag, embedded):
+    html = f"<{tag}>one {embedded} two</{tag}><p>three"
+    assert [block.text for block in blocks_of(html)] == ["one two", "three"]
+
+
+def test_an_unclosed_picture_ends_with_its_block():
+    assert [block.text for block in blocks_of("<p>one <svg><g>icon</p><p>two <svg><g>")] == ["one", "two"]
+
+
+@pytest.mark.parametrize(
+    ("html", "zone"),
+    [
+        ("<article class='post tag-social category-search'><p>text", CONTENT),
+        ("<form><div role='main'><p>text", CONTENT),
+        ("<main><article class='comment tag-news'><p>text", CHROME),
+        ("<main><div class='category-menu'><p>text", CHROME),
+    ],
+)
+def test_topics_and_page_wide_forms_do_not_hide_an_article(html, zone):
+    assert [block.zone for block in blocks_of(html)] == [zone]
+
+
 @pytest.fixture(scope="module")
 def labeller(spark):
     writer = Writer(19)

@@ -23,6 +23,10 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A stream runs the same few hundred stages in every batch; keep their generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, each stream compiles those classes anew, and looks up every name remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The plan is described again whenever a stage ends, and the formatted description is the costliest.
+    "spark.sql.ui.explainMode": "simple",
     # Recording Python call sites costs a dozen JVM calls for every column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

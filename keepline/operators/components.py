@@ -29,6 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining := edges.count():
         merged = _choose_targets(edges.repartition(1 + remaining // LOCAL_EDGES), step=len(merges))
         merges.append(merged)
+        # One task has seen every edge at once, so no edge is left between different targets.
+        if remaining < LOCAL_EDGES:
+            break
         for end, other in (("a", "b"), ("b", "a")):
             targets = merged.withColumnRenamed("node", end)
             edges = lookup(edges, targets, [end], other, "inner").selectExpr(f"component AS {end}", other)

@@ -7,7 +7,6 @@ unless their outcome changes. Rows keep the generated ids and load times with wh
 
 from __future__ import annotations
 
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -58,10 +57,11 @@ def _after(events: DataFrame, causes: DataFrame, key: str) -> DataFrame:
 
 def _rival_signups(known: DataFrame, late: DataFrame) -> DataFrame:
     """The sign-ups that a chain of shared ids and emails ties to an earlier, late one."""
+    signups = materialize(stack([known.selectExpr("*", "false AS is_late"), late.selectExpr("*", "true AS is_late")]))
+    known, late = signups.where("NOT is_late"), signups.where("is_late")
     direct = stack(_after(known, late, key) for key in _SIGNUP_KEYS)
     if direct.isEmpty():
         return known.where("false")
-    signups = stack([known, late])
     ties = stack(_after(signups, signups, key) for key in _SIGNUP_KEYS).selectExpr("event_id AS a", "cause AS b")
     chains = connected_components(ties).withColumnRenamed("node", "event_id")
     return _after(known.join(chains, "event_id"), late.join(chains, "event_id"), "component")
@@ -122,7 +122,7 @@ def as_first_published(table: Table, versions: DataFrame, undone: DataFrame) ->
     return versions.join(again, table.key, "left").withColumns(kept).drop("first")
 
 
-def withdraw(store: Store, events: DataFrame, loaded_at: datetime) -> None:
+def withdraw(store: Store, events: DataFrame) -> None:
     """Stage the tables without the usage, invoices and readings of flattened events that no longer apply."""
     (least,) = events.selectExpr("min(event_id)").first()
     if least is None:
@@ -133,6 +133,6 @@ def withdraw(store: Store, events: DataFrame, loaded_at: datetime) -> None:
         own = written.join(events.selectExpr("event_id AS _event_id"), "_event_id", "left_semi")
         return own.withColumn("_cdc_op", F.lit("d"))
 
-    reduced = usage.taken_back(store.read(USAGE.name), of_kind(events, "usage"), loaded_at)
+    reduced = usage.taken_back(store.read(USAGE.name), of_kind(events, "usage"))
     changed = {INVOICES: deleted(INVOICES), READINGS: deleted(READINGS), USAGE: reduced}
     store.stage({table.name: Upsert(rows, [table.key]) for table, rows in changed.items()})

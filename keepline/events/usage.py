@@ -61,8 +61,8 @@ def _in_months_of(stored: DataFrame, increments: DataFrame) -> DataFrame:
     return stored.where(F.col("billing_month").isin(months))
 
 
-def _opening_rows(stored: DataFrame, increments: DataFrame, loaded_at: datetime) -> DataFrame:
-    """Per customer and month with events, the row that they add to: the newest stored one, or one of zeros.
+def _touched_months(stored: DataFrame, increments: DataFrame) -> DataFrame:
+    """Per customer and month with events, the newest stored row, or nulls if there is none.
 
     The struct `event` holds the first and the last event of the month and the sums of its increments.
     """
@@ -78,7 +78,12 @@ def _opening_rows(stored: DataFrame, increments: DataFrame, loaded_at: datetime)
     )
     recent = _in_months_of(live(stored), increments)
     newest = last_per_key(narrowed(recent, increments, CUSTOMER_MONTH), CUSTOMER_MONTH, ["usage_id"])
-    matched = materialize(months.selectExpr(*CUSTOMER_MONTH, "struct(*) AS event").join(newest, CUSTOMER_MONTH, "left"))
+    return materialize(months.selectExpr(*CUSTOMER_MONTH, "struct(*) AS event").join(newest, CUSTOMER_MONTH, "left"))
+
+
+def _opening_rows(stored: DataFrame, increments: DataFrame, loaded_at: datetime) -> DataFrame:
+    """The rows that the events add to: `_touched_months`, with a new row of zeros where none is stored."""
+    matched = _touched_months(stored, increments)
     new_months = matched.where("usage_id IS NULL").selectExpr(
         "customer_id",
         f"{from_epoch_days('billing_month')} AS billing_month",
@@ -99,15 +104,15 @@ def accumulated(stored: DataFrame, events: DataFrame, loaded_at: datetime) -> Da
     return changed(opening, USAGE, _cdc_op=op, _event_count="_event_count + event.events", **sums).drop("_is_new")
 
 
-def taken_back(stored: DataFrame, events: DataFrame, loaded_at: datetime) -> DataFrame:
+def taken_back(stored: DataFrame, events: DataFrame) -> DataFrame:
     """The usage rows without some events that were added to them. A row made by these events alone is deleted.
 
     A measure that was null before the events comes back as zero.
     """
     sums = {name: _plus(name, f"-event.{name}") for name in USAGE_MEASURES}
-    rows = _opening_rows(stored, _increments(events), loaded_at).where("NOT _is_new")
+    rows = _touched_months(stored, _increments(events)).where("usage_id IS NOT NULL")
     op, remaining = "IF(_event_count = event.events, 'd', 'u')", "_event_count - event.events"
-    return changed(rows, USAGE, _cdc_op=op, _event_count=remaining, **sums).drop("_is_new", "_before")
+    return changed(rows, USAGE, _cdc_op=op, _event_count=remaining, **sums).drop("_before")
 
 
 def step_by_step(stored: DataFrame, events: DataFrame, loaded_at: datetime) -> DataFrame:

@@ -55,7 +55,7 @@ def _apply(store: Store, batch: DataFrame, loaded_at: datetime) -> None:
     own = {JOURNAL: Append(fresh, "event_id"), corrections.OVERWRITTEN: overwritten}
     store.stage(dispatch.batch_writes(store, decided, versions) | own)
     if undone:
-        corrections.withdraw(store, decided.where("lane = 'withdrawn'"), loaded_at)
+        corrections.withdraw(store, decided.where("lane = 'withdrawn'"))
     store.notes["last_event_id"] = max(reached, greatest)
     _log_counts(store)
 

@@ -8,12 +8,18 @@ A fingerprint is a sample of the strings of several walks. Each slot takes the s
 its walk, so texts of any lengths tend to sample the same steps, and every part of a text is equally likely to be
 sampled. Bands of slots bring likely pairs together, and the edit distance itself confirms them (Zhang and Zhang,
 KDD 2017).
+
+Walks over a whole text stop falling in again once the edits near the square root of its length, while the edits
+allowed grow with the length itself. Groups therefore also use bands of short stretches, sampled by least hash
+(Dahlgaard, Knudsen and Thorup, FOCS 2017). An edit spoils only the stretches that hold it, so the chance to share
+such a band depends on the share of edits and not on their number.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +30,24 @@ from keepline.llm.batches import as_text, batch_function, binary_of, code_points
 from keepline.llm.duplicates import text_digest, texts_of, with_components, with_originals
 from keepline.llm.neighbourhoods import Groups, spanning_links
 from keepline.llm.numerics import mix
-from keepline.llm.tables import on_all_cores, result_only, settle
+from keepline.llm.tables import hashed_if_it_fits, on_all_cores, result_only, settle
 
 WALKS, SLOTS_PER_WALK, SLOTS_PER_BAND = 6, 24, 8
 SLOTS = WALKS * SLOTS_PER_WALK
-MAX_EDITS, MAX_EDIT_SHARE = 16, 0.1
+MAX_EDIT_SHARE = 0.1
 BLOCK_CHARS = 2**20
 
+# With a tenth of the characters edited at random, a band agrees 3 times in 100, and one of them about 98 times.
+STRETCH_CHARS, STRETCHES_PER_BAND, STRETCH_BANDS = 7, 3, 128
+
+# Stretches match only within about the same eighth of their texts, and bands only between texts of like length.
+# Edits move neither much, while common words would otherwise bring unrelated texts together.
+_PARTS, _LEAST_PART_CHARS, _LOG_LENGTH_STEP = 8, 32, 0.5
+
 # Walks advance side by side, so long chunks spread the cost of a step over many texts.
 CHUNK_BYTES = 2**26
 STEPS_AT_ONCE = 128
+COLUMNS_AT_ONCE = 256
 _HISTOGRAM_BINS = 256
 
 
@@ -92,11 +106,85 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return F.size(F.filter(slots, lambda slot: F.substring(first, slot, 1) == F.substring(second, slot, 1))) / SLOTS
 
 
+def _stretches(codes: np.ndarray) -> np.ndarray:
+    """A hash of every stretch of a text, those that hang over its ends included."""
+    weights = mix(np.arange(1, STRETCH_CHARS + 1, dtype=np.uint64))
+    return mix(np.convolve(np.append(codes + np.uint64(1), np.uint64(0)), weights))
+
+
+def stretch_bands(codes: np.ndarray) -> np.ndarray:
+    """`STRETCH_BANDS` keys for an array of code points. Texts with a small share of edits have some in common."""
+    hashes, slots = _stretches(codes), STRETCHES_PER_BAND * STRETCH_BANDS
+    pace = (_PARTS << 48) // (len(hashes) + _PARTS * _LEAST_PART_CHARS)
+    hashes += (hashes >> 16) + np.arange(len(hashes), dtype=np.uint64) * np.uint64(pace) >> 48
+
+    # The stretches are dealt to the slots in turns until none is empty, and earlier turns win.
+    empty = np.iinfo(np.uint64).max
+    least, dealt, at_once = np.full(slots, empty, np.uint64), 0, 1 + 7 * slots // len(hashes)
+    while least.max() == empty:
+        turns = np.arange(dealt, dealt + at_once, dtype=np.uint64)[:, None] << 48
+        lots = mix(hashes + turns)
+        np.minimum.at(least, ((lots & 0xFFFF) * slots >> 16).view(np.int64).ravel(), (turns | lots >> 16).ravel())
+        dealt += at_once
+    lengths = math.log(len(hashes)) / _LOG_LENGTH_STEP + np.arange(STRETCH_BANDS) / STRETCH_BANDS
+    return (mix(least).reshape(-1, STRETCH_BANDS).sum(axis=0) + lengths.astype(np.uint64)).view(np.int64)
+
+
+def band_batch(texts: pa.Array) -> pa.Array:
+    """The `stretch_bands` of each text."""
+    return pa.array([stretch_bands(code_points(text.as_py())) for text in texts], pa.list_(pa.int64()))
+
+
 def within_edits(first: np.ndarray, second: np.ndarray, edits: int) -> bool:
-    """Tell whether two arrays of code points are at most so many edits apart (Ukkonen, 1985).
+    """Tell whether two arrays of code points are at most so many edits apart.
+
+    Following diagonals takes the square of the edits in steps and filling columns the length, so the former is
+    tried only as far as it is the cheaper.
+    """
+    if abs(len(first) - len(second)) > edits:
+        return False
+    few = min(edits, math.isqrt(len(second)) // 2)
+    return _within_by_diagonals(first, second, few) or few < edits and _within_by_columns(first, second, edits)
+
+
+def _within_by_columns(first: np.ndarray, second: np.ndarray, edits: int) -> bool:
+    """Fill the edit matrix, holding the rises and falls down a column as the bits of two integers (Myers, 1999).
 
-    For each number of edits, this tracks how far along each diagonal of the edit matrix they can reach.
+    Only the rows that so many edits can reach are held, and `corner` is the value above them. Values never fall
+    along the diagonal that ends in the last cell, so the first one beyond `edits` there settles the answer.
     """
+    surplus = len(first) - len(second)
+    above, below = (edits - surplus) // 2 + 1, (edits + surplus) // 2 + 1
+    top = bottom = corner = rises = falls = 0
+    for start in range(0, len(second), COLUMNS_AT_ONCE):
+        columns = second[start : start + COLUMNS_AT_ONCE].tolist()
+        end, passed = start + len(columns), max(start - above, 0) - top
+        corner += _climb(rises, falls, passed)
+        top += passed
+        held, bottom = bottom - top, min(end + below, len(first))
+        rows, ones = first[top:bottom], (1 << bottom - top) - 1
+        rises, falls = rises >> passed | ones >> held << held, falls >> passed
+        codes = np.array(list(set(columns)), first.dtype)
+        packed = np.packbits(rows == codes[:, None], axis=1, bitorder="little")
+        matches = {code: int.from_bytes(bits.tobytes(), "little") for code, bits in zip(codes.tolist(), packed)}
+        for code in columns:
+            free = matches[code] | falls
+            level = ((free & rises) + rises) ^ rises | free
+            grows = (falls | (level | rises) ^ ones) << 1 | 1
+            rises, falls = ((rises & level) << 1 | (level | grows) ^ ones) & ones, grows & level & ones
+        corner += len(columns)
+        if end + surplus >= 0 and corner + _climb(rises, falls, end + surplus - top) > edits:
+            return False
+    return True
+
+
+def _climb(rises: int, falls: int, rows: int) -> int:
+    ones = (1 << rows) - 1
+    return (rises & ones).bit_count() - (falls & ones).bit_count()
+
+
+def _within_by_diagonals(first: np.ndarray, second: np.ndarray, edits: int) -> bool:
+    """For each number of edits, track how far along each diagonal of the edit matrix they reach (Ukkonen, 1985)."""
     target, reached = len(second) - len(first), {0: -1}
     for used in range(edits + 1):
         before, reached = reached, {}
@@ -114,31 +202,58 @@ def within_edits(first: np.ndarray, second: np.ndarray, edits: int) -> bool:
     return False
 
 
-def _join_tile(tile: pa.Table, groups: Groups, max_edits: int, max_share: float) -> None:
-    """Verify the pairs that share a band, unless their lengths or counts of character pairs rule them out."""
+def _least_edits(stretches: np.ndarray, is_known: np.ndarray) -> int:
+    """How many edits a text needs at least: each of its unknown stretches takes one, unless they overlap."""
+    unknown = np.flatnonzero(~is_known[stretches & len(is_known) - 1])
+    return np.bincount(unknown % STRETCH_CHARS, minlength=1).max()
+
+
+def _join_tile(tile: pa.Table, groups: Groups, max_edits: int | None, max_share: float) -> None:
+    """Verify the pairs that share a band, unless their lengths, character pairs or stretches rule them out."""
     sizes, texts = tile["size"].to_numpy(), [code_points(text) for text in tile["text"].to_pylist()]
-    bands = np.frombuffer(b"".join(tile["fingerprint"].to_pylist()), f"u{SLOTS_PER_BAND}").reshape(len(tile), -1)
+    walked = np.frombuffer(b"".join(tile["fingerprint"].to_pylist()), f"i{SLOTS_PER_BAND}").reshape(len(tile), -1)
+    bands = np.hstack([walked, [stretch_bands(text) for text in texts]])
     counts = np.array([np.bincount((t[1:] * 31 + t[:-1]) % _HISTOGRAM_BINS, minlength=_HISTOGRAM_BINS) for t in texts])
+    stretches = cache(lambda row: _stretches(texts[row]).view(np.int64))
     for row in range(1, len(tile)):
-        edits = min(max_edits, int(max_share * sizes[row]))
+        edits = int(max_share * sizes[row])
+        edits = edits if max_edits is None else min(edits, max_edits)
         others = groups.unsettled(row, np.arange(sizes.searchsorted(sizes[row] - edits), row))
-        others = others[(bands[others] == bands[row]).any(axis=1)]
+        shared = np.count_nonzero(bands[others] == bands[row], axis=1)
+        others = others[np.argsort(-shared, kind="stable")[: np.count_nonzero(shared)]]
         others = others[np.abs(counts[others] - counts[row]).sum(axis=1) <= 4 * edits]
+        if not len(others):
+            continue
+        is_known = np.zeros(8 << len(texts[row]).bit_length(), bool)
+        is_known[stretches(row) & len(is_known) - 1] = True
         while len(others):
-            if within_edits(texts[others[0]], texts[row], edits):
+            other = int(others[0])
+            if _least_edits(stretches(other), is_known) <= edits and within_edits(texts[other], texts[row], edits):
                 groups.link(row, others[:1])
             others = groups.unsettled(row, others[1:])
 
 
+def _postings(payloads: DataFrame) -> DataFrame:
+    """The bands of either kind that several documents have. Most have one owner, and counting drops them cheaply."""
+    starts = range(1, SLOTS, SLOTS_PER_BAND)
+    walked = F.array(*(F.xxhash64(F.lit(start), F.substring("fingerprint", start, SLOTS_PER_BAND)) for start in starts))
+    keys = F.concat(walked, batch_function("array<long>", lambda: band_batch)("text")).alias("keys")
+    keyed = settle(on_all_cores(payloads).select("doc_id", "size", keys))
+    held = keyed.selectExpr("doc_id", "explode(keys) AS key", f"size + {_HISTOGRAM_BINS} AS weight")
+    recurring = settle(held.select("key").repartition("key").groupBy("key").count().where("count > 1").drop("count"))
+    return held.join(hashed_if_it_fits(recurring), "key", "semi").withColumn("rank", F.lit(0))
+
+
 def edit_groups(
-    docs: DataFrame, max_edits: int = MAX_EDITS, max_share: float = MAX_EDIT_SHARE, block_chars: int = BLOCK_CHARS
+    docs: DataFrame, max_edits: int | None = None, max_share: float = MAX_EDIT_SHARE, block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
-    """Group (doc_id, text) by links of few edits: at most `max_edits`, and `max_share` of the longer text.
+    """Group (doc_id, text) by links of few edits: at most `max_share` of the longer text, and `max_edits` if given.
 
     Returns doc_id and component_id, the least id reachable by links. Every link is verified, and equal texts
-    always link. Other pairs are missed if they share no band, which is rare while the edits are well under the
-    square root of the length. Null counts as empty. Rows with the same id are one document, whose text is the
-    one of least digest. Rows without an id give one row with a null component. Other columns are ignored.
+    always link. Other pairs are missed if they share no band, which at any length is rare until the edits near a
+    tenth of the text and are spread all over it. Null counts as empty. Rows with the same id are one document,
+    whose text is the one of least digest. Rows without an id give one row with a null component. Other columns are
+    ignored.
     """
 
     def job() -> DataFrame:
@@ -151,11 +266,8 @@ def edit_groups(
         distinct = settle(rows.groupBy("doc_id").agg(F.min("measured").alias("least")).select("doc_id", "least.*"))
         listed = settle(with_originals(distinct, "doc_id"))
         originals = listed.where("doc_id = original")
-        starts = range(1, SLOTS, SLOTS_PER_BAND)
-        bands = [f"xxhash64({start}, substring(fingerprint, {start}, {SLOTS_PER_BAND}))" for start in starts]
-        weight = f"size + {_HISTOGRAM_BINS} AS weight"
-        postings = originals.selectExpr("doc_id", f"explode(array({', '.join(bands)})) AS key", weight, "0 AS rank")
-        payloads = texts_of(docs, originals).join(originals.select("doc_id", "size", "fingerprint"), "doc_id")
+        payloads = settle(texts_of(docs, originals).join(originals.select("doc_id", "size", "fingerprint"), "doc_id"))
+        postings = result_only(docs.sparkSession, partial(_postings, payloads))
         join_tile = partial(_join_tile, max_edits=max_edits, max_share=max_share)
         links = spanning_links(postings, payloads, join_tile, block_chars)
         return with_components(listed, "doc_id", links).select("doc_id", "component_id")

@@ -113,7 +113,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
 
 
 def lightly_edited_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's group under links of a few character edits."""
+    """Each document's group under links of character edits to at most a tenth of the longer text."""
     return fingerprints.edit_groups(read_table(spark, sf_dir, "documents"))
 
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -46,6 +47,27 @@ def test_verification_agrees_with_the_full_edit_matrix(first, second, edits):
     assert fingerprints.within_edits(code_points(first), code_points(second), edits) == expected
 
 
+def test_verification_is_exact_for_many_edits_in_long_texts():
+    writer = Writer(7)
+    text = writer.prose(80)
+    # The damaged copies are made up for the test.
+    for copy in (with_typos(text, 60, writer), text[50:] + "x" * 40, text[:200] + text[290:], writer.prose(75)):
+        distance = brute_force.edit_distance(text, copy)
+        for pair in ((code_points(text), code_points(copy)), (code_points(copy), code_points(text))):
+            assert fingerprints.within_edits(*pair, distance) and not fingerprints.within_edits(*pair, distance - 1)
+
+
+@pytest.mark.parametrize("length", [50, 500, 5000])
+def test_bands_hold_up_to_a_tenth_of_edits_at_any_length(length):
+    writer = Writer(8)
+    texts = [writer.prose(length // 3)[:length] for _ in range(200)]
+    # The typos are made up for the test.
+    copies = [with_typos(text, length // 10, writer) for text in texts]
+    own, copied = (np.array(fingerprints.band_batch(pa.array(each)).to_pylist()) for each in (texts, copies))
+    assert (own == copied).any(axis=1).mean() >= 0.95
+    assert (own[1:] == copied[:-1]).any(axis=1).mean() <= 0.05
+
+
 def test_a_fingerprint_does_not_depend_on_the_other_rows(spark):
     printed = documents(spark, enumerate(ODD_TEXTS * 2)).withColumn("print", fingerprints.fingerprint("text"))
     rows = rows_of(printed.withColumn("same", fingerprints.likeness("print", "print")))
@@ -57,7 +79,10 @@ def test_lightly_edited_copies_are_grouped_and_others_are_not(spark):
     writer = Writer(6)
     originals = [writer.prose(250) for _ in range(20)]
     family = [(n, with_typos(originals[n], 3, writer)) for n in [*range(20), *[0] * 40]]
-    family += [(1, originals[1]), (None, originals[2] + "x" * 30), (None, None), (82, ""), (None, "ab"), (None, "ac")]
+    family += [(1, originals[1]), (2, originals[2] + "x" * 30), (None, None), (82, ""), (None, "ab"), (None, "ac")]
+    # A ninth more is a tenth of the longer text: the last copy within the share, and the first beyond it.
+    family += [(5, originals[5] + "x" * (len(originals[5]) // 9))]
+    family += [(None, originals[6] + "x" * (len(originals[6]) // 9 + 1))]
     rows = [*enumerate(originals + [text for _, text in family]), (3, originals[3]), (None, originals[4])]
 
     docs = documents(spark, rows, fingerprint=["x"] * len(rows))
@@ -65,3 +90,14 @@ def test_lightly_edited_copies_are_grouped_and_others_are_not(spark):
     expected = [*range(20), *(n if parent is None else parent for n, (parent, _) in enumerate(family, 20))]
     assert [found[n]["component_id"] for n in range(len(expected))] == expected
     assert found[None]["component_id"] is None
+
+
+def test_the_edits_allowed_grow_with_the_text_unless_the_caller_limits_them(spark):
+    writer = Writer(9)
+    originals = [writer.words(count) for count in (200, 500, 2000, 8000)]
+    # The copies are made up for the test: about one word in twenty is replaced.
+    copies = [writer.edited(words, len(words) // 20) for words in originals]
+    docs = documents(spark, enumerate([*map(" ".join, originals), *copies]))
+    for limits, expected in (({}, [0, 1, 2, 3] * 2), ({"max_edits": 16}, [*range(8)])):
+        found = by_key(fingerprints.edit_groups(docs, **limits), "doc_id")
+        assert [found[n]["component_id"] for n in range(8)] == expected

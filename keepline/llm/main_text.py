@@ -30,8 +30,8 @@ from keepline.llm.tables import training_sample
 
 MAX_TRAINING_PAGES = 500
 
-# Of a longer page, training sees the first and the last half of this many blocks. Extraction sees them all.
-TRAINING_BLOCKS = 48
+# Each time training draws a longer page, it reads a new run of this many blocks. Extraction reads pages whole.
+RUN_BLOCKS = 48
 PATH_TOKENS, WORD_BUCKETS, MEASURES = 256, 64, 4
 PROJECTED, HIDDEN = 24, 16
 STEPS, BATCH_PAGES, LEARNING_RATE = 200, 24, 0.02
@@ -109,7 +109,6 @@ def _example_batch(pages: pa.Array, main_texts: pa.Array) -> pa.Array:
     def examples(html: str, main_text: str | None) -> Iterator[tuple]:
         blocks, wanted = blocks_of(html), set((main_text or "").split("\n\n"))
         is_marked = any(block.zone == CONTENT for block in blocks)
-        del blocks[TRAINING_BLOCKS // 2 : -TRAINING_BLOCKS // 2]
         for block, vector in zip(blocks, _text_vectors(blocks)):
             by_markup = block.zone == CONTENT if is_marked else block.zone == UNMARKED and block.link_share < 0.5
             is_main = by_markup if main_text is None else block.text in wanted
@@ -119,20 +118,31 @@ def _example_batch(pages: pa.Array, main_texts: pa.Array) -> pa.Array:
 
 
 def train(
-    pages: DataFrame, main_text: str | None = None, max_pages: int = MAX_TRAINING_PAGES, seed: int = 0
+    pages: DataFrame,
+    main_text: str | None = None,
+    max_pages: int = MAX_TRAINING_PAGES,
+    seed: int = 0,
+    run_blocks: int | None = RUN_BLOCKS,
 ) -> BlockLabeller | None:
     """Fit a labeller to at most `max_pages` of (page_id, html), chosen by a hash of the id.
 
     `main_text` may name a column with the right result. Where there is none, a page is labelled by its markup:
     the part marked as the article, or failing that all but links and parts marked as something else. If the
     pages hold no text, the result is None.
+
+    All blocks of the chosen pages are kept. A step reads up to `run_blocks` in a row from anywhere in a page, or
+    with None the whole page, in which case the longest page sets the step's time and memory.
     """
+    if run_blocks is not None and run_blocks < 1:
+        raise ValueError("run_blocks must be at least 1, or None for whole pages")
     described = F.arrow_udf(
         _example_batch, "array<struct<tag: string, path: string, zone: string, vector: binary, is_main: boolean>>"
     )(as_text("html"), F.col(main_text) if main_text else F.lit(None).cast("string"))
     sample = training_sample(pages.where("html IS NOT NULL"), "page_id", max_pages, described.alias("blocks"))
-    examples = [[_example(**block) for block in page] for page in sample["blocks"].to_pylist() if page]
-    return _fit(examples, trusts_marks=main_text is None, random=np.random.default_rng(seed)) if examples else None
+    examples = [[_example(**block) for block in page.as_py()] for page in sample["blocks"] if len(page)]
+    if not examples:
+        return None
+    return _fit(examples, run_blocks, trusts_marks=main_text is None, random=np.random.default_rng(seed))
 
 
 def _example(tag: str, path: str, zone: str, vector: bytes, is_main: bool) -> _Example:
@@ -162,7 +172,19 @@ def _with_hidden_marks(page: list[_Example], zones: set[str]) -> list[_Example]:
     return [(plain(block) if block.zone in zones else block, vector, is_main) for block, vector, is_main in page]
 
 
-def _fit(pages: list[list[_Example]], trusts_marks: bool, random: np.random.Generator) -> BlockLabeller:
+def _run_of(page: list[_Example], length: int | None, random: np.random.Generator) -> list[_Example]:
+    """A run around any block. Main text is picked as often as the rest, so long menus can't drown a short article."""
+    if length is None or len(page) <= length:
+        return page
+    labels = np.array([is_main for _, _, is_main in page])
+    held = random.choice(np.flatnonzero(labels == random.choice(np.unique(labels))))
+    start = np.clip(held - random.integers(length), 0, len(page) - length)
+    return page[start : start + length]
+
+
+def _fit(
+    pages: list[list[_Example]], run_blocks: int | None, trusts_marks: bool, random: np.random.Generator
+) -> BlockLabeller:
     seen = Counter(token for page in pages for block, _, _ in page for token in _tokens(*block[1:4]))
     tokens = dict.fromkeys([*(f"@{zone}" for zone in _ZONES), *(token for token, _ in seen.most_common(PATH_TOKENS))])
     projection = random.normal(0, 0.05, (len(tokens) + WORD_BUCKETS + MEASURES, PROJECTED)).astype(np.float32)
@@ -172,6 +194,7 @@ def _fit(pages: list[list[_Example]], trusts_marks: bool, random: np.random.Gene
 
     def varied() -> list[_Example]:
         page, donor = (pages[number] for number in random.integers(len(pages), size=2))
+        page = _run_of(page, run_blocks, random)
         if random.random() < 0.25:
             start = random.integers(len(page))
             page = page[start : start + random.integers(1, len(page) + 1)]

@@ -112,3 +112,17 @@ def test_given_main_texts_overrule_the_markup(spark):
     untitled = [article.partition("\n\n")[2] for article in articles]
     labeller = main_text.train(pages_of(spark, htmls[:40], wanted=untitled[:40]), main_text="wanted")
     assert extracted(spark, htmls[40:], labeller) == untitled[40:]
+
+
+@pytest.mark.parametrize(("around", "options"), [(150, {}), (30, {"run_blocks": None})], ids=["runs", "whole pages"])
+def test_an_article_between_long_menus_and_footers_is_learned(spark, around, options):
+    writer = Writer(23)
+
+    def long_page():
+        menu = "".join(f"<li><a href='/'>{word}</a>" for word in writer.words(around))
+        footer = "".join(f"<p>{writer.prose(8)}</p>" for _ in range(around))
+        return page(writer, MARKED.replace("{menu}", menu).replace("<footer>", "<footer>" + footer))
+
+    htmls, articles = zip(*(long_page() for _ in range(40)))
+    labeller = main_text.train(pages_of(spark, htmls[:30], wanted=articles[:30]), main_text="wanted", **options)
+    assert extracted(spark, htmls[30:], labeller) == list(articles[30:])

@@ -31,6 +31,7 @@ from keepline.llm.duplicates import text_digest, texts_of, with_components, with
 from keepline.llm.neighbourhoods import Groups, spanning_links
 from keepline.llm.numerics import mix
 from keepline.llm.tables import hashed_if_it_fits, on_all_cores, result_only, settle
+from keepline.operators.sizing import in_small_tasks
 
 WALKS, SLOTS_PER_WALK, SLOTS_PER_BAND = 6, 24, 8
 SLOTS = WALKS * SLOTS_PER_WALK
@@ -44,6 +45,9 @@ STRETCH_CHARS, STRETCHES_PER_BAND, STRETCH_BANDS = 7, 3, 128
 # Edits move neither much, while common words would otherwise bring unrelated texts together.
 _PARTS, _LEAST_PART_CHARS, _LOG_LENGTH_STEP = 8, 32, 0.5
 
+# A task counts and joins about so many band keys, or sorts texts of so many characters.
+KEYS_PER_TASK, CHARS_PER_TASK = 2**19, 2**24
+
 # Walks advance side by side, so long chunks spread the cost of a step over many texts.
 CHUNK_BYTES = 2**26
 STEPS_AT_ONCE = 128
@@ -244,6 +248,13 @@ def _postings(payloads: DataFrame) -> DataFrame:
     return held.join(hashed_if_it_fits(recurring), "key", "semi").withColumn("rank", F.lit(0))
 
 
+def _task_count(sized: DataFrame) -> int:
+    """How many tasks have to share the band keys and the texts of documents with these sizes."""
+    count, chars = sized.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+    keys = count * (SLOTS // SLOTS_PER_BAND + STRETCH_BANDS)
+    return 1 + max(keys // KEYS_PER_TASK, chars // CHARS_PER_TASK)
+
+
 def edit_groups(
     docs: DataFrame, max_edits: int | None = None, max_share: float = MAX_EDIT_SHARE, block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
@@ -264,12 +275,14 @@ def edit_groups(
         )
         rows = on_all_cores(docs).select(F.col("doc_id").cast("long"), measured.alias("measured"))
         distinct = settle(rows.groupBy("doc_id").agg(F.min("measured").alias("least")).select("doc_id", "least.*"))
-        listed = settle(with_originals(distinct, "doc_id"))
-        originals = listed.where("doc_id = original")
-        payloads = settle(texts_of(docs, originals).join(originals.select("doc_id", "size", "fingerprint"), "doc_id"))
-        postings = result_only(docs.sparkSession, partial(_postings, payloads))
-        join_tile = partial(_join_tile, max_edits=max_edits, max_share=max_share)
-        links = spanning_links(postings, payloads, join_tile, block_chars)
+        with in_small_tasks(docs.sparkSession, _task_count(distinct)):
+            listed = settle(with_originals(distinct, "doc_id"))
+            originals = listed.where("doc_id = original")
+            prints = originals.select("doc_id", "size", "fingerprint")
+            payloads = settle(texts_of(docs, originals).join(prints, "doc_id"))
+            postings = result_only(docs.sparkSession, partial(_postings, payloads))
+            join_tile = partial(_join_tile, max_edits=max_edits, max_share=max_share)
+            links = settle(spanning_links(postings, payloads, join_tile, block_chars).where("a != b"))
         return with_components(listed, "doc_id", links).select("doc_id", "component_id")
 
     return result_only(docs.sparkSession, job)

@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+from contextlib import AbstractContextManager, nullcontext
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepline.session import temporary_settings
+
 TINY_TABLE_BYTES = 2**20
 
+# The compressed bytes that a small task reads from files, and from a shuffle.
+_SMALL_TASK = {"spark.sql.files.maxPartitionBytes": 2**24, "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2**23}
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of the rows. For a plain table, it is the size of its files."""
@@ -29,4 +38,22 @@ def broadcast_if_tiny(table: DataFrame) -> DataFrame:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that a shuffle of the rows starts with."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(_SHUFFLE_PARTITIONS))
+
+
+def in_small_tasks(spark: SparkSession, tasks: int) -> AbstractContextManager[None]:
+    """Run a block's jobs in small tasks, with shuffles of at least `tasks` partitions, if one task won't do.
+
+    Spark sizes tasks by compressed bytes and never adds shuffle partitions. Rows that are many times larger in a
+    sort or a hash table would thus take more of a task's memory the more there are. Finer settings are kept.
+    """
+    if tasks <= 1:
+        return nullcontext()
+    settings = {name: min(size, _bytes_setting(spark, name)) for name, size in _SMALL_TASK.items()}
+    settings[_SHUFFLE_PARTITIONS] = max(tasks, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+    return temporary_settings(spark, {name: str(value) for name, value in settings.items()})
+
+
+def _bytes_setting(spark: SparkSession, name: str) -> int:
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(name).lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -11,6 +11,7 @@ from keepline.llm.batches import code_points
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, Writer, documents
 from tests.support.compare import by_key, rows_of
+from tests.support.sessions import fullest_task, with_fixed_partitions
 
 
 def prints(texts):
@@ -101,3 +102,22 @@ def test_the_edits_allowed_grow_with_the_text_unless_the_caller_limits_them(spar
     for limits, expected in (({}, [0, 1, 2, 3] * 2), ({"max_edits": 16}, [*range(8)])):
         found = by_key(fingerprints.edit_groups(docs, **limits), "doc_id")
         assert [found[n]["component_id"] for n in range(8)] == expected
+
+
+def test_more_band_keys_take_more_tasks_rather_than_fuller_ones(spark, monkeypatch):
+    session, writer = with_fixed_partitions(spark, 1, broadcasts=False), Writer(10)
+    originals = [writer.prose(60) for _ in range(20)]
+    # The typos are made up for the test.
+    docs = documents(session, enumerate(originals + [with_typos(text, 2, writer) for text in originals]))
+    loads, link = [], fingerprints.spanning_links
+
+    def watched(postings, *others):
+        loads.append(fullest_task(postings))
+        return link(postings, *others)
+
+    monkeypatch.setattr(fingerprints, "KEYS_PER_TASK", 1000)
+    monkeypatch.setattr(fingerprints, "spanning_links", watched)
+    found = by_key(fingerprints.edit_groups(docs), "doc_id")
+    assert [found[n]["component_id"] for n in range(40)] == [*range(20)] * 2
+    assert 0 < max(loads) <= 1000
+    assert session.conf.get("spark.sql.shuffle.partitions") == "1"

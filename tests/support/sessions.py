@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def with_fixed_partitions(spark: SparkSession, partitions: int, broadcasts: bool) -> SparkSession:
@@ -13,3 +13,8 @@ def with_fixed_partitions(spark: SparkSession, partitions: int, broadcasts: bool
     if not broadcasts:
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session
+
+
+def fullest_task(written: DataFrame) -> int:
+    """The most rows that any one task put into a parquet table."""
+    return max(written.sparkSession.read.parquet(file).count() for file in written.inputFiles())

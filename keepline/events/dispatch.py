@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from keepline.events import outcomes, usage, writes
-from keepline.events.feed import of_kind
+from keepline.events.feed import in_tasks_for, of_kind
 from keepline.functions.sql import case, literal
 from keepline.operators.keyed import last_per_key, stack
 from keepline.schemas import (
@@ -47,8 +47,9 @@ def decide_events(tables: Store, events: DataFrame) -> DataFrame:
     if "earlier_outcome" not in events.columns:
         events = events.selectExpr("*", "CAST(NULL AS string) AS earlier_outcome")
     tickets = tables.read_near(TICKETS.name, events.select("ticket_id").dropna())
-    decided = outcomes.decide(events, tables.read_or_empty(CUSTOMERS.name), tickets)
-    return materialize(decided.selectExpr("*", f"{_LANE} AS lane"), "lane")
+    with in_tasks_for(events):
+        decided = outcomes.decide(events, tables.read_or_empty(CUSTOMERS.name), tickets)
+        return materialize(decided.selectExpr("*", f"{_LANE} AS lane"), "lane")
 
 
 def decide_batch(tables: Store, events: DataFrame) -> DataFrame:

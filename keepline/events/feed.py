@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 
 from keepline.functions.sql import case, first_missing, literal, literals
+from keepline.operators.sizing import in_small_tasks
 from keepline.schemas import EVENT_KINDS
 
+# In memory an event has a slot for the fields of every kind, which makes it some twenty times its size in a file.
+EVENTS_PER_TASK = 2**17
+
 _PROBLEM = case(
     ((f"event_type = {literal(name)}", first_missing(kind.required)) for name, kind in EVENT_KINDS.items()),
     "'unknown_type'",
 )
 
 
+def in_tasks_for(events: DataFrame) -> AbstractContextManager[None]:
+    """Size the tasks of a block that sorts or groups these events whole, so that none grows with the feed."""
+    return in_small_tasks(events.sparkSession, 1 + events.count() // EVENTS_PER_TASK)
+
+
 def flatten(events: DataFrame) -> DataFrame:
     """Lift the payload's fields into columns, and add `problem`, which is null for a complete event."""
     return events.selectExpr("* EXCEPT (payload)", "payload.*").selectExpr("*", f"{_PROBLEM} AS problem")

@@ -96,10 +96,10 @@ def decide(events: DataFrame, stored_customers: DataFrame, stored_tickets: DataF
 
     # Only ticket events take the detour through the join by event id.
     about_tickets = "event_type IN ('support_open', 'support_close')"
-    marked = flat.where(about_tickets).distinct().join(effective, "event_id", "left")
-    distinct = stack([marked, flat.where(f"NOT {about_tickets}").distinct()])
+    marked = flat.where(about_tickets).join(effective, "event_id", "left")
+    deliveries = stack([marked, flat.where(f"NOT {about_tickets}")])
     return (
-        lookup(distinct, lives, ["customer_id"], "event_id", keys_like=flat)
+        lookup(deliveries, lives, ["customer_id"], "event_id", keys_like=flat, distinct=True)
         .selectExpr(*flat.columns, f"{_REASON} AS reason", f"{customers.exists_at('event_id')} AS has_customer")
         .selectExpr("* EXCEPT (problem)", f"{_OUTCOME} AS outcome")
     )

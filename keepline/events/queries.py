@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keepline.defaults import LOAD_TIME
 from keepline.events import capture, dispatch, impact, outcomes, single_kind, writes
-from keepline.events.feed import complete
+from keepline.events.feed import complete, in_tasks_for
 from keepline.operators.joins import lookup
 from keepline.operators.keyed import stack
 from keepline.plans.staging import live, natural
@@ -42,8 +42,10 @@ def dispatch_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the dispatcher would apply, skip and fail, by type, with each type's share."""
     tables = Store(spark, data_dir)
-    decided = outcomes.decide(*map(tables.read, (BUSINESS_EVENTS, CUSTOMERS.name, TICKETS.name)))
-    return outcomes.with_applied_share(materialize(outcomes.count_outcomes(decided)))
+    events = tables.read(BUSINESS_EVENTS)
+    with in_tasks_for(events):
+        decided = outcomes.decide(events, tables.read(CUSTOMERS.name), tables.read(TICKETS.name))
+        return outcomes.with_applied_share(materialize(outcomes.count_outcomes(decided)))
 
 
 def eligible_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keepline.operators.sizing import is_small, shuffle_partitions
 from keepline.operators.sketches import frequent_items
@@ -34,6 +35,7 @@ def lookup(
     spread_by: str,
     how: str = "left",
     keys_like: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Join rows to a table that has at most one row per key. `how` is left, inner, left_semi or left_anti.
 
@@ -44,24 +46,29 @@ def lookup(
       number, so a task that is run again sends every row to the same place.
 
     Hot keys are looked for in `keys_like`, if there is a cheaper source of about the same keys than `rows`.
+    With `distinct`, copies among the rows are dropped, in the join's own shuffle if it has one.
     """
+
+    def once(given: DataFrame, *dealt_by: str) -> DataFrame:
+        return given.repartition(*map(F.expr, dealt_by)).distinct() if distinct else given
+
     on = list(on)
     if is_small(table):
-        return rows.join(table, on, how)
+        return once(rows, spread_by).join(table, on, how)
     if is_small(rows):
-        return rows.join(narrowed(table, rows, on), on, how)
+        return once(rows, spread_by).join(narrowed(table, rows, on), on, how)
 
     key_hash = f"xxhash64({', '.join(on)})"
     hot = hot_keys(rows if keys_like is None else keys_like, key_hash)
     # Values that are equal across types or under a collation have different hashes, so their salts wouldn't meet.
     types = rows.select(*on).dtypes
     if not hot or types != table.select(*on).dtypes or any("collate" in data_type for _, data_type in types):
-        return rows.join(table, on, how)
+        return once(rows, *on).join(table, on, how)
     entries = ", ".join(f"{key}L, {salts}" for key, salts in hot.items())
     salts = f"coalesce(try_element_at(map({entries}), {key_hash}), 1)"
     salted = rows.selectExpr("*", f"CAST(pmod(xxhash64({spread_by}), {salts}) AS int) AS _salt")
     repeated = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    return once(salted, *on, "_salt").join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:

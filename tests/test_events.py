@@ -8,12 +8,13 @@ import pytest
 
 from keepline.cdc import sink
 from keepline.defaults import LOAD_TIME
-from keepline.events import capture, dispatch, single_kind
+from keepline.events import capture, dispatch, feed, single_kind
 from keepline.plans.expected_sql import DIM_CUSTOMERS
 from keepline.schemas import BUSINESS_EVENTS, TABLES_BY_NAME
 from keepline.sources.store import Store
 from tests.support.compare import assert_same_rows, by_key, rows_of, run_sql
 from tests.support.one_by_one import Ledger
+from tests.support.sessions import fullest_task, with_fixed_partitions
 from tests.support.tables import days, event, frame_of, payload_of, read_rows, write_tables
 
 JANUARY = date(2024, 1, 1)
@@ -182,3 +183,22 @@ def test_overlapping_batches_add_nothing_twice(spark, awkward_dir, tmp_path, job
     job(events.where("event_id < 100000"), in_steps, LOAD_TIME)
     job(events, in_steps, LOAD_TIME)
     assert_same_rows(rows_of(in_steps.read(table)), rows_of(at_once.read(table)))
+
+
+@pytest.fixture
+def busy_feed(spark, tmp_path):
+    """600 readings that are each delivered twice. Half are one customer's, and the customer `c1` has churned."""
+    owners = {n: f"c{n % 100 if n % 2 else 0}" for n in range(600)}
+    return write_tables(
+        tmp_path / "source",
+        customers=[{"customer_id": f"c{n}", "is_churned": int(n == 1)} for n in range(100)],
+        business_events=[event(n, "network", owner, event_date=TODAY) for n, owner in owners.items()] * 2,
+    )
+
+
+def test_more_events_take_more_tasks_rather_than_fuller_ones(spark, busy_feed, monkeypatch):
+    monkeypatch.setattr(feed, "EVENTS_PER_TASK", 200)
+    tables = Store(with_fixed_partitions(spark, 1, broadcasts=False), busy_feed)
+    decided = dispatch.decide_batch(tables, tables.read(BUSINESS_EVENTS))
+    assert Counter(row["outcome"] for row in rows_of(decided)) == {"applied": 594, "skipped": 6}
+    assert fullest_task(decided) <= 200

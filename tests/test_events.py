@@ -8,7 +8,7 @@ import pytest
 
 from keepline.cdc import sink
 from keepline.defaults import LOAD_TIME
-from keepline.events import capture, dispatch, feed, single_kind
+from keepline.events import capture, dispatch, feed, impact, single_kind
 from keepline.plans.expected_sql import DIM_CUSTOMERS
 from keepline.schemas import BUSINESS_EVENTS, TABLES_BY_NAME
 from keepline.sources.store import Store
@@ -202,3 +202,18 @@ def test_more_events_take_more_tasks_rather_than_fuller_ones(spark, busy_feed, m
     decided = dispatch.decide_batch(tables, tables.read(BUSINESS_EVENTS))
     assert Counter(row["outcome"] for row in rows_of(decided)) == {"applied": 594, "skipped": 6}
     assert fullest_task(decided) <= 200
+
+
+def test_rescoring_decides_its_events_in_tasks_of_bounded_size(spark, busy_feed, tmp_path, monkeypatch):
+    loads, versions = [], dispatch.row_versions
+
+    def watched(tables, decided, loaded_at):
+        loads.append(fullest_task(decided))
+        return versions(tables, decided, loaded_at)
+
+    monkeypatch.setattr(feed, "EVENTS_PER_TASK", 200)
+    monkeypatch.setattr(dispatch, "row_versions", watched)
+    target = Store(with_fixed_partitions(spark, 1, broadcasts=True), str(tmp_path / "target"), busy_feed)
+    assert impact.rescore(target.read(BUSINESS_EVENTS), target, TODAY, LOAD_TIME).count() == 100
+    assert target.read("network_quality").count() == 594
+    assert max(loads) <= 200

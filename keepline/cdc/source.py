@@ -12,11 +12,15 @@ from keepline.cdc.decode import POSITION, decode, route, valid_changes
 from keepline.cdc.sink import DEAD_LETTERS, new_dead_letters
 from keepline.functions.sql import literal
 from keepline.operators.keyed import last_per_key, stack
+from keepline.operators.sizing import in_small_tasks
 from keepline.plans.staging import live
 from keepline.schemas import LANDING_TABLES, Table
 from keepline.sources.scratch import materialize
 from keepline.sources.store import Append, Replace, Store
 
+# Records repeat their schema, so the size of a log's files says little about the text that a task has to sort.
+TEXT_BYTES_PER_TASK = 2**26
+
 
 def feed_of(table: Table) -> str:
     """The name under which a store holds the flat records of a table."""
@@ -55,7 +59,8 @@ def publish_feeds(log: DataFrame, target: Store, tables: Sequence[Table] = LANDI
     A delete becomes its last row image marked `__deleted`. Tombstones pass through, so that compacting
     consumers can forget the key. Bad records go to the dead letters.
     """
-    decoded = decode(route(log, tables), tables)
+    routed = route(log, tables)
+    decoded = decode(routed, tables)
     content = {"op": "op", "is_deleted": "op = 'd'", "ts_ms": "ts_ms", "customer_id": "row.customer_id"}
     deliveries = encode.with_flat_value(decoded).selectExpr(
         *("topic", "log_partition", "log_offset", "table_name", "row_key"),
@@ -64,7 +69,11 @@ def publish_feeds(log: DataFrame, target: Store, tables: Sequence[Table] = LANDI
         *("flat_value", "logged_at", "record_key", "reason"),
         "IF(is_valid, NULL, record_value) AS record_value",
     )
-    records = materialize(deliveries.dropDuplicates(POSITION), cluster_by="table_name")
+    (text_bytes,) = routed.selectExpr("sum(octet_length(concat_ws('', topic, record_key, record_value)))").first()
+    with in_small_tasks(log.sparkSession, 1 + (text_bytes or 0) // TEXT_BYTES_PER_TASK):
+        # Shuffling first spares the scan's tasks a sort, and one sort then finds the copies and clusters the tables.
+        distinct = deliveries.repartition(*POSITION).dropDuplicates(["table_name", *POSITION])
+        records = materialize(distinct, cluster_by="table_name")
 
     def new_records(table: Table) -> Append:
         own = records.where(f"table_name = {literal(table.name)} AND reason IS NULL").drop("reason", "record_value")

@@ -15,7 +15,7 @@ from keepline.operators.ordered import scan_groups
 from keepline.schemas import LANDING_TABLES, SUBSCRIPTIONS, USAGE, Table
 from keepline.session import side_by_side
 from keepline.sources.scratch import materialize
-from keepline.sources.store import Append, Store
+from keepline.sources.store import Extend, Store
 
 PARTITIONS_PER_TOPIC = 6
 
@@ -31,7 +31,9 @@ def dispatch_with_log(events: DataFrame, target: Store, loaded_at: datetime) ->
     rows as the target, however large a sum of usage grows.
     """
     decided = dispatch.decide_batch(target, events)
-    versions = dispatch.row_versions(target, decided, loaded_at, usage.step_by_step)
+    planned = dispatch.row_versions(target, decided, loaded_at, usage.step_by_step)
+    # Both the tables and the log read the versions, and each would otherwise repeat their shuffles.
+    versions = side_by_side(target.spark, {table: partial(materialize, rows) for table, rows in planned.items()})
     final = versions | {USAGE: versions[USAGE].where("_is_last").drop("_is_last")}
     appends = {
         encode.topic_of(table): partial(_records, target, table, rows, decided) for table, rows in versions.items()
@@ -52,12 +54,12 @@ def _shift(target: Store, topic: str, rows: DataFrame, position: str) -> int:
     return ends.selectExpr("greatest(max(log_offset) + 1 - min(position), 0)").first()[0]
 
 
-def _records(target: Store, table: Table, versions: DataFrame, decided: DataFrame) -> Append:
+def _records(target: Store, table: Table, versions: DataFrame, decided: DataFrame) -> Extend:
     topic = encode.topic_of(table)
     rows = versions.selectExpr("*", f"{literal(topic)} AS topic")
     if table is SUBSCRIPTIONS:
         # One churn can end several subscriptions, so here the event id alone is no offset.
-        rows = scan_groups(materialize(rows), ["topic"], ["_event_id", table.key], totals={"_place": "1"})
+        rows = scan_groups(rows, ["topic"], ["_event_id", table.key], totals={"_place": "1"})
         offset = f"_place + {_shift(target, topic, decided, '1L')}"
     else:
         offset = f"_event_id + {_shift(target, topic, decided, 'event_id')}"
@@ -72,4 +74,4 @@ def _records(target: Store, table: Table, versions: DataFrame, decided: DataFram
         f"CAST({table.key} AS string) AS row_key",
         "_cdc_op AS op",
     )
-    return Append(records, "log_offset")
+    return Extend(records)

@@ -49,10 +49,12 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def write_parquet(rows: DataFrame, location: str, partition_by: str | None = None) -> None:
+def write_parquet(
+    rows: DataFrame, location: str, partition_by: str | None = None, compression: str | None = None
+) -> None:
     """Write rows into a folder that is new or empty. The caller knows when it is complete."""
     writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.parquet(location, partitionBy=partition_by)
+    writer.parquet(location, partitionBy=partition_by, compression=compression)
 
 
 def read_parquet(spark: SparkSession, location: str, schema: StructType) -> DataFrame:

@@ -74,7 +74,14 @@ class Upsert:
         return self.key[0]
 
 
-Write = Replace | Append | Upsert
+@dataclass(frozen=True)
+class Extend:
+    """These rows continue a log, which keeps its columns and isn't read by key. They are written once, compactly."""
+
+    rows: DataFrame
+
+
+Write = Replace | Append | Upsert | Extend
 
 
 def _partition_of(rows: DataFrame, by: str, partitions: int) -> str:
@@ -89,6 +96,14 @@ def _partition_of(rows: DataFrame, by: str, partitions: int) -> str:
     return f"coalesce(pmod({block}, {partitions}), 0)"
 
 
+def _beside(stored: dict | None, written: dict) -> dict:
+    """The entry of a table that keeps its folders and gains those just written, each as `<partition>+<id>`."""
+    if stored is None:
+        return written
+    added = {f"{number}+{uuid4().hex}": folder for number, folder in written["folders"].items()}
+    return written | {"folders": stored["folders"] | added}
+
+
 class Store:
     """The tables at `root` as of the moment it was opened, plus what was staged through it since.
 
@@ -210,6 +225,10 @@ class Store:
 
     def _write(self, name: str, write: Write) -> dict:
         entry, rows = self._tables.get(name), write.rows
+        if isinstance(write, Extend):
+            if entry is None and self.has(name):
+                rows = stack([self.read(name), rows])
+            return _beside(entry, self._write_partitions(name, rows, None, 1, compression="zstd"))
         if isinstance(write, Replace) or not self.has(name):
             folders_by = write.folders_by if isinstance(write, Replace) else None
             return self._grown(name, self._write_partitions(name, rows, write.by, 1, folders_by), {})
@@ -230,15 +249,21 @@ class Store:
         return self._grown(name, self._write_partitions(name, stack([kept, rows]), write.by, partitions), untouched)
 
     def _write_partitions(
-        self, name: str, rows: DataFrame, by: str | None, partitions: int, folders_by: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        by: str | None,
+        partitions: int,
+        folders_by: str | None = None,
+        compression: str | None = None,
     ) -> dict:
         path = f"{name}/part-{uuid4().hex}"
         if partitions == 1:
-            write_parquet(rows, self._folder.path(path), folders_by)
+            write_parquet(rows, self._folder.path(path), folders_by, compression)
             folders = {"0": path}
         else:
             numbered = rows.withColumn("_part", F.expr(_partition_of(rows, by, partitions)))
-            write_parquet(numbered.hint("rebalance", "_part"), self._folder.path(path), "_part")
+            write_parquet(numbered.hint("rebalance", "_part"), self._folder.path(path), "_part", compression)
             numbers = (found.rpartition("=")[2] for found in self._folder.find(f"{path}/_part=*"))
             folders = {number: f"{path}/_part={number}" for number in numbers} or {"none": path}
         layout = {"by": by, "partitions": partitions, "folders_by": folders_by}

@@ -217,3 +217,11 @@ def test_rescoring_decides_its_events_in_tasks_of_bounded_size(spark, busy_feed,
     assert impact.rescore(target.read(BUSINESS_EVENTS), target, TODAY, LOAD_TIME).count() == 100
     assert target.read("network_quality").count() == 594
     assert max(loads) <= 200
+
+
+def test_a_large_captured_log_is_written_once(spark, busy_feed, tmp_path, monkeypatch):
+    monkeypatch.setattr("keepline.sources.store.PARTITION_BYTES", 10_000)
+    target = Store(spark, str(tmp_path / "target"), busy_feed)
+    capture.dispatch_with_log(target.read(BUSINESS_EVENTS), target, LOAD_TIME)
+    assert capture.captured_log(target).count() == 594
+    assert len(list((tmp_path / "target").glob("*.network_quality/part-*"))) == 1

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from keepline.sources import store as stores
 from keepline.sources.scratch import materialize, scratch_scope
-from keepline.sources.store import Append, Replace, Store, Upsert
+from keepline.sources.store import Append, Extend, Replace, Store, Upsert
 from tests.support.tables import write_tables
 
 
@@ -95,3 +95,15 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
         inside = file_of(materialize(spark.range(1)))
         assert inside.exists()
     assert outside.exists() and not inside.exists()
+
+
+def test_a_log_continues_its_seed_and_keeps_its_files(spark, tmp_path):
+    Store(spark, str(tmp_path / "seed")).publish({"log": Extend(values(spark, "(1, 'a')"))})
+    store = Store(spark, str(tmp_path / "target"), str(tmp_path / "seed"))
+    store.publish({"log": Extend(values(spark, "(2, 'b')"))})
+    before = set(store.read("log").inputFiles())
+    store.publish({"log": Extend(values(spark, "(3, 'c')"))})
+
+    after = store.reopen().read("log")
+    assert before < set(after.inputFiles())
+    assert pairs(after) == pairs(spark.read.parquet(store.location("log"))) == [(1, "a"), (2, "b"), (3, "c")]

@@ -69,7 +69,7 @@ def _rival_signups(known: DataFrame, late: DataFrame) -> DataFrame:
 
 def affected_events(journal: DataFrame, late_events: DataFrame) -> DataFrame:
     """The events of a journal that have to be decided again together with some late ones."""
-    known, late = _keys(journal), _keys(late_events)
+    known, late = materialize(_keys(journal)), materialize(_keys(late_events))
     rivals = _rival_signups(known.where(_IS_SIGNUP), late.where(_IS_SIGNUP))
     turns = materialize(stack([rivals, late.where(_TURNS_LIFE)]).select("event_id", "customer_id"))
     of_customers = materialize(_after(known, turns, "customer_id").select("event_id", "ticket_id"))
@@ -77,7 +77,8 @@ def affected_events(journal: DataFrame, late_events: DataFrame) -> DataFrame:
     # An event has to find its customer as they were at its time, even if it changes nothing about them.
     context = _after(known.where(_TURNS_LIFE), stack([late, of_tickets]), "customer_id")
     ids = stack(events.select("event_id") for events in (turns, of_customers, of_tickets, context))
-    return journal.join(ids, "event_id", "left_semi")
+    # Once Spark knows how few the ids are, it filters the journal by them instead of shuffling its whole events.
+    return journal.join(materialize(ids.distinct()), "event_id", "left_semi")
 
 
 def overwritten_values(versions: dict[Table, DataFrame]) -> DataFrame:
@@ -124,7 +125,7 @@ def as_first_published(table: Table, versions: DataFrame, undone: DataFrame) ->
 
 def withdraw(store: Store, events: DataFrame) -> None:
     """Stage the tables without the usage, invoices and readings of flattened events that no longer apply."""
-    (least,) = events.selectExpr("min(event_id)").first()
+    least, kinds = events.selectExpr("min(event_id)", "collect_set(event_type)").first()
     if least is None:
         return
 
@@ -133,6 +134,9 @@ def withdraw(store: Store, events: DataFrame) -> None:
         own = written.join(events.selectExpr("event_id AS _event_id"), "_event_id", "left_semi")
         return own.withColumn("_cdc_op", F.lit("d"))
 
-    reduced = usage.taken_back(store.read(USAGE.name), of_kind(events, "usage"))
-    changed = {INVOICES: deleted(INVOICES), READINGS: deleted(READINGS), USAGE: reduced}
+    planned = {table: deleted(table) for kind, table in (("billing", INVOICES), ("network", READINGS)) if kind in kinds}
+    if "usage" in kinds:
+        planned[USAGE] = usage.taken_back(store.read(USAGE.name), of_kind(events, "usage"))
+    # Known to be few, the rows replace the stored ones without a shuffle of their tables.
+    changed = side_by_side(store.spark, {table: partial(materialize, rows) for table, rows in planned.items()})
     store.stage({table.name: Upsert(rows, [table.key]) for table, rows in changed.items()})

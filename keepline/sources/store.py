@@ -9,7 +9,8 @@ nothing. Nothing is overwritten or removed. A store has one writer at a time.
     <root>/customers/part-<id>/_part=3/       one partition of a large table
     <root>/_versions/000000000007.json        the partitions of every table, and notes such as stream progress
 
-A change rewrites the partitions that its keys lie in, and only those. Reading is a plain parquet scan.
+A change rewrites the partitions that its keys lie in, and only those. Added rows get a further folder in their
+partition, until there are too many. Reading is a plain parquet scan.
 """
 
 from __future__ import annotations
@@ -38,6 +39,9 @@ PARTITION_BYTES = 2**28
 # Runs of this many consecutive ids share a partition, so a batch of new ids touches only one or two.
 KEY_RANGE = 2**20
 
+# From this many folders per partition on, an append rewrites the partitions that it touches as one folder each.
+FOLDERS_PER_PARTITION = 8
+
 
 def _version_file(version: int) -> str:
     return f"_versions/{version:012d}.json"
@@ -104,6 +108,11 @@ def _beside(stored: dict | None, written: dict) -> dict:
     return written | {"folders": stored["folders"] | added}
 
 
+def _number_of(label: str) -> str:
+    """The partition to which the folder with this label belongs."""
+    return label.partition("+")[0]
+
+
 class Store:
     """The tables at `root` as of the moment it was opened, plus what was staged through it since.
 
@@ -212,7 +221,8 @@ class Store:
 
     def _scan(self, entry: dict, partitions: Collection[str] | None = None) -> DataFrame:
         schema = entry["schema"] if isinstance(entry["schema"], str) else StructType.fromJson(entry["schema"])
-        folders = [folder for number, folder in entry["folders"].items() if partitions is None or number in partitions]
+        labelled = entry["folders"].items()
+        folders = [folder for label, folder in labelled if partitions is None or _number_of(label) in partitions]
         rows = self.spark.read.schema(schema).parquet(*map(self._folder.path, folders))
         return rows.select(*map(quote, schema.names)) if entry.get("folders_by") else rows
 
@@ -233,6 +243,13 @@ class Store:
             folders_by = write.folders_by if isinstance(write, Replace) else None
             return self._grown(name, self._write_partitions(name, rows, write.by, 1, folders_by), {})
 
+        if isinstance(write, Append) and entry and entry["by"] == write.by:
+            layout = self._scan(entry).where("false")
+            added = stack([layout, rows])
+            has_room = len(entry["folders"]) < FOLDERS_PER_PARTITION * entry["partitions"]
+            if has_room and added.dtypes == layout.dtypes:
+                return _beside(entry, self._write_partitions(name, added, write.by, entry["partitions"]))
+
         if entry and entry["partitions"] > 1:
             rows = materialize(rows)
         keys = rows
@@ -241,7 +258,7 @@ class Store:
         if entry and entry["by"] == write.by:
             touched = self._touched(entry, keys.select(write.by).union(rows.select(write.by)))
             stored, partitions = self._scan(entry, touched), entry["partitions"]
-            untouched = {number: folder for number, folder in entry["folders"].items() if number not in touched}
+            untouched = {label: path for label, path in entry["folders"].items() if _number_of(label) not in touched}
         else:
             stored, untouched = self.read(name), {}
             partitions = 1 + estimated_bytes(stored) // PARTITION_BYTES

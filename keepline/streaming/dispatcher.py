@@ -10,15 +10,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from keepline.events import corrections, dispatch
 from keepline.events.dispatch import EVENT_COUNTS, OUTCOMES
+from keepline.events.feed import in_tasks_for
 from keepline.functions.sql import literals
 from keepline.operators.keyed import stack
-from keepline.schemas import EVENT_KINDS
+from keepline.schemas import EVENT_KINDS, INVOICES, READINGS, Table
+from keepline.session import side_by_side
 from keepline.sources.scratch import materialize
 from keepline.sources.store import Append, Store, Upsert
 from keepline.streaming.runner import StreamTarget
@@ -38,7 +41,8 @@ def start_dispatcher(events: DataFrame, target: StreamTarget, clock: Callable[[]
 
 
 def _apply(store: Store, batch: DataFrame, loaded_at: datetime) -> None:
-    events = fresh = materialize(store.unseen(OUTCOMES, batch, ["event_id"]).dropDuplicates(["event_id"]))
+    with in_tasks_for(batch):
+        events = fresh = materialize(store.unseen(OUTCOMES, batch, ["event_id"]).dropDuplicates(["event_id"]))
     least, greatest = fresh.selectExpr("min(event_id)", "max(event_id)").first()
     if least is None:
         return
@@ -49,21 +53,34 @@ def _apply(store: Store, batch: DataFrame, loaded_at: datetime) -> None:
         if not affected.isEmpty():
             events, undone = stack([fresh, affected]), corrections.undo(store, affected)
     decided = dispatch.decide_events(store, events)
-    versions = dispatch.row_versions(store, decided, loaded_at)
-    versions |= {table: corrections.as_first_published(table, versions[table], rows) for table, rows in undone.items()}
+    versions = _versions(store, decided, undone, loaded_at)
     overwritten = Upsert(corrections.overwritten_values(versions), ["event_id"], replacing=decided)
     own = {JOURNAL: Append(fresh, "event_id"), corrections.OVERWRITTEN: overwritten}
-    store.stage(dispatch.batch_writes(store, decided, versions) | own)
+    writes = dispatch.batch_writes(store, decided, versions) | own
+    if not undone:
+        # Every event is new, so there is nothing to replace.
+        writes |= {name: Append(writes[name].rows, "event_id") for name in (OUTCOMES, corrections.OVERWRITTEN)}
+    store.stage(writes)
     if undone:
         corrections.withdraw(store, decided.where("lane = 'withdrawn'"))
     store.notes["last_event_id"] = max(reached, greatest)
     _log_counts(store)
 
 
+def _versions(
+    store: Store, decided: DataFrame, undone: dict[Table, DataFrame], loaded_at: datetime
+) -> dict[Table, DataFrame]:
+    """The rows that a batch writes. Those that replace others are read several times, and so are computed first."""
+    versions = dispatch.row_versions(store, decided, loaded_at)
+    versions |= {table: corrections.as_first_published(table, versions[table], rows) for table, rows in undone.items()}
+    replacing = [table for table in versions if table not in (INVOICES, READINGS)]
+    return versions | side_by_side(store.spark, {table: partial(materialize, versions[table]) for table in replacing})
+
+
 def _affected(store: Store, late: DataFrame, least: int) -> DataFrame:
     """The journal's events that the late ones can affect, each with its `earlier_outcome`."""
     journal, outcomes = (store.read(name).where(f"event_id > {least}") for name in (JOURNAL, OUTCOMES))
-    affected = corrections.affected_events(journal, late)
+    affected = materialize(corrections.affected_events(journal, late))
     return materialize(affected.join(outcomes.selectExpr("event_id", "outcome AS earlier_outcome"), "event_id"))
 
 

@@ -107,3 +107,23 @@ def test_a_log_continues_its_seed_and_keeps_its_files(spark, tmp_path):
     after = store.reopen().read("log")
     assert before < set(after.inputFiles())
     assert pairs(after) == pairs(spark.read.parquet(store.location("log"))) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_an_append_rewrites_nothing_and_its_rows_are_found_and_replaced_by_key(spark, partitioned):
+    before = set(partitioned.read("t").inputFiles())
+    partitioned.publish({"t": Append(values(spark, "(10000L, 1), (11000L, 2)"), "key")})
+    assert before < set(partitioned.read("t").inputFiles())
+
+    batch = values(spark, "(10000L, -1)")
+    assert pairs(partitioned.matching("t", batch, ["key"])) == [(10_000, 1)]
+    partitioned.publish({"t": Upsert(batch, ["key"])})
+    assert pairs(partitioned.reopen().read("t")) == [*((key, key) for key in range(10_000)), (10_000, -1), (11_000, 2)]
+
+
+def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "FOLDERS_PER_PARTITION", 2)
+    store = Store(spark, str(tmp_path))
+    for key in range(5):
+        store.publish({"t": Append(values(spark, f"({key}, 'a')"), "key")})
+        assert len({Path(file).parent for file in store.read("t").inputFiles()}) <= 2
+    assert pairs(store.read("t")) == [(key, "a") for key in range(5)]

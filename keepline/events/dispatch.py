@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from keepline.events import outcomes, usage, writes
-from keepline.events.feed import in_tasks_for, of_kind
+from keepline.events.feed import in_tasks_for, in_tasks_for_tables, of_kind
 from keepline.functions.sql import case, literal
 from keepline.operators.keyed import last_per_key, stack
 from keepline.schemas import (
@@ -117,7 +117,8 @@ def batch_writes(target: Store, decided: DataFrame, versions: dict[Table, DataFr
 def stage_events(target: Store, events: DataFrame, loaded_at: datetime) -> None:
     """Stage the writes of those events that have no outcome in the target yet."""
     decided = decide_batch(target, events)
-    target.stage(batch_writes(target, decided, row_versions(target, decided, loaded_at)))
+    with in_tasks_for_tables(decided, *(target.read_or_empty(table.name) for table in EVENT_TABLES)):
+        target.stage(batch_writes(target, decided, row_versions(target, decided, loaded_at)))
 
 
 def dispatch(events: DataFrame, target: Store, loaded_at: datetime) -> DataFrame:

@@ -7,12 +7,16 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame
 
 from keepline.functions.sql import case, first_missing, literal, literals
+from keepline.operators.keyed import stack
 from keepline.operators.sizing import in_small_tasks
 from keepline.schemas import EVENT_KINDS
 
 # In memory an event has a slot for the fields of every kind, which makes it some twenty times its size in a file.
 EVENTS_PER_TASK = 2**17
 
+# A table's row, or an event cut down to the fields of its kind, is about a quarter of that size.
+ROWS_PER_TASK = 2**19
+
 _PROBLEM = case(
     ((f"event_type = {literal(name)}", first_missing(kind.required)) for name, kind in EVENT_KINDS.items()),
     "'unknown_type'",
@@ -21,7 +25,13 @@ _PROBLEM = case(
 
 def in_tasks_for(events: DataFrame) -> AbstractContextManager[None]:
     """Size the tasks of a block that sorts or groups these events whole, so that none grows with the feed."""
-    return in_small_tasks(events.sparkSession, 1 + events.count() // EVENTS_PER_TASK)
+    return in_small_tasks(events.sparkSession, 1 + events.count() // EVENTS_PER_TASK, tiny_broadcasts=True)
+
+
+def in_tasks_for_tables(*tables: DataFrame) -> AbstractContextManager[None]:
+    """Size the tasks of a block that joins or rewrites these tables, so that none grows with them."""
+    rows = stack(table.selectExpr("true AS present") for table in tables)
+    return in_small_tasks(rows.sparkSession, 1 + rows.count() // ROWS_PER_TASK, tiny_broadcasts=True)
 
 
 def flatten(events: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from keepline.events.dispatch import stage_events
+from keepline.events.feed import in_tasks_for_tables
 from keepline.functions.numbers import amount
 from keepline.functions.rules import IS_OPEN
 from keepline.functions.sql import exprs
@@ -16,6 +17,7 @@ from keepline.plans.models import Models
 from keepline.plans.refresh import DIMENSION
 from keepline.plans.staging import live, natural
 from keepline.schemas import CUSTOMERS, INVOICES, READINGS, SUBSCRIPTIONS, TICKETS, USAGE
+from keepline.sources.scratch import materialize
 from keepline.sources.store import Store
 
 # An account is heavy from this share of all deliveries on.
@@ -26,7 +28,11 @@ def rescore(events: DataFrame, target: Store, as_of: date, loaded_at: datetime)
     """Apply events, publish the tables with a rebuilt dimension, and return it with `previous_score`."""
     before = Models(target, as_of).dimension.selectExpr("customer_id", "churn_risk_score AS previous_score")
     stage_events(target, events, loaded_at)
-    return target.replace(DIMENSION, Models(target, as_of).dimension).join(before, "customer_id", "left")
+    with in_tasks_for_tables(*(target.read(table.name) for table in (CUSTOMERS, SUBSCRIPTIONS, TICKETS, READINGS))):
+        # Left to the caller's action, both would run in the same tasks, and in no more than the session's partitions.
+        previous = materialize(before)
+        rebuilt = target.replace(DIMENSION, Models(target, as_of).dimension)
+        return materialize(rebuilt.join(previous, "customer_id", "left"))
 
 
 def account_totals(tables: Store) -> DataFrame:

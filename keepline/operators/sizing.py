@@ -14,6 +14,7 @@ TINY_TABLE_BYTES = 2**20
 
 # The compressed bytes that a small task reads from files, and from a shuffle.
 _SMALL_TASK = {"spark.sql.files.maxPartitionBytes": 2**24, "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2**23}
+_TINY_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": TINY_TABLE_BYTES}
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -41,19 +42,23 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(_SHUFFLE_PARTITIONS))
 
 
-def in_small_tasks(spark: SparkSession, tasks: int) -> AbstractContextManager[None]:
+def in_small_tasks(spark: SparkSession, tasks: int, tiny_broadcasts: bool = False) -> AbstractContextManager[None]:
     """Run a block's jobs in small tasks, with shuffles of at least `tasks` partitions, if one task won't do.
 
     Spark sizes tasks by compressed bytes and never adds shuffle partitions. Rows that are many times larger in a
     sort or a hash table would thus take more of a task's memory the more there are. Finer settings are kept.
+
+    Broadcasts go by compressed bytes too, and every task holds such a table whole. With `tiny_broadcasts`, all
+    but tiny tables are joined by a shuffle instead.
     """
     if tasks <= 1:
         return nullcontext()
-    settings = {name: min(size, _bytes_setting(spark, name)) for name, size in _SMALL_TASK.items()}
+    limits = _SMALL_TASK | _TINY_BROADCASTS if tiny_broadcasts else _SMALL_TASK
+    settings = {name: min(size, _bytes_setting(spark, name)) for name, size in limits.items()}
     settings[_SHUFFLE_PARTITIONS] = max(tasks, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
     return temporary_settings(spark, {name: str(value) for name, value in settings.items()})
 
 
 def _bytes_setting(spark: SparkSession, name: str) -> int:
-    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(name).lower()).groups()
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(name).lower()).groups()
     return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -11,6 +11,7 @@ from keepline.defaults import LOAD_TIME
 from keepline.events import capture, dispatch, feed, impact, single_kind
 from keepline.plans.expected_sql import DIM_CUSTOMERS
 from keepline.schemas import BUSINESS_EVENTS, TABLES_BY_NAME
+from keepline.sources.scratch import materialize
 from keepline.sources.store import Store
 from tests.support.compare import assert_same_rows, by_key, rows_of, run_sql
 from tests.support.one_by_one import Ledger
@@ -219,6 +220,32 @@ def test_rescoring_decides_its_events_in_tasks_of_bounded_size(spark, busy_feed,
     assert max(loads) <= 200
 
 
+def test_rescoring_rewrites_and_scores_customers_in_tasks_of_bounded_size(spark, busy_feed, tmp_path, monkeypatch):
+    monkeypatch.setattr(feed, "ROWS_PER_TASK", 100)
+    session = with_fixed_partitions(spark, 1, broadcasts=False)
+    target = Store(session, str(tmp_path / "target"), busy_feed)
+    churn = frame_of(session, BUSINESS_EVENTS, [event(600, "churn", "c2", churn_date=TODAY)])
+    scores = impact.rescore(target.read(BUSINESS_EVENTS).unionByName(churn), target, TODAY, LOAD_TIME)
+
+    churned = {name: row["is_churned"] for name, row in by_key(scores, "customer_id").items()}
+    assert churned == {f"c{n}": n in (1, 2) for n in range(100)}
+    for written in (target.read("dim_customers"), target.read("customers"), scores):
+        assert fullest_task(written) <= 30
+    assert session.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
+def test_tasks_of_a_large_feed_hold_no_table_that_is_small_only_in_its_files(spark):
+    session = spark.newSession()
+    events, customers = session.range(10**7), materialize(session.range(10**6))
+
+    def is_broadcast():
+        return "BroadcastHashJoin" in events.join(customers, "id")._jdf.queryExecution().executedPlan().toString()
+
+    with feed.in_tasks_for(events):
+        assert not is_broadcast()
+    assert is_broadcast()
+
+
 def test_a_large_captured_log_is_written_once(spark, busy_feed, tmp_path, monkeypatch):
     monkeypatch.setattr("keepline.sources.store.PARTITION_BYTES", 10_000)
     target = Store(spark, str(tmp_path / "target"), busy_feed)

@@ -23,7 +23,8 @@ from keepline.schemas import (
     SUBSCRIPTIONS,
     TICKETS,
 )
-from keepline.sources.jdbc import DEFAULT_BATCH_SIZE, Database
+from keepline.sources.jdbc import DEFAULT_BATCH_SIZE
+from keepline.sources.sqlite import open_database
 from keepline.sources.store import Store
 
 
@@ -93,10 +94,10 @@ def relational_sink(
 ) -> DataFrame:
     """Deliver the tickets and their changes to a relational database, and read the table back from it.
 
-    The database is the one at `url`, or else that of `Database.default`.
+    The database is the one at `url`, or else the one that `open_database` chooses.
     """
     tables = Store(spark, data_dir)
-    database = Database(spark, url) if url else Database.default(spark)
+    database = open_database(spark, url)
     sink.seed_database(tables.read(TICKETS.name), TICKETS, database, batch_size)
     sink.deliver(table_changes(tables.read(CHANGE_LOG), TICKETS, LOAD_TIME), TICKETS, database, batch_size)
     return database.read(TICKETS.name, TICKETS.key).selectExpr(*TICKETS.landing_columns)

@@ -27,7 +27,8 @@ _KEY_LENGTH = "_key_length"
 _ARRIVAL = "_arrival"
 
 
-def _quoted(name: str) -> str:
+def quoted(name: str) -> str:
+    """A name as an identifier of standard SQL."""
     return '"' + name.replace('"', '""') + '"'
 
 
@@ -70,7 +71,7 @@ class Database:
         if not declared:
             return {}
         # Spark reads SMALLINT as int, but a value has to fit the column itself.
-        read = self._reader().load(dbtable=_quoted(table)).dtypes
+        read = self._reader().load(dbtable=quoted(table)).dtypes
         return {name: "smallint" if declared[name] == _JDBC_SMALLINT else data_type for name, data_type in read}
 
     def column_room(self, columns: Collection[str]) -> int | None:
@@ -82,11 +83,11 @@ class Database:
     def read(self, table: str, key: str) -> DataFrame:
         """Read a table, in parallel ranges of its primary key if that is a number."""
         reader = self._reader()
-        limits = f'SELECT min({_quoted(key)}) AS "least", max({_quoted(key)}) AS "greatest" FROM {_quoted(table)}'
+        limits = f'SELECT min({quoted(key)}) AS "least", max({quoted(key)}) AS "greatest" FROM {quoted(table)}'
         least, greatest = reader.load(dbtable=f"({limits}) AS limits").first()
         if isinstance(least, int):
             reader.options(partitionColumn=key, lowerBound=least, upperBound=greatest, numPartitions=self.connections)
-        return reader.load(dbtable=_quoted(table)).drop(_KEY_LENGTH)
+        return reader.load(dbtable=quoted(table)).drop(_KEY_LENGTH)
 
     def upsert(
         self,
@@ -114,8 +115,8 @@ class Database:
             replaced = [name for name in present if name not in (*keys, *insert_only)]
             with _work_table(connection, types) as work:
                 writer = marked.write.options(batchsize=batch_size, numPartitions=self.connections)
-                writer.jdbc(self.url, _quoted(work), "append", self.properties)
-                merge = _merge(work, table, keys, list(types), replaced, _is_newer(version, dict(rows.dtypes)))
+                writer.jdbc(self.url, quoted(work), "append", self.properties)
+                merge = _merge(work, table, keys, list(types), replaced, newer_than_stored(version, dict(rows.dtypes)))
                 _transact(connection, *_drop_repeats(work, keys), merge)
 
     def _column_type(self, data_type: str, is_key: bool) -> str:
@@ -151,15 +152,16 @@ def _transact(connection: JavaObject, *statements: str) -> None:
 
 
 def _layout(types: Mapping[str, str]) -> str:
-    return ", ".join(f"{_quoted(name)} {data_type}" for name, data_type in types.items())
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())
 
 
-def _listed(names: Sequence[str]) -> str:
-    return ", ".join(map(_quoted, names))
+def listed(names: Sequence[str]) -> str:
+    """Names as a list of identifiers."""
+    return ", ".join(map(quoted, names))
 
 
 def _same_key(left: str, right: str, keys: Sequence[str]) -> str:
-    return " AND ".join(f"{left}.{name} = {right}.{name}" for name in map(_quoted, keys))
+    return " AND ".join(f"{left}.{name} = {right}.{name}" for name in map(quoted, keys))
 
 
 def _declared_types(connection: JavaObject, table: str) -> dict[str, int]:
@@ -176,9 +178,9 @@ def _ensure_table(connection: JavaObject, table: str, keys: Sequence[str], types
     """Create a table or the columns that it lacks, and return the names of all its columns."""
     if present := _declared_types(connection, table):
         missing = (_layout({name: data_type}) for name, data_type in types.items() if name not in present)
-        _transact(connection, *(f"ALTER TABLE {_quoted(table)} ADD COLUMN {column}" for column in missing))
+        _transact(connection, *(f"ALTER TABLE {quoted(table)} ADD COLUMN {column}" for column in missing))
     else:
-        _transact(connection, f"CREATE TABLE {_quoted(table)} ({_layout(types)}, PRIMARY KEY ({_listed(keys)}))")
+        _transact(connection, f"CREATE TABLE {quoted(table)} ({_layout(types)}, PRIMARY KEY ({listed(keys)}))")
     return list({**present, **types})
 
 
@@ -187,42 +189,42 @@ def _work_table(connection: JavaObject, types: Mapping[str, str]) -> Iterator[st
     """Create a uniquely named table for the length of the block."""
     name = f"incoming_{uuid4().hex}"
     layout = _layout({**types, _ARRIVAL: "VARCHAR(36)"})
-    _transact(connection, f"CREATE TABLE {_quoted(name)} ({layout})")
+    _transact(connection, f"CREATE TABLE {quoted(name)} ({layout})")
     try:
         yield name
     finally:
-        _transact(connection, f"DROP TABLE {_quoted(name)}")
+        _transact(connection, f"DROP TABLE {quoted(name)}")
 
 
 def _drop_repeats(work: str, keys: Sequence[str]) -> list[str]:
     """Statements that undo the second copy of a task that was lost after its commit and ran again."""
-    table, arrival = _quoted(work), _quoted(_ARRIVAL)
+    table, arrival = quoted(work), quoted(_ARRIVAL)
     earlier = f"{_same_key('twin', table, keys)} AND twin.{arrival} < {table}.{arrival}"
     return [
-        f"CREATE INDEX {_quoted(work + '_keys')} ON {table} ({_listed([*keys, _ARRIVAL])})",
+        f"CREATE INDEX {quoted(work + '_keys')} ON {table} ({listed([*keys, _ARRIVAL])})",
         f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {table} twin WHERE {earlier})",
     ]
 
 
-def _is_newer(version: Sequence[str], spark_types: Mapping[str, str]) -> str:
+def newer_than_stored(version: Sequence[str], spark_types: Mapping[str, str], incoming: str = "incoming") -> str:
     """The condition that the incoming row's version columns, compared in turn, exceed the stored row's."""
 
     def side(alias: str, name: str) -> str:
-        column = f"{alias}.{_quoted(name)}"
+        column = f"{alias}.{quoted(name)}"
         return f"CAST({column} AS {_SHORT_TEXT})" if spark_types[name] == "string" else column
 
     condition = "1 = 0"
     for name in reversed(version):
-        new, old = side("incoming", name), side("stored", name)
+        new, old = side(incoming, name), side("stored", name)
         condition = f"({new} > {old} OR {old} IS NULL AND {new} IS NOT NULL OR {new} = {old} AND {condition})"
     return condition
 
 
 def _merge(work: str, table: str, keys: list[str], columns: list[str], replaced: list[str], is_newer: str) -> str:
-    sent = {name: f"incoming.{_quoted(name)}" for name in columns}
-    assignments = ", ".join(f"{_quoted(name)} = {sent.get(name, 'NULL')}" for name in replaced)
+    sent = {name: f"incoming.{quoted(name)}" for name in columns}
+    assignments = ", ".join(f"{quoted(name)} = {sent.get(name, 'NULL')}" for name in replaced)
     return (
-        f"MERGE INTO {_quoted(table)} stored USING {_quoted(work)} incoming ON {_same_key('stored', 'incoming', keys)}"
+        f"MERGE INTO {quoted(table)} stored USING {quoted(work)} incoming ON {_same_key('stored', 'incoming', keys)}"
         f" WHEN MATCHED AND {is_newer} THEN UPDATE SET {assignments}"
-        f" WHEN NOT MATCHED THEN INSERT ({_listed(columns)}) VALUES ({', '.join(sent.values())})"
+        f" WHEN NOT MATCHED THEN INSERT ({listed(columns)}) VALUES ({', '.join(sent.values())})"
     )

@@ -14,9 +14,10 @@ from keepline.sources import sqlite
 from keepline.sources.jdbc import URL_SETTING, Database
 from keepline.sources.scratch import scratch_folder
 from keepline.sources.sqlite import SqliteDatabase, open_database
+from keepline.streaming.expected_sql import RELATIONAL_SINK_STREAM
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 
-SINKS = {"relational_sink": RELATIONAL_SINK}
+SINKS = {"relational_sink": RELATIONAL_SINK, "relational_sink_stream": RELATIONAL_SINK_STREAM}
 
 
 @pytest.fixture

@@ -29,6 +29,7 @@ from keepline.schemas import (
 from keepline.sources import store as stores
 from keepline.sources.feeds import replay_feed, stream_feed
 from keepline.sources.jdbc import Database
+from keepline.sources.sqlite import SqliteDatabase
 from keepline.sources.store import Store
 from keepline.streaming import changes, expected_sql, monitors
 from keepline.streaming.dispatcher import start_dispatcher
@@ -217,6 +218,32 @@ def test_a_record_with_thousands_of_new_members_stops_no_sink(spark, tmp_path):
     assert members.items() <= (delivered | dict(delivered[UNFIT_VALUES])).items()
 
 
+def test_a_stream_into_a_database_file_resumes_after_a_crash(spark, tmp_path, monkeypatch):
+    seed = write_tables(tmp_path / "seed", customers=[{"customer_id": "old"}])
+    database = SqliteDatabase(spark, tmp_path / "tables.sqlite")
+    job = partial(changes.start_database_sink, database=database, clock=lambda: LOAD_TIME, tables=[CUSTOMERS])
+    stream = Deliveries(spark, tmp_path, seed, CHANGE_LOG, job)
+    bad = record(CUSTOMERS, 3, "b", "{cut on purpose")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(sink, "new_dead_letters", Mock(side_effect=RuntimeError("power cut")))
+        stream.deliver(*(record(CUSTOMERS, n, key, {"loyalty_tier": "Gold"}) for n, key in ((5, "a"), (6, "a "))), bad)
+    later = (record(CUSTOMERS, 4, "a", {"city": "older"}), record(CUSTOMERS, 7, "a ", {"city": "newer"}))
+    stream.deliver()
+    tables = stream.deliver(bad, *later)
+
+    shown = as_text(sink.read_delivered(database, CUSTOMERS), CUSTOMERS).select("row_key", "row_text")
+    assert sorted(shown.collect()) == [("a", "loyalty_tier=Gold"), ("a ", "city=newer"), ("old", "")]
+    assert tables.read(sink.DEAD_LETTERS).select("log_offset", "reason").collect() == [(3, "bad_json")]
+
+
+def test_a_database_file_keeps_members_beyond_its_last_column(spark, tmp_path):
+    members, database = {f"extra_{n}": str(n) for n in range(2001)}, SqliteDatabase(spark, tmp_path / "tables.sqlite")
+    job = partial(changes.start_database_sink, database=database, clock=lambda: LOAD_TIME, tables=[READINGS])
+    Deliveries(spark, tmp_path, None, CHANGE_LOG, job).deliver(record(READINGS, 1, 1, members))
+    (shown,) = as_text(sink.read_delivered(database, READINGS), READINGS).select("row_text").collect()
+    assert shown.row_text == "|".join(f"{name}={value}" for name, value in sorted(members.items()))
+
+
 @pytest.mark.parametrize(
     ("job", "table"),
     [(monitors.start_event_counts, monitors.HOURLY_COUNTS), (monitors.start_network_health, monitors.NETWORK_HEALTH)],
